@@ -1,0 +1,32 @@
+WITH winners AS (
+    SELECT *
+    FROM trip_corrections
+    WHERE change_type IN ('upsert', 'delete')
+        AND vendorid + pulocationid + dolocationid IS NOT NULL
+        AND tpep_pickup_datetime IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY vendorid, tpep_pickup_datetime, pulocationid, dolocationid
+        ORDER BY issued_at DESC, correction_id DESC
+    )
+)
+SELECT
+    vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+    ratecodeid, store_and_fwd_flag, pulocationid, dolocationid, payment_type, fare_amount,
+    extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+    congestion_surcharge, NULL::BIGINT AS correction_id
+FROM staged
+ANTI JOIN winners USING (vendorid, tpep_pickup_datetime, pulocationid, dolocationid)
+UNION ALL BY NAME
+SELECT * EXCLUDE (issued_at, change_type, reason_text) REPLACE (
+    if(isnan(trip_distance), NULL, trip_distance) AS trip_distance,
+    if(isnan(fare_amount), NULL, fare_amount) AS fare_amount,
+    if(isnan(extra), NULL, extra) AS extra,
+    if(isnan(mta_tax), NULL, mta_tax) AS mta_tax,
+    if(isnan(tip_amount), NULL, tip_amount) AS tip_amount,
+    if(isnan(tolls_amount), NULL, tolls_amount) AS tolls_amount,
+    if(isnan(improvement_surcharge), NULL, improvement_surcharge) AS improvement_surcharge,
+    if(isnan(total_amount), NULL, total_amount) AS total_amount,
+    if(isnan(congestion_surcharge), NULL, congestion_surcharge) AS congestion_surcharge
+)
+FROM winners
+WHERE change_type = 'upsert' AND if(isnan(fare_amount), NULL, fare_amount) >= 0
