@@ -10,7 +10,8 @@ WITH counts AS (
 grid AS (
     SELECT pickup_location_id, hour_start, coalesce(trips, 0) AS trip_count
     FROM (
-        SELECT pickup_location_id, TIMESTAMP '2023-01-01' + to_hours(unnest(range(2160))) AS hour_start
+        SELECT pickup_location_id, TIMESTAMP '2023-01-01' + to_hours(unnest(range(2160)))
+            AS hour_start
         FROM (SELECT DISTINCT pickup_location_id FROM counts)
     )
     LEFT JOIN counts USING (pickup_location_id, hour_start)

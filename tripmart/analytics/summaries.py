@@ -79,7 +79,7 @@ def heavy_routes(valid: DataFrame, one_in: int = 1000) -> DataFrame:
 def daily_sample(valid: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """Exactly one in so many of each date's trips, rounded up, with weights that restore totals.
 
-    The sample is systematic: a date's trips are lined up by time and drawn at even steps from a
+    The sample is systematic: a date's trips are lined up by minute and drawn at even steps from a
     start that the date and seed fix. Each trip has the same chance, every time of day gets its
     share, and the result depends on the rows only, not on their order or partitioning.
     """
@@ -92,7 +92,7 @@ def daily_sample(valid: DataFrame, one_in: int = 100, seed: int = 0) -> DataFram
         (F.sum("count").over(day.orderBy("minute")) - F.col("count")).alias("earlier"),
     )
 
-    in_line = Window.partitionBy("minute").orderBy(PICKUP, F.xxhash64(*SAMPLED_COLUMNS), *SAMPLED_COLUMNS)
+    in_line = Window.partitionBy("minute").orderBy(*SAMPLED_COLUMNS)
     lined_up = (
         valid.groupBy(*SAMPLED_COLUMNS)
         .count()
@@ -121,4 +121,5 @@ def _repeated(rows: DataFrame, times: str) -> DataFrame:
     firsts = F.explode(F.sequence(F.lit(1), times, F.lit(_COPIES_PER_TASK)))
     chunks = rows.withColumn("first", firsts).repartition("pickup_date", "first")
     last = F.least(times, F.col("first") + _COPIES_PER_TASK - 1)
-    return chunks.withColumn("copy", F.explode(F.sequence("first", last))).drop(times, "first", "copy")
+    copies = chunks.withColumn("copy", F.explode(F.sequence("first", last)))
+    return copies.drop(times, "first", "copy")

@@ -17,12 +17,9 @@ def trip_id_text() -> Column:
     (12, 3) spell the same text. Stored ids depend on this spelling, and the key checks report
     the collisions that it causes.
     """
-    return F.concat(
-        F.col("vendorid").cast("string"),
-        F.col(PICKUP).cast("string"),
-        F.lit("+00"),
-        F.col(PICKUP_ZONE).cast("string"),
-        F.col(DROPOFF_ZONE).cast("string"),
+    return F.expr(
+        f"string(vendorid) || string({PICKUP}) || '+00'"
+        f" || string({PICKUP_ZONE}) || string({DROPOFF_ZONE})"
     )
 
 

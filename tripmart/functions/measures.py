@@ -27,36 +27,35 @@ PARTIAL_COLUMNS = {
 
 
 def trip_count() -> Column:
-    return F.count("*").alias("trip_count")
+    return F.expr("count(*) AS trip_count")
 
 
 def total_revenue() -> Column:
-    return F.sum("total_amount").alias("total_revenue")
+    return F.expr("sum(total_amount) AS total_revenue")
 
 
 def measures() -> list[Column]:
     """A group's trip count, unrounded means (nulls skipped) and revenue."""
-    means = [F.avg(name).alias(mean) for mean, name in _MEANS.items()]
+    means = [F.expr(f"avg({name}) AS {mean}") for mean, name in _MEANS.items()]
     return [trip_count(), *means, total_revenue()]
 
 
 def partial_measures() -> list[Column]:
     """Sums and counts from which `merged_measures` works out the measures of several groups."""
-    sums = [F.sum(name).alias(f"{name}_sum") for name in _MEANS.values()]
-    counts = [F.count(name).alias(f"{name}_count") for name in _MEANS.values()]
+    sums = [F.expr(f"sum({name}) AS {name}_sum") for name in _MEANS.values()]
+    counts = [F.expr(f"count({name}) AS {name}_count") for name in _MEANS.values()]
     return [trip_count(), *sums, *counts]
 
 
 def merged_measures() -> list[Column]:
     """The same as `measures`, over rows of `partial_measures` instead of trips."""
     means = [
-        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(mean)
+        F.expr(f"try_divide(sum({name}_sum), sum({name}_count)) AS {mean}")
         for mean, name in _MEANS.items()
     ]
-    revenue = F.sum("total_amount_sum").alias("total_revenue")
-    return [*added_up("trip_count"), *means, revenue]
+    return [*added_up("trip_count"), *means, F.expr("sum(total_amount_sum) AS total_revenue")]
 
 
 def added_up(*names: str) -> list[Column]:
     """The sum of each named column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]

@@ -1,63 +1,67 @@
 """The rules that decide which records are staged, and which of those are valid trips.
 
 A *staged* trip has a fare of zero or more. A *valid* trip passes every rule and gets a fact row.
-Each rule is true or false, never null, and holds for raw and conformed records alike: Spark
-orders NaN above every number, so the rules reject it by name. They test bare columns, which
-lets the comparisons reach the Parquet scan.
+Each test is true or false, never null, and holds for raw and conformed records alike: Spark
+orders NaN above every number, so the tests reject it by name. They compare bare columns, which
+lets them reach the Parquet scan.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmart.schema import DROPOFF, PICKUP
 
 
-def all_present(*names: str) -> Column:
-    """Whether none of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
-
+def _amount(name: str, comparison: str) -> str:
+    return f"{name} IS NOT NULL AND NOT isnan({name}) AND {name} {comparison}"
 
-def has_fare() -> Column:
-    """Whether the fare is zero or more. Reversals, which negate a charge, fail."""
-    return _is_number("fare_amount") & (F.col("fare_amount") >= 0)
 
+# What a valid trip must meet, keyed by the name of the failure, in order of precedence.
+RULES = {
+    "bad_fare": _amount("fare_amount", ">= 0"),
+    "missing_time": f"{PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL",
+    "time_order": f"{PICKUP} IS NULL OR {DROPOFF} IS NULL OR {DROPOFF} > {PICKUP}",
+    "bad_distance": _amount("trip_distance", "> 0"),
+    "bad_total": _amount("total_amount", "> 0"),
+}
 
-def is_positive(name: str) -> Column:
-    """Whether an amount is above zero; there is no upper bound."""
-    return _is_number(name) & (F.col(name) > 0)
+# The columns that the rules look at.
+RULE_COLUMNS = (PICKUP, DROPOFF, "trip_distance", "fare_amount", "total_amount")
 
 
-def is_negative(name: str) -> Column:
-    """Whether an amount is below zero."""
-    return _is_number(name) & (F.col(name) < 0)
+def passes(*rules: str) -> Column:
+    """Whether a record meets all the named `RULES`."""
+    return F.expr(" AND ".join(f"({RULES[rule]})" for rule in rules))
 
 
-def validity_rules() -> dict[str, Column]:
-    """What a valid trip must meet, keyed by the name of the failure, in order of precedence."""
-    has_times = all_present(PICKUP, DROPOFF)
-    return {
-        "bad_fare": has_fare(),
-        "missing_time": has_times,
-        "time_order": ~has_times | (F.col(DROPOFF) > F.col(PICKUP)),
-        "bad_distance": is_positive("trip_distance"),
-        "bad_total": is_positive("total_amount"),
-    }
+def has_fare() -> Column:
+    """Whether the fare is zero or more: the filter between the source and the lake."""
+    return passes("bad_fare")
 
 
 def is_valid() -> Column:
     """Whether a record passes every rule."""
-    return reduce(and_, validity_rules().values())
+    return passes(*RULES)
 
 
 def rejection_reason() -> Column:
     """The first rule that a record fails, null for a valid trip."""
-    return F.coalesce(*(F.when(~rule, name) for name, rule in validity_rules().items()))
+    cases = " ".join(f"WHEN NOT ({test}) THEN '{rule}'" for rule, test in RULES.items())
+    return F.expr(f"CASE {cases} END")
 
 
-def _is_number(name: str) -> Column:
-    return F.col(name).isNotNull() & ~F.isnan(name)
+def is_charge() -> Column:
+    """Whether a record bills money, valid trip or not."""
+    return passes("bad_fare", "bad_total")
+
+
+def is_reversal() -> Column:
+    """Whether a record takes a charge back, which it does by negating the amounts."""
+    return F.expr(f"{_amount('fare_amount', '< 0')} AND {_amount('total_amount', '< 0')}")
+
+
+def all_present(*names: str) -> Column:
+    """Whether none of the named columns is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

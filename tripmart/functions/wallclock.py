@@ -3,6 +3,8 @@
 Meters record local time without a zone. Spark's `date_format`, `date_trunc` and `timestampdiff`
 pass such values through the session's zone, which moves 02:30 on a daylight-saving day to 03:30.
 The expressions here use only date parts and intervals, so every session gives the same answer.
+
+An argument called `time` is the name of a column of times or, where that makes sense, of dates.
 """
 
 from __future__ import annotations
@@ -13,17 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import as_column, div
+from tripmart.functions.numbers import as_column
 
 # Lengths of time in microseconds, the resolution of a timestamp.
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
-
-SUNDAY, SATURDAY = 1, 7
 
 _FIRST_DATE = dt.date(1970, 1, 1)
+_EPOCH = f"TIMESTAMP_NTZ '{_FIRST_DATE}'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,9 @@ class Period:
         first, last = ((day - _FIRST_DATE).days for day in (self.first, self.last))
         return range(24 * first, 24 * (last + 1))
 
-    def holds(self, time: Column | str) -> Column:
-        """Whether a time or date lies in the period."""
-        return date_of(time).between(self.first, self.last)
+    def holds(self, time: str) -> Column:
+        """Whether a time lies in the period."""
+        return F.expr(f"date({time}) BETWEEN DATE '{self.first}' AND DATE '{self.last}'")
 
 
 def date_of(time: Column | str) -> Column:
@@ -49,24 +50,34 @@ def date_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
-def hour_of_day(time: Column | str) -> Column:
+def hour_of_day(time: str) -> Column:
     """The hour on the clock, 0 to 23."""
-    return F.hour(time).cast("long")
+    return F.expr(f"bigint(hour({time}))")
 
 
-def weekday(time: Column | str) -> Column:
+def weekday(time: str) -> Column:
     """The day of the week, from 1 (Sunday) to 7 (Saturday)."""
-    return F.dayofweek(date_of(time)).cast("long")
+    return F.expr(f"bigint(dayofweek({time}))")
 
 
-def is_weekend(time: Column | str) -> Column:
+def is_weekend(time: str) -> Column:
     """True on Saturday and Sunday; false on other days and for a null time."""
-    return F.coalesce(weekday(time).isin(SUNDAY, SATURDAY), F.lit(False))
+    return F.expr(f"coalesce(dayofweek({time}) IN (1, 7), false)")
 
 
-def hour_number(time: Column | str) -> Column:
+def month_start(time: str) -> Column:
+    """The first date of the month: cheaper to group by than `month_key`."""
+    return F.expr(f"trunc(date({time}), 'month')")
+
+
+def hour_number(time: str) -> Column:
     """Clock hours since 1970-01-01: a compact key whose neighbours differ by 1."""
-    return F.unix_date(date_of(time)).cast("long") * 24 + F.hour(time)
+    return F.expr(f"unix_date(date({time})) * 24L + hour({time})")
+
+
+def hour_start(number: Column | str) -> Column:
+    """The time at which an `hour_number` begins."""
+    return from_micros(as_column(number) * HOUR)
 
 
 def day_of_hour(number: int) -> dt.date:
@@ -76,74 +87,52 @@ def day_of_hour(number: int) -> dt.date:
 
 def each_hour(hours: range) -> Column:
     """A generator of one row per `hour_number` of a range, for filling the gaps of a series."""
-    return F.explode(F.sequence(F.lit(hours[0]).cast("long"), F.lit(hours[-1]))).alias("hour_number")
+    return F.expr(f"explode(sequence({hours[0]}L, {hours[-1]}L)) AS hour_number")
 
 
-def hour_start(number: Column | str) -> Column:
-    """The time at which an `hour_number` begins."""
-    return from_micros(as_column(number) * HOUR)
+def add_hours(day: str, hours: str) -> Column:
+    """The time so many hours after a date's midnight."""
+    return F.expr(f"CAST({day} AS timestamp_ntz) + INTERVAL 1 HOUR * {hours}")
 
 
-def hour_floor(time: Column | str) -> Column:
+def hour_floor(time: str) -> Column:
     """The start of the clock hour in which a time falls."""
-    return hour_start(hour_number(time))
-
-
-def add_hours(day: Column | str, hours: Column | str) -> Column:
-    """The time so many hours after a date's midnight."""
-    return as_column(day).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR") * as_column(hours)
+    return add_hours(f"date({time})", f"hour({time})")
 
 
-def micros(time: Column | str) -> Column:
+def micros(time: str) -> Column:
     """Microseconds since 1970-01-01 00:00 on the same clock."""
-    return elapsed_micros(_epoch(), time)
+    return elapsed_micros(_EPOCH, time)
 
 
 def from_micros(number: Column) -> Column:
     """The time that `micros` maps to this number."""
-    return _epoch() + _microsecond() * number
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * number
 
 
-def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+def elapsed_micros(start: str, end: str) -> Column:
     """The exact time from `start` to `end`, negative if `end` comes first."""
-    return div(as_column(end) - as_column(start), _microsecond())
-
-
-def month_start(time: Column | str) -> Column:
-    """The first date of the month: cheaper to group by than `month_key`."""
-    return F.trunc(date_of(time), "month")
+    return F.expr(f"({end} - {start}) div {_MICROSECOND}")
 
 
-def month_key(time: Column | str) -> Column:
+def month_key(time: str) -> Column:
     """The month as yyyy-MM."""
-    return F.concat(_padded(F.year(time), 4), F.lit("-"), _padded(F.month(time), 2))
+    return F.expr(f"lpad(year({time}), 4, '0') || '-' || lpad(month({time}), 2, '0')")
 
 
-def hour_key(time: Column | str) -> Column:
+def hour_key(time: str) -> Column:
     """The hour as yyyyMMddHH, the key of the calendar dimension."""
-    return _padded(_digits(time, F.month, F.dayofmonth, F.hour), 10)
+    return _digits(time, "month", "day", "hour")
 
 
-def second_key(time: Column | str) -> Column:
+def second_key(time: str) -> Column:
     """The second as yyyyMMddHHmmss."""
-    return _padded(_digits(time, F.month, F.dayofmonth, F.hour, F.minute, F.second), 14)
+    return _digits(time, "month", "day", "hour", "minute", "second")
 
 
-def _digits(time: Column | str, *parts) -> Column:
-    """The year followed by two digits for each of `parts`, as one number."""
-    number = F.year(time).cast("long")
+def _digits(time: str, *parts: str) -> Column:
+    """Four digits for the year, followed by two for each of `parts`."""
+    number = f"bigint(year({time}))"
     for part in parts:
-        number = number * 100 + part(time)
-    return number
-
-
-def _padded(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
-def _microsecond() -> Column:
-    return F.expr("INTERVAL '0.000001' SECOND")
+        number = f"({number}) * 100 + {part}({time})"
+    return F.expr(f"lpad(string({number}), {4 + 2 * len(parts)}, '0')")

@@ -7,8 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import as_column
-
 # Placeholder boroughs by inclusive range of zone id, and the borough of every other id.
 # They are not real geography; a zone list gives the real boroughs.
 BOROUGH_RANGES = {
@@ -24,13 +22,14 @@ UNKNOWN_BOROUGH = "Unknown"
 
 
 def placeholder_borough(
-    zone: Column | str, ranges: Mapping[str, tuple[int, int]] = BOROUGH_RANGES
+    zone: str, ranges: Mapping[str, tuple[int, int]] = BOROUGH_RANGES
 ) -> Column:
     """The borough whose range holds the id; `OTHER_BOROUGH` for the rest, null included."""
-    matches = (F.when(as_column(zone).between(*ids), name) for name, ids in ranges.items())
+    zone_id = F.col(zone)
+    matches = (F.when(zone_id.between(*ids), name) for name, ids in ranges.items())
     return F.coalesce(*matches, F.lit(OTHER_BOROUGH))
 
 
-def zone_label(zone: Column | str) -> Column:
+def zone_label(zone: str) -> Column:
     """A label such as 'Zone 42', null for a null id."""
-    return F.concat(F.lit("Zone "), as_column(zone).cast("string"))
+    return F.expr(f"'Zone ' || string({zone})")

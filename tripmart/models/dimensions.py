@@ -47,20 +47,17 @@ def listed_zones(staged: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def calendar(staged: DataFrame) -> DataFrame:
     """The 24 clock hours of each observed date, daylight-saving days included."""
-    hour = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23)))
-    start = wallclock.add_hours("date", "hour")
     return (
         observed_dates(staged)
-        .withColumn("hour", hour)
+        .withColumn("hour", F.expr("explode(sequence(0L, 23L))"))
+        .withColumn("datetime_timestamp", wallclock.add_hours("date", "hour"))
         .select(
-            wallclock.hour_key(start).alias("datetime_id"),
+            wallclock.hour_key("datetime_timestamp").alias("datetime_id"),
             "hour",
-            F.dayofmonth("date").cast("long").alias("day"),
-            F.month("date").cast("long").alias("month"),
-            F.year("date").cast("long").alias("year"),
+            *(F.expr(f"bigint({part}(date)) AS {part}") for part in ("day", "month", "year")),
             wallclock.weekday("date").alias("weekday"),
             wallclock.is_weekend("date").alias("is_weekend"),
-            start.alias("datetime_timestamp"),
+            "datetime_timestamp",
         )
     )
 

@@ -91,6 +91,7 @@ MART_DAILY = Table(
     "Volume, averages and revenue per pickup date",
     {"pickup_date": "date", **MEASURE_COLUMNS},
     partition_by=("pickup_date",),
+    is_summary=True,
 )
 
 MART_HOURLY = Table(
@@ -107,6 +108,7 @@ MART_HOURLY = Table(
     },
     partition_by=("pickup_date",),
     cluster_by=("hour_of_day",),
+    is_summary=True,
 )
 
 MART_LOCATION = Table(

@@ -33,8 +33,7 @@ def communities(edges: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
 
     Nodes and weights are integers. The same edges always give the same communities.
     """
-    both_ways = F.array(*(F.struct(F.col(u).alias("a"), F.col(v).alias("b")) for u, v in ("ab", "ba")))
-    links = _summed(edges.select(F.inline(both_ways), "weight"))
+    links = _summed(edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight"))
     size, total = links.select(F.count_distinct("a"), F.sum("weight")).first()
     members = links.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
 
@@ -63,9 +62,8 @@ def _best_merges(links: DataFrame, total: int, blocks: int, level: int) -> DataF
     """The community, `merged`, that each `node` joins inside its block."""
     own, other = (F.pmod(F.xxhash64(F.lit(level), end), blocks) for end in "ab")
     # A link that leaves the block matters only for the node's degree, so it becomes a loop.
-    inside = links.select(
-        own.alias("block"), "a", F.when(own == other, F.col("b")).otherwise(F.col("a")).alias("b"), "weight"
-    )
+    partner = F.when(own == other, F.col("b")).otherwise(F.col("a"))
+    inside = links.select(own.alias("block"), "a", partner.alias("b"), "weight")
     dealt = inside.groupBy("block", "a", "b").agg(F.sum("weight").alias("weight"))
     return dealt.groupBy("block").applyInPandas(
         lambda block: _move_nodes(block, total), "node long, merged long"
@@ -75,7 +73,7 @@ def _best_merges(links: DataFrame, total: int, blocks: int, level: int) -> DataF
 def _move_nodes(block: pd.DataFrame, total: int) -> pd.DataFrame:
     nodes = np.unique(block["a"])
     weights = np.zeros((len(nodes), len(nodes)))
-    weights[np.searchsorted(nodes, block["a"]), np.searchsorted(nodes, block["b"])] = block["weight"]
+    weights[nodes.searchsorted(block["a"]), nodes.searchsorted(block["b"])] = block["weight"]
     degree = weights.sum(axis=1)
     np.fill_diagonal(weights, 0)
 

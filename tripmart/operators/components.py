@@ -13,8 +13,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
     into its neighbour, or itself, with the least hash. That shrinks even a long chain by a
-    constant factor, so the passes grow with the logarithm of the largest component. Nodes can
-    be of any orderable type. An edge from a node to itself is ignored.
+    constant factor, so the passes grow with the logarithm of the largest component.
+    Nodes are integers. An edge from a node to itself is ignored.
     """
     merges = []
     edges = _simplified(edges)
@@ -29,9 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Going backwards joins each pass with a smaller one only.
     components = merges.pop()
     for earlier in reversed(merges):
-        components = earlier.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        joined = earlier.join(components.toDF("component", "final"), "component", "left")
+        components = joined.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
 
@@ -41,6 +40,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("id")) for end in "ab")
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+    lot = F.xxhash64(F.lit(seed), "offer")
+    pairs = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    offers = pairs.select("node", F.explode(F.array("a", "b")).alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", lot).alias("component"))

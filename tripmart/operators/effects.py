@@ -1,6 +1,6 @@
 """An additive model of group effects: a regression on categories, fitted by aggregation.
 
-A target is predicted as its overall mean plus one effect per stage, such as that of the route
+A target is predicted as a base value plus one effect per stage, such as that of the route
 or the hour. Each stage takes one scan, and learns what the stages before it left unexplained.
 """
 
@@ -30,30 +30,47 @@ class Stage:
 
 @dataclass(frozen=True)
 class EffectsModel:
-    means: dict[str, float]
+    """Each target's base value, and each stage with its table of effects."""
+
+    bases: dict[str, float]
     stages: tuple[tuple[Stage, DataFrame], ...] = ()
 
     @classmethod
     def fit(cls, rows: DataFrame, stages: Sequence[Stage]) -> EffectsModel:
-        targets = sorted({target for stage in stages for target in stage.targets})
-        means = rows.select(*(F.zeroifnull(F.avg(target)) for target in targets)).first()
-        model = cls(dict(zip(targets, means)))
+        """Learn the stages in order. Null targets are skipped."""
+        model = cls({target: 0.0 for stage in stages for target in stage.targets})
         for stage in stages:
-            effects = (
-                (F.sum(F.col(t) - F.col(f"expected_{t}")) / (F.count(t) + stage.prior)).alias(f"on_{t}")
-                for t in stage.targets
-            )
-            learnt = cut_lineage(model.predict(rows).groupBy(*stage.keys).agg(*effects))
-            model = cls(model.means, (*model.stages, (stage, broadcast_if_small(learnt))))
+            model = model._extended(rows, stage)
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `expected_<target>` for each target. A group never seen has no effect."""
-        rows = rows.withColumns({f"expected_{t}": F.lit(mean) for t, mean in self.means.items()})
+        rows = rows.withColumns({f"expected_{t}": F.lit(base) for t, base in self.bases.items()})
         for stage, effects in self.stages:
-            raised = {
-                f"expected_{t}": F.col(f"expected_{t}") + F.zeroifnull(f"on_{t}") for t in stage.targets
-            }
-            joined = join_null_safe(rows, effects, stage.keys, "left")
-            rows = joined.withColumns(raised).select(rows.columns)
+            rows = join_null_safe(rows, effects, stage.keys, "left")
+            for t in stage.targets:
+                raised = F.expr(f"expected_{t} + coalesce(on_{t}, 0)")
+                rows = rows.withColumn(f"expected_{t}", raised).drop(f"on_{t}")
         return rows
+
+    def _extended(self, rows: DataFrame, stage: Stage) -> EffectsModel:
+        targets = stage.targets
+        groups = self.predict(rows).groupBy(*stage.keys)
+        misses = cut_lineage(
+            groups.agg(
+                *(F.expr(f"sum({t} - expected_{t}) AS miss_{t}") for t in targets),
+                *(F.expr(f"count({t}) AS rows_{t}") for t in targets),
+            )
+        )
+        # What all groups miss alike belongs to the base value, not to their effects.
+        common = misses.selectExpr(
+            *(f"coalesce(try_divide(sum(miss_{t}), sum(rows_{t})), 0D)" for t in targets)
+        )
+        shifts = dict(zip(targets, common.first()))
+        effects = (
+            f"(miss_{t} - rows_{t} * {shift!r}D) / (rows_{t} + {stage.prior!r}D) AS on_{t}"
+            for t, shift in shifts.items()
+        )
+        table = misses.selectExpr(*stage.keys, *effects)
+        bases = {target: base + shifts.get(target, 0) for target, base in self.bases.items()}
+        return EffectsModel(bases, (*self.stages, (stage, broadcast_if_small(table))))

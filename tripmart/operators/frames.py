@@ -48,8 +48,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """No rows, with the given column names and types."""
-    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
-    return spark.range(0).select(*nulls)
+    return spark.range(0).selectExpr(
+        *(f"CAST(null AS {kind}) AS {name}" for name, kind in columns.items())
+    )
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -73,7 +73,7 @@ def _settled(seeds: np.ndarray, centres: np.ndarray) -> np.ndarray:
         nearest = _squared(seeds, centres).argmin(axis=1)
         if len(set(nearest)) < len(centres):
             return centres
-        means = np.array([seeds[nearest == cluster].mean(axis=0) for cluster in range(len(centres))])
+        means = np.array([seeds[nearest == c].mean(axis=0) for c in range(len(centres))])
         if np.array_equal(means, centres):
             return centres
         centres = means

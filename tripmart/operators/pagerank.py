@@ -1,37 +1,82 @@
-"""PageRank of a weighted, directed graph."""
+"""PageRank of a weighted, directed graph, by block Jacobi iteration.
+
+The ranks are proportional to the solution of x = 1 + damping * (the flow of x along the edges).
+The nodes are dealt into blocks of bounded size. In each pass one task per block solves that
+block's equations exactly, given what flows in from the others, and a join works out the new
+inflow. This needs no more passes than power iteration, and a single one if there is one block.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.frames import cut_lineage
 
-_STEPS_PER_CHECK = 8
+# Ship this module's helper with the tasks, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A block's equations fit a square matrix of about 8 MB.
+BLOCK_NODES = 1000
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The converged `rank` of each `node` of the edges (`source`, `target`, `weight`).
+def pagerank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    block_nodes: int = BLOCK_NODES,
+) -> DataFrame:
+    """The converged `rank` of each `node` of the distinct edges (`source`, `target`, `weight`).
 
     The walker follows an edge with chance `damping`, in proportion to weight. Otherwise, and
-    always from a node without edges, it jumps to any node.
+    always from a node without edges, it jumps to any node. Nodes are integers.
     """
-    share = damping * F.col("weight") / F.sum("weight").over(Window.partitionBy("source"))
-    moves = cut_lineage(edges.select("source", "target", share.alias("share")))
-    nodes = moves.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    ranks = cut_lineage(nodes.withColumn("rank", F.lit(1.0)))
-    size = ranks.count()
-    if not size:
-        return ranks
+    edges = cut_lineage(edges)
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    moves = cut_lineage(edges.join(totals, "source").select("source", "target", share))
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
+    nodes = cut_lineage(ends.distinct())
+    blocks = max(math.ceil(nodes.count() / block_nodes), 1)
+
+    def block(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), blocks)
+
+    is_inside = block("source") == block("target")
+    inside = moves.where(is_inside).withColumn("block", block("source")).groupBy("block")
+    inflows = nodes.withColumn("inflow", F.lit(0.0))
     while True:
-        before = ranks
-        for _ in range(_STEPS_PER_CHECK):
-            flow = moves.join(ranks, F.col("source") == F.col("node")).select(
-                F.col("target").alias("node"), (F.col("rank") * F.col("share")).alias("rank")
-            )
-            ranks = flow.union(before.select("node", F.lit(1 - damping))).groupBy("node").agg(F.sum("rank").alias("rank"))
-        ranks = cut_lineage(ranks)
-        change = ranks.join(before.toDF("node", "old"), "node").select(F.max(F.abs(F.col("rank") / F.col("old") - 1))).first()[0]
-        if change < tolerance:
-            total = ranks.select(F.sum("rank")).first()[0]
-            return ranks.withColumn("rank", F.col("rank") / total)
+        dealt = inflows.withColumn("block", block("node")).groupBy("block")
+        ranks = cut_lineage(
+            dealt.cogroup(inside).applyInPandas(_solve, "node long, inflow double, rank double")
+        )
+        if blocks == 1:
+            break
+        inflows = cut_lineage(_next_inflows(ranks, moves.where(~is_inside)))
+        if inflows.where(F.abs("change") > tolerance * (1 + F.col("inflow"))).isEmpty():
+            break
+    total = ranks.select(F.sum("rank")).scalar()
+    return ranks.select("node", (F.col("rank") / total).alias("rank"))
+
+
+def _next_inflows(ranks: DataFrame, between: DataFrame) -> DataFrame:
+    """Each node's `inflow` from other blocks, and its `change` since the pass before."""
+    flows = between.join(ranks, F.col("source") == F.col("node")).groupBy("target")
+    flows = flows.agg(F.sum(F.col("rank") * F.col("share")).alias("arriving"))
+    arriving = F.zeroifnull("arriving")
+    return ranks.join(flows.withColumnRenamed("target", "node"), "node", "left").select(
+        "node", arriving.alias("inflow"), (arriving - F.col("inflow")).alias("change")
+    )
+
+
+def _solve(nodes: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
+    position = pd.Index(nodes["node"]).get_indexer
+    equations = np.identity(len(nodes))
+    equations[position(moves["target"]), position(moves["source"])] -= moves["share"].to_numpy()
+    return nodes[["node", "inflow"]].assign(rank=np.linalg.solve(equations, 1 + nodes["inflow"]))

@@ -17,28 +17,24 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Edges (`source`, `target`, `cost`) have whole costs of zero or more. Pairs without a path are
     absent. Each pass extends by one edge only the paths that the previous pass improved, and
-    keeps the best offer per pair before the shuffle.
+    only along edges that no detour has beaten, which in a dense graph are few.
     """
     length = (F.col("cost") * _HOP_LIMIT + 1).alias("length")
     direct = edges.where(F.col("source") != F.col("target")).select("source", "target", length)
     paths = cut_lineage(direct.withColumn("is_new", F.lit(True)))
-    steps = broadcast_if_small(paths.drop("is_new").toDF("target", "next", "step"))
+    hops = F.pmod("length", _HOP_LIMIT)
 
     while not paths.where("is_new").isEmpty():
+        steps = paths.where(hops == 1).drop("is_new").toDF("target", "next", "step")
         offers = (
             paths.where("is_new")
-            .join(steps, "target")
-            .where(F.col("source") != F.col("next"))
-            .select("source", "next", F.col("length") + F.col("step"), F.lit(True))
-        )
-        known = F.min(F.when(~F.col("is_new"), F.col("length")))
-        paths = cut_lineage(
-            paths.withColumn("is_new", F.lit(False))
-            .union(offers)
-            .groupBy("source", "target")
-            .agg(F.min("length").alias("length"), (~F.min("length").eqNullSafe(known)).alias("is_new"))
+            .join(broadcast_if_small(steps), "target")
+            .where("source != next")
+            .selectExpr("source", "next", "length + step", "true")
         )
+        pairs = paths.withColumn("is_new", F.lit(False)).union(offers).groupBy("source", "target")
+        improved = F.expr("min(length) IS DISTINCT FROM min(length) FILTER (WHERE NOT is_new)")
+        paths = cut_lineage(pairs.agg(F.min("length").alias("length"), improved.alias("is_new")))
 
-    hops = F.pmod("length", _HOP_LIMIT)
     cost = F.shiftright("length", _HOP_LIMIT.bit_length() - 1)
     return paths.select("source", "target", cost.alias("cost"), hops.alias("hops"))

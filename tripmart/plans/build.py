@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -39,29 +39,32 @@ def load_and_build(
 
 def build_models(database: Database) -> None:
     """Replace all six model tables from the staged table: first the star, then its marts."""
-    build_star(database, database.read(STAGED_TRIPS))
+    build_star(database, database.read(STAGED_TRIPS), is_grouped=True)
     build_marts(database)
 
 
-def build_star(database: Database, staged: DataFrame) -> None:
-    """Replace the fact table and both dimensions."""
-    _replace_together(
-        database,
-        (FACT_TRIPS, fact_rows(staged)),
-        (DIM_ZONES, dimensions.zones(staged)),
-        (DIM_DATETIME, dimensions.calendar(staged)),
+def build_star(database: Database, staged: DataFrame, is_grouped: bool = False) -> None:
+    """Replace the fact table and both dimensions.
+
+    If the trips come grouped by pickup date, as from the staged table, none is shuffled.
+    """
+    steps = (
+        partial(database.replace, FACT_TRIPS, fact_rows(staged), is_grouped),
+        partial(database.replace, DIM_ZONES, dimensions.zones(staged)),
+        partial(database.replace, DIM_DATETIME, dimensions.calendar(staged)),
     )
+    run_together(database.spark, steps)
 
 
 def build_marts(database: Database) -> None:
     """Replace the three marts from the stored fact table and dimensions."""
-    fact = database.read(FACT_TRIPS)
-    _replace_together(
-        database,
-        (MART_DAILY, marts.daily(fact)),
-        (MART_HOURLY, marts.hourly(fact, database.read(DIM_DATETIME))),
-        (MART_LOCATION, marts.by_location(fact, database.read(DIM_ZONES))),
+    fact, zones, calendar = (database.read(table) for table in (FACT_TRIPS, *DIMENSIONS))
+    steps = (
+        partial(database.replace, MART_DAILY, marts.daily(fact)),
+        partial(database.replace, MART_HOURLY, marts.hourly(fact, calendar)),
+        partial(database.replace, MART_LOCATION, marts.by_location(fact, zones)),
     )
+    run_together(database.spark, steps)
 
 
 def stored_totals(database: Database) -> DataFrame:
@@ -83,7 +86,3 @@ def stored_totals(database: Database) -> DataFrame:
 
     models = (*DIMENSIONS, FACT_TRIPS, *MARTS)
     return union_all(run_together(database.spark, (partial(totals, table) for table in models)))
-
-
-def _replace_together(database: Database, *contents: Sequence) -> None:
-    run_together(database.spark, (partial(database.replace, *content) for content in contents))

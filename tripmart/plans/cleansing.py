@@ -44,12 +44,15 @@ REJECTED_TRIPS = Table(
 
 
 def quarantine(database: Database, records: DataFrame) -> None:
-    """Replace the tables of accepted and of rejected records. Both keep all source columns."""
+    """Replace the tables of accepted and of rejected records. Both keep all source columns.
+
+    Records come file by file, so the tables' months are written without a shuffle.
+    """
     records = conform(records)
     rejected = records.where(~is_valid()).withColumn("reason", rejection_reason())
     outputs = ((ACCEPTED_TRIPS, records.where(is_valid())), (REJECTED_TRIPS, rejected))
     steps = (
-        partial(database.replace, table.with_columns(**dict(rows.dtypes)), rows)
+        partial(database.replace, table.with_columns(**dict(rows.dtypes)), rows, is_grouped=True)
         for table, rows in outputs
     )
     run_together(database.spark, steps)

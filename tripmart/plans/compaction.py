@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.sources import filesystem
 from tripmart.sources.database import Database, Dates, Table
 
 # Well below the size of the files that a rewrite produces, so that compacted dates stay put.
@@ -32,6 +33,10 @@ def compact(database: Database, table: Table, small_file_bytes: int = SMALL_FILE
     No row is added, dropped or changed. After a stop, the next run first restores from the
     journal whatever was being replaced.
     """
+    if len(table.partition_by) != 1:
+        raise ValueError(f"{table.name} is not partitioned by date alone")
+    if filesystem.exists(database.spark, f"{database.folder(table)}/_spark_metadata"):
+        raise ValueError(f"{table.name} belongs to a stream, whose log lists its files by name")
     database.recover(table)
     files = files_per_date(database, table, small_file_bytes)
     fragmented = table.dates_in(files.where(F.col("small_file_count") > 1))

@@ -12,7 +12,7 @@ from tripmart.functions.rules import all_present, has_fare
 from tripmart.models.tables import STAGED_TRIPS
 from tripmart.operators.frames import broadcast_if_small, cut_lineage, run_together
 from tripmart.schema import TRIP_COLUMNS, TRIP_NAME, declared
-from tripmart.sources.database import Database, Table
+from tripmart.sources.database import Database, Dates, Table
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -37,7 +37,8 @@ def rejected(corrections: DataFrame) -> DataFrame:
 
 def usable(corrections: DataFrame) -> DataFrame:
     """The corrections that can be applied, conformed, in the `CHANGE_COLUMNS`."""
-    return declared(corrections.where(_problem().isNull()), *_HEADER).select("*", trip.pickup_date())
+    changes = declared(corrections.where(_problem().isNull()), *_HEADER)
+    return changes.select("*", trip.pickup_date())
 
 
 def latest_per_trip(changes: DataFrame) -> DataFrame:
@@ -49,12 +50,13 @@ def latest_per_trip(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*TRIP_NAME).agg(latest.alias("latest")).select("latest.*")
 
 
-def merge_corrections(database: Database, corrections: DataFrame) -> None:
+def merge_corrections(database: Database, corrections: DataFrame) -> Dates:
     """Merge corrections into the stored staged table, and quarantine those that are unusable.
 
     A trip's latest correction removes all staged rows of that name. An upsert then adds its own
-    row, if it passes the fare filter. Only the pickup dates with a correction are rewritten, and
-    merging again changes nothing. Pass all of a trip's corrections each time, not only new ones.
+    row, if it passes the fare filter. Only the pickup dates with a correction are rewritten; they
+    are returned. Merging again changes nothing. Pass all of a trip's corrections each time, not
+    only the new ones.
     """
     winners = cut_lineage(latest_per_trip(usable(corrections)))
     names = broadcast_if_small(winners.select(*TRIP_NAME))
@@ -70,6 +72,7 @@ def merge_corrections(database: Database, corrections: DataFrame) -> None:
         partial(database.insert_missing, REJECTED_CORRECTIONS, unusable, ["correction_id"]),
     )
     run_together(database.spark, steps)
+    return dates
 
 
 def _problem() -> Column:

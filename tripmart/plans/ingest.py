@@ -11,12 +11,14 @@ from tripmart.functions import trip
 from tripmart.functions.rules import has_fare
 from tripmart.models.tables import EXTERNAL_TRIPS, STAGED_TRIPS
 from tripmart.schema import conform
-from tripmart.sources import monthly_files
+from tripmart.sources import filesystem, monthly_files
 from tripmart.sources.database import Database
 from tripmart.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+_LISTING = "_listed_months"
+
 
 def ingest(
     source_folder: str, months: Iterable[str], lake_folder: str, database: Database
@@ -50,30 +52,39 @@ def cleaned(rows: DataFrame) -> DataFrame:
 
 
 def list_months(database: Database, lake: Lake, months: Iterable[str]) -> None:
-    """Make the external table show exactly these months of the lake. No file is touched."""
-    months = monthly_files.checked_months(months)
-    add_months(database, lake, months)
-    if unlisted := set(listed_months(database)) - set(months):
-        partitions = ", ".join(f"PARTITION (source_month = '{month}')" for month in unlisted)
-        database.spark.sql(f"ALTER TABLE {database.full_name(EXTERNAL_TRIPS)} DROP {partitions}")
+    """Make the external table show exactly these months of the lake. No trip file is touched.
 
+    The table is created only if it is absent. The list is also noted in the database's folder,
+    as an in-memory catalog forgets it when the application ends.
+    """
+    spark, name = database.spark, database.full_name(EXTERNAL_TRIPS)
+    months = monthly_files.checked_months(months)
+    listing = {"lake": filesystem.qualified(spark, lake.root), "months": months}
+    if (earlier := _listing(database)) and earlier["lake"] != listing["lake"]:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    filesystem.write_note(spark, f"{database.location}/{_LISTING}", listing)
 
-def add_months(database: Database, lake: Lake, months: Iterable[str]) -> None:
-    """Add months of the lake to the external table, which is created if it is absent."""
     database.register(EXTERNAL_TRIPS, lake.root)
-    partitions = " ".join(
-        f"PARTITION (source_month = '{month}')" for month in monthly_files.checked_months(months)
-    )
-    name = database.full_name(EXTERNAL_TRIPS)
-    database.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    shown = {row[0].split("=")[1] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if missing := set(months) - shown:
+        spark.sql(f"ALTER TABLE {name} ADD {_partitions(missing, ' ')}")
+    if unlisted := shown - set(months):
+        spark.sql(f"ALTER TABLE {name} DROP {_partitions(unlisted, ', ')}")
 
 
 def listed_months(database: Database) -> list[str]:
-    """The months that the external table shows."""
-    partitions = database.spark.sql(f"SHOW PARTITIONS {database.full_name(EXTERNAL_TRIPS)}")
-    return sorted(row.partition.removeprefix("source_month=") for row in partitions.collect())
+    """The months that the latest `list_months` chose; none before the first load."""
+    return _listing(database).get("months", [])
 
 
 def stage(database: Database, rows: DataFrame) -> None:
     """Replace the staged table by cleaned rows. This is the load's only shuffle of trips."""
     database.replace(STAGED_TRIPS, rows.select("*", trip.pickup_date()))
+
+
+def _listing(database: Database) -> dict:
+    return filesystem.read_note(database.spark, f"{database.location}/{_LISTING}") or {}
+
+
+def _partitions(months: Iterable[str], separator: str) -> str:
+    return separator.join(f"PARTITION (source_month = '{month}')" for month in sorted(months))

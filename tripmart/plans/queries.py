@@ -51,7 +51,7 @@ def replace_reissued_month(spark: SparkSession, data_dir: str) -> DataFrame:
     database, lake = Database.scratch(spark), Lake(spark, filesystem.scratch_folder(spark))
     files = by_month(raw_trips(spark, data_dir))
     ingest.preprocess(files, lake)
-    ingest.add_months(database, lake, files)
+    ingest.list_months(database, lake, files)
     database.replace(FACT_TRIPS, fact_rows(database.read(EXTERNAL_TRIPS)))
     database.replace(MART_DAILY, marts.daily(database.read(FACT_TRIPS)))
     reissue.replace_months(database, lake, by_month(read_table(spark, data_dir, "reissued_trips")))

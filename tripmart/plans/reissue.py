@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip
-from tripmart.models import marts
-from tripmart.models.fact import fact_rows
-from tripmart.models.tables import EXTERNAL_TRIPS, FACT_TRIPS, MART_DAILY, STAGED_TRIPS
+from tripmart.models.tables import EXTERNAL_TRIPS, STAGED_TRIPS
 from tripmart.operators.frames import union_all
 from tripmart.plans import ingest
+from tripmart.plans.refresh import refresh_models
 from tripmart.sources.database import Database, Dates, Table
 from tripmart.sources.lake import Lake
 
@@ -26,30 +25,27 @@ REISSUED_DATES = Table(
 def replace_months(database: Database, lake: Lake, files: Mapping[str, DataFrame]) -> Dates:
     """Replace whole months by their republished files, and return the dates refreshed.
 
-    Only these months change in the lake. The fact table, the daily mart and, if it is stored,
-    the staged table are refreshed for every date that the old or the new file touches, from
-    all months that the external table lists; a date left without trips is removed. The other
-    models follow with the next rebuild.
+    Only these months change in the lake. The stored tables are refreshed for every date that
+    the old or the new file touches, from all listed months, since late trips make months share
+    dates. A rerun, also after a stop, gives the same tables.
     """
     if not files:
         return set()
     months = {month: ingest.cleaned(rows) for month, rows in files.items()}
     dates = _record_dates(database, lake, months)
     lake.write_months(months)
-    ingest.add_months(database, lake, months)
+    ingest.list_months(database, lake, [*ingest.listed_months(database), *months])
 
     everything = database.read(EXTERNAL_TRIPS).select("*", trip.pickup_date())
     staged = everything.where(STAGED_TRIPS.on_dates(dates))
     if database.is_stored(STAGED_TRIPS):
         database.replace_dates(STAGED_TRIPS, dates, staged)
         staged = database.read(STAGED_TRIPS).where(STAGED_TRIPS.on_dates(dates))
-    database.replace_dates(FACT_TRIPS, dates - {None}, fact_rows(staged))
-    fact = database.read(FACT_TRIPS).where(FACT_TRIPS.on_dates(dates))
-    database.replace_dates(MART_DAILY, dates - {None}, marts.daily(fact))
+    refresh_models(database, dates, staged)
     return dates
 
 
-def _record_dates(database: Database, lake: Lake, months: Mapping[str, DataFrame]) -> set:
+def _record_dates(database: Database, lake: Lake, months: Mapping[str, DataFrame]) -> Dates:
     """Store and return the dates to refresh.
 
     Overwriting the lake destroys the only trace of the dates that the old file alone touched,
@@ -62,4 +58,4 @@ def _record_dates(database: Database, lake: Lake, months: Mapping[str, DataFrame
     )
     database.insert_missing(REISSUED_DATES, touched.distinct(), list(REISSUED_DATES.columns))
     recorded = database.read(REISSUED_DATES).where(F.col("source_month").isin(*months))
-    return FACT_TRIPS.dates_in(recorded)
+    return STAGED_TRIPS.dates_in(recorded)

@@ -1,7 +1,9 @@
-"""Audit scores: how far each record is from what its route, time and distance lead one to expect."""
+"""Audit scores: how far each record is from what its route, time and distance suggest."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,15 @@ _STAGES = (
 # Scores are in units of normal spread. A record that breaks a validity rule scores this at least.
 AUDIT_THRESHOLD = 6.0
 
-# The spread of a signal is taken as no less than this, so that cents of rounding score nothing.
+# The spread of a signal is taken as no less than this, so that stray cents score nothing.
 _LEAST_SPREAD = 0.03
 
-# Of normally distributed values, 90% lie within this many standard deviations of the mean.
-_NORMAL_P90 = 1.645
+# The standard deviation of normally distributed values, relative to their mean absolute error.
+_NORMAL_RATIO = math.sqrt(math.pi / 2)
+
+# Larger errors are left out when the usual spread is measured: outliers must not widen the
+# yardstick by which they are judged.
+_LARGEST_USUAL_ERROR = 1.0
 
 
 def anomaly_scores(records: DataFrame) -> DataFrame:
@@ -47,11 +53,11 @@ def anomaly_scores(records: DataFrame) -> DataFrame:
 
     errors = {name: F.col(x) - F.col(f"expected_{x}") for name, x in SIGNALS.items()}
     usual = model.predict(normal).select(
-        *(F.percentile_approx(F.abs(error), 0.9, 200) for error in errors.values())
+        *(F.avg(F.when(F.abs(e) <= _LARGEST_USUAL_ERROR, F.abs(e))) for e in errors.values())
     )
     deviations = {
-        name: errors[name] / max((p90 or 0) / _NORMAL_P90, _LEAST_SPREAD)
-        for name, p90 in zip(errors, usual.first())
+        name: errors[name] / max((mean_error or 0) * _NORMAL_RATIO, _LEAST_SPREAD)
+        for name, mean_error in zip(errors, usual.first())
     }
     sizes = {name: F.zeroifnull(F.abs(f"{name}_deviation")) for name in SIGNALS}
     largest = F.greatest(*(F.struct(size, F.lit(name)) for name, size in sizes.items()))["col2"]

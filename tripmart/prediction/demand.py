@@ -29,6 +29,7 @@ BUSY_PERCENTILE = 90
 
 # How much a zone's true rate varies between like hours, relative to the rate.
 _RATE_VARIATION = 0.1
+_SMALL_THRESHOLD = 20
 
 MIN_PROFILE_TRIPS = 20
 
@@ -68,14 +69,13 @@ def expected_pickups(hourly: DataFrame, training: range, hours: range) -> DataFr
 
 def forecast(valid: DataFrame, training: Period, testing: Period) -> DataFrame:
     """Each zone's predicted and actual pickups in every hour of a held-out period."""
-    hours = _held_out(_hourly(valid, training, testing), training, testing)
-    return hours.select(ZONE, "hour_start", "actual_trips", "predicted_trips")
+    return _held_out(_hourly(valid, training, testing), training, testing)
 
 
 def top_zones(valid: DataFrame, training: Period, testing: Period, count: int = 10) -> DataFrame:
     """For each held-out hour, the zones predicted to have most pickups, and what they had."""
-    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("predicted_trips"), ZONE))
-    ranked = forecast(valid, training, testing).withColumn("zone_rank", rank)
+    order = Window.partitionBy("hour_start").orderBy(F.desc("predicted_trips"), ZONE)
+    ranked = forecast(valid, training, testing).withColumn("zone_rank", F.row_number().over(order))
     return ranked.where(F.col("zone_rank") <= count).select(
         "hour_start", F.col("zone_rank").cast("long"), ZONE, "actual_trips"
     )
@@ -131,8 +131,11 @@ def _hourly(valid: DataFrame, training: Period, testing: Period) -> DataFrame:
 
 def _held_out(hourly: DataFrame, training: Period, testing: Period) -> DataFrame:
     predicted = expected_pickups(hourly, training.hours, testing.hours)
-    return predicted.join(hourly, [ZONE, "hour_number"], "left").withColumns(
-        {"hour_start": wallclock.hour_start("hour_number"), "actual_trips": F.zeroifnull("trip_count")}
+    return predicted.join(hourly, [ZONE, "hour_number"], "left").select(
+        ZONE,
+        wallclock.hour_start("hour_number").alias("hour_start"),
+        F.zeroifnull("trip_count").alias("actual_trips"),
+        "predicted_trips",
     )
 
 
@@ -160,9 +163,14 @@ def _city_rhythm(city: np.ndarray, training: range) -> tuple[np.ndarray, np.ndar
 def _chance_above(rate: Column, threshold: Column) -> Column:
     """The chance that a count with this mean exceeds the threshold.
 
-    This is the Wilson-Hilferty form of the Poisson tail, widened for the variation of the rate,
-    with a logistic curve in place of the normal distribution.
+    For small thresholds this is the Poisson tail itself. For larger ones it is that tail's
+    Wilson-Hilferty form, widened because the rate then varies more than the count, and with a
+    logistic curve in place of the normal distribution.
     """
+    terms = F.transform(F.sequence(F.lit(0), threshold), lambda k: F.pow(rate, k) / F.factorial(k))
+    poisson = 1 - F.exp(-rate) * F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
     needed = threshold + 1
     z = (F.cbrt(rate / needed) - 1 + 1 / (9 * needed)) * 3 * F.sqrt(needed)
-    return 1 / (1 + F.exp(-1.702 * z / F.sqrt(1 + _RATE_VARIATION**2 * rate)))
+    widened = 1 / (1 + F.exp(-1.702 * z / F.sqrt(1 + _RATE_VARIATION**2 * rate)))
+    return F.when(threshold <= _SMALL_THRESHOLD, F.greatest(poisson, F.lit(0.0))).otherwise(widened)

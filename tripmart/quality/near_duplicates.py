@@ -9,10 +9,13 @@ groups are the connected components of the cells.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import wallclock
+from tripmart.functions.measures import added_up
 from tripmart.functions.numbers import floor_div
 from tripmart.operators.components import connected_components
 from tripmart.operators.frames import cut_lineage
@@ -32,30 +35,32 @@ def near_duplicate_groups(valid: DataFrame, tolerance: int = TOLERANCE) -> DataF
     `tolerance` is in microseconds. Records without a vendor or a zone are left out.
     """
     times = (wallclock.micros(PICKUP).alias("x"), wallclock.micros(DROPOFF).alias("y"))
-    points = valid.dropna(subset=_LANE).groupBy(*_LANE, *times).count()
-    points = cut_lineage(
-        _with_company(points, tolerance).withColumns(
-            {"column": floor_div(F.col("x"), tolerance), "row": floor_div(F.col("y"), tolerance)}
-        )
-    )
-    components = connected_components(_linked_cells(points, tolerance))
-
-    cells = points.groupBy(_cell(F.col("column"), F.col("row")).alias("node")).agg(
+    points = _with_company(valid.dropna(subset=_LANE).groupBy(*_LANE, *times).count(), tolerance)
+    position = {
+        "column": floor_div(F.col("x"), tolerance),
+        "row": floor_div(F.col("y"), tolerance),
+        "id": F.monotonically_increasing_id(),
+    }
+    # Cutting the lineage fixes the ids. A cell goes by the least id in it.
+    points = cut_lineage(points.withColumns(position))
+    cells = points.groupBy(*_LANE, "column", "row").agg(
+        F.min("id").alias("node"),
         F.min(F.struct("x", "y")).alias("first"),
         F.max("x").alias("last"),
         F.sum("count").alias("count"),
     )
     groups = (
-        cells.join(components, "node", "left")
-        .groupBy(F.coalesce("component", "node").alias("group"))
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("count").alias("size"))
+        cells.join(connected_components(_linked_cells(points, tolerance)), "node", "left")
+        .where("count > 1 OR component IS NOT NULL")
+        .groupBy(*_LANE, F.coalesce("component", "node"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), *added_up("count"))
     )
-    return groups.where(F.col("size") > 1).select(
-        *(F.col("group")[name].alias(name) for name in _LANE),
+    return groups.select(
+        *_LANE,
         wallclock.from_micros(F.col("first.x")).alias("first_pickup"),
         wallclock.from_micros(F.col("first.y")).alias("first_dropoff"),
         wallclock.from_micros(F.col("last")).alias("last_pickup"),
-        F.col("size").alias("record_count"),
+        F.col("count").alias("record_count"),
     )
 
 
@@ -74,44 +79,39 @@ def _linked_cells(points: DataFrame, tolerance: int) -> DataFrame:
 
     Each grid corner is surrounded by four cells. With u and v a record's offsets inside its
     cell, a record in an eastern cell is within reach of one in a western cell if its u is not
-    greater, and the same goes for north, south and v. So the records around a corner are swept
-    in order of u, keeping the extreme v of the eastern cells so far.
+    greater, and the same goes for north, south and v. For cells side by side the extreme
+    offsets decide. For the diagonals, the records around a corner are swept in order of u,
+    keeping the extreme v of each eastern cell so far.
     """
-    sides = [
-        F.struct(F.lit(west).alias("west"), F.lit(south).alias("south"))
-        for west in (False, True)
-        for south in (False, True)
-    ]
-    around = points.select("*", F.inline(F.array(*sides))).select(
+    around = points.selectExpr(
         *_LANE,
-        (F.col("column") + F.col("west").cast("long")).alias("column"),
-        (F.col("row") + F.col("south").cast("long")).alias("row"),
-        "west",
-        "south",
-        F.pmod("x", tolerance).alias("u"),
-        F.pmod("y", tolerance).alias("v"),
+        "id",
+        f"pmod(x, {tolerance}) AS u",
+        f"pmod(y, {tolerance}) AS v",
+        """stack(4,
+            'ne', column, row,      'nw', column + 1, row,
+            'se', column, row + 1,  'sw', column + 1, row + 1
+        ) AS (side, corner_x, corner_y)""",
     )
-    west, south, v = F.col("west"), F.col("south"), F.col("v")
-    corner = Window.partitionBy(*_LANE, "column", "row")
-    so_far = corner.orderBy("u", "west")
+    corner = (*_LANE, "corner_x", "corner_y")
+    so_far = Window.partitionBy(*corner).orderBy("u", F.col("side").endswith("w"))
     swept = around.withColumns(
-        {
-            "north_east": F.min(F.when(~west & ~south, v)).over(so_far),
-            "south_east": F.max(F.when(~west & south, v)).over(so_far),
-            "north_west": F.min(F.when(west & ~south, v)).over(corner),
-        }
+        {"ne_v": _on("ne", F.min, "v").over(so_far), "se_v": _on("se", F.max, "v").over(so_far)}
     )
-
-    column, row = F.col("column"), F.col("row")
-    neighbours = F.array(
-        F.when(south & F.col("south_east").isNotNull(), _cell(column, row - 1)),
-        F.when(south & (F.col("north_west") <= v), _cell(column - 1, row)),
-        F.when(south & (F.col("north_east") <= v), _cell(column, row)),
-        F.when(~south & (F.col("south_east") >= v), _cell(column, row - 1)),
+    links = {
+        ("sw", "se"): _on("se", F.min, "u") <= _on("sw", F.max, "u"),
+        ("sw", "nw"): _on("nw", F.min, "v") <= _on("sw", F.max, "v"),
+        ("sw", "ne"): _on("sw", F.bool_or, "ne_v <= v"),
+        ("nw", "se"): _on("nw", F.bool_or, "se_v >= v"),
+    }
+    edges = (
+        F.when(is_linked, F.struct(_on(a, F.min, "id").alias("a"), _on(b, F.min, "id").alias("b")))
+        for (a, b), is_linked in links.items()
     )
-    own = _cell(column - 1, row - south.cast("long"))
-    return swept.where(west).select(own.alias("a"), F.explode(neighbours).alias("b")).dropna()
+    corners = swept.groupBy(*corner).agg(F.array(*edges).alias("edges"))
+    return corners.select(F.inline("edges")).dropna()
 
 
-def _cell(column: Column, row: Column) -> Column:
-    return F.struct(*_LANE, column.alias("column"), row.alias("row"))
+def _on(side: str, aggregate: Callable[[Column], Column], value: str) -> Column:
+    """An aggregate over the records on one side of a corner."""
+    return aggregate(F.expr(f"if(side = '{side}', {value}, null)"))

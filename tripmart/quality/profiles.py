@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import trip, wallclock
 from tripmart.functions.measures import added_up, trip_count
 from tripmart.functions.numbers import sum_if
-from tripmart.schema import PICKUP, TRIP_COLUMNS
+from tripmart.schema import PICKUP, TRIP_COLUMNS, conformed, without_nan
 
 # The borders between the bins in which distributions are compared; each starts a bin.
 DRIFT_SPLITS = (1, 2, 4, 8, 16, 32, 64)
@@ -48,6 +48,33 @@ def numeric_columns(records: DataFrame) -> DataFrame:
     )
 
 
+def conformance(records: DataFrame) -> DataFrame:
+    """Per file and column, how it stands to the declared schema, and what conforming loses.
+
+    `status` is 'as_declared', 'converted', 'absent' or 'undeclared'. `lost_values` counts the
+    values that the declared type cannot hold, and every value of an undeclared column: the load
+    does not fail on these, so this is where they show.
+    """
+    found = {field.name.lower(): field for field in records.drop("source_month").schema}
+    cells = []
+    for name in {**TRIP_COLUMNS, **found}:
+        field, wanted = found.get(name), TRIP_COLUMNS.get(name)
+        kind = field and field.dataType.simpleString()
+        present = f"count({without_nan(field)})" if field else "0L"
+        kept = f"count({conformed(field)})" if field and wanted else "0L"
+        cells.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(kind).cast("string").alias("found_type"),
+                F.lit(_status(kind, wanted)).alias("status"),
+                F.expr(f"{present} AS value_count"),
+                F.expr(f"{present} - {kept} AS lost_values"),
+            )
+        )
+    files = records.groupBy("source_month").agg(F.array(*cells).alias("cells"))
+    return files.select("source_month", F.inline("cells"))
+
+
 def out_of_month(staged: DataFrame) -> DataFrame:
     """The trips that each file adds to other months, or to none for lack of a pickup."""
     days = staged.groupBy("source_month", trip.pickup_date()).agg(
@@ -91,5 +118,13 @@ def distribution_drift(valid: DataFrame) -> DataFrame:
     ).dropna(subset="previous_month")
 
 
+def _status(found: str | None, wanted: str | None) -> str:
+    if found is None:
+        return "absent"
+    if wanted is None:
+        return "undeclared"
+    return "as_declared" if found == wanted else "converted"
+
+
 def _bin(name: str) -> Column:
     return sum((F.col(name) >= split).cast("int") for split in DRIFT_SPLITS)

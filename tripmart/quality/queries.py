@@ -11,9 +11,11 @@ from tripmart.functions.keys import trip_id_text
 from tripmart.functions.wallclock import Period
 from tripmart.models import dimensions
 from tripmart.models.fact import fact_rows
-from tripmart.operators.frames import cut_lineage
-from tripmart.plans.build import build_star
+from tripmart.operators.frames import cut_lineage, union_all
+from tripmart.plans import corrections
+from tripmart.plans.build import build_marts, build_star
 from tripmart.quality import keys, near_duplicates, outliers, profiles, reconciliation, vendors
+from tripmart.schema import DROPOFF, TRIP_NAME
 from tripmart.sources.database import Database
 from tripmart.sources.datasets import raw_trips, read_table, staged_trips, valid_trips, zone_lookup
 from tripmart.sources.feed import parse_messages
@@ -56,6 +58,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.numeric_columns(raw_trips(spark, data_dir))
 
 
+def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each old and current file's columns stand to the declared schema, and what is lost."""
+    layouts = (read_table(spark, data_dir, name) for name in ("archive_trips", "raw_trips"))
+    return union_all(profiles.conformance(records) for records in layouts)
+
+
 def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and wrongly dated trips that each monthly file adds to other months."""
     return profiles.out_of_month(staged_trips(spark, data_dir))
@@ -104,10 +112,31 @@ def reissued_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the live feed delivered against those in the monthly files."""
-    sent = parse_messages(read_table(spark, data_dir, "trip_feed"))
+    sent = parse_messages(read_table(spark, data_dir, "trip_feed"), TRIP_NAME)
     return reconciliation.feed_against_files(sent, raw_trips(spark, data_dir))
 
 
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each sender's messages that has arrived a given time after the dropoff."""
+    feed = read_table(spark, data_dir, "trip_feed")
+    return vendors.feed_completeness(parse_messages(feed, [DROPOFF]))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips and revenue that merging the vendors' corrections would change, by date."""
+    changes = corrections.usable(read_table(spark, data_dir, "trip_corrections"))
+    winners = corrections.latest_per_trip(changes)
+    return reconciliation.correction_impact(raw_trips(spark, data_dir), winners)
+
+
+def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the models, and compare each mart's totals with those of the fact table."""
+    database = Database.scratch(spark)
+    build_star(database, staged_trips(spark, data_dir))
+    build_marts(database)
+    return reconciliation.marts_against_fact(database)
+
+
 def payload_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each message's whole payload, by which resent content is recognised.
 

@@ -6,15 +6,26 @@ record with millions of copies is one row per task by the time it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip
-from tripmart.functions.rules import all_present, is_negative, is_valid
-from tripmart.operators.frames import cut_lineage
+from tripmart.functions.measures import added_up, total_revenue, trip_count
+from tripmart.functions.numbers import sum_if
+from tripmart.functions.rules import all_present, is_reversal, is_valid
+from tripmart.functions.trip import ZONE
+from tripmart.models.tables import FACT_TRIPS, MART_DAILY, MART_HOURLY, MART_LOCATION
+from tripmart.operators.frames import cut_lineage, union_all
+from tripmart.plans.corrections import UPSERT
 from tripmart.schema import DROPOFF, TRIP_COLUMNS, TRIP_NAME, declared
+from tripmart.sources.database import Database
 from tripmart.sources.datasets import source_months
 
+# Each mart, and the column by which its totals are compared with the fact table's.
+_MART_KEYS = ((MART_DAILY, "pickup_date"), (MART_HOURLY, "pickup_date"), (MART_LOCATION, ZONE))
+
 
 def reissue_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per republished month and pickup date, the rows that are kept, removed and added.
@@ -57,10 +68,10 @@ def reversed_revenue(records: DataFrame) -> DataFrame:
     this much. A reversal cancels at most one trip with its name, dropoff and opposite total.
     """
     key = [*TRIP_NAME, DROPOFF]
-    is_reversal = is_negative("fare_amount") & is_negative("total_amount") & all_present(*key)
+    can_cancel = is_reversal() & all_present(*key)
     counts = (
-        records.where(is_valid() | is_reversal)
-        .select(*key, F.abs("total_amount").alias("amount"), is_reversal.alias("is_reversal"))
+        records.where(is_valid() | can_cancel)
+        .select(*key, F.abs("total_amount").alias("amount"), can_cancel.alias("is_reversal"))
         .groupBy(*key, "amount")
         .agg(
             F.count_if(~F.col("is_reversal")).alias("charges"),
@@ -80,9 +91,69 @@ def reversed_revenue(records: DataFrame) -> DataFrame:
     )
 
 
-def _count_sides(left: DataFrame, right: DataFrame, key) -> DataFrame:
+def correction_impact(records: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per pickup date with a correction, the valid trips and revenue that merging would change.
+
+    `winners` has the latest correction of each trip. It takes away all valid records of that
+    name, and an upsert adds its own if that is valid. `unmatched_count` counts the corrections
+    that find no valid record.
+    """
+    winners = cut_lineage(winners)
+    dates = FACT_TRIPS.dates_in(winners)
+    filed = records.where(is_valid() & trip.pickup_date().isin(*dates))
+    adds = (F.col("change_type") == UPSERT) & is_valid()
+    stacked = winners.select(*TRIP_NAME, F.lit(True), F.when(adds, F.col("total_amount")))
+    stacked = stacked.union(filed.select(*TRIP_NAME, F.lit(False), "total_amount"))
+    is_new = F.col("is_new")
+    names = stacked.toDF(*TRIP_NAME, "is_new", "amount").groupBy(*TRIP_NAME).agg(
+        F.bool_or(is_new).alias("is_corrected"),
+        F.count_if(~is_new).alias("removed_trips"),
+        F.count_if(is_new & F.col("amount").isNotNull()).alias("added_trips"),
+        (sum_if(is_new, "amount") - sum_if(~is_new, "amount")).alias("revenue_change"),
+    )
+    return (
+        names.where("is_corrected")
+        .groupBy(trip.pickup_date())
+        .agg(
+            F.count("*").alias("correction_count"),
+            F.count_if(F.col("removed_trips") == 0).alias("unmatched_count"),
+            *added_up("removed_trips", "added_trips", "revenue_change"),
+        )
+    )
+
+
+def marts_against_fact(database: Database) -> DataFrame:
+    """Each stored mart's trips and revenue per date or zone, beside the fact table's.
+
+    Incremental jobs rewrite parts of tables at different times. A row that whose `agrees` is
+    false shows where one was missed.
+    """
+    fact = database.read(FACT_TRIPS).groupBy("pickup_date", ZONE).agg(trip_count(), total_revenue())
+    fact = cut_lineage(fact)
+    stacked = union_all(
+        rows.dropna(subset=key).selectExpr(
+            f"'{mart.name}' AS mart",
+            f"string({key}) AS group_key",
+            f"{rows is fact} AS is_fact",
+            "trip_count",
+            "total_revenue",
+        )
+        for mart, key in _MART_KEYS
+        for rows in (fact, database.read(mart))
+    )
+    sides = {"fact": F.col("is_fact"), "mart": ~F.col("is_fact")}
+    totals = stacked.groupBy("mart", "group_key").agg(
+        *(sum_if(side, "trip_count").alias(f"{name}_trips") for name, side in sides.items()),
+        *(sum_if(side, "total_revenue").alias(f"{name}_revenue") for name, side in sides.items()),
+    )
+    # Sums of doubles depend a little on their order.
+    same_revenue = F.expr("abs(fact_revenue - mart_revenue) <= 1e-9 * fact_revenue")
+    return totals.withColumn("agrees", (F.col("fact_trips") == F.col("mart_trips")) & same_revenue)
+
+
+def _count_sides(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each distinct key with its number of rows on the `left` and on the `right`."""
-    stacked = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
+    stacked = left.selectExpr(*key, "true AS is_left").union(right.selectExpr(*key, "false"))
     return stacked.groupBy(*key).agg(
         F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right")
     )

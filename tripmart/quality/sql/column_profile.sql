@@ -3,10 +3,10 @@ SELECT
     column_name,
     count(*) AS row_count,
     count(*) FILTER (value IS NULL) AS null_count,
-    count(*) FILTER (isnan(value)) AS nan_count,
-    count(DISTINCT value) FILTER (NOT isnan(value)) AS distinct_count,
-    min(value) FILTER (NOT isnan(value)) AS min_value,
-    max(value) FILTER (NOT isnan(value)) AS max_value
+    count(*) FILTER (value::TEXT LIKE '%nan') AS nan_count,
+    count(DISTINCT value) FILTER (value::TEXT NOT LIKE '%nan') AS distinct_count,
+    min(value) FILTER (value::TEXT NOT LIKE '%nan') AS min_value,
+    max(value) FILTER (value::TEXT NOT LIKE '%nan') AS max_value
 FROM raw_trips
 UNPIVOT INCLUDE NULLS (
     value FOR column_name IN (

@@ -1,5 +1,6 @@
 WITH RECURSIVE points AS (
-    SELECT *, row_number() OVER (ORDER BY vendorid, pulocationid, dolocationid, pickup, dropoff) AS id
+    SELECT *, row_number() OVER (ORDER BY vendorid, pulocationid, dolocationid, pickup, dropoff)
+        AS id
     FROM (
         SELECT vendorid, pulocationid, dolocationid, pickup, dropoff, count(*) AS records
         FROM valid

@@ -20,5 +20,6 @@ SELECT
     count(is_reversed) AS reversed_count,
     coalesce(sum(total_amount) FILTER (is_reversed), 0) AS reversed_revenue
 FROM charges
-LEFT JOIN reversals USING (vendorid, pickup, dropoff, pulocationid, dolocationid, total_amount, turn)
+LEFT JOIN reversals
+    USING (vendorid, pickup, dropoff, pulocationid, dolocationid, total_amount, turn)
 GROUP BY ALL

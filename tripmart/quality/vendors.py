@@ -1,8 +1,9 @@
-"""How well each meter vendor reports: broken rules, bills that do not add up, outages."""
+"""How well each meter vendor reports: broken rules, odd bills, outages and delays."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from tripmart.functions import trip, wallclock
 from tripmart.functions.measures import trip_count
 from tripmart.functions.numbers import sum_if
-from tripmart.functions.rules import is_valid, validity_rules
+from tripmart.functions.rules import RULES, is_valid, passes
 from tripmart.functions.wallclock import Period
-from tripmart.schema import CHARGES
+from tripmart.schema import CHARGES, DROPOFF
 
 # Valid trips beyond these limits are implausible, though no rule rejects them.
 MAX_HOURS = 6
@@ -23,6 +24,9 @@ HALF_CENT = 0.005
 
 USUAL_DAYS = 14
 
+# The delays, in minutes after the dropoff, at which the feed's completeness is reported.
+DELAY_MARKS = (1, 5, 15, 60, 120, 360, 1440)
+
 
 def rule_failures(records: DataFrame) -> DataFrame:
     """Per file and vendor, the records that fail each rule, and the implausible valid ones.
@@ -33,7 +37,7 @@ def rule_failures(records: DataFrame) -> DataFrame:
     too_fast = F.col("trip_distance") * 3600 > MAX_MPH * seconds
     return records.groupBy("source_month", "vendorid").agg(
         F.count("*").alias("row_count"),
-        *(F.count_if(~rule).alias(name) for name, rule in validity_rules().items()),
+        *(F.count_if(~passes(rule)).alias(rule) for rule in RULES),
         F.count_if(is_valid()).alias("valid_count"),
         F.count_if(is_valid() & (seconds > MAX_HOURS * 3600)).alias("overlong"),
         F.count_if(is_valid() & too_fast).alias("too_fast"),
@@ -69,8 +73,9 @@ def volume_anomalies(staged: DataFrame, period: Period) -> DataFrame:
     """
     counts = staged.dropna(subset="vendorid").groupBy("vendorid", trip.pickup_date()).count()
     span = Period(period.first - dt.timedelta(USUAL_DAYS), period.last)
-    known = F.when(span.holds("pickup_date"), F.struct("pickup_date", "count"))
-    vendors = counts.groupBy("vendorid").agg(F.map_from_entries(F.collect_list(known)).alias("seen"))
+    in_span = F.when(span.holds("pickup_date"), F.struct("pickup_date", "count"))
+    seen = F.map_from_entries(F.collect_list(in_span))
+    vendors = counts.groupBy("vendorid").agg(seen.alias("seen"))
     dates = F.explode(F.sequence(F.lit(span.first), F.lit(span.last))).alias("pickup_date")
     series = vendors.select("vendorid", "seen", dates).withColumn(
         "trip_count", F.zeroifnull(F.try_element_at("seen", "pickup_date"))
@@ -85,3 +90,24 @@ def volume_anomalies(staged: DataFrame, period: Period) -> DataFrame:
         .where(period.holds("pickup_date"))
         .withColumn("status", status)
     )
+
+
+def feed_completeness(messages: DataFrame, marks: Sequence[int] = DELAY_MARKS) -> DataFrame:
+    """Per sender, the share of its parsed messages published within so many minutes of dropoff.
+
+    This is what to read before choosing how long a live report waits for stragglers. A message
+    counts once, and only if it has a dropoff.
+    """
+    delay = wallclock.elapsed_micros(DROPOFF, "published_at")
+    delays = messages.select("message_id", "sender_id", delay.alias("delay")).dropna(subset="delay")
+    counts = (
+        F.struct(
+            F.lit(mark).cast("long").alias("within_minutes"),
+            F.count("*").alias("message_count"),
+            F.count_if(F.col("delay") <= mark * wallclock.MINUTE).alias("arrived_count"),
+        )
+        for mark in marks
+    )
+    senders = delays.distinct().groupBy("sender_id").agg(F.array(*counts).alias("marks"))
+    share = F.col("arrived_count") / F.col("message_count")
+    return senders.select("sender_id", F.inline("marks")).withColumn("arrived_share", share)

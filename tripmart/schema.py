@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, FractionalType, TimestampType
-
-from tripmart.functions import wallclock
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, FloatType, FractionalType, StructField, TimestampType
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -51,8 +48,6 @@ CHARGES = (
 # A trip has no id at its source. These four values name it in corrections and comparisons.
 TRIP_NAME = ("vendorid", PICKUP, PICKUP_ZONE, DROPOFF_ZONE)
 
-_BIGINT_LIMIT = 2.0**63
-
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The DDL text of a mapping from column names to types."""
@@ -70,37 +65,39 @@ def conform(rows: DataFrame) -> DataFrame:
     Names match in any case. A value that its declared type cannot hold, such as 1.5 passengers,
     becomes null instead of failing the load. Undeclared columns stay.
     """
-    columns = []
-    for field in rows.schema:
-        name, value = field.name, F.col(quoted(field.name))
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            value = F.nanvl(value, F.lit(None))
-        if name.lower() in TRIP_COLUMNS:
-            name = name.lower()
-            value = _converted(value, field.dataType, TRIP_COLUMNS[name])
-        columns.append(value.alias(name))
-    return rows.select(columns)
+    names = (name.lower() if name.lower() in TRIP_COLUMNS else name for name in rows.columns)
+    return rows.selectExpr(
+        *(f"{conformed(field)} AS {quoted(name)}" for field, name in zip(rows.schema, names))
+    )
 
 
 def declared(rows: DataFrame, *keep: str) -> DataFrame:
     """The columns `keep`, then exactly the 18 declared ones; those the input lacks are null."""
     rows = conform(rows)
     present = set(rows.columns)
-    return rows.select(
-        *keep,
-        *(
-            name if name in present else F.lit(None).cast(kind).alias(name)
-            for name, kind in TRIP_COLUMNS.items()
-        ),
+    columns = (
+        name if name in present else f"CAST(null AS {kind}) AS {name}"
+        for name, kind in TRIP_COLUMNS.items()
     )
+    return rows.selectExpr(*map(quoted, keep), *columns)
+
+
+def without_nan(field: StructField) -> str:
+    """SQL for a column's values, with null in place of NaN."""
+    name = quoted(field.name)
+    return f"nanvl({name}, null)" if isinstance(field.dataType, (DoubleType, FloatType)) else name
 
 
-def _converted(value: Column, found: DataType, wanted: str) -> Column:
-    if found.simpleString() == wanted:
+def conformed(field: StructField) -> str:
+    """SQL for a column's values as `conform` leaves them."""
+    value, found, wanted = without_nan(field), field.dataType, TRIP_COLUMNS.get(field.name.lower())
+    if wanted in (None, found.simpleString()):
         return value
+    converted = f"try_cast({value} AS {wanted})"
     if wanted == "bigint" and isinstance(found, FractionalType):
-        fits = (value >= -_BIGINT_LIMIT) & (value < _BIGINT_LIMIT)
-        return F.when(fits & (value == F.rint(value)), value.try_cast(wanted))
+        # A plain cast would cut off fractions, and take 2**63 for the greatest bigint.
+        return f"if({value} % 1 = 0 AND {value} < {2**63}, {converted}, null)"
     if wanted == "timestamp_ntz" and isinstance(found, TimestampType):
-        return wallclock.from_micros(F.unix_micros(value))
-    return value.try_cast(wanted)
+        # A time stored as an instant stands for its clock reading in UTC, in any session.
+        return f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({value})"
+    return converted

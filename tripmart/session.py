@@ -6,15 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution sizes shuffles, splits skewed joins and spreads a busy date over many writers.
 _SETTINGS = {
+    # Adaptive execution sizes shuffles, splits skewed joins and spreads a busy date over writers.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
+    # Streams and iterative jobs run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine, listing folders is cheaper than a job to do so, and 200 partitions are too many.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.hive.gatherFastStats": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,7 +34,9 @@ def build_session(
     Every job also runs in a session built elsewhere: none depends on the session's time zone
     or changes its settings.
     """
-    builder = SparkSession.builder.appName("tripmart").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("tripmart").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

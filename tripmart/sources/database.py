@@ -10,7 +10,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators.frames import empty_frame, join_null_safe
+from tripmart.operators.frames import join_null_safe
 from tripmart.schema import ddl, quoted
 from tripmart.sources import filesystem
 
@@ -23,7 +23,8 @@ class Table:
 
     `partition_by` gives one folder per value, which filters prune. `cluster_by` orders the rows
     inside each file, so that Parquet's statistics let a filter skip most of it. The description
-    and the `notes` on columns appear as comments in the catalog.
+    and the `notes` on columns appear as comments in the catalog. In a table that `is_summary`,
+    a partition's size is bounded by zones and hours, whatever the number of trips.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Table:
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    is_summary: bool = False
     notes: Mapping[str, str] = field(default_factory=dict)
 
     def with_columns(self, **columns: str) -> Table:
@@ -39,9 +41,9 @@ class Table:
 
     def on_dates(self, dates: Dates) -> Column:
         """A filter for some date partitions; None stands for the rows without a date."""
-        day = F.col(self.partition_by[0])
-        listed = day.isin([date for date in dates if date is not None])
-        return listed | day.isNull() if None in dates else listed
+        day = quoted(self.partition_by[0])
+        listed = ", ".join(f"DATE '{date}'" for date in sorted(filter(None, dates))) or "null"
+        return F.expr(f"{day} IN ({listed})" + (f" OR {day} IS NULL" if None in dates else ""))
 
     def dates_in(self, rows: DataFrame) -> set[dt.date | None]:
         """The date partitions into which the rows fall. The calendar bounds their number."""
@@ -57,7 +59,7 @@ class Database:
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
-        where = f"LOCATION {_text(location)}" if location else ""
+        where = f"LOCATION {_text(filesystem.qualified(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {where}")
         self.spark = spark
         self.name = name
@@ -83,19 +85,28 @@ class Database:
         if self.is_stored(table):
             self._attach(table)
         self.spark.catalog.refreshTable(self.full_name(table))
-        return self.spark.table(self.full_name(table)).select(*map(quoted, table.columns))
+        return self.spark.table(self.full_name(table)).selectExpr(*map(quoted, table.columns))
 
     def create(self, *tables: Table) -> None:
         """Start each table empty, unless it exists."""
         for table in tables:
-            if not self.is_stored(table):
-                self.replace(table, empty_frame(self.spark, table.columns))
+            if self.is_stored(table):
+                continue
+            if filesystem.exists(self.spark, self.folder(table)):
+                raise RuntimeError(f"{table.name} is incomplete: rerun the job that replaces it")
+            filesystem.write_note(self.spark, self._marker(table), table.name)
+            self.register(table, self.folder(table))
+
+    def replace(self, table: Table, rows: DataFrame, is_grouped: bool = False) -> None:
+        """Store the rows in place of all that the table held.
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Store the rows in place of all that the table held."""
+        Say `is_grouped` if each partition's rows already lie together, as when they were read
+        from a table that is partitioned alike. That saves the shuffle.
+        """
         _Journal(self, table).settle()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
-        writer = _laid_out(table, rows).write.option("partitionOverwriteMode", "static")
+        rows = _sorted(table, _typed(table, rows)) if is_grouped else _laid_out(table, rows)
+        writer = rows.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.folder(table), "overwrite", list(table.partition_by))
         filesystem.write_note(self.spark, self._marker(table), table.name)
         self._attach(table)
@@ -136,7 +147,6 @@ class Database:
         in between. So the new rows go to a journal first, from which `recover` can finish the
         work. A change that repeats the `change_id` of the one before it is skipped.
         """
-        self.create(table)
         self.recover(table)
         journal = _Journal(self, table)
         change_id = change_id or uuid.uuid4().hex
@@ -163,11 +173,12 @@ class Database:
             for name, kind in table.columns.items()
         )
         partitions = ", ".join(map(quoted, table.partition_by))
+        location = filesystem.qualified(self.spark, folder)
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({columns})
             USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
             {f"PARTITIONED BY ({partitions})" if partitions else ""}
-            LOCATION {_text(folder)} COMMENT {_text(table.description)}
+            LOCATION {_text(location)} COMMENT {_text(table.description)}
         """)
 
     def _attach(self, table: Table) -> None:
@@ -246,14 +257,22 @@ def _typed(table: Table, rows: DataFrame) -> DataFrame:
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """The rows, moved and sorted so that writing them gives few files in clustered order.
 
-    Rebalancing brings a partition's rows together like a repartition, but it also splits a
-    partition that is too large for one task and packs small ones together.
+    Rebalancing brings a partition's rows together like a repartition, but it also splits one
+    that is too large for a task. It would pack all of a summary's partitions into a single task,
+    though, where the cost of opening their files adds up.
     """
     rows = _typed(table, rows)
-    if table.cluster_by and not table.partition_by:
+    if table.partition_by and table.is_summary:
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(tasks, *table.partition_by)
+    elif table.cluster_by and not table.partition_by:
         rows = rows.repartitionByRange(*table.cluster_by)
     else:
         rows = rows.hint("rebalance", *table.partition_by)
+    return _sorted(table, rows)
+
+
+def _sorted(table: Table, rows: DataFrame) -> DataFrame:
     order = [*table.partition_by, *table.cluster_by]
     return rows.sortWithinPartitions(*order) if order else rows
 

@@ -1,7 +1,8 @@
 """Reading a data folder: one Parquet table per name, such as `raw_trips.parquet`.
 
 `raw_trips` stacks the monthly source files, with a `source_month` column that names each row's
-file. The other tables are `reissued_trips`, `trip_corrections`, `trip_feed` and `zone_lookup`.
+file. `archive_trips` and `reissued_trips` do the same for older and for republished files. The
+other tables are `trip_corrections`, `trip_feed` and `zone_lookup`.
 """
 
 from __future__ import annotations

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.schema import TRIP_COLUMNS, ddl
+from tripmart.schema import TRIP_COLUMNS, ddl, quoted
 
 # A redelivery repeats the whole row, so copies of a message agree in every column.
 MESSAGE_COLUMNS = {
@@ -24,14 +26,15 @@ _READ_AS = {"timestamp_ntz": "string", "string": "variant"}
 _END = "end_of_payload"
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add the 18 declared columns and `is_malformed` to a batch or stream of messages.
+def parse_messages(messages: DataFrame, columns: Iterable[str] = TRIP_COLUMNS) -> DataFrame:
+    """Add `is_malformed` and the declared columns to a batch or stream of messages.
 
     A payload is malformed unless it is exactly one JSON object; all its columns are then null.
     In a well-formed payload, an absent or wrongly typed value is null without spoiling the
-    others, and extra keys are ignored.
+    others, and extra keys are ignored. Naming only the needed `columns` speeds up the parse.
     """
-    fields = {name: _READ_AS.get(kind, kind) for name, kind in TRIP_COLUMNS.items()}
+    wanted = {name: TRIP_COLUMNS[name] for name in columns}
+    fields = {name: _READ_AS.get(kind, kind) for name, kind in wanted.items()}
     layout = f"array<struct<{ddl({**fields, _END: 'boolean'})}>>"
 
     # The parser stops after the first value and overlooks what follows. Inside an array that
@@ -40,19 +43,17 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     items = F.from_json(framed, layout, _STRICT_JSON)
 
     # A generator keeps the optimizer from copying the parse into each filter that follows.
-    parsed = messages.select("*", F.explode(F.array(items)).alias("items"))
-    is_whole = (F.array_size("items") == 2) & F.get("items", 1)[_END]
-    parsed = parsed.withColumn("trip", F.when(is_whole, F.get("items", 0)))
-    return parsed.select(
-        *messages.columns,
-        F.col("trip").isNull().alias("is_malformed"),
-        *(_checked(F.col("trip")[name], kind).alias(name) for name, kind in TRIP_COLUMNS.items()),
+    parsed = messages.select("*", F.explode(F.array(items)).alias("items")).withColumn(
+        "trip", F.expr(f"if(array_size(items) = 2 AND get(items, 1).{_END}, get(items, 0), null)")
     )
+    values = (f"{_checked(f'trip.{name}', kind)} AS {name}" for name, kind in wanted.items())
+    envelope = map(quoted, messages.columns)
+    return parsed.selectExpr(*envelope, "trip IS NULL AS is_malformed", *values)
 
 
-def _checked(value: Column, kind: str) -> Column:
+def _checked(value: str, kind: str) -> str:
     if kind == "timestamp_ntz":
-        return F.when(value.rlike(_TIME), value.try_cast(kind))
+        return f"if({value} RLIKE r'{_TIME}', try_cast({value} AS {kind}), null)"
     if kind == "string":
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast(kind))
+        return f"if(schema_of_variant({value}) = 'STRING', string({value}), null)"
     return value

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path. The catalog would resolve a relative one against its own folder."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob, in order of name."""
     system, glob = _locate(spark, pattern)
@@ -69,7 +75,7 @@ def scratch_folder(spark: SparkSession) -> str:
     system, target = _locate(spark, path)
     system.mkdirs(target)
     system.deleteOnExit(target)
-    return system.makeQualified(target).toString()
+    return qualified(spark, path)
 
 
 @contextmanager

@@ -12,7 +12,7 @@ from tripmart.analytics.revenue import with_borough
 from tripmart.functions import trip, wallclock
 from tripmart.functions.measures import added_up, total_revenue, trip_count
 from tripmart.functions.numbers import floor_div
-from tripmart.functions.rules import all_present, has_fare, is_valid
+from tripmart.functions.rules import RULE_COLUMNS, all_present, has_fare, is_valid
 from tripmart.functions.trip import ZONE
 from tripmart.operators.frames import run_together
 from tripmart.schema import DROPOFF, PICKUP, PICKUP_ZONE, TRIP_COLUMNS
@@ -55,6 +55,7 @@ BOROUGH_REVENUE = Table(
     },
     partition_by=("pickup_date",),
     cluster_by=("hour_start",),
+    is_summary=True,
 )
 
 _HEALTH_COUNTS = ("delivery_count", "message_count", "malformed_count", "late_count")
@@ -71,6 +72,7 @@ FEED_HEALTH = Table(
     },
     partition_by=("publish_date",),
     cluster_by=("publish_hour",),
+    is_summary=True,
 )
 
 ON_TIME_DEMAND = Table(
@@ -85,6 +87,7 @@ ON_TIME_DEMAND = Table(
     },
     partition_by=("pickup_date",),
     cluster_by=("hour_start", ZONE),
+    is_summary=True,
 )
 
 LATE_MESSAGES = Table(
@@ -98,7 +101,7 @@ LATE_MESSAGES = Table(
 def stage_messages(
     messages: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
-    """Append each message that passes the fare filter to `FEED_TRIPS`, and quarantine the broken."""
+    """Append the messages that pass the fare filter to `FEED_TRIPS`; quarantine the broken."""
     database.create(FEED_TRIPS, MALFORMED_MESSAGES)
     is_malformed = F.col("is_malformed")
     kept = _payload_only_if(is_malformed, parse_messages(messages).where(is_malformed | has_fare()))
@@ -121,16 +124,15 @@ def update_borough_revenue(
 ) -> StreamingQuery:
     """Keep the tile `BOROUGH_REVENUE` current. Only zone totals are joined to the zone list."""
     database.create(BOROUGH_REVENUE)
-    valid = parse_messages(messages).where(is_valid())
+    valid = parse_messages(messages, (*RULE_COLUMNS, PICKUP_ZONE)).where(is_valid())
     trips = valid.select(*_ENVELOPE, *_hour_and_zone(), "total_amount")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         with sinks.deliveries(database, "borough_revenue", batch, batch_id) as delivered:
             zones = delivered.where("is_new").groupBy("pickup_date", "hour_start", ZONE)
             totals = with_borough(zones.agg(trip_count(), total_revenue()), lookup, ZONE, "borough")
-            sinks.add_batch(
-                database, BOROUGH_REVENUE, totals.drop(ZONE), batch_id, "trip_count", "total_revenue"
-            )
+            sums = ("trip_count", "total_revenue")
+            sinks.add_batch(database, BOROUGH_REVENUE, totals.drop(ZONE), batch_id, *sums)
 
     return sinks.for_each_batch(trips, database, "borough_revenue", every, add)
 
@@ -141,7 +143,8 @@ def monitor_health(
     """Keep `FEED_HEALTH` current. A message's delay runs from its dropoff to its publication."""
     database.create(FEED_HEALTH)
     delay = floor_div(wallclock.elapsed_micros(DROPOFF, "published_at"), wallclock.SECOND)
-    observed = parse_messages(messages).select(*_ENVELOPE, "is_malformed", delay.alias("delay"))
+    parsed = parse_messages(messages, [DROPOFF])
+    observed = parsed.select(*_ENVELOPE, "is_malformed", delay.alias("delay"))
     keys = ("publish_date", "publish_hour", "sender_id")
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -164,14 +167,17 @@ def monitor_health(
     return sinks.for_each_batch(observed, database, "feed_health", every, merge)
 
 
-def count_on_time(messages: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
+def count_on_time(
+    messages: DataFrame, database: Database, every: str | None = None
+) -> StreamingQuery:
     """Keep `ON_TIME_DEMAND` current, and divert the late messages to `LATE_MESSAGES`.
 
     Lateness goes by the time of publication, not by a watermark, so it is the same on a replay.
     """
     database.create(ON_TIME_DEMAND, LATE_MESSAGES)
     is_late = wallclock.elapsed_micros("hour_start", "published_at") >= CLOSES_AFTER
-    counted = parse_messages(messages).where(has_fare() & all_present(PICKUP, PICKUP_ZONE))
+    parsed = parse_messages(messages, (PICKUP, PICKUP_ZONE, "fare_amount"))
+    counted = parsed.where(has_fare() & all_present(PICKUP, PICKUP_ZONE))
     pickups = _payload_only_if(is_late, counted.select(*MESSAGE_COLUMNS, *_hour_and_zone()))
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -191,7 +197,8 @@ def count_on_time(messages: DataFrame, database: Database, every: str | None = N
 
 
 def _hour_and_zone() -> list[Column]:
-    return [trip.pickup_date(), wallclock.hour_floor(PICKUP).alias("hour_start"), trip.pickup_zone()]
+    hour = wallclock.hour_floor(PICKUP).alias("hour_start")
+    return [trip.pickup_date(), hour, trip.pickup_zone()]
 
 
 def _payload_only_if(is_needed: Column, messages: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def trip_files(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return conform(with_source_month(_landed(spark, folder, TRIP_COLUMNS, files_per_batch)))
 
 
-def message_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def message_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Messages of the live feed, unparsed."""
     return _landed(spark, folder, MESSAGE_COLUMNS, files_per_batch)
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.analytics.demand import zone_hours
 from tripmart.functions import trip, wallclock
 from tripmart.functions.measures import trip_count
-from tripmart.functions.rules import all_present, is_valid
+from tripmart.functions.rules import RULE_COLUMNS, all_present, is_valid
 from tripmart.functions.trip import ZONE
 from tripmart.functions.wallclock import Period
 from tripmart.operators.frames import cached
@@ -47,6 +47,7 @@ LIVE_COUNTS = Table(
     "Hourly pickups per zone, as the feed reported them in time",
     {**_COUNTS, "pickup_date": "date"},
     partition_by=("pickup_date",),
+    is_summary=True,
 )
 
 FORECASTS = Table(
@@ -62,6 +63,7 @@ FORECASTS = Table(
     },
     partition_by=("forecast_date",),
     cluster_by=("hour_start", ZONE),
+    is_summary=True,
 )
 
 
@@ -77,7 +79,8 @@ def publish_forecasts(
     """Keep `FORECASTS` current. Pickups before `live_from` are left to the history of `seed`."""
     database.create(HISTORY, LIVE_COUNTS, FORECASTS)
     is_live = is_valid() & all_present(PICKUP_ZONE) & (wallclock.date_of(PICKUP) >= live_from)
-    pickups = parse_messages(messages).where(is_live).select(
+    live = parse_messages(messages, (*RULE_COLUMNS, PICKUP_ZONE)).where(is_live)
+    pickups = live.select(
         "message_id", "published_at", trip.pickup_zone(), trip.pickup_hour(), trip.pickup_date()
     )
     clock = wallclock.hour_number("published_at")

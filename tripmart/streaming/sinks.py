@@ -61,7 +61,9 @@ def merge_batch(
         )
 
 
-def add_batch(database: Database, table: Table, changes: DataFrame, batch_id: int, *sums: str) -> None:
+def add_batch(
+    database: Database, table: Table, changes: DataFrame, batch_id: int, *sums: str
+) -> None:
     """Add the columns `sums` to those of the stored rows that agree in all other columns."""
     keys = [name for name in table.columns if name not in sums]
     merge_batch(
@@ -70,7 +72,9 @@ def add_batch(database: Database, table: Table, changes: DataFrame, batch_id: in
 
 
 @contextmanager
-def deliveries(database: Database, job: str, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+def deliveries(
+    database: Database, job: str, batch: DataFrame, batch_id: int
+) -> Iterator[DataFrame]:
     """A batch's distinct messages, with their `delivery_count` and whether each `is_new`.
 
     The ids that a job has seen are stored by date of publication. A redelivery repeats that
@@ -87,7 +91,7 @@ def deliveries(database: Database, job: str, batch: DataFrame, batch_id: int) ->
     distinct = batch.groupBy(*batch.columns).agg(F.count("*").alias("delivery_count"))
     with cached(distinct.withColumn("publish_date", wallclock.date_of("published_at"))) as arrived:
         is_earlier = seen.on_dates(seen.dates_in(arrived)) & (F.col("batch_id") < batch_id)
-        known = database.read(seen).where(is_earlier).select("message_id", F.lit(False).alias("is_new"))
+        known = database.read(seen).where(is_earlier).selectExpr("message_id", "false AS is_new")
         with cached(arrived.join(known, "message_id", "left").fillna({"is_new": True})) as messages:
             yield messages
             append_batch(database, seen, messages.where("is_new"), batch_id)

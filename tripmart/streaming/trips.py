@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions import trip, wallclock
 from tripmart.functions.measures import added_up, total_revenue, trip_count
 from tripmart.functions.numbers import floor_div
-from tripmart.functions.rules import all_present, has_fare, is_negative, is_positive, is_valid
+from tripmart.functions.rules import all_present, is_charge, is_reversal, is_valid
 from tripmart.functions.trip import ZONE
 from tripmart.models import marts
 from tripmart.models.fact import fact_rows
@@ -40,6 +40,7 @@ ZONE_WINDOWS = Table(
     {ZONE: "bigint", "window_start": "timestamp_ntz", **_TOTALS, "window_date": "date"},
     partition_by=("window_date",),
     cluster_by=(ZONE, "window_start"),
+    is_summary=True,
 )
 
 SESSION_PARTS = Table(
@@ -54,6 +55,7 @@ SESSION_PARTS = Table(
     },
     partition_by=("pickup_date",),
     cluster_by=(ZONE, "first_pickup"),
+    is_summary=True,
 )
 
 _BILL = {**{name: TRIP_COLUMNS[name] for name in (*TRIP_NAME, DROPOFF)}, "amount": "double"}
@@ -92,7 +94,8 @@ def update_daily_mart(
     def upsert(changed_dates: DataFrame, _batch_id: int) -> None:
         database.overwrite_partitions(MART_DAILY, changed_dates)
 
-    return sinks.for_each_batch(marts.daily(fact_rows(trips)), database, "daily_mart", every, upsert)
+    mart = marts.daily(fact_rows(trips))
+    return sinks.for_each_batch(mart, database, "daily_mart", every, upsert)
 
 
 def update_zone_windows(
@@ -116,7 +119,9 @@ def update_zone_windows(
     return sinks.for_each_batch(_zone_pickups(trips), database, "zone_windows", every, add)
 
 
-def track_sessions(trips: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
+def track_sessions(
+    trips: DataFrame, database: Database, every: str | None = None
+) -> StreamingQuery:
     """Keep `SESSION_PARTS` current, from which `sessions` reads the stretches of service.
 
     An airport's session can last for months and hold a large share of all trips. It is stored
@@ -157,14 +162,12 @@ def match_reversals(
     rather than joined, which keeps repeated records from multiplying.
     """
     database.create(BILL_TALLIES, REVERSALS)
-    is_charge = has_fare() & is_positive("total_amount")
-    is_reversal = is_negative("fare_amount") & is_negative("total_amount")
-    bills = trips.where(all_present(*TRIP_NAME, DROPOFF) & (is_charge | is_reversal)).select(
+    bills = trips.where(all_present(*TRIP_NAME, DROPOFF) & (is_charge() | is_reversal())).select(
         *TRIP_NAME,
         DROPOFF,
         F.abs("total_amount").alias("amount"),
-        is_reversal.cast("long").alias("reversal_count"),
-        is_charge.cast("long").alias("charge_count"),
+        is_reversal().cast("long").alias("reversal_count"),
+        is_charge().cast("long").alias("charge_count"),
         trip.pickup_date(),
     )
 
@@ -196,8 +199,9 @@ def _joined_up(parts: DataFrame, *keys: str) -> DataFrame:
     """Merge the parts of sessions that overlap or lie within the gap of each other."""
     in_order = Window.partitionBy(*keys).orderBy("first_pickup", "last_pickup")
     reached = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = wallclock.elapsed_micros(reached, "first_pickup") > SESSION_GAP
-    numbered = parts.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
+    opens = wallclock.elapsed_micros("reached", "first_pickup") > SESSION_GAP
+    session = F.count_if(opens).over(in_order)
+    numbered = parts.withColumn("reached", reached).withColumn("session", session)
     return (
         numbered.groupBy(*keys, "session")
         .agg(
