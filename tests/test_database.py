@@ -1,6 +1,7 @@
 """Stored tables: their layout, and what survives a stop."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, data_files, day, rows, stop_at, tuples
-from tripmart.sources import database as storage
 from tripmart.sources import filesystem
-from tripmart.sources.database import Database, Table
+from tripmart.sources.database import Database
+from tripmart.sources.journal import Journal
+from tripmart.sources.table import Table
 
 COUNTS = Table(
     "counts",
@@ -65,6 +67,24 @@ def test_a_date_too_large_for_one_task_is_split(spark, database):
     assert database.read(COUNTS).count() == 200_000
 
 
+@pytest.mark.parametrize("write", [Database.replace, Database.append])
+@pytest.mark.parametrize("busy_date", ["DATE '2023-01-02'", "null"])
+def test_copies_of_one_record_are_written_by_several_tasks(spark, database, write, busy_date):
+    table = replace(COUNTS, keeps_repeats=True)
+    date = f"if(id % 1000 = 0, DATE '{TUESDAY}', {busy_date}) AS date"
+    copies = spark.range(2_400_000, numPartitions=8).selectExpr(date, "1 AS zone", "1 AS trips")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write(database, table, copies)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    files = {file: pq.read_metadata(file).num_rows for file in data_files(database.folder(table))}
+    assert sum(files.values()) == 2_400_000
+    assert max(files.values()) <= 1_500_000
+    assert [size for file, size in files.items() if str(TUESDAY) in file.parent.name] == [2400]
+
+
 def test_the_catalog_describes_the_table(spark, filled):
     name = filled.full_name(COUNTS)
     assert spark.catalog.getTable(name).description == COUNTS.description
@@ -119,10 +139,10 @@ def test_an_added_column_is_null_in_older_rows(spark, filled):
 @pytest.mark.parametrize(
     ("owner", "step", "after"),
     [
-        (storage._Journal, "record", False),
-        (storage._Journal, "record", True),
+        (Journal, "record", False),
+        (Journal, "record", True),
         (Database, "overwrite_partitions", True),
-        (storage._Journal, "settle", True),
+        (Journal, "settle", True),
     ],
 )
 def test_a_rewrite_counts_once_wherever_it_stops(filled, monkeypatch, owner, step, after):

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import NAN, assert_same_rows, frame, rows, trip
+from tests.support import NAN, assert_same_rows, day, frame, rows, trip
 from tripmart.analytics.demand import demand_grid
 from tripmart.functions import trip as derived
 from tripmart.functions.wallclock import MINUTE
@@ -118,6 +118,24 @@ def test_a_tariff_is_recovered_unless_the_fit_is_not_unique(spark):
     assert fits == {1: pytest.approx((3, 2.5, 0.5, 0), abs=1e-6), 2: (None,) * 4, 3: (None,) * 4}
 
 
+def test_a_fare_rise_is_dated_and_longer_trips_are_no_rise(spark):
+    def metered(vendor, date, miles, level=1.0):
+        fare = level * (3 + 2.5 * miles)
+        return trip(f"2023-01-{date:02}", vendorid=vendor, trip_distance=miles, fare_amount=fare)
+
+    days, miles = range(1, 21), (1.0, 2.0, 3.0, 4.0) * 5
+    records = [metered(1, d, m, 1.1 if d >= 14 else 1) for d in days for m in miles]
+    records += [metered(2, d, m + (10 if d < 8 else 12)) for d in days for m in miles]
+    records += [metered(None, d, 1.0) for d in days]
+    records += [metered(1, 3, 1.0, 1000), metered(1, 4, 1.0, 0)]
+    changes = {row.vendorid: row for row in tariffs.fare_changes(frame(spark, records)).collect()}
+
+    assert changes.keys() == {1, 2}
+    assert changes[1].is_significant and changes[1].change_date == day("2023-01-14")
+    assert changes[1].fare_ratio == pytest.approx(1.1, abs=0.005)
+    assert not changes[2].is_significant
+
+
 def test_planted_anomalies_get_the_highest_scores_and_the_right_blame(spark, data_root):
     ordinary = raw_trips(spark, str(data_root / "sf0.01"))
     usual = {"fare_amount": 11.5, "tip_amount": 2.5, "total_amount": 14.0, "trip_distance": 2.0}

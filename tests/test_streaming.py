@@ -213,6 +213,15 @@ def test_the_nowcast_follows_a_surge_and_never_peeks(spark, database, run):
     assert predicted[at("2023-02-27 12:00")] > 22
 
 
+def test_a_stray_time_in_the_feed_starts_no_years_of_forecasts(spark, database, run):
+    nowcast.seed(database, frame(spark, [trip("2023-02-20")]), day("2023-02-26"))
+    live = [trip(start) for start in ("2023-02-26 08:00", "2023-02-26 11:00", "2088-01-01")]
+    sent = [message(n, str(record[DROPOFF]), record) for n, record in enumerate(live)]
+    job = partial(nowcast.publish_forecasts, live_from=day("2023-02-26"))
+    forecasts = run(inputs.message_files, job, sent).read(nowcast.FORECASTS)
+    assert rows(forecasts, "hour_start") == [(at(f"2023-02-26 {h:02}:00"),) for h in range(9, 13)]
+
+
 def test_the_nowcast_beats_each_zones_mean(spark, database, data_root, tmp_path):
     folder, live_from = str(data_root / "sf0.01"), day("2023-03-25")
     valid = valid_trips(spark, folder)

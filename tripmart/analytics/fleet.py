@@ -38,6 +38,7 @@ def daily_peaks(valid: DataFrame) -> DataFrame:
     candidate = F.when(F.col("pickups") > 0, F.struct("level", (-F.col("time")).alias("earliness")))
     blocks = inside.groupBy("block").agg(F.sum(change).alias("net"), F.max(candidate).alias("best"))
 
+    # This window spans all blocks, but they are only 96 a day.
     carried = F.sum("net").over(Window.orderBy("block")) - F.col("net")
     peaks = blocks.select(
         (carried + F.col("best.level")).alias("level"), F.col("best.earliness")
@@ -80,6 +81,7 @@ def occupied_time(valid: DataFrame, period: Period) -> DataFrame:
     )
     quiet = valid.sparkSession.range(period.hours.start, period.hours.stop).select("id", zero, zero)
     hours = spans.select(F.inline(events)).union(quiet).groupBy("hour_number")
+    # This window spans all rows, but there is only one per hour of the period.
     active = F.sum("change").over(Window.orderBy("hour_number"))
     return (
         hours.agg(*added_up("change", "unused"))

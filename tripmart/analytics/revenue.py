@@ -59,7 +59,8 @@ def cube(valid: DataFrame) -> DataFrame:
 def daily_trend(valid: DataFrame) -> DataFrame:
     """Each date's revenue, its seven-day average, the week before, and the month to date.
 
-    The frames count calendar dates, not rows, so a date without trips adds 0.
+    The frames count calendar dates, not rows, so a date without trips adds 0. They run over
+    one row per date, which is why they need no partitioning.
     """
     days = Window.orderBy(F.unix_date("pickup_date"))
     month = Window.partitionBy(wallclock.month_start("pickup_date")).orderBy("pickup_date")
@@ -112,7 +113,10 @@ def tip_rates(valid: DataFrame) -> DataFrame:
 
 
 def concentration(valid: DataFrame) -> DataFrame:
-    """Pickup zones from the busiest down, with the share of trips and revenue held so far."""
+    """Pickup zones from the busiest down, with the share of trips and revenue held so far.
+
+    The running totals span one row per zone, which is why they need no partitioning.
+    """
     zones = valid.groupBy(trip.pickup_zone()).agg(trip_count(), total_revenue()).dropna(subset=ZONE)
     so_far = Window.orderBy(F.desc("trip_count"), ZONE)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

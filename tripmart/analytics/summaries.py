@@ -11,7 +11,7 @@ from tripmart.functions.numbers import div, floor_div
 from tripmart.functions.trip import ROUTE, ZONE
 from tripmart.operators.frames import broadcast_if_small, cut_lineage
 from tripmart.schema import DROPOFF, PICKUP, PICKUP_ZONE, TRIP_NAME
-from tripmart.sources.database import Table
+from tripmart.sources.table import Table
 
 FARE_QUANTILES = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
 

@@ -16,7 +16,6 @@ from tripmart.models import dashboard, tables
 from tripmart.models import queries as model_queries
 from tripmart.plans import build, compaction, corrections, incremental, ingest, reissue
 from tripmart.plans import queries as plan_queries
-from tripmart.plans.refresh import refresh_models
 from tripmart.prediction import queries as prediction_queries
 from tripmart.quality import keys, reconciliation
 from tripmart.quality import queries as quality_queries
@@ -125,10 +124,8 @@ def _reissue(args: Arguments) -> None:
 
 def _correct(args: Arguments) -> None:
     """Merge vendors' corrections into the staged table, and refresh the dates that they touch."""
-    database, staged = _database(args), tables.STAGED_TRIPS
-    dates = corrections.merge_corrections(database, database.spark.read.parquet(args.corrections))
-    if database.is_stored(tables.FACT_TRIPS):
-        refresh_models(database, dates, database.read(staged).where(staged.on_dates(dates)))
+    database = _database(args)
+    corrections.correct(database, database.spark.read.parquet(args.corrections))
 
 
 def _compact(args: Arguments) -> None:

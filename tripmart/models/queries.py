@@ -10,10 +10,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.functions.wallclock import Period
-from tripmart.models import dashboard, dimensions, marts, tables
+from tripmart.models import dashboard, dimensions, marts, provisional, tables
 from tripmart.models.fact import fact_rows
-from tripmart.sources.database import Database, Table
-from tripmart.sources.datasets import staged_trips, zone_lookup
+from tripmart.sources.database import Database
+from tripmart.sources.datasets import raw_trips, read_table, staged_trips, zone_lookup
+from tripmart.sources.feed import parse_messages
+from tripmart.sources.table import Table
 
 DRILLDOWN_WEEK = Period(dt.date(2023, 2, 6), dt.date(2023, 2, 12))
 DRILLDOWN_ZONES = (101, 150)
@@ -67,6 +69,12 @@ def distance_band_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.by_distance_band(_fact(spark, data_dir))
 
 
+def provisional_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart up to today, with the trips that so far only the live feed has delivered."""
+    sent = parse_messages(read_table(spark, data_dir, "trip_feed"), provisional.FEED_COLUMNS)
+    return dashboard.in_date_order(provisional.daily(sent, raw_trips(spark, data_dir)))
+
+
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's trips per day."""
     return dashboard.trips_per_day(marts.daily(_fact(spark, data_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tripmart.functions.measures import MEASURE_COLUMNS
 from tripmart.schema import PICKUP_ZONE, TRIP_COLUMNS
-from tripmart.sources.database import Table
+from tripmart.sources.table import Table
 
 EXTERNAL_TRIPS = Table(
     "external_yellow_tripdata",
@@ -19,6 +19,7 @@ STAGED_TRIPS = Table(
     {**TRIP_COLUMNS, "pickup_date": "date"},
     partition_by=("pickup_date",),
     cluster_by=(PICKUP_ZONE,),
+    keeps_repeats=True,
 )
 
 DIM_ZONES = Table(
@@ -74,6 +75,7 @@ FACT_TRIPS = Table(
     },
     partition_by=("pickup_date",),
     cluster_by=("pickup_location_id",),
+    keeps_repeats=True,
     notes={
         "trip_id": "Derived from vendor, pickup and zones; the key checks report repeats and nulls",
         "pickup_datetime_id": "Joins dim_datetime",

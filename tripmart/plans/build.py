@@ -8,7 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.measures import MEASURE_COLUMNS
 from tripmart.functions.numbers import sum_or_zero
+from tripmart.functions.trip import ZONE
 from tripmart.models import dimensions, marts
 from tripmart.models.fact import fact_rows
 from tripmart.models.tables import (
@@ -22,7 +24,8 @@ from tripmart.models.tables import (
 )
 from tripmart.operators.frames import run_together, union_all
 from tripmart.plans.ingest import ingest
-from tripmart.sources.database import Database, Table
+from tripmart.sources.database import Database
+from tripmart.sources.table import Table
 
 DIMENSIONS = (DIM_ZONES, DIM_DATETIME)
 MARTS = (MART_DAILY, MART_HOURLY, MART_LOCATION)
@@ -67,6 +70,21 @@ def build_marts(database: Database) -> None:
     run_together(database.spark, steps)
 
 
+def stored_marts(database: Database) -> DataFrame:
+    """The rows of all three marts in one list, by `mart` and `group_key`: a date, hour or zone."""
+    keys = (
+        ("daily", MART_DAILY, "pickup_date"),
+        ("hourly", MART_HOURLY, "format_string('%04d%02d%02d%02d', year, month, day, hour_of_day)"),
+        ("location", MART_LOCATION, ZONE),
+    )
+    return union_all(
+        database.read(table).selectExpr(
+            f"'{mart}' AS mart", f"string({key}) AS group_key", *MEASURE_COLUMNS
+        )
+        for mart, table, key in keys
+    )
+
+
 def stored_totals(database: Database) -> DataFrame:
     """Each model table's rows, and the trips and revenue that it accounts for."""
 

@@ -11,7 +11,8 @@ from tripmart.functions import trip
 from tripmart.functions.rules import all_present, is_valid, rejection_reason
 from tripmart.operators.frames import run_together
 from tripmart.schema import DROPOFF, PICKUP_ZONE, TRIP_COLUMNS, TRIP_NAME, conform, declared
-from tripmart.sources.database import Database, Table
+from tripmart.sources.database import Database
+from tripmart.sources.table import Table
 
 _RECORD_COLUMNS = {"source_month": "string", **TRIP_COLUMNS}
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.sources import filesystem
-from tripmart.sources.database import Database, Dates, Table
+from tripmart.sources.database import Database
+from tripmart.sources.table import Dates, Table
 
 # Well below the size of the files that a rewrite produces, so that compacted dates stay put.
 SMALL_FILE_BYTES = 4 * 1024 * 1024

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import trip
 from tripmart.functions.rules import all_present, has_fare
-from tripmart.models.tables import STAGED_TRIPS
+from tripmart.models.tables import FACT_TRIPS, STAGED_TRIPS
 from tripmart.operators.frames import broadcast_if_small, cut_lineage, run_together
+from tripmart.plans.refresh import refresh_models
 from tripmart.schema import TRIP_COLUMNS, TRIP_NAME, declared
-from tripmart.sources.database import Database, Dates, Table
+from tripmart.sources.database import Database
+from tripmart.sources.table import Dates, Table
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -75,6 +77,15 @@ def merge_corrections(database: Database, corrections: DataFrame) -> Dates:
     return dates
 
 
+def correct(database: Database, corrections: DataFrame) -> Dates:
+    """Merge corrections, and refresh the stored models for the dates that they touch."""
+    dates = merge_corrections(database, corrections)
+    if database.is_stored(FACT_TRIPS):
+        changed = database.read(STAGED_TRIPS).where(STAGED_TRIPS.on_dates(dates))
+        refresh_models(database, dates, changed)
+    return dates
+
+
 def _problem() -> Column:
     is_known = F.coalesce(F.col("change_type").isin(UPSERT, DELETE), F.lit(False))
     return F.when(~all_present(*TRIP_NAME), "incomplete_name").when(~is_known, "unknown_change")

@@ -13,7 +13,8 @@ from tripmart.models import dimensions
 from tripmart.models.fact import fact_rows
 from tripmart.models.tables import DIM_DATETIME, DIM_ZONES, MART_DAILY
 from tripmart.operators.frames import cut_lineage, run_together
-from tripmart.sources.database import Database, Dates, Table
+from tripmart.sources.database import Database
+from tripmart.sources.table import Dates, Table
 
 DAILY_SUMS = Table(
     "daily_sums_by_month",

@@ -66,6 +66,15 @@ def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(corrections.CORRECTED_TRIPS).drop("pickup_date")
 
 
+def refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all models, merge the corrections, refresh their dates, and show the three marts."""
+    database = Database.scratch(spark)
+    ingest.stage(database, staged_trips(spark, data_dir))
+    build.build_models(database)
+    corrections.correct(database, read_table(spark, data_dir, "trip_corrections"))
+    return build.stored_marts(database)
+
+
 def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the source records by the validity rules, and show the rejected ones with reasons."""
     database = Database.scratch(spark)

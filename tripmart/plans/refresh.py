@@ -14,7 +14,8 @@ from tripmart.models.tables import (
     MART_HOURLY,
     MART_LOCATION,
 )
-from tripmart.sources.database import Database, Dates
+from tripmart.sources.database import Database
+from tripmart.sources.table import Dates
 
 
 def refresh_models(database: Database, dates: Dates, staged: DataFrame) -> None:

@@ -12,8 +12,10 @@ from tripmart.models.tables import EXTERNAL_TRIPS, STAGED_TRIPS
 from tripmart.operators.frames import union_all
 from tripmart.plans import ingest
 from tripmart.plans.refresh import refresh_models
-from tripmart.sources.database import Database, Dates, Table
+from tripmart.sources.database import Database
+from tripmart.sources.datasets import source_months
 from tripmart.sources.lake import Lake
+from tripmart.sources.table import Dates, Table
 
 REISSUED_DATES = Table(
     "reissued_dates",
@@ -26,8 +28,8 @@ def replace_months(database: Database, lake: Lake, files: Mapping[str, DataFrame
     """Replace whole months by their republished files, and return the dates refreshed.
 
     Only these months change in the lake. The stored tables are refreshed for every date that
-    the old or the new file touches, from all listed months, since late trips make months share
-    dates. A rerun, also after a stop, gives the same tables.
+    the old or the new file touches, from every listed month that has such a date, since late
+    trips make months share dates. A rerun, also after a stop, gives the same tables.
     """
     if not files:
         return set()
@@ -36,8 +38,7 @@ def replace_months(database: Database, lake: Lake, files: Mapping[str, DataFrame
     lake.write_months(months)
     ingest.list_months(database, lake, [*ingest.listed_months(database), *months])
 
-    everything = database.read(EXTERNAL_TRIPS).select("*", trip.pickup_date())
-    staged = everything.where(STAGED_TRIPS.on_dates(dates))
+    staged = _trips_on(database, dates)
     if database.is_stored(STAGED_TRIPS):
         database.replace_dates(STAGED_TRIPS, dates, staged)
         staged = database.read(STAGED_TRIPS).where(STAGED_TRIPS.on_dates(dates))
@@ -45,6 +46,17 @@ def replace_months(database: Database, lake: Lake, files: Mapping[str, DataFrame
     return dates
 
 
+def _trips_on(database: Database, dates: Dates) -> DataFrame:
+    """The listed months' trips on some dates.
+
+    The lake is laid out by file, not by date. One scan of the pickups alone finds the months
+    that have such trips, and only those are read in full.
+    """
+    everything = database.read(EXTERNAL_TRIPS).select("*", trip.pickup_date())
+    chosen = everything.where(STAGED_TRIPS.on_dates(dates))
+    return chosen.where(F.col("source_month").isin(source_months(chosen)))
+
+
 def _record_dates(database: Database, lake: Lake, months: Mapping[str, DataFrame]) -> Dates:
     """Store and return the dates to refresh.
 

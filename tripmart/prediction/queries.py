@@ -45,6 +45,11 @@ def fare_tariff_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return tariffs.tariffs(valid_trips(spark, data_dir))
 
 
+def fare_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each vendor's fares for like trips changed most, and by how much."""
+    return tariffs.fare_changes(valid_trips(spark, data_dir))
+
+
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit score for every record, with the signal or broken rule most to blame."""
     return anomalies.anomaly_scores(raw_trips(spark, data_dir))

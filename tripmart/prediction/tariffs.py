@@ -1,16 +1,17 @@
-"""Recovering the meter's tariff from the fares that it charged."""
+"""Recovering the meter's tariff from the fares that it charged, and finding when it changed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip, wallclock
 from tripmart.functions.measures import trip_count
+from tripmart.operators.frames import broadcast_if_small, cut_lineage
 
 METERED = 1
 
-# The fit leaves out trips beyond these limits, and groups with fewer trips than this.
+# Trips beyond these limits are left out, and so are groups with fewer trips than this.
 MAX_MILES = 100
 MAX_MINUTES = 180
 MIN_TRIPS = 30
@@ -18,6 +19,18 @@ MIN_TRIPS = 30
 # Below this share of unexplained variance, distance and time count as lying on one line.
 _COLLINEAR = 1e-12
 
+# A fare is compared with those of trips in the same half mile and two minutes, given so many.
+_MIN_PEERS = 10
+
+# Logarithmic differences from the peers count up to this size, so that no wild fare sets a date.
+_LARGEST_EXCESS = 0.25
+
+# Fares that vary less than this are taken to vary this much, so that stray cents are no change.
+_LEAST_SPREAD = 0.01
+
+# The best of thousands of dates stays below this many standard errors if nothing has changed.
+SIGNIFICANT_Z = 5
+
 
 def tariffs(valid: DataFrame) -> DataFrame:
     """Each vendor's monthly base fare, price per mile and price per minute, by least squares.
@@ -25,15 +38,13 @@ def tariffs(valid: DataFrame) -> DataFrame:
     One scan gathers each group's means and covariances, and the normal equations are solved as
     column expressions, for any number of groups. A fit that is not unique gives nulls.
     """
-    trips = valid.select(
+    trips = _metered(valid).select(
         trip.month_start(),
         "vendorid",
-        "ratecodeid",
         F.col("trip_distance").alias("d"),
         trip.duration(wallclock.MINUTE).alias("t"),
         F.col("fare_amount").alias("f"),
-    ).where(f"ratecodeid = {METERED} AND d <= {MAX_MILES} AND t <= {MAX_MINUTES}")
-
+    )
     pairs = ("dd", "dt", "tt", "df", "tf", "ff")
     moments = trips.groupBy("month_start", "vendorid").agg(
         trip_count(),
@@ -55,3 +66,65 @@ def tariffs(valid: DataFrame) -> DataFrame:
         per_minute.alias("per_minute"),
         F.sqrt(F.when(unexplained < 0, 0.0).otherwise(unexplained)).alias("rmse"),
     )
+
+
+def fare_changes(valid: DataFrame) -> DataFrame:
+    """For each vendor, the date from which its metered fares differ most clearly from before.
+
+    `fare_ratio` compares like trips after and before, so longer or slower trips are no change.
+    Every date is tried as the first of a new tariff, by running sums over the vendor's days.
+    """
+    days = (
+        _excess_fares(valid)
+        .groupBy("vendorid", F.col("pickup_date").alias("change_date"))
+        .agg(trip_count(), F.expr("sum(excess) AS total"), F.expr("sum(excess * excess) AS square"))
+    )
+    vendor = Window.partitionBy("vendorid")
+    earlier = vendor.orderBy("change_date").rowsBetween(Window.unboundedPreceding, -1)
+    trips, total, square = (F.sum(name).over(vendor) for name in ("trip_count", "total", "square"))
+    trips_before, total_before = (F.sum(name).over(earlier) for name in ("trip_count", "total"))
+    trips_after, total_after = trips - trips_before, total - total_before
+    variance = F.greatest(square / trips - (total / trips) ** 2, F.lit(_LEAST_SPREAD**2))
+    splits = days.select(
+        "vendorid",
+        "change_date",
+        trips_before.alias("trips_before"),
+        trips_after.alias("trips_after"),
+        (total_after / trips_after - total_before / trips_before).alias("step"),
+        variance.alias("variance"),
+    ).where(f"trips_before >= {MIN_TRIPS} AND trips_after >= {MIN_TRIPS}")
+
+    z_score = F.expr("step / sqrt(variance / trips_before + variance / trips_after)")
+    clearest_first = vendor.orderBy(F.abs(z_score).desc(), "change_date")
+    best = splits.withColumn("place", F.row_number().over(clearest_first)).where("place = 1")
+    return best.select(
+        "vendorid",
+        "change_date",
+        "trips_before",
+        "trips_after",
+        F.exp("step").alias("fare_ratio"),
+        z_score.alias("z_score"),
+        (F.abs(z_score) >= SIGNIFICANT_Z).alias("is_significant"),
+    )
+
+
+def _metered(valid: DataFrame) -> DataFrame:
+    is_near = F.col("trip_distance") <= MAX_MILES
+    is_brief = trip.duration(wallclock.MINUTE) <= MAX_MINUTES
+    return valid.where((F.col("ratecodeid") == METERED) & is_near & is_brief)
+
+
+def _excess_fares(valid: DataFrame) -> DataFrame:
+    """Each metered trip's `excess`: its log fare less the mean of its peers' over all dates."""
+    steps = ["distance_step", "time_step"]
+    trips = _metered(valid.where(F.col("fare_amount") > 0)).select(
+        "vendorid",
+        trip.pickup_date(),
+        F.floor(F.col("trip_distance") * 2).alias("distance_step"),
+        trip.whole_duration(2 * wallclock.MINUTE).alias("time_step"),
+        F.log("fare_amount").alias("log_fare"),
+    )
+    peers = trips.groupBy(*steps).agg(trip_count(), F.avg("log_fare").alias("usual"))
+    peers = cut_lineage(peers.where(F.col("trip_count") >= _MIN_PEERS).drop("trip_count"))
+    excess = F.expr(f"greatest(least(log_fare - usual, {_LARGEST_EXCESS}), -{_LARGEST_EXCESS})")
+    return trips.join(broadcast_if_small(peers), steps).withColumn("excess", excess)

@@ -125,8 +125,8 @@ def correction_impact(records: DataFrame, winners: DataFrame) -> DataFrame:
 def marts_against_fact(database: Database) -> DataFrame:
     """Each stored mart's trips and revenue per date or zone, beside the fact table's.
 
-    Incremental jobs rewrite parts of tables at different times. A row that whose `agrees` is
-    false shows where one was missed.
+    Incremental jobs rewrite parts of tables at different times. A row whose `agrees` is false
+    shows where one was missed.
     """
     fact = database.read(FACT_TRIPS).groupBy("pickup_date", ZONE).agg(trip_count(), total_revenue())
     fact = cut_lineage(fact)

@@ -4,50 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.frames import join_null_safe
 from tripmart.schema import ddl, quoted
 from tripmart.sources import filesystem
+from tripmart.sources.journal import Journal
+from tripmart.sources.table import MOST_FILE_ROWS, Dates, Table
 
-Dates = Collection[dt.date | None]
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's columns and layout.
-
-    `partition_by` gives one folder per value, which filters prune. `cluster_by` orders the rows
-    inside each file, so that Parquet's statistics let a filter skip most of it. The description
-    and the `notes` on columns appear as comments in the catalog. In a table that `is_summary`,
-    a partition's size is bounded by zones and hours, whatever the number of trips.
-    """
-
-    name: str
-    description: str
-    columns: Mapping[str, str]
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-    is_summary: bool = False
-    notes: Mapping[str, str] = field(default_factory=dict)
-
-    def with_columns(self, **columns: str) -> Table:
-        """The same table with further columns, which read as null in files written before."""
-        return replace(self, columns={**self.columns, **columns})
-
-    def on_dates(self, dates: Dates) -> Column:
-        """A filter for some date partitions; None stands for the rows without a date."""
-        day = quoted(self.partition_by[0])
-        listed = ", ".join(f"DATE '{date}'" for date in sorted(filter(None, dates))) or "null"
-        return F.expr(f"{day} IN ({listed})" + (f" OR {day} IS NULL" if None in dates else ""))
-
-    def dates_in(self, rows: DataFrame) -> set[dt.date | None]:
-        """The date partitions into which the rows fall. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
+# Replacing a table must clear all its partitions, and an insert only those that it writes.
+_REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "maxRecordsPerFile": MOST_FILE_ROWS}
+_INSERT_OPTIONS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": MOST_FILE_ROWS}
 
 
 class Database:
@@ -98,15 +69,10 @@ class Database:
             self.register(table, self.folder(table))
 
     def replace(self, table: Table, rows: DataFrame, is_grouped: bool = False) -> None:
-        """Store the rows in place of all that the table held.
-
-        Say `is_grouped` if each partition's rows already lie together, as when they were read
-        from a table that is partitioned alike. That saves the shuffle.
-        """
-        _Journal(self, table).settle()
+        """Store the rows in place of all that the table held; see `Table.laid_out`."""
+        self._journal(table).settle()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
-        rows = _sorted(table, _typed(table, rows)) if is_grouped else _laid_out(table, rows)
-        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer = table.laid_out(rows, is_grouped).write.options(**_REPLACE_OPTIONS)
         writer.parquet(self.folder(table), "overwrite", list(table.partition_by))
         filesystem.write_note(self.spark, self._marker(table), table.name)
         self._attach(table)
@@ -148,11 +114,11 @@ class Database:
         work. A change that repeats the `change_id` of the one before it is skipped.
         """
         self.recover(table)
-        journal = _Journal(self, table)
+        journal = self._journal(table)
         change_id = change_id or uuid.uuid4().hex
         if not dates or change_id == journal.last_applied():
             return
-        rows = _typed(table, change(self.read(table).where(table.on_dates(dates))))
+        rows = table.typed(change(self.read(table).where(table.on_dates(dates))))
         with filesystem.working_folder(self.spark, journal.folder) as copy:
             rows.write.parquet(copy, "append")
             journal.record(change_id, dates, copy)
@@ -160,7 +126,7 @@ class Database:
 
     def recover(self, table: Table) -> None:
         """Finish a `rewrite_dates` that is in the journal but may not be in the table."""
-        journal = _Journal(self, table)
+        journal = self._journal(table)
         if pending := journal.pending():
             self.replace_dates(*pending)
             journal.settle()
@@ -173,10 +139,11 @@ class Database:
             for name, kind in table.columns.items()
         )
         partitions = ", ".join(map(quoted, table.partition_by))
+        options = ", ".join(f"{name} '{value}'" for name, value in _INSERT_OPTIONS.items())
         location = filesystem.qualified(self.spark, folder)
         self.spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({columns})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+            USING parquet OPTIONS ({options})
             {f"PARTITIONED BY ({partitions})" if partitions else ""}
             LOCATION {_text(location)} COMMENT {_text(table.description)}
         """)
@@ -199,7 +166,7 @@ class Database:
         # Inserts match columns by position, and the catalog lists partition columns last.
         stored = replace(table, columns=dict(self.spark.table(name).dtypes))
         absent = {column: F.lit(None) for column in stored.columns if column not in table.columns}
-        _laid_out(stored, rows.withColumns(absent)).write.insertInto(name, overwrite)
+        stored.laid_out(rows.withColumns(absent)).write.insertInto(name, overwrite)
 
     def _remove_date(self, table: Table, date: dt.date | None) -> None:
         name, day = self.full_name(table), table.partition_by[0]
@@ -212,69 +179,8 @@ class Database:
     def _marker(self, table: Table) -> str:
         return f"{self.folder(table)}/_COMPLETE"
 
-
-class _Journal:
-    """Two notes on a table's latest rewrite: its new rows are safe, and they are in the table."""
-
-    def __init__(self, database: Database, table: Table):
-        self._spark = database.spark
-        self._table = table
-        self.folder = f"{database.location}/_journal/{table.name}"
-
-    def record(self, change_id: str, dates: Dates, copy: str) -> None:
-        note = {
-            "id": change_id,
-            "dates": [date and date.isoformat() for date in dates],
-            "columns": dict(self._table.columns),
-            "copy": copy,
-        }
-        filesystem.write_note(self._spark, f"{self.folder}/recorded", note)
-
-    def pending(self) -> tuple[Table, Dates, DataFrame] | None:
-        note = self._recorded()
-        if note is None or note["id"] == self.last_applied():
-            return None
-        table = replace(self._table, columns=note["columns"])
-        dates = [day and dt.date.fromisoformat(day) for day in note["dates"]]
-        return table, dates, self._spark.read.schema(ddl(table.columns)).parquet(note["copy"])
-
-    def settle(self) -> None:
-        if note := self._recorded():
-            filesystem.write_note(self._spark, f"{self.folder}/applied", note["id"])
-
-    def last_applied(self) -> str | None:
-        return filesystem.read_note(self._spark, f"{self.folder}/applied")
-
-    def _recorded(self) -> dict | None:
-        return filesystem.read_note(self._spark, f"{self.folder}/recorded")
-
-
-def _typed(table: Table, rows: DataFrame) -> DataFrame:
-    columns = table.columns.items()
-    return rows.selectExpr(*(f"CAST({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in columns))
-
-
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows, moved and sorted so that writing them gives few files in clustered order.
-
-    Rebalancing brings a partition's rows together like a repartition, but it also splits one
-    that is too large for a task. It would pack all of a summary's partitions into a single task,
-    though, where the cost of opening their files adds up.
-    """
-    rows = _typed(table, rows)
-    if table.partition_by and table.is_summary:
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        rows = rows.repartition(tasks, *table.partition_by)
-    elif table.cluster_by and not table.partition_by:
-        rows = rows.repartitionByRange(*table.cluster_by)
-    else:
-        rows = rows.hint("rebalance", *table.partition_by)
-    return _sorted(table, rows)
-
-
-def _sorted(table: Table, rows: DataFrame) -> DataFrame:
-    order = [*table.partition_by, *table.cluster_by]
-    return rows.sortWithinPartitions(*order) if order else rows
+    def _journal(self, table: Table) -> Journal:
+        return Journal(self.spark, table, f"{self.location}/_journal/{table.name}")
 
 
 def _text(value: str) -> str:

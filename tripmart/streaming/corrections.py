@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.operators.frames import cached, run_together
 from tripmart.plans import corrections
 from tripmart.schema import PICKUP_ZONE
-from tripmart.sources.database import Database, Table
+from tripmart.sources.database import Database
+from tripmart.sources.table import Table
 from tripmart.streaming import sinks
 
 LATEST_CORRECTIONS = Table(

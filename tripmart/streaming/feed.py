@@ -16,8 +16,9 @@ from tripmart.functions.rules import RULE_COLUMNS, all_present, has_fare, is_val
 from tripmart.functions.trip import ZONE
 from tripmart.operators.frames import run_together
 from tripmart.schema import DROPOFF, PICKUP, PICKUP_ZONE, TRIP_COLUMNS
-from tripmart.sources.database import Database, Table
+from tripmart.sources.database import Database
 from tripmart.sources.feed import MESSAGE_COLUMNS, parse_messages
+from tripmart.sources.table import Table
 from tripmart.streaming import sinks
 
 # A message published more seconds than this after its dropoff counts as delayed.

@@ -8,6 +8,7 @@ at which the city and the zone have lately run against that pattern.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from tripmart.functions.wallclock import Period
 from tripmart.operators.frames import cached
 from tripmart.prediction.demand import expected_pickups
 from tripmart.schema import PICKUP, PICKUP_ZONE
-from tripmart.sources.database import Database, Table
+from tripmart.sources.database import Database
 from tripmart.sources.feed import parse_messages
+from tripmart.sources.table import Table
 from tripmart.streaming import sinks
 
 TRAINING_DAYS = 56
@@ -38,6 +40,9 @@ _LEVEL_HOURS = 12
 _CITY_PRIOR = 200
 _ZONE_PRIOR = 100
 
+# Forecasts go on through so many silent hours. One stray time must not start years of them.
+_LONGEST_SILENCE = 24
+
 _COUNTS = {ZONE: "bigint", "hour_number": "bigint", "trip_count": "bigint"}
 
 HISTORY = Table("nowcast_history", "Hourly pickups per zone before the feed took over", _COUNTS)
@@ -91,9 +96,9 @@ def publish_forecasts(
             new = delivered.where(F.col("is_new") & is_in_time)
             counts = new.groupBy(ZONE, "hour_number", "pickup_date").agg(trip_count())
             sinks.add_batch(database, LIVE_COUNTS, counts, batch_id, "trip_count")
-            first, last = new.select(F.min(clock), F.max(clock)).first()
-        if first is not None:
-            _publish(database, range(first + 1, last + 2))
+            entered = [hour for (hour,) in new.select(clock).distinct().collect()]
+        for hours in _runs(hour + 1 for hour in entered):
+            _publish(database, hours)
 
     return sinks.for_each_batch(pickups, database, "nowcast", every, update)
 
@@ -131,6 +136,15 @@ def next_hour_forecasts(hourly: DataFrame, hours: range) -> DataFrame:
     )
 
 
+def _runs(hours: Iterable[int]) -> list[range]:
+    """Ranges that cover the hours, and the silences between them that are not too long."""
+    runs = []
+    for hour in sorted(hours):
+        continues = runs and hour - runs[-1].stop <= _LONGEST_SILENCE
+        runs.append(range(runs.pop().start if continues else hour, hour + 1))
+    return runs
+
+
 def _publish(database: Database, hours: range) -> None:
     first, last = wallclock.day_of_hour(hours[0]), wallclock.day_of_hour(hours[-1])
     needed = Period(first - dt.timedelta(TRAINING_DAYS + 1), last)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripmart.functions import wallclock
 from tripmart.functions.measures import added_up
 from tripmart.operators.frames import cached
-from tripmart.sources.database import Database, Table
+from tripmart.sources.database import Database
+from tripmart.sources.table import Table
 
 
 def writer(stream: DataFrame, database: Database, job: str, every: str | None) -> DataStreamWriter:

@@ -16,7 +16,8 @@ from tripmart.models.fact import fact_rows
 from tripmart.models.tables import FACT_TRIPS, MART_DAILY
 from tripmart.operators.frames import cached
 from tripmart.schema import DROPOFF, PICKUP, PICKUP_ZONE, TRIP_COLUMNS, TRIP_NAME
-from tripmart.sources.database import Database, Table
+from tripmart.sources.database import Database
+from tripmart.sources.table import Table, rebalanced_in_slices
 from tripmart.streaming import sinks
 
 WINDOW_LENGTH = wallclock.HOUR
@@ -25,6 +26,9 @@ WINDOW_STEP = 15 * wallclock.MINUTE
 # The longest pause between two pickups of one session.
 SESSION_GAP = 30 * wallclock.MINUTE
 
+# A stream cannot count a batch before writing it, so every date may have this many writers.
+_WRITERS_PER_DATE = 8
+
 _TOTALS = {"trip_count": "bigint", "total_revenue": "double"}
 
 STREAMED_FACT = Table(
@@ -79,7 +83,7 @@ REVERSALS = Table(
 def load_fact(trips: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Append the fact rows of landing files to `STREAMED_FACT`, each exactly once."""
     database.create(STREAMED_FACT)
-    rows = fact_rows(trips, "source_month").hint("rebalance", "pickup_date")
+    rows = rebalanced_in_slices(fact_rows(trips, "source_month"), "pickup_date", _WRITERS_PER_DATE)
     return sinks.writer(rows, database, "load_fact", every).start(
         database.folder(STREAMED_FACT), "parquet", partitionBy="pickup_date"
     )
