@@ -41,6 +41,14 @@ def odd_folder(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    odd_data.write_folder(folder, is_empty=True)
+    return str(folder)
+
+
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     return Database(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "database"))

@@ -114,7 +114,8 @@ def messages(trips: list[dict], seed: int) -> list[dict]:
     return made
 
 
-def write_folder(folder: Path) -> None:
+def write_folder(folder: Path, is_empty: bool = False) -> None:
+    """Write all six tables; if `is_empty`, with their columns but no rows."""
     raw = records(2500, seed=1)
     february = [record for record in raw if record["source_month"] == "2023-02"]
     reissued = [record | {"source_month": "2023-02"} for record in february[50:] + records(60, 2)]
@@ -140,4 +141,4 @@ def write_folder(folder: Path) -> None:
         "zone_lookup": ([dict(zip(LOOKUP_COLUMNS, zone)) for zone in zones], LOOKUP_COLUMNS),
     }
     for name, (content, columns) in tables.items():
-        write_file(folder / f"{name}.parquet", content, columns)
+        write_file(folder / f"{name}.parquet", [] if is_empty else content, columns)

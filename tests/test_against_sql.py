@@ -18,3 +18,12 @@ def test_on_ordinary_data(spark, data_root, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_data(spark, odd_folder, name):
     assert_matches_sql(named_queries()[name](spark, odd_folder), STATEMENTS[name], odd_folder)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_on_empty_tables(spark, empty_folder, name):
+    result = named_queries()[name](spark, empty_folder)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], empty_folder)
+    else:
+        assert result.collect() == []

@@ -84,6 +84,14 @@ def test_bad_month_lists_fail_before_anything_is_written(load, tmp_path):
 
 
 @pytest.mark.parametrize(("owner", "step"), [(Lake, "_write"), (ingest, "stage")])
+def test_a_month_from_the_data_cannot_lead_out_of_the_lake(spark, tmp_path):
+    write_month(tmp_path / "other", "2023-01", [trip()])
+    lake = Lake(spark, str(tmp_path / "lake"))
+    with pytest.raises(ValueError, match="yyyy-MM"):
+        lake.write_months({"2023-01/../../other": spark.range(1)})
+    assert (tmp_path / "other" / "yellow_tripdata_2023-01.parquet").exists()
+
+
 def test_a_retry_ignores_leftovers(load, database, tmp_path, monkeypatch, owner, step):
     stop_at(monkeypatch, owner, step)
     with pytest.raises(Stopped):

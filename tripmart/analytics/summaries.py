@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import trip, wallclock
 from tripmart.functions.measures import added_up, trip_count
-from tripmart.functions.numbers import div, floor_div
+from tripmart.functions.numbers import div
 from tripmart.functions.trip import ROUTE, ZONE
 from tripmart.operators.frames import broadcast_if_small, cut_lineage
-from tripmart.schema import DROPOFF, PICKUP, PICKUP_ZONE, TRIP_NAME
+from tripmart.schema import DROPOFF, PICKUP_ZONE, TRIP_NAME
 from tripmart.sources.table import Table
 
 FARE_QUANTILES = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
@@ -30,6 +30,7 @@ ROUTE_SKETCHES = Table(
 
 SAMPLED_COLUMNS = (*TRIP_NAME, DROPOFF, "trip_distance", "fare_amount", "total_amount")
 
+_PILES_PER_HOUR = 64
 _COPIES_PER_TASK = 100_000
 
 
@@ -79,26 +80,30 @@ def heavy_routes(valid: DataFrame, one_in: int = 1000) -> DataFrame:
 def daily_sample(valid: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """Exactly one in so many of each date's trips, rounded up, with weights that restore totals.
 
-    The sample is systematic: a date's trips are lined up by minute and drawn at even steps from a
-    start that the date and seed fix. Each trip has the same chance, every time of day gets its
-    share, and the result depends on the rows only, not on their order or partitioning.
+    The sample is systematic: a date's trips are lined up by hour and drawn at even steps from a
+    start that the date and seed fix. Each trip has the same chance, every hour gets its share,
+    and the result depends on the rows only, not on their order or partitioning.
+
+    An hour is dealt into piles by a hash of the record, and each pile is lined up by itself. So
+    not even an instant that a third of all trips share comes to one task.
     """
-    minute = floor_div(wallclock.micros(PICKUP), wallclock.MINUTE).alias("minute")
+    pile = trip.pickup_hour() * _PILES_PER_HOUR + F.pmod(F.hash(*SAMPLED_COLUMNS), _PILES_PER_HOUR)
     day = Window.partitionBy("pickup_date")
-    minutes = valid.groupBy(trip.pickup_date(), minute).count().select(
+    piles = valid.groupBy(trip.pickup_date(), pile.alias("pile")).count()
+    piles = piles.select(
         "pickup_date",
-        "minute",
+        "pile",
         F.sum("count").over(day).alias("day_trips"),
-        (F.sum("count").over(day.orderBy("minute")) - F.col("count")).alias("earlier"),
+        (F.sum("count").over(day.orderBy("pile")) - F.col("count")).alias("earlier"),
     )
 
-    in_line = Window.partitionBy("minute").orderBy(*SAMPLED_COLUMNS)
+    in_line = Window.partitionBy("pile").orderBy(*SAMPLED_COLUMNS)
     lined_up = (
         valid.groupBy(*SAMPLED_COLUMNS)
         .count()
-        .select("*", minute)
+        .withColumn("pile", pile)
         .withColumn("through", F.sum("count").over(in_line))
-        .join(broadcast_if_small(cut_lineage(minutes)), "minute")
+        .join(broadcast_if_small(cut_lineage(piles)), "pile")
     )
 
     quota = div(F.col("day_trips") + one_in - 1, one_in)

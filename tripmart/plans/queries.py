@@ -50,7 +50,7 @@ def replace_reissued_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips and their daily mart, swap in the republished months, show the mart."""
     database, lake = Database.scratch(spark), Lake(spark, filesystem.scratch_folder(spark))
     files = by_month(raw_trips(spark, data_dir))
-    ingest.preprocess(files, lake)
+    lake.write_months({month: ingest.cleaned(rows) for month, rows in files.items()})
     ingest.list_months(database, lake, files)
     database.replace(FACT_TRIPS, fact_rows(database.read(EXTERNAL_TRIPS)))
     database.replace(MART_DAILY, marts.daily(database.read(FACT_TRIPS)))

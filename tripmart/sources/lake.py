@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.operators.frames import run_together
 from tripmart.schema import TRIP_COLUMNS, ddl
 from tripmart.sources import filesystem
-from tripmart.sources.monthly_files import month_of
+from tripmart.sources.monthly_files import checked_month, month_of
 
 # The files of a working folder that are ready to be published.
 PROCESSED_FILES = "processed_*.parquet"
@@ -25,7 +25,7 @@ class Lake:
     root: str
 
     def folder(self, month: str) -> str:
-        return f"{self.root}/source_month={month}"
+        return f"{self.root}/source_month={checked_month(month)}"
 
     def has_month(self, month: str) -> bool:
         return filesystem.exists(self.spark, self.folder(month))

@@ -21,15 +21,16 @@ _MONTH = r"\d{4}-(?:0[1-9]|1[0-2])"
 _MONTH_IN_PATH = rf"_({_MONTH})\.parquet(?:/[^/]*)?$"
 
 
+def checked_month(month: str) -> str:
+    """The month itself. Fails unless it reads yyyy-MM, since it goes into paths and statements."""
+    if not re.fullmatch(_MONTH, month):
+        raise ValueError(f"{month!r} is not a month of the form yyyy-MM")
+    return month
+
+
 def checked_months(months: Iterable[str]) -> list[str]:
-    """The distinct months of a list, in order. Fails unless there are some and all are yyyy-MM."""
-    months = sorted(set(months))
-    if not months:
-        raise ValueError("No months are listed")
-    for month in months:
-        if not re.fullmatch(_MONTH, month):
-            raise ValueError(f"{month!r} is not a month of the form yyyy-MM")
-    return months
+    """The distinct months of a list, each checked, in order."""
+    return sorted(set(map(checked_month, months)))
 
 
 def month_of(path: str) -> str:
@@ -46,6 +47,8 @@ def read_months(spark: SparkSession, folder: str, months: Iterable[str]) -> dict
     If files are missing, this fails before anything is read and names them all.
     """
     paths = {month: f"{folder}/{FILE_NAME.format(month=month)}" for month in checked_months(months)}
+    if not paths:
+        raise ValueError("No months are listed")
     missing = [path for path in paths.values() if not filesystem.exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"Missing monthly files: {', '.join(missing)}")
