@@ -67,6 +67,13 @@ def test_a_much_repeated_record_gets_its_share_of_the_sample(spark, monkeypatch)
     assert Counter(row[PICKUP].hour for row in sample.collect()) == {8: 9, 20: 1}
 
 
+def test_an_instant_crowded_with_different_records_gives_its_exact_quota(spark):
+    fares = [0.0, -0.0] * 500 + [cents / 100 for cents in range(1, 2001)]
+    sample = summaries.daily_sample(frame(spark, [trip(fare_amount=fare) for fare in fares]))
+    drawn = [fare for (fare,) in rows(sample, "fare_amount")]
+    assert len(drawn) == 30 and drawn.count(0) == 10
+
+
 def test_every_trip_has_the_same_chance(spark):
     dates = np.arange("2020-01-01", "2022-01-01", dtype="datetime64[D]")
     records = [trip(f"{date} 0{hour}:00") for date in dates for hour in (1, 2, 2, 3)]
