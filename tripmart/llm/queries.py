@@ -9,13 +9,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import mixing, personal_data, sanitisation, sharding
+from tripmart.llm import (
+    embedding_duplicates,
+    linear,
+    mixing,
+    near_duplicates,
+    personal_data,
+    pieces,
+    quality,
+    sanitisation,
+    sharding,
+    toxicity,
+)
 from tripmart.llm.columns import text_or_empty
+from tripmart.llm.piece_model import PieceModel
 from tripmart.sources.datasets import read_table
 from tripmart.sources.filesystem import scratch_folder
 
 SHARD_COUNT = 40
 
+# A document gets label 1 from this score on.
+SCORE_THRESHOLD = 0.3
+
 MIX_TOKEN_SHARE = 0.6
 MIX_LANGUAGES = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12, mixing.OTHER: 0.02}
 TOPIC_KEYWORDS = {
@@ -38,6 +53,29 @@ def training_mixture(docs: DataFrame) -> mixing.Mixture:
     return mixing.calibrate(docs, margins, MIX_TOKEN_SHARE)
 
 
+def quality_classifier(spark: SparkSession, data_dir: str) -> linear.Classifier:
+    """Trained on the quality labels of the documents that are not held out."""
+    labels = _training_labels(spark, data_dir, "quality", _held_out_for_quality())
+    return quality.train(documents(spark, data_dir), labels)
+
+
+def tokenised(docs: DataFrame) -> DataFrame:
+    """Each document's `token_ids`, and whether decoding them gives back its text."""
+    model = PieceModel.load()
+    encoded = pieces.encode(docs.select("doc_id", "text"), model)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (pieces.decode(F.col("token_ids"), model) == text_or_empty()).alias("round_trips"),
+    )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, checked by decoding."""
+    return tokenised(documents(spark, data_dir))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, of 40 that are nearly equal in bytes, and its `slot` within it."""
     checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
@@ -86,5 +124,50 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "source", "lang", topic, tokens, "probability", "kept")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    classes = near_duplicates.with_classes(documents(spark, data_dir).select("doc_id", "text"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return classes.select("doc_id", "class_id", is_first.alias("kept"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality. A fifth of them are held out."""
+    classifier = quality_classifier(spark, data_dir)
+    return _scored(documents(spark, data_dir), classifier, _held_out_for_quality())
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and the component that they form."""
+    return embedding_duplicates.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. A quarter of them are held out."""
+    docs, held_out = documents(spark, data_dir), _is_in_fold(2, of=4)
+    classifier = toxicity.train(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    return _scored(docs, classifier, held_out)
+
+
+def _is_in_fold(fold: int, of: int) -> Column:
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % of).eqNullSafe(fold)
+
+
+def _held_out_for_quality() -> Column:
+    return _is_in_fold(0, of=5)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _scored(docs: DataFrame, classifier: linear.Classifier, held_out: Column) -> DataFrame:
+    score = classifier.score(F.col("text")).alias("score")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
+
+
 def _topic() -> Column:
     return mixing.topic_by_keywords(TOPIC_KEYWORDS, default="general")
