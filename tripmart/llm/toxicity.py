@@ -1,7 +1,8 @@
 """A toxicity classifier on character n-grams, scaled as in Wang and Manning (2012).
 
-A feature is the presence of an n-gram times its naive Bayes log-count ratio. Presence is not
-divided by length, so one insult counts in full however long the text around it is.
+A feature is an n-gram's naive Bayes log-count ratio, times a weight for how much of it the text
+has. Its mere presence earns part of that weight, so that an insult counts however long the text
+around it is. The rest grows with its rate, which tells a habit from a chance use.
 """
 
 from __future__ import annotations
@@ -17,11 +18,16 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import linear, tokens
 
-NGRAM_SIZES = range(3, 6)
+NGRAM_SIZES = range(4, 9)
 FTRL = linear.Ftrl(alpha=0.1, beta=1.0, l1=1.0, l2=1.0)
 
-# The G statistic that an n-gram needs to be used. Chance reaches it about once in 100,000.
-MIN_EVIDENCE = 20.0
+# The G statistic that an n-gram needs to be used. Chance reaches it about once in 10,000.
+MIN_EVIDENCE = 15.0
+
+_PRESENCE_WEIGHT = 0.3
+# Rates are per so many characters, of a text padded so that a very short one has no huge rates.
+_RATE_UNIT = 2000
+_PADDING = 300
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -65,8 +71,9 @@ def log_count_ratios(sample: DataFrame, min_evidence: float = MIN_EVIDENCE) -> n
 
 
 def scaled_ngrams(texts: pa.Array, ratios: np.ndarray) -> linear.SparseRows:
-    present = _ngrams(texts, is_used=ratios != 0)
-    return present._replace(values=ratios[present.features])
+    rows, features, counts = _ngrams(texts, is_used=ratios != 0)
+    rates = counts * _RATE_UNIT / (pc.utf8_length(texts).to_numpy()[rows] + _PADDING)
+    return linear.SparseRows(rows, features, ratios[features] * (_PRESENCE_WEIGHT + np.log1p(rates)))
 
 
 def _ngrams(texts: pa.Array, is_used: np.ndarray) -> linear.SparseRows:
