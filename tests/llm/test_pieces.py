@@ -45,14 +45,14 @@ def assert_like_the_library(spark, texts, model):
     assert all(row.decoded == row.text.replace("▁", " ") for row in rows)
 
 
-def test_the_corpus_gets_the_library_s_ids_without_a_shuffle(spark, data_root, model):
+def test_the_corpus_gets_the_library_s_ids_without_shuffling_its_texts(spark, data_root, model):
     folder = str(data_root / "sf0.001")
     result = queries.document_tokens(spark, folder)
     texts = {doc.doc_id: doc.text for doc in queries.documents(spark, folder).collect()}
     rows, processor = result.collect(), library(model)
     assert {row.doc_id: row.token_ids for row in rows} == {at: processor.encode(t) for at, t in texts.items()}
     assert all(row.round_trips for row in rows)
-    assert "Exchange hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(block" not in result._jdf.queryExecution().executedPlan().toString()
 
 
 def test_spaces_controls_and_unknown_characters(spark, model):
@@ -62,8 +62,9 @@ def test_spaces_controls_and_unknown_characters(spark, model):
 
 def test_the_lattice_itself_takes_ordinary_words(spark, model):
     words = ["▁tokenisation", "▁" * 19, "▁𝔘n", "a" * 26]
-    table = spark.createDataFrame([(word,) for word in [*words, "a" * 27]], "word string")
-    assert dict(piece_lattice.segment(table, model).collect()) == dict(zip(words, model.encode_words(words)))
+    table = spark.createDataFrame(list(enumerate([*words, words[0], "a" * 27])), "tag int, word string")
+    found = {row.tag: row.ids for row in piece_lattice.segment(table, "tag", model).collect()}
+    assert found == dict(enumerate(model.encode_words([*words, words[0]])))
 
 
 @pytest.mark.parametrize("is_bpe", [False, True])

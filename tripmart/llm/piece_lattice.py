@@ -33,18 +33,20 @@ _IRREGULAR = _ID_MASK
 _UNKNOWN_PENALTY = 10.0
 
 
-def segment(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the `ids` of each `word` of distinct rows. The other columns are part of the key.
+def segment(words: DataFrame, tag: str, model: PieceModel) -> DataFrame:
+    """Add the `ids` of each row's `word`. The only other column is a `tag`, which may not be null.
 
-    Left out are words of more than `LONGEST_WORD` characters, and those with a BPE piece that
-    outranks one of its own parts, which trained models hardly have. Nothing is shuffled if the
-    rows are partitioned by one of their columns.
+    A word that comes with several tags is segmented once. Left out are words of more than
+    `LONGEST_WORD` characters, and those with a BPE piece that outranks one of its own parts, which
+    trained models hardly have. Nothing is shuffled if the rows are partitioned by word.
     """
     word, start, length = F.col("word"), F.col("start"), F.col("length")
     longest_piece = max(map(len, model.ids))
     reach = F.least(F.col("size") - start, F.lit(longest_piece))
     substrings = (
-        words.withColumn("size", F.length(word))
+        words.groupBy(word)
+        .agg(F.collect_list(tag).alias("tags"))
+        .withColumn("size", F.length(word))
         .where(F.col("size").between(1, LONGEST_WORD))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
         .withColumn("length", F.explode(F.sequence(F.lit(1), reach)))
@@ -54,12 +56,18 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     cover = shift_left(_bit(length) - _bit(F.lit(0)), start)
     edge = F.coalesce("rank_and_id", F.lit(model.unknown_id)).bitwiseOR(cover)
     edges = matched.where(F.col("rank_and_id").isNotNull() | (length == 1))
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    # The tags ride along on one edge of the word, which saves joining them back afterwards.
+    tags = F.when((start == 0) & (length == 1), F.col("tags"))
+    grouped = edges.select(word, edge.alias("edge"), tags.alias("tags")).groupBy(word)
+    lattices = grouped.agg(
+        F.sort_array(F.collect_list("edge")).alias("edges"), F.first("tags", True).alias("tags")
+    )
     lattices = lattices.where(F.shiftright(F.element_at("edges", -1), _RANK_SHIFT) != _IRREGULAR)
 
     cuts = _merged_cuts(F.length(word)) if model.is_bpe else _viterbi_cuts(F.length(word), model)
     ids = let(let(cuts, _path), lambda path: _ids(path, word, model))
-    return lattices.select(*words.columns, ids.alias("ids"))
+    segmented = lattices.select(word, ids.alias("ids"), "tags")
+    return segmented.select(F.explode("tags").alias(tag), word, "ids")
 
 
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:

@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding of documents, with the ids that the library itself gives.
 
-Words repeat, so the lattice is built once for each different word of a block of documents. The
-documents are stored bucketed by block. Finding a block's words, grouping their edges and putting
-the ids back in order then all happen in one task, and no word is ever shuffled.
+Words repeat, so the lattice is built once for each different word of the corpus. The documents
+are stored in blocks, and stay where they are: each block sends for its own different words, gets
+their ids back, and puts them in order. However common a word is, it travels once for each block.
 """
 
 from __future__ import annotations
@@ -14,37 +14,53 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from tripmart.llm import piece_lattice
 from tripmart.llm.piece_model import SPACE, PieceModel
 from tripmart.sources.filesystem import scratch_folder
 
-# A task holds one block in memory. Larger blocks repeat fewer lattices; lower it for huge texts.
-BLOCK_ROWS = 4096
+# A task holds one block in memory. Larger blocks shuffle fewer words; lower it for huge texts.
+BLOCK_ROWS = 8192
+
+# A word has many edges, so its lattice is built in smaller tasks than its text was read in.
+_LATTICE_TASKS_PER_BLOCK = 4
 
 # The most buckets that Spark allows a table by default.
 _BUCKET_LIMIT = 100_000
 
+_DECODED_AT_ONCE = 256
+
 
-def encode(docs: DataFrame, model: PieceModel, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, verify: bool = False, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The documents with the `token_ids` of each whole text, without start or end marks.
 
-    A null or empty text has no tokens. Control strings in a text are ordinary text. Ids play no
-    part, so they may be null or repeated. The few words that the lattice leaves out, very long
-    ones above all, are encoded by the SentencePiece library.
+    With `verify`, `round_trips` tells whether decoding them gives the text back. A null or empty
+    text has no tokens. Control strings in a text are ordinary text. Ids play no part, so they may
+    be null or repeated. The few words that the lattice leaves out, very long ones above all, are
+    encoded by the SentencePiece library.
     """
-    texts = _in_blocks(docs.drop("token_ids"), block_rows)
+    added = {"token_ids": ArrayType(IntegerType())} | ({"round_trips": BooleanType()} if verify else {})
+    blocks = docs.count() // block_rows + 1
+    texts = _in_blocks(docs.drop(*added), block_rows, buckets=min(2 * blocks, _BUCKET_LIMIT))
     words = _words(F.col("row.text"), model)
-    different = texts.select(F.col("block").alias("home"), F.explode(words).alias("word")).distinct()
-    dictionary = piece_lattice.segment(different, model).groupBy(F.col("home"))
-    split = texts.select("block", "row", words.alias("words")).groupBy(F.col("block"))
+    wanted = texts.select(F.col("block").alias("home"), F.explode(words).alias("word")).distinct()
+    wanted = wanted.repartition(_LATTICE_TASKS_PER_BLOCK * blocks, "word")
+    dictionary = piece_lattice.segment(wanted, "home", model)
 
     def assemble(block: pa.Table, known: pa.Table) -> pa.Table:
-        return pa.table({"row": block["row"], "token_ids": _token_ids(block["words"], known, model)})
+        result = {"row": block["row"], "token_ids": _token_ids(block["words"], known, model)}
+        if verify:
+            originals = pc.struct_field(block["row"], "text").fill_null("")
+            result["round_trips"] = pc.equal(_texts(result["token_ids"], model), originals)
+        return pa.table(result)
 
-    schema = StructType([texts.schema["row"], StructField("token_ids", ArrayType(IntegerType()))])
-    return split.cogroup(dictionary).applyInArrow(assemble, schema).select("row.*", "token_ids")
+    schema = StructType([texts.schema["row"], *(StructField(*each) for each in added.items())])
+    split = texts.select("block", "row", words.alias("words")).groupBy(F.col("block"))
+    encoded = split.cogroup(dictionary.groupBy(F.col("home"))).applyInArrow(assemble, schema)
+    return encoded.select("row.*", *added)
 
 
 def decode(token_ids: Column, model: PieceModel) -> Column:
@@ -54,42 +70,46 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     a space. Controls give nothing. A null id, or one outside the model, counts as the unknown
     piece, and bytes that are no UTF-8 become U+FFFD.
     """
-    surfaces, unknown_id, adds_prefix = pa.array(model.surfaces()), model.unknown_id, model.adds_prefix
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown_id).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        parts = pa.ListArray.from_arrays(_offsets(lengths), surfaces.take(ids), mask=lists.is_null())
-        prefix = b" " if adds_prefix else b""
-        return pa.array(
-            [
-                None if raw is None else raw.removeprefix(prefix).decode(errors="replace")
-                for raw in pc.binary_join(parts, b"").to_pylist()
-            ],
-            pa.string(),
-        )
+        return _texts(lists, model).combine_chunks()
 
     return texts(token_ids)
 
 
+def _texts(lists: pa.Array, model: PieceModel) -> pa.ChunkedArray:
+    surfaces, prefix = pa.array(model.surfaces()), b" " if model.adds_prefix else b""
+
+    def decoded(part: pa.Array) -> list[str | None]:
+        ids = part.flatten().fill_null(model.unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, model.unknown_id)
+        borders = _offsets(pc.list_value_length(part).fill_null(0).to_numpy())
+        spelled = pa.ListArray.from_arrays(borders, surfaces.take(ids), mask=part.is_null())
+        return [
+            None if raw is None else raw.removeprefix(prefix).decode(errors="replace")
+            for raw in pc.binary_join(spelled, b"").to_pylist()
+        ]
+
+    parts = (lists.slice(at, _DECODED_AT_ONCE) for at in range(0, len(lists), _DECODED_AT_ONCE))
+    return pa.chunked_array([pa.array(decoded(part), pa.string()) for part in parts], pa.string())
+
+
 def _words(text: Column, model: PieceModel) -> Column:
     prefixed = F.concat(F.lit(SPACE if model.adds_prefix else ""), F.nullif(text, F.lit("")))
     marked = F.replace(F.coalesce(prefixed, F.lit("")), F.lit(" "), F.lit(SPACE))
     return F.regexp_extract_all(marked, F.lit(model.word_pattern()), 0)
 
 
-def _in_blocks(docs: DataFrame, block_rows: int) -> DataFrame:
+def _in_blocks(docs: DataFrame, block_rows: int, buckets: int) -> DataFrame:
     """The rows as `block` and `row`, from a bucketed table in the shared folder.
 
-    A block is a run of one task's rows, so writing the table takes no shuffle either. The catalog
+    A block is a run of one task's rows, so writing the table takes no shuffle. The catalog
     knows the table only until its scan is planned.
     """
     spark = docs.sparkSession
     name = f"tripmart_blocks_{uuid.uuid4().hex}"
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_rows))
-    buckets = min(2 * (docs.count() // block_rows + 1), _BUCKET_LIMIT)
     writer = docs.select(block.alias("block"), F.struct("*").alias("row")).write.format("parquet")
     writer = writer.options(path=f"{scratch_folder(spark)}/blocks", compression="zstd")
     writer.bucketBy(buckets, "block").saveAsTable(name)
@@ -101,14 +121,13 @@ def _in_blocks(docs: DataFrame, block_rows: int) -> DataFrame:
 
 def _token_ids(words: pa.ChunkedArray, known: pa.Table, model: PieceModel) -> pa.Array:
     """Each text's ids: those of its words, one after the other."""
-    coded = pc.list_flatten(words).combine_chunks().dictionary_encode()
-    found = pc.index_in(coded.dictionary, known["word"].combine_chunks())
-    is_missing = found.is_null().to_numpy(zero_copy_only=False)
-    the_rest = model.encode_words(coded.dictionary.filter(is_missing).to_pylist())
+    every = pc.list_flatten(words)
+    missing = pc.unique(every.filter(pc.invert(pc.is_in(every, known["word"].combine_chunks()))))
     id_lists = pa.list_(pa.int32())
-    entries = pa.concat_arrays([known["ids"].combine_chunks().cast(id_lists), pa.array(the_rest, id_lists)])
-    entry_of = np.where(is_missing, len(known) + np.cumsum(is_missing) - 1, found.fill_null(0))
-    by_word = entries.take(entry_of).take(coded.indices)
+    the_rest = pa.array(model.encode_words(missing.to_pylist()), id_lists)
+    entries = pa.concat_arrays([known["ids"].combine_chunks().cast(id_lists), the_rest])
+    spellings = pa.concat_arrays([known["word"].combine_chunks(), missing])
+    by_word = entries.take(pc.index_in(every, spellings).combine_chunks())
     word_borders = _offsets(pc.list_value_length(words).to_numpy())
     return pa.ListArray.from_arrays(by_word.offsets.take(word_borders), by_word.values)
 

@@ -61,14 +61,9 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> linear.Classifier:
 
 def tokenised(docs: DataFrame) -> DataFrame:
     """Each document's `token_ids`, and whether decoding them gives back its text."""
-    model = PieceModel.load()
-    encoded = pieces.encode(docs.select("doc_id", "text"), model)
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (pieces.decode(F.col("token_ids"), model) == text_or_empty()).alias("round_trips"),
-    )
+    encoded = pieces.encode(docs.select("doc_id", "text"), PieceModel.load(), verify=True)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trips")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
