@@ -38,7 +38,7 @@ def scrambled(fragments, count, longest):
 
 
 def assert_like_the_library(spark, texts, model):
-    encoded = pieces.encode(documents(spark, list(enumerate(texts))), model, block_rows=100)
+    encoded = pieces.encode(documents(spark, list(enumerate(texts))), model, block_rows=100, common_words=30)
     rows = encoded.withColumn("decoded", pieces.decode(F.col("token_ids"), model)).collect()
     processor = library(model)
     assert {row.doc_id: row.token_ids for row in rows} == dict(enumerate(processor.encode(texts)))
@@ -61,7 +61,7 @@ def test_spaces_controls_and_unknown_characters(spark, model):
 
 
 def test_the_lattice_itself_takes_ordinary_words(spark, model):
-    words = ["▁tokenisation", "▁" * 19, "▁𝔘n", "a" * 26]
+    words = [" tokenisation", " " * 19, " 𝔘n", "a" * 26]
     table = spark.createDataFrame(list(enumerate([*words, words[0], "a" * 27])), "tag int, word string")
     found = {row.tag: row.ids for row in piece_lattice.segment(table, "tag", model).collect()}
     assert found == dict(enumerate(model.encode_words([*words, words[0]])))
@@ -70,7 +70,7 @@ def test_the_lattice_itself_takes_ordinary_words(spark, model):
 @pytest.mark.parametrize("is_bpe", [False, True])
 def test_made_up_models_with_ties_and_irregular_ranks(spark, is_bpe):
     chance = random.Random(1)
-    vocabulary = sorted({*"▁abc", "▁a", "▁ab", *filter(None, scrambled("abc", 60, 5))})
+    vocabulary = sorted({*"▁abc", "▁a", "▁ab", "c▁a", *filter(None, scrambled("abc", 60, 5))})
     scores = {piece: -chance.randrange(8, 60) / 4 for piece in vocabulary}
     model = PieceModel.parse(made_up_model(scores, is_bpe))
     assert_like_the_library(spark, scrambled("aabbcc é", 600, 30), model)

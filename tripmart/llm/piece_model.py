@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 import re
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
@@ -28,7 +29,7 @@ _WITHOUT_PREFIX = b"\x1a\x02\x18\x00"
 
 @dataclass(frozen=True)
 class PieceModel:
-    """`ids` holds the pieces that can match text, which leaves out controls and bytes."""
+    """`ids` holds the pieces that can match text, with plain spaces. Controls and bytes cannot."""
 
     serialised: bytes
     is_bpe: bool
@@ -53,7 +54,8 @@ class PieceModel:
             for wanted in (_TRAINER, _NORMALISER)
         )
         processor = SentencePieceProcessor(model_proto=serialised)
-        ids = {processor.id_to_piece(at): at for at, kind in enumerate(kinds) if kind == _NORMAL}
+        normal = (at for at, kind in enumerate(kinds) if kind == _NORMAL)
+        ids = {processor.id_to_piece(at).replace(SPACE, " "): at for at in normal}
         first_byte_id = processor.piece_to_id("<0x00>")
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         problems = {
@@ -64,7 +66,7 @@ class PieceModel:
             "does not mark spaces before words": trainer.get(_SPACE_AS_SUFFIX)
             or not normaliser.get(_ESCAPE_SPACES, 1),
             "has user-defined or unused pieces": _USER_DEFINED in kinds or _UNUSED in kinds,
-            "has pieces that span words": any(SPACE in piece.lstrip(SPACE) for piece in ids),
+            "has no piece for a space": " " not in ids,
         }
         if found := [problem for problem, applies in problems.items() if applies]:
             raise ValueError(f"The model {' and '.join(found)}")
@@ -72,18 +74,19 @@ class PieceModel:
         adds_prefix = bool(normaliser.get(_ADD_PREFIX, 1))
         return cls(serialised, model_type == _BPE, adds_prefix, ids, scores, processor.unk_id(), first_byte_id)
 
-    def word_pattern(self) -> str:
-        """Cuts text into the shortest words that no piece reaches across, as those repeat most."""
+    def inseparable_bytes(self) -> np.ndarray:
+        """For each two bytes, as a 16-bit number, whether a piece or a character may hold them.
 
-        def is_letter(character: str) -> bool:
-            return unicodedata.category(character)[0] in "LM"
-
-        if any(len(set(map(is_letter, piece.lstrip(SPACE)))) > 1 for piece in self.ids):
-            return f"{SPACE}*+[^{SPACE}]++|{SPACE}++"
-        return rf"{SPACE}*+(?:[\p{{L}}\p{{M}}]++|[^{SPACE}\p{{L}}\p{{M}}]++)|{SPACE}++"
+        Cutting a text between all other bytes changes none of its tokens.
+        """
+        table = np.zeros((256, 256), bool)
+        table[:, 0x80:0xC0] = True
+        pairs = {pair for piece in self.ids for pair in pairwise(piece.encode())}
+        table[tuple(np.array(list(pairs), int).reshape(-1, 2).T)] = True
+        return table.reshape(-1)
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The library's own ids, for words whose spaces are marked already."""
+        """The library's own ids, without a space put before each word."""
         if not words:
             return []
         processor = SentencePieceProcessor(model_proto=self.serialised + _WITHOUT_PREFIX)
@@ -95,7 +98,7 @@ class PieceModel:
         surfaces[self.unknown_id] = " ⁇ ".encode()
         surfaces[self.first_byte_id : self.first_byte_id + 256] = (bytes([at]) for at in range(256))
         for piece, at in self.ids.items():
-            surfaces[at] = piece.replace(SPACE, " ").encode()
+            surfaces[at] = piece.encode()
         return surfaces
 
 

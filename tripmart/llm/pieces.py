@@ -1,13 +1,17 @@
 """SentencePiece encoding and decoding of documents, with the ids that the library itself gives.
 
-Words repeat, so the lattice is built once for each different word of the corpus. The documents
-are stored in blocks, and stay where they are: each block sends for its own different words, gets
-their ids back, and puts them in order. However common a word is, it travels once for each block.
+A *word* here is a stretch of text that no piece reaches out of. Words repeat, so the lattice is
+built once for each different word of the corpus. The documents are stored in blocks, and stay
+where they are: each block sends for its own different words, gets their ids back, and puts them in
+order. A bounded number of common words are segmented first and go to every task instead.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from tripmart.llm import piece_lattice
+from tripmart.llm import piece_lattice, tokens
 from tripmart.llm.piece_model import SPACE, PieceModel
 from tripmart.sources.filesystem import scratch_folder
 
 # A task holds one block in memory. Larger blocks shuffle fewer words; lower it for huge texts.
 BLOCK_ROWS = 8192
 
+# The most words that every task is given. Which ones they are changes no result.
+COMMON_WORDS = 1 << 18
+
 # A word has many edges, so its lattice is built in smaller tasks than its text was read in.
 _LATTICE_TASKS_PER_BLOCK = 4
 
@@ -33,7 +40,11 @@ _DECODED_AT_ONCE = 256
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, verify: bool = False, block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    model: PieceModel,
+    verify: bool = False,
+    block_rows: int = BLOCK_ROWS,
+    common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """The documents with the `token_ids` of each whole text, without start or end marks.
 
@@ -45,21 +56,28 @@ def encode(
     added = {"token_ids": ArrayType(IntegerType())} | ({"round_trips": BooleanType()} if verify else {})
     blocks = docs.count() // block_rows + 1
     texts = _in_blocks(docs.drop(*added), block_rows, buckets=min(2 * blocks, _BUCKET_LIMIT))
-    words = _words(F.col("row.text"), model)
-    wanted = texts.select(F.col("block").alias("home"), F.explode(words).alias("word")).distinct()
-    wanted = wanted.repartition(_LATTICE_TASKS_PER_BLOCK * blocks, "word")
-    dictionary = piece_lattice.segment(wanted, "home", model)
-
-    def assemble(block: pa.Table, known: pa.Table) -> pa.Table:
-        result = {"row": block["row"], "token_ids": _token_ids(block["words"], known, model)}
+    split = partial(_words, inseparable=model.inseparable_bytes(), adds_prefix=model.adds_prefix)
+    common = _common_words(texts.select("row.text").sample(1 / blocks, seed=0), split, model, common_words)
+
+    def uncommon_words(block: pa.Table) -> pa.Table:
+        different = pc.unique(split(block["text"]).words)
+        words = different.filter(pc.invert(pc.is_in(different, common["word"].combine_chunks())))
+        return pa.table({"home": pa.repeat(block["block"][0], len(words)), "word": words})
+
+    def assemble(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        originals = pc.struct_field(block["row"], "text").fill_null("")
+        known = pa.concat_tables([common, fetched.select(common.column_names).cast(common.schema)])
+        result = {"row": block["row"], "token_ids": _token_ids(split(originals), known, model)}
         if verify:
-            originals = pc.struct_field(block["row"], "text").fill_null("")
             result["round_trips"] = pc.equal(_texts(result["token_ids"], model), originals)
         return pa.table(result)
 
+    by_block = texts.select("block", "row.text").groupBy(F.col("block"))
+    wanted = by_block.applyInArrow(uncommon_words, "home long, word string")
+    wanted = wanted.repartition(_LATTICE_TASKS_PER_BLOCK * blocks, "word")
+    dictionary = piece_lattice.segment(wanted, "home", model).groupBy(F.col("home"))
     schema = StructType([texts.schema["row"], *(StructField(*each) for each in added.items())])
-    split = texts.select("block", "row", words.alias("words")).groupBy(F.col("block"))
-    encoded = split.cogroup(dictionary.groupBy(F.col("home"))).applyInArrow(assemble, schema)
+    encoded = texts.groupBy(F.col("block")).cogroup(dictionary).applyInArrow(assemble, schema)
     return encoded.select("row.*", *added)
 
 
@@ -95,10 +113,45 @@ def _texts(lists: pa.Array, model: PieceModel) -> pa.ChunkedArray:
     return pa.chunked_array([pa.array(decoded(part), pa.string()) for part in parts], pa.string())
 
 
-def _words(text: Column, model: PieceModel) -> Column:
-    prefixed = F.concat(F.lit(SPACE if model.adds_prefix else ""), F.nullif(text, F.lit("")))
-    marked = F.replace(F.coalesce(prefixed, F.lit("")), F.lit(" "), F.lit(SPACE))
-    return F.regexp_extract_all(marked, F.lit(model.word_pattern()), 0)
+class _Words(NamedTuple):
+    """The words of some texts, one after the other, and how many each text has."""
+
+    words: pa.ChunkedArray
+    counts: np.ndarray
+
+
+def _words(texts: pa.Array | pa.ChunkedArray, inseparable: np.ndarray, adds_prefix: bool) -> _Words:
+    words, counts = [], [np.zeros(0, int)]
+    for chunk in tokens.chunks(texts):
+        spaced = pc.replace_substring(chunk, SPACE, " ")
+        prefix = pc.if_else(pc.equal(spaced, ""), "", " " if adds_prefix else "")
+        whole = pc.binary_join_element_wise(prefix, spaced, "")
+        borders = _offsets(pc.binary_length(whole).to_numpy())
+        data = np.frombuffer(whole.buffers()[2], np.uint8, count=borders[-1])
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~inseparable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[borders] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words.append(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), whole.buffers()[2]))
+        counts.append(np.diff(np.searchsorted(cuts, borders)))
+    return _Words(pa.chunked_array(words, pa.string()), np.concatenate(counts))
+
+
+def _common_words(
+    sample: DataFrame, split: Callable[[pa.Array], _Words], model: PieceModel, limit: int
+) -> pa.Table:
+    """The `word` and `ids` of the `limit` most frequent words of some texts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = pc.value_counts(split(batch["text"]).words)
+            yield pa.record_batch(counts.flatten(), names=["word", "count"])
+
+    counts = sample.mapInArrow(counted, "word string, count long")
+    commonest = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"))
+    spread = commonest.limit(limit).repartition(sample.sparkSession.sparkContext.defaultParallelism, "word")
+    segmented = piece_lattice.segment(spread, "count", model).select("word", "ids").toArrow()
+    return segmented.cast(pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})).combine_chunks()
 
 
 def _in_blocks(docs: DataFrame, block_rows: int, buckets: int) -> DataFrame:
@@ -119,17 +172,16 @@ def _in_blocks(docs: DataFrame, block_rows: int, buckets: int) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _token_ids(words: pa.ChunkedArray, known: pa.Table, model: PieceModel) -> pa.Array:
+def _token_ids(split: _Words, known: pa.Table, model: PieceModel) -> pa.Array:
     """Each text's ids: those of its words, one after the other."""
-    every = pc.list_flatten(words)
-    missing = pc.unique(every.filter(pc.invert(pc.is_in(every, known["word"].combine_chunks()))))
-    id_lists = pa.list_(pa.int32())
-    the_rest = pa.array(model.encode_words(missing.to_pylist()), id_lists)
-    entries = pa.concat_arrays([known["ids"].combine_chunks().cast(id_lists), the_rest])
-    spellings = pa.concat_arrays([known["word"].combine_chunks(), missing])
-    by_word = entries.take(pc.index_in(every, spellings).combine_chunks())
-    word_borders = _offsets(pc.list_value_length(words).to_numpy())
-    return pa.ListArray.from_arrays(by_word.offsets.take(word_borders), by_word.values)
+    coded = split.words.dictionary_encode().combine_chunks()
+    is_known = pc.is_in(coded.dictionary, known["word"].combine_chunks())
+    missing = coded.dictionary.filter(pc.invert(is_known))
+    the_rest = pa.table([missing, model.encode_words(missing.to_pylist())], schema=known.schema)
+    entries = pa.concat_tables([known, the_rest])
+    found = pc.index_in(coded.dictionary, entries["word"].combine_chunks())
+    by_word = entries["ids"].combine_chunks().take(found).take(coded.indices)
+    return pa.ListArray.from_arrays(by_word.offsets.take(_offsets(split.counts)), by_word.values)
 
 
 def _offsets(lengths: np.ndarray) -> np.ndarray:
