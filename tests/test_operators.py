@@ -98,10 +98,10 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     assert set(map(frozenset, found.values())) == brute_force.components(edges)
 
 
-@pytest.mark.parametrize(("block_nodes", "damping"), [(1000, 0.85), (6, 0.3)])
-def test_pagerank_with_loops_and_dead_ends(spark, block_nodes, damping):
+@pytest.mark.parametrize("damping", [0.85, 0.3])
+def test_pagerank_with_loops_and_dead_ends(spark, damping):
     edges = random_graph(15, 30, [1, 2, 50]) | {(20, 20): 3, (1, 21): 1}
-    ranks = pagerank(graph(spark, edges, "source", "target", "weight"), damping, 1e-10, block_nodes)
+    ranks = pagerank(graph(spark, edges, "source", "target", "weight"), damping)
     assert_same_rows(rows(ranks), brute_force.pagerank(edges, damping).items())
 
 
@@ -111,12 +111,11 @@ def test_shortest_paths_prefer_fewer_hops_among_equals(spark):
     assert {row[:2]: row[2:] for row in found} == brute_force.shortest_paths(edges)
 
 
-@pytest.mark.parametrize("block_nodes", [1000, 16])
-def test_communities_recover_planted_groups(spark, block_nodes):
+def test_communities_recover_planted_groups(spark):
     planted = {node: node // 6 * 6 for node in range(24)}
     edges = {(a, b): 9 for a, b in combinations(planted, 2) if planted[a] == planted[b]}
     edges |= {(0, 7): 1, (8, 13): 2, (14, 23): 1}
-    found = communities(graph(spark, edges, "a", "b", "weight"), block_nodes)
+    found = communities(graph(spark, edges, "a", "b", "weight"))
     assert dict(found.collect()) == planted
 
 
@@ -145,9 +144,9 @@ def test_kmeans_finds_the_best_grouping_of_a_few_points(spark):
     assert sum(row.distance**2 for row in found) == pytest.approx(least)
 
 
-def test_kmeans_settles_on_all_points_when_it_starts_from_few(spark):
+def test_kmeans_settles_even_from_a_single_start(spark):
     points = np.random.default_rng(0).normal(size=(60, 2))
-    found = clustered(spark, points.tolist(), 3, seed_points=5)
+    found = clustered(spark, points.tolist(), 3, starts=1)
     means = [np.mean([row.v for row in found if row.cluster == c], axis=0) for c in range(3)]
     for row in found:
         distances = np.linalg.norm(np.array(row.v) - means, axis=1)
@@ -172,6 +171,13 @@ def test_effects_add_up_and_unseen_groups_have_none(spark):
     )
 
 
+def test_a_long_loop_of_joins_stays_quick_to_plan(spark):
+    numbers = spark.range(3)
+    for _ in range(25):
+        numbers = frames.cut_lineage(numbers.join(numbers, "id").join(numbers, "id"))
+    assert rows(numbers) == [(0,), (1,), (2,)]
+
+
 def test_steps_run_together_return_in_order_and_raise(spark):
     assert frames.run_together(spark, [spark.range(3).count, lambda: "done"]) == [3, "done"]
     with pytest.raises(ZeroDivisionError):

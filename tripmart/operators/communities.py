@@ -1,51 +1,37 @@
-"""Communities of a weighted, undirected graph, by the Louvain method in blocks.
+"""Communities of a weighted, undirected graph, by the Louvain method with joins.
 
-Each level deals the nodes into blocks of bounded size. One task per block moves its nodes between
-communities while that raises the whole graph's modularity. Spark then merges every community
-into one node, which gives the smaller graph of the next level.
+In each pass, joins find the neighbouring community that would suit each node best, and half of
+the nodes move there at once. When modularity stops rising, every community is merged into one
+node, which gives the smaller graph of the next level.
 """
 
 from __future__ import annotations
 
-import math
-import sys
+from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.frames import cut_lineage
 
-# Ship this module's helper with the tasks, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A pass counts as progress if it raises modularity by this much.
+_LEAST_RISE = 1e-4
 
-# A block's links fit a square matrix of about 8 MB.
-BLOCK_NODES = 1000
+# Two passes give every node its turn.
+_IDLE_PASSES = 2
 
-# With several blocks, a level can find nothing merely because linked nodes were dealt apart.
-_IDLE_DEALS = 3
 
-
-def communities(edges: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """The `community` of each `node` of the edges (`a`, `b`, `weight`), named by its least node.
 
     Nodes and weights are integers. The same edges always give the same communities.
     """
     links = _summed(edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight"))
-    size, total = links.select(F.count_distinct("a"), F.sum("weight")).first()
+    total = links.select(F.sum("weight")).first()[0]
     members = links.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
-
-    level = idle = 0
-    while size and idle < (1 if size <= block_nodes else _IDLE_DEALS):
-        merges = cut_lineage(_best_merges(links, total, math.ceil(size / block_nodes), level))
-        merged_size = merges.select("merged").distinct().count()
-        level, idle = level + 1, idle + 1
-        if merged_size < size:
-            members = _relabelled(members, merges, "community")
-            links = _summed(_relabelled(_relabelled(links, merges, "a"), merges, "b"))
-            size, idle = merged_size, 0
+    while total and (merges := _best_merges(links, total)) is not None:
+        members = _relabelled(members, merges, "community")
+        links = _summed(_relabelled(_relabelled(links, merges, "a"), merges, "b"))
     return members.select("node", "community")
 
 
@@ -58,33 +44,45 @@ def _relabelled(rows: DataFrame, merges: DataFrame, name: str) -> DataFrame:
     return joined.drop(name).withColumnRenamed("merged", name)
 
 
-def _best_merges(links: DataFrame, total: int, blocks: int, level: int) -> DataFrame:
-    """The community, `merged`, that each `node` joins inside its block."""
-    own, other = (F.pmod(F.xxhash64(F.lit(level), end), blocks) for end in "ab")
-    # A link that leaves the block matters only for the node's degree, so it becomes a loop.
-    partner = F.when(own == other, F.col("b")).otherwise(F.col("a"))
-    inside = links.select(own.alias("block"), "a", partner.alias("b"), "weight")
-    dealt = inside.groupBy("block", "a", "b").agg(F.sum("weight").alias("weight"))
-    return dealt.groupBy("block").applyInPandas(
-        lambda block: _move_nodes(block, total), "node long, merged long"
+def _best_merges(links: DataFrame, total: int) -> DataFrame | None:
+    """The least node, `merged`, of the community that each `node` joins; None if none gains."""
+    degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+    labels = degrees.withColumn("community", F.col("node"))
+    best, best_quality, best_turn = labels, float("-inf"), 0
+    for turn in count():
+        options = cut_lineage(_options(links, labels, total))
+        wants_to_move = F.col("gain") > F.col("staying") + 1e-9 * F.col("degree")
+        quality, restless = options.select(F.sum("staying") / total, F.count_if(wants_to_move)).first()
+        if quality > best_quality + _LEAST_RISE:
+            best, best_quality, best_turn = options, quality, turn
+        if not restless or turn - best_turn >= _IDLE_PASSES:
+            break
+        has_turn = F.pmod(F.xxhash64("node", F.lit(turn // 2)), F.lit(2)) == turn % 2
+        chosen = F.when(wants_to_move & has_turn, F.col("choice")).otherwise(F.col("community"))
+        labels = options.select("node", "degree", chosen.alias("community"))
+    if not best_turn:
+        return None
+    names = best.groupBy("community").agg(F.min("node").alias("merged"))
+    return cut_lineage(best.join(names, "community").select("node", "merged"))
+
+
+def _options(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """Each node's worth when `staying`, its best `choice` of community, and its `gain` there."""
+    of_b = labels.select(F.col("node").alias("b"), F.col("community").alias("option"))
+    outward = links.where("a != b").join(of_b, "b").select(F.col("a").alias("node"), "option", "weight")
+    ties = outward.union(labels.select("node", "community", F.lit(0)))
+    ties = ties.groupBy("node", "option").agg(F.sum("weight").alias("weight"))
+    volumes = labels.groupBy(F.col("community").alias("option")).agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("size")
+    )
+    is_home = F.col("option") == F.col("community")
+    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
+    worth = F.col("weight") - F.col("degree") * (others / total)
+    # Two nodes on their own would swap places for ever, so only the one with the higher name may go.
+    is_swap = (F.col("size") == 1) & (F.col("community") == F.col("node")) & (F.col("option") > F.col("node"))
+    allowed = ties.join(volumes, "option").join(labels, "node").where(~is_swap)
+    return allowed.groupBy("node", "degree", "community").agg(
+        F.max(F.when(is_home, worth)).alias("staying"),
+        F.max_by("option", F.struct(worth, "option")).alias("choice"),
+        F.max(worth).alias("gain"),
     )
-
-
-def _move_nodes(block: pd.DataFrame, total: int) -> pd.DataFrame:
-    nodes = np.unique(block["a"])
-    weights = np.zeros((len(nodes), len(nodes)))
-    weights[nodes.searchsorted(block["a"]), nodes.searchsorted(block["b"])] = block["weight"]
-    degree = weights.sum(axis=1)
-    np.fill_diagonal(weights, 0)
-
-    label, volume, moved = np.arange(len(nodes)), degree.copy(), True
-    while moved:
-        moved = False
-        for node, home in enumerate(label):
-            volume[home] -= degree[node]
-            gain = np.bincount(label, weights[node], len(nodes)) - volume * (degree[node] / total)
-            best = gain.argmax()
-            if gain[best] > gain[home] + 1e-9 * degree[node]:
-                label[node], moved = best, True
-            volume[label[node]] += degree[node]
-    return pd.DataFrame({"node": nodes, "merged": pd.Series(nodes).groupby(label).transform("min")})

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.sources.filesystem import shared_folder
+from tripmart.sources.filesystem import scratch_folder, shared_folder
 
 Result = TypeVar("Result")
 
@@ -21,10 +21,22 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 _CONCURRENT_JOBS = 8
 
+_LONGEST_ESTIMATE_DIGITS = 200
+
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
+    """Compute the rows once, into the shared folder, where they outlive any executor.
+
+    A checkpoint inherits Spark's estimate of its size, which every join multiplies. In a loop, that
+    number grows until planning takes hours. Files have a real size, so they end such a run.
+    """
+    spark = rows.sparkSession
+    estimate = str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if len(estimate) > _LONGEST_ESTIMATE_DIGITS:
+        folder = scratch_folder(spark)
+        rows.write.parquet(folder, "append")
+        return spark.read.schema(rows.schema).parquet(folder)
+    shared_folder(spark)
     return rows.checkpoint()
 
 

@@ -1,83 +1,92 @@
-"""K-means that runs to a fixed point, from a start that avoids poor local optima."""
+"""K-means that runs to a fixed point, from many starts that share each pass over all points.
+
+The driver holds only the centres. Every pass drops the costliest third of the starts, until the
+best one is left to settle.
+"""
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.frames import cut_lineage
 
-SEED_POINTS = 1000
-_STARTS = 50
+STARTS = 48
 
+# For each start, its centres.
+_Starts = list[list[list[float]]]
 
-def kmeans(points: DataFrame, vector: str, k: int, seed_points: int = SEED_POINTS) -> DataFrame:
+
+def kmeans(points: DataFrame, vector: str, k: int, starts: int = STARTS) -> DataFrame:
     """Add each point's `cluster` and its Euclidean `distance` from that cluster's mean.
 
     There are k non-empty clusters, fewer only if there are fewer distinct vectors, and no point
-    is nearer to another cluster's mean. Many starts are tried on at most `seed_points` vectors
-    (Bradley and Fayyad, 1998); Lloyd's passes over all points then refine the best of them.
+    is nearer to another cluster's mean.
     """
     points = cut_lineage(points)
-    seeds = points.select(vector).distinct().orderBy(F.xxhash64(vector), vector)
-    seeds = np.array([row[0] for row in seeds.take(max(seed_points, k))])
-    if not len(seeds):
+    vectors = points.select(F.col(vector).alias("vector"))
+    candidates = _spread_out(vectors, k, starts)
+    if not candidates[0]:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _best_start(seeds, min(k, len(seeds)))
     while True:
-        assigned = points.select("*", _nearest(vector, centres).alias("nearest"))
-        assigned = assigned.select(*points.columns, "nearest.cluster", "nearest.distance")
-        means = _means(assigned, vector)
-        if len(means) < len(centres):
-            farthest = assigned.select(F.max_by(vector, "distance")).first()[0]
-            means = np.vstack([means, farthest, centres[len(means) + 1 :]])
-        elif np.allclose(means, centres, rtol=1e-12, atol=1e-14):
-            return assigned
-        centres = means
-
-
-def _nearest(vector: str, centres: np.ndarray) -> Column:
+        moved = _lloyd_pass(vectors, candidates)
+        if len(candidates) == 1 and np.allclose(moved, candidates, rtol=1e-12, atol=1e-14):
+            break
+        candidates = moved[: max(2 * len(moved) // 3, 1)]
+    nearest = _nearest(F.col(vector), _constant(candidates)[0]).alias("nearest")
+    return points.select("*", nearest).select(*points.columns, "nearest.cluster", "nearest.distance")
+
+
+def _constant(starts: _Starts) -> Column:
+    return F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+
+
+def _nearest(vector: Column, centres: Column) -> Column:
     def measured(centre: Column, cluster: Column) -> Column:
         squares = F.zip_with(vector, centre, lambda x, c: (x - c) * (x - c))
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
         return F.struct(distance.alias("distance"), cluster.alias("cluster"))
 
-    return F.array_min(F.transform(F.array(*map(F.lit, centres)), measured))
+    return F.array_min(F.transform(centres, measured))
 
 
-def _means(assigned: DataFrame, vector: str) -> np.ndarray:
-    cells = assigned.select("cluster", F.posexplode(vector)).groupBy("cluster", "pos").avg("col")
-    rows = sorted(cells.collect())
-    return np.array([row[-1] for row in rows]).reshape(-1, rows[-1].pos + 1)
+def _assigned(vectors: DataFrame, starts: _Starts) -> DataFrame:
+    """Each vector once for each `start`, with its `cluster` and `distance` there."""
+    each = F.transform(_constant(starts), lambda centres: _nearest(F.col("vector"), centres))
+    exploded = vectors.select("vector", F.posexplode(each).alias("start", "nearest"))
+    return exploded.select("vector", "start", "nearest.*")
 
 
-def _best_start(seeds: np.ndarray, k: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    starts = [_settled(seeds, _spread_out(seeds, k, random)) for _ in range(_STARTS)]
-    return min(starts, key=lambda centres: _squared(seeds, centres).min(axis=1).sum())
-
-
-def _spread_out(seeds: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(vectors: DataFrame, k: int, count: int) -> _Starts:
     """The k-means++ choice: each centre is drawn by squared distance from those before it."""
-    centres = seeds[[random.integers(len(seeds))]]
-    while len(centres) < k:
-        gaps = _squared(seeds, centres).min(axis=1)
-        centres = np.vstack([centres, seeds[random.choice(len(seeds), p=gaps / gaps.sum())]])
-    return centres
-
-
-def _settled(seeds: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    while True:
-        nearest = _squared(seeds, centres).argmin(axis=1)
-        if len(set(nearest)) < len(centres):
-            return centres
-        means = np.array([seeds[nearest == c].mean(axis=0) for c in range(len(centres))])
-        if np.array_equal(means, centres):
-            return centres
-        centres = means
-
-
-def _squared(seeds: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((seeds[:, None, :] - centres) ** 2).sum(axis=2)
+    starts: _Starts = [[] for _ in range(count)]
+    for draw in range(k):
+        weight = F.coalesce(F.col("distance") ** 2, F.lit(1.0))
+        lot = F.shiftrightunsigned(F.xxhash64("vector", "start", F.lit(draw)), 11) + 1
+        # Of exponential clocks that run at these weights, each is first in proportion to its own.
+        clock = -F.log(lot / float(1 << 53)) / weight
+        others = _assigned(vectors, starts).where(weight > 0)
+        for start, centre in others.groupBy("start").agg(F.min_by("vector", clock)).collect():
+            starts[start].append(centre)
+    return starts
+
+
+def _lloyd_pass(vectors: DataFrame, starts: _Starts) -> _Starts:
+    """The clusters' means, the cheapest start first. An empty cluster takes the farthest point."""
+    shape = np.shape(starts)
+    assigned = _assigned(vectors, starts)
+    cells = assigned.select("start", "cluster", F.posexplode("vector"))
+    cells = cells.groupBy("start", "cluster", "pos").agg(F.avg("col"), F.var_pop("col") * F.count("*"))
+    means, costs = np.full(shape, np.nan), np.zeros(len(starts))
+    for start, cluster, position, mean, spread in sorted(cells.collect()):
+        means[start, cluster, position] = mean
+        costs[start] += spread
+    if (is_empty := np.isnan(means[:, :, 0])).any():
+        farthest = dict(assigned.groupBy("start").agg(F.max_by("vector", "distance")).collect())
+        for start, cluster in np.argwhere(is_empty):
+            means[start, cluster] = farthest[start]
+    return means[np.argsort(costs, kind="stable")].tolist()

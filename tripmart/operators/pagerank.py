@@ -1,82 +1,66 @@
-"""PageRank of a weighted, directed graph, by block Jacobi iteration.
+"""PageRank of a weighted, directed graph, by power iteration with one join for each step.
 
-The ranks are proportional to the solution of x = 1 + damping * (the flow of x along the edges).
-The nodes are dealt into blocks of bounded size. In each pass one task per block solves that
-block's equations exactly, given what flows in from the others, and a join works out the new
-inflow. This needs no more passes than power iteration, and a single one if there is one block.
+Random jumps pass through one extra node, the hub, whose id is null. The walk is then a plain
+Markov chain, so no step needs a total over all nodes, and several steps fit into one job.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.frames import cut_lineage
+from tripmart.operators.frames import BROADCAST_ROW_LIMIT, cut_lineage, union_all
 
-# Ship this module's helper with the tasks, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_STEPS_PER_JOB = 8
 
-# A block's equations fit a square matrix of about 8 MB.
-BLOCK_NODES = 1000
+# Waiting at the hub changes no rank. It keeps a walk among dead ends from swinging to and fro.
+_HUB_WAIT = 0.25
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    block_nodes: int = BLOCK_NODES,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The converged `rank` of each `node` of the distinct edges (`source`, `target`, `weight`).
 
     The walker follows an edge with chance `damping`, in proportion to weight. Otherwise, and
-    always from a node without edges, it jumps to any node. Nodes are integers.
+    always from a node without edges, it jumps to any node. Nodes are integers. The walk ends when
+    a job's steps move less than `tolerance` of all rank.
     """
     edges = cut_lineage(edges)
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    moves = cut_lineage(edges.join(totals, "source").select("source", "target", share))
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
-    nodes = cut_lineage(ends.distinct())
-    blocks = max(math.ceil(nodes.count() / block_nodes), 1)
-
-    def block(name: str) -> Column:
-        return F.pmod(F.xxhash64(name), blocks)
+    ends = edges.selectExpr("stack(2, source, weight, target, null) AS (node, leaving)")
+    nodes = cut_lineage(ends.groupBy("node").agg(F.sum("leaving").alias("leaving")))
+    count = nodes.count()
+    ranks = nodes.select("node", F.lit(1 / max(count, 1)).alias("rank"))
+    if not count:
+        return ranks
+    moves = cut_lineage(_moves(edges, nodes, count, damping))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        known = F.broadcast(ranks) if count < BROADCAST_ROW_LIMIT else ranks
+        flows = moves.join(known, F.col("source").eqNullSafe(F.col("node")))
+        arriving = F.sum(F.col("rank") * F.col("share")).alias("rank")
+        return flows.groupBy(F.col("target").alias("node")).agg(arriving)
 
-    is_inside = block("source") == block("target")
-    inside = moves.where(is_inside).withColumn("block", block("source")).groupBy("block")
-    inflows = nodes.withColumn("inflow", F.lit(0.0))
     while True:
-        dealt = inflows.withColumn("block", block("node")).groupBy("block")
-        ranks = cut_lineage(
-            dealt.cogroup(inside).applyInPandas(_solve, "node long, inflow double, rank double")
-        )
-        if blocks == 1:
-            break
-        inflows = cut_lineage(_next_inflows(ranks, moves.where(~is_inside)))
-        if inflows.where(F.abs("change") > tolerance * (1 + F.col("inflow"))).isEmpty():
+        before = ranks
+        for _ in range(_STEPS_PER_JOB):
+            ranks = step(ranks)
+        ranks = cut_lineage(ranks)
+        changes = ranks.union(before.select("node", -F.col("rank"))).groupBy("node").sum("rank")
+        if changes.select(F.sum(F.abs("sum(rank)"))).first()[0] < tolerance:
             break
-    total = ranks.select(F.sum("rank")).scalar()
+    ranks = ranks.dropna(subset="node")
+    total = ranks.select(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
-def _next_inflows(ranks: DataFrame, between: DataFrame) -> DataFrame:
-    """Each node's `inflow` from other blocks, and its `change` since the pass before."""
-    flows = between.join(ranks, F.col("source") == F.col("node")).groupBy("target")
-    flows = flows.agg(F.sum(F.col("rank") * F.col("share")).alias("arriving"))
-    arriving = F.zeroifnull("arriving")
-    return ranks.join(flows.withColumnRenamed("target", "node"), "node", "left").select(
-        "node", arriving.alias("inflow"), (arriving - F.col("inflow")).alias("change")
+def _moves(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
+    """The chance, `share`, of each step from a `source` to a `target`, the hub included."""
+    hub = F.lit(None).cast("long")
+    along = edges.join(nodes, F.col("source") == F.col("node"))
+    jump = F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping)
+    moves = (
+        along.select("source", "target", damping * F.col("weight") / F.col("leaving")),
+        nodes.select("node", hub, jump),
+        nodes.select(hub, "node", F.lit((1 - _HUB_WAIT) / count)),
+        edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(_HUB_WAIT)),
     )
-
-
-def _solve(nodes: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-    position = pd.Index(nodes["node"]).get_indexer
-    equations = np.identity(len(nodes))
-    equations[position(moves["target"]), position(moves["source"])] -= moves["share"].to_numpy()
-    return nodes[["node", "inflow"]].assign(rank=np.linalg.solve(equations, 1 + nodes["inflow"]))
+    return union_all(rows.toDF("source", "target", "share") for rows in moves).hint("rebalance")
