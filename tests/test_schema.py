@@ -57,6 +57,7 @@ def test_only_one_whole_json_object_is_well_formed(spark):
     broken += ['{"vendorid":1} x', "{}{}", "{},{}", "{}]", "{},{}]", '{},"a":1', '{"a":[1}']
     broken += ['{"vendorid":1,,"extra":2}', '{"store_and_fwd_flag":"N', '{"a":"\\x"}']
     broken += ['{"store_and_fwd_flag":"\\x","vendorid":1}', f'{{"{PICKUP}":"a\tb","vendorid":1}}']
+    broken += ['{"fare_amount":5},{"end_of_payload":true}] junk', '{},{"end_of_payload":""}]']
     whole = ["{}", ' {"vendorid": 1}\n', '{"a":{"b":[1,{"vendorid":"}"}]}}', '{"a":1,"a":2}']
 
     results = parsed(spark, broken + whole)

@@ -56,10 +56,11 @@ def check_keys(database: Database) -> DataFrame:
 
 def explain_repeated_ids(fact: DataFrame) -> DataFrame:
     """The trip ids held by several fact rows. A `route_count` above 1 marks a collision."""
+    # Null ids count as no rows. A filter on them would be pushed down, and hash each trip again.
     routes = fact.select("trip_id", *ROUTE).groupBy("trip_id").agg(
-        F.count("*").alias("record_count"), F.count_distinct(*ROUTE).alias("route_count")
+        F.count("trip_id").alias("record_count"), F.count_distinct(*ROUTE).alias("route_count")
     )
-    return routes.where((F.col("record_count") > 1) & F.col("trip_id").isNotNull())
+    return routes.where(F.col("record_count") > 1)
 
 
 def check_foreign_keys(fact: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -35,16 +35,19 @@ def parse_messages(messages: DataFrame, columns: Iterable[str] = TRIP_COLUMNS) -
     """
     wanted = {name: TRIP_COLUMNS[name] for name in columns}
     fields = {name: _READ_AS.get(kind, kind) for name, kind in wanted.items()}
-    layout = f"array<struct<{ddl({**fields, _END: 'boolean'})}>>"
+    layout = f"array<struct<{ddl({**fields, _END: 'string'})}>>"
 
     # The parser stops after the first value and overlooks what follows. Inside an array that
     # ends in a known object, a payload must be one whole value for that object to come second.
-    framed = F.concat(F.lit("["), "payload", F.lit(f',{{"{_END}":true}}]'))
+    # The object holds the payload's own digest, so that no payload can bring it along.
+    digest = "sha2(payload, 256)"
+    framed = F.expr(f"""'[' || payload || ',{{"{_END}":"' || {digest} || '"}}]'""")
+    is_whole = f"array_size(items) = 2 AND get(items, 1).{_END} = {digest}"
     items = F.from_json(framed, layout, _STRICT_JSON)
 
     # A generator keeps the optimizer from copying the parse into each filter that follows.
     parsed = messages.select("*", F.explode(F.array(items)).alias("items")).withColumn(
-        "trip", F.expr(f"if(array_size(items) = 2 AND get(items, 1).{_END}, get(items, 0), null)")
+        "trip", F.expr(f"if({is_whole}, get(items, 0), null)")
     )
     values = (f"{_checked(f'trip.{name}', kind)} AS {name}" for name, kind in wanted.items())
     envelope = map(quoted, messages.columns)
