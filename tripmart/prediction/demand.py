@@ -29,13 +29,13 @@ BUSY_PERCENTILE = 90
 
 # How much a zone's true rate varies between like hours, relative to the rate.
 _RATE_VARIATION = 0.1
-_SMALL_THRESHOLD = 20
 
 MIN_PROFILE_TRIPS = 20
 
 # Hour 0 of `hour_number` began a Thursday. The week here starts on Sunday.
-_WEEK = np.arange(168)
-_WEEK_OFFSET = 4 * 24
+WEEK_HOURS = 168
+WEEK_OFFSET = 4 * 24
+_WEEK = np.arange(WEEK_HOURS)
 _DAY = _WEEK // 24
 _IS_WEEKEND = np.isin(_DAY, (0, 6)).astype(int)
 
@@ -49,17 +49,15 @@ def expected_pickups(hourly: DataFrame, training: range, hours: range) -> DataFr
 
     `hourly` has a `trip_count` per zone and `hour_number`; other hours' counts are not used.
     """
-    week_hour = F.pmod(F.col("hour_number") + _WEEK_OFFSET, len(_WEEK)).cast("int")
     history = hourly.where(F.col("hour_number").between(training[0], training[-1]))
-    city = np.zeros(len(_WEEK))
-    for position, trips in history.groupBy(week_hour).sum("trip_count").collect():
+    city = np.zeros(WEEK_HOURS)
+    for position, trips in history.groupBy(week_hour()).sum("trip_count").collect():
         city[position] = trips
-    city_share, per_hour = (F.lit(values)[week_hour] for values in _city_rhythm(city, training))
+    city_share, per_hour = (F.lit(values)[week_hour()] for values in city_rhythm(city, training))
 
-    slot = F.lit(_SLOT)[week_hour]
-    slots = history.groupBy(ZONE, slot.alias("slot")).agg(F.sum("trip_count").alias("trips"))
-    total, own = F.col("total"), F.zeroifnull(F.try_element_at("rhythm", slot))
-    predicted = total * (own + CITY_WEIGHT * city_share) / (total + CITY_WEIGHT) * per_hour
+    slots = history.groupBy(ZONE, hour_slot().alias("slot")).agg(F.sum("trip_count").alias("trips"))
+    own = F.zeroifnull(F.try_element_at("rhythm", hour_slot()))
+    predicted = blended(F.col("total"), own, city_share, per_hour)
     return (
         _rhythms(slots)
         .select("*", wallclock.each_hour(hours))
@@ -67,6 +65,21 @@ def expected_pickups(hourly: DataFrame, training: range, hours: range) -> DataFr
     )
 
 
+def week_hour() -> Column:
+    """The place of `hour_number` in its week."""
+    return F.pmod(F.col("hour_number") + WEEK_OFFSET, WEEK_HOURS).cast("int")
+
+
+def hour_slot() -> Column:
+    """The slot of `hour_number`."""
+    return F.lit(_SLOT)[week_hour()]
+
+
+def blended(total: Column, own: Column, city_share: Column, per_hour: Column) -> Column:
+    """An hour's pickups from a zone's `total`, its `own` in that slot, and the `city_rhythm`."""
+    return total * (own + CITY_WEIGHT * city_share) / (total + CITY_WEIGHT) * per_hour
+
+
 def forecast(valid: DataFrame, training: Period, testing: Period) -> DataFrame:
     """Each zone's predicted and actual pickups in every hour of a held-out period."""
     return _held_out(_hourly(valid, training, testing), training, testing)
@@ -145,10 +158,10 @@ def _rhythms(slots: DataFrame) -> DataFrame:
     return slots.groupBy(ZONE).agg(F.sum("trips").alias("total"), rhythm.alias("rhythm"))
 
 
-def _city_rhythm(city: np.ndarray, training: range) -> tuple[np.ndarray, np.ndarray]:
+def city_rhythm(city: np.ndarray, training: range) -> tuple[np.ndarray, np.ndarray]:
     """For each hour of the week: its slot's share of all trips, and the part of the slot's
     trips over all of `training` that one such hour gets."""
-    seen = np.bincount((np.array(training) + _WEEK_OFFSET) % len(_WEEK), minlength=len(_WEEK))
+    seen = np.bincount((np.array(training, int) + WEEK_OFFSET) % WEEK_HOURS, minlength=WEEK_HOURS)
 
     def total(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
         return np.bincount(groups, values)[groups]
@@ -163,14 +176,12 @@ def _city_rhythm(city: np.ndarray, training: range) -> tuple[np.ndarray, np.ndar
 def _chance_above(rate: Column, threshold: Column) -> Column:
     """The chance that a count with this mean exceeds the threshold.
 
-    For small thresholds this is the Poisson tail itself. For larger ones it is that tail's
-    Wilson-Hilferty form, widened because the rate then varies more than the count, and with a
-    logistic curve in place of the normal distribution.
+    The signed root of the Poisson deviance is nearly normal from the smallest counts to the
+    largest. It is widened because the rate itself varies. The last line is Page's approximation
+    of the normal distribution.
     """
-    terms = F.transform(F.sequence(F.lit(0), threshold), lambda k: F.pow(rate, k) / F.factorial(k))
-    poisson = 1 - F.exp(-rate) * F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-
-    needed = threshold + 1
-    z = (F.cbrt(rate / needed) - 1 + 1 / (9 * needed)) * 3 * F.sqrt(needed)
-    widened = 1 / (1 + F.exp(-1.702 * z / F.sqrt(1 + _RATE_VARIATION**2 * rate)))
-    return F.when(threshold <= _SMALL_THRESHOLD, F.greatest(poisson, F.lit(0.0))).otherwise(widened)
+    needed, rate = threshold + 1, F.greatest(rate, F.lit(1e-12))
+    deviance = 2 * (rate - needed - needed * F.log(rate / needed))
+    root = F.signum(rate - needed) * F.sqrt(F.abs(deviance)) + 1 / (3 * F.sqrt(needed))
+    z = root / F.sqrt(1 + _RATE_VARIATION**2 * rate)
+    return 1 / (1 + F.exp(-1.5976 * z - 0.070566 * z**3))

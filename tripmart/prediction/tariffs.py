@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip, wallclock
 from tripmart.functions.measures import trip_count
-from tripmart.operators.frames import broadcast_if_small, cut_lineage
+from tripmart.operators.frames import cut_lineage, join_null_safe
 
 METERED = 1
 
@@ -20,13 +20,14 @@ MIN_TRIPS = 30
 _COLLINEAR = 1e-12
 
 # A fare is compared with those of trips in the same half mile and two minutes, given so many.
+# Otherwise its peers are the other such trips of about its distance, however long they took.
 _MIN_PEERS = 10
 
-# Logarithmic differences from the peers count up to this size, so that no wild fare sets a date.
-_LARGEST_EXCESS = 0.25
+# Fares are counted in steps of their logarithm, each a thousandth.
+_FARE_STEPS = 1000
 
-# Fares that vary less than this are taken to vary this much, so that stray cents are no change.
-_LEAST_SPREAD = 0.01
+# Where hardly a fare differs from its peers, a few that do must not pass for a change.
+_LEAST_VARIANCE = 0.01
 
 # The best of thousands of dates stays below this many standard errors if nothing has changed.
 SIGNIFICANT_Z = 5
@@ -71,20 +72,28 @@ def tariffs(valid: DataFrame) -> DataFrame:
 def fare_changes(valid: DataFrame) -> DataFrame:
     """For each vendor, the date from which its metered fares differ most clearly from before.
 
-    `fare_ratio` compares like trips after and before, so longer or slower trips are no change.
-    Every date is tried as the first of a new tariff, by running sums over the vendor's days.
+    Every date is tried as the first of a new tariff, by running sums of how many fares lie above
+    and below their peers' median. `fare_ratio` then compares the median fares of like trips after
+    and before it. So wild fares move neither, and longer or slower trips are no change. The ratio
+    is null if no like trips lie on both sides.
     """
+    fares = _fares_among_peers(valid)
+    side = F.signum(F.col("fare_step") - _median_fare().over(Window.partitionBy("vendorid", "peers")))
     days = (
-        _excess_fares(valid)
+        fares.withColumn("side", side)
         .groupBy("vendorid", F.col("pickup_date").alias("change_date"))
-        .agg(trip_count(), F.expr("sum(excess) AS total"), F.expr("sum(excess * excess) AS square"))
+        .agg(
+            F.sum("trip_count").alias("trip_count"),
+            F.expr("sum(trip_count * side) AS total"),
+            F.expr("sum(trip_count * side * side) AS square"),
+        )
     )
     vendor = Window.partitionBy("vendorid")
     earlier = vendor.orderBy("change_date").rowsBetween(Window.unboundedPreceding, -1)
     trips, total, square = (F.sum(name).over(vendor) for name in ("trip_count", "total", "square"))
     trips_before, total_before = (F.sum(name).over(earlier) for name in ("trip_count", "total"))
     trips_after, total_after = trips - trips_before, total - total_before
-    variance = F.greatest(square / trips - (total / trips) ** 2, F.lit(_LEAST_SPREAD**2))
+    variance = F.greatest(square / trips - (total / trips) ** 2, F.lit(_LEAST_VARIANCE))
     splits = days.select(
         "vendorid",
         "change_date",
@@ -97,12 +106,13 @@ def fare_changes(valid: DataFrame) -> DataFrame:
     z_score = F.expr("step / sqrt(variance / trips_before + variance / trips_after)")
     clearest_first = vendor.orderBy(F.abs(z_score).desc(), "change_date")
     best = splits.withColumn("place", F.row_number().over(clearest_first)).where("place = 1")
-    return best.select(
+    best = cut_lineage(best)
+    return join_null_safe(best, _fare_ratios(fares, best), ["vendorid"]).select(
         "vendorid",
         "change_date",
         "trips_before",
         "trips_after",
-        F.exp("step").alias("fare_ratio"),
+        "fare_ratio",
         z_score.alias("z_score"),
         (F.abs(z_score) >= SIGNIFICANT_Z).alias("is_significant"),
     )
@@ -114,17 +124,37 @@ def _metered(valid: DataFrame) -> DataFrame:
     return valid.where((F.col("ratecodeid") == METERED) & is_near & is_brief)
 
 
-def _excess_fares(valid: DataFrame) -> DataFrame:
-    """Each metered trip's `excess`: its log fare less the mean of its peers' over all dates."""
-    steps = ["distance_step", "time_step"]
-    trips = _metered(valid.where(F.col("fare_amount") > 0)).select(
+def _fares_among_peers(valid: DataFrame) -> DataFrame:
+    """The `trip_count` per vendor, date, group of `peers` and `fare_step`, of all metered trips.
+
+    All later work is on these counts, which the steps bound however many trips there are.
+    """
+    counts = _metered(valid.where(F.col("fare_amount") > 0)).groupBy(
         "vendorid",
         trip.pickup_date(),
         F.floor(F.col("trip_distance") * 2).alias("distance_step"),
         trip.whole_duration(2 * wallclock.MINUTE).alias("time_step"),
-        F.log("fare_amount").alias("log_fare"),
+        F.round(F.log("fare_amount") * _FARE_STEPS).alias("fare_step"),
+    )
+    alike = F.sum("trip_count").over(Window.partitionBy("vendorid", "distance_step", "time_step"))
+    roughly = F.array(F.floor(4 * F.log2(F.col("distance_step") + 1)))
+    peers = F.when(alike >= _MIN_PEERS, F.array("distance_step", "time_step")).otherwise(roughly)
+    return cut_lineage(counts.agg(trip_count()).withColumn("peers", peers))
+
+
+def _median_fare(among: Column | None = None) -> Column:
+    steps = F.col("fare_step") if among is None else F.when(among, F.col("fare_step"))
+    return F.percentile(steps, 0.5, F.col("trip_count"))
+
+
+def _fare_ratios(fares: DataFrame, changes: DataFrame) -> DataFrame:
+    """The median over groups of peers, weighted by how many trips each has on its scarcer side."""
+    dated = join_null_safe(fares, changes.select("vendorid", "change_date"), ["vendorid"])
+    is_after = F.col("pickup_date") >= F.col("change_date")
+    sides = (F.sum(F.when(side, F.col("trip_count")).otherwise(0)) for side in (is_after, ~is_after))
+    groups = dated.groupBy("vendorid", "peers").agg(
+        (_median_fare(is_after) - _median_fare(~is_after)).alias("rise"),
+        F.least(*sides).alias("weight"),
     )
-    peers = trips.groupBy(*steps).agg(trip_count(), F.avg("log_fare").alias("usual"))
-    peers = cut_lineage(peers.where(F.col("trip_count") >= _MIN_PEERS).drop("trip_count"))
-    excess = F.expr(f"greatest(least(log_fare - usual, {_LARGEST_EXCESS}), -{_LARGEST_EXCESS})")
-    return trips.join(broadcast_if_small(peers), steps).withColumn("excess", excess)
+    rise = F.percentile("rise", 0.5, F.col("weight"))
+    return groups.groupBy("vendorid").agg(F.exp(rise / _FARE_STEPS).alias("fare_ratio"))
