@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, data_files, day, rows, stop_at, tuples
+from tests.support import Stopped, assert_same_rows, data_files, day, rows, stop_at, tuples
 from tripmart.sources import filesystem
 from tripmart.sources.database import Database
 from tripmart.sources.journal import Journal
@@ -72,7 +72,7 @@ def test_a_date_too_large_for_one_task_is_split(spark, database):
 def test_copies_of_one_record_are_written_by_several_tasks(spark, database, write, busy_date):
     table = replace(COUNTS, keeps_repeats=True)
     date = f"if(id % 1000 = 0, DATE '{TUESDAY}', {busy_date}) AS date"
-    copies = spark.range(2_400_000, numPartitions=8).selectExpr(date, "1 AS zone", "1 AS trips")
+    copies = spark.range(2_400_000, numPartitions=1).selectExpr(date, "1 AS zone", "1 AS trips")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         write(database, table, copies)
@@ -104,16 +104,26 @@ def test_replace_leaves_nothing_behind_whatever_the_sessions_mode(spark, filled)
     assert rows(forget(filled).read(COUNTS)) == []
 
 
-def test_a_half_replaced_table_is_neither_read_nor_extended(spark, filled):
+def test_a_failed_replacement_leaves_the_old_table(spark, filled):
+    failing = counts(spark, START).repartition(1).withColumn("trips", F.expr("trips div 0"))
+    for content in (START, START[:1], START[1:]):
+        filled.replace(COUNTS, counts(spark, content))
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            filled.replace(COUNTS, failing, is_grouped=True)
+        assert_same_rows(rows(filled.read(COUNTS)), content)
+        assert_same_rows(rows(forget(filled).read(COUNTS)), content)
+
+
+def test_a_half_written_first_version_is_neither_read_nor_extended(spark, database):
     failing = counts(spark, START).repartition(1).withColumn("trips", F.expr("trips div 0"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        filled.replace(COUNTS, failing, is_grouped=True)
+        database.replace(COUNTS, failing, is_grouped=True)
     with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
-        filled.read(COUNTS)
+        database.read(COUNTS)
     with pytest.raises(RuntimeError, match="incomplete"):
-        filled.append(COUNTS, counts(spark, START))
-    filled.replace(COUNTS, counts(spark, START))
-    assert filled.read(COUNTS).count() == 3
+        database.append(COUNTS, counts(spark, START))
+    database.replace(COUNTS, counts(spark, START))
+    assert database.read(COUNTS).count() == 3
 
 
 def test_replace_dates_removes_emptied_dates_for_good(spark, filled):

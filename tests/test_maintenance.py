@@ -19,7 +19,14 @@ from tests.support import (
 from tripmart.functions.rules import is_valid
 from tripmart.models import dimensions, marts
 from tripmart.models.fact import fact_rows
-from tripmart.models.tables import DIM_DATETIME, DIM_ZONES, FACT_TRIPS, MART_DAILY, STAGED_TRIPS
+from tripmart.models.tables import (
+    DIM_DATETIME,
+    DIM_ZONES,
+    FACT_TRIPS,
+    MART_DAILY,
+    MART_LOCATION,
+    STAGED_TRIPS,
+)
 from tripmart.plans import build, cleansing, compaction, corrections, incremental, ingest, reissue
 from tripmart.quality import reconciliation
 from tripmart.schema import conform
@@ -37,6 +44,15 @@ def files_of(database, table, date):
     return {file for file in data_files(database.folder(table)) if date in file.parent.name}
 
 
+def issued(spark, *changes):
+    """Corrections numbered from 0, each a pickup, a kind, a time of issue and new values."""
+    records = [
+        trip(pickup, correction_id=number, change_type=kind, issued_at=at(time), **values)
+        for number, (pickup, kind, time, values) in enumerate(changes)
+    ]
+    return frame(spark, records, corrections.CORRECTION_COLUMNS)
+
+
 def test_folding_months_equals_a_rebuild_despite_stops_and_repeats(database, records, monkeypatch):
     staged = ingest.cleaned(records)
     months = list(by_month(staged).items())
@@ -59,6 +75,54 @@ def test_a_fold_rewrites_only_the_dates_that_it_touches(spark, database):
     assert rows(database.read(MART_DAILY), "trip_count", "avg_tip") == [(1, 2.0), (2, 4.0)]
 
 
+def test_folding_late_trips_into_a_built_mart_equals_a_rebuild(spark, database, tmp_path):
+    january = [trip("2023-01-05"), trip("2023-01-31", tip_amount=None), trip("2023-01-31")]
+    february = [trip("2023-01-31", tip_amount=7.0), trip("2023-02-01")]
+    write_month(tmp_path, "2023-01", january)
+    build.load_and_build(str(tmp_path), ["2023-01"], str(tmp_path / "lake"), database)
+    incremental.fold_into_daily_mart(database, "2023-02", frame(spark, february))
+    expected = rows(marts.daily(fact_rows(frame(spark, january + february))))
+    assert_same_rows(rows(database.read(MART_DAILY)), expected)
+
+    corrections.correct(database, issued(spark, ("2023-01-31 23:00", "delete", "2023-03-01", {})))
+    assert_same_rows(rows(database.read(MART_DAILY)), expected)
+    with pytest.raises(ValueError, match="loaded already"):
+        incremental.fold_into_daily_mart(database, "2023-01", frame(spark, january))
+
+
+def test_corrections_outlast_older_ones_a_reissue_and_a_load(spark, database, tmp_path):
+    write_month(tmp_path, "2023-01", [trip("2023-01-31"), trip("2023-01-31 09:00")])
+    february = [trip("2023-01-31 10:00"), trip("2023-02-02")]
+    write_month(tmp_path, "2023-02", february)
+    lake, months = Lake(spark, str(tmp_path / "lake")), ["2023-01", "2023-02"]
+    build.load_and_build(str(tmp_path), months, lake.root, database)
+    changes = issued(
+        spark,
+        ("2023-01-31", "upsert", "2023-03-02", {"total_amount": 50.0}),
+        ("2023-01-31 09:00", "delete", "2023-03-02", {}),
+        ("2023-02-02", "upsert", "2023-03-02", {"total_amount": 70.0}),
+    )
+    steps = (
+        lambda: corrections.correct(database, changes),
+        lambda: corrections.correct(database, issued(spark, ("2023-01-31", "delete", "2023-03-01", {}))),
+        lambda: reissue.replace_months(database, lake, {"2023-02": frame(spark, february).drop("source_month")}),
+        lambda: build.load_and_build(str(tmp_path), months, lake.root, database),
+    )
+    for step in steps:
+        step()
+        assert rows(database.read(MART_DAILY), "trip_count", "total_revenue") == [(1, 70), (2, 62)]
+        assert rows(database.read(corrections.CORRECTED_TRIPS).dropna(subset="correction_id"), "correction_id") == [(0,), (2,)]
+
+
+def test_a_correction_opens_no_other_date_of_the_fact_table(spark, database):
+    ingest.stage(database, frame(spark, [trip("2023-01-05"), trip("2023-01-06")]))
+    build.build_models(database)
+    for file in files_of(database, FACT_TRIPS, "2023-01-05"):
+        file.write_bytes(b"spoiled for this test")
+    corrections.correct(database, issued(spark, ("2023-01-06", "upsert", "2023-03-01", {"total_amount": 20.0})))
+    assert rows(database.read(MART_LOCATION), "trip_count", "total_revenue") == [(2, 32)]
+
+
 def test_extended_dimensions_equal_a_rebuild(database, records):
     staged = ingest.cleaned(records)
     months = list(by_month(staged).items())
@@ -111,17 +175,13 @@ def test_corrections_merge_once_and_quarantine_the_unusable(spark, database, mon
         ("2023-01-06", "UPSERT", "2023-02-01", {}),
         ("2023-01-06", "delete", "2023-02-01", {"vendorid": None}),
     ]
-    issued = [
-        trip(pickup, correction_id=number, change_type=kind, issued_at=at(time), **values)
-        for number, (pickup, kind, time, values) in enumerate(changes)
-    ]
-    issued = frame(spark, issued, corrections.CORRECTION_COLUMNS)
+    changes = issued(spark, *changes)
 
     stop_at(monkeypatch, Database, "overwrite_partitions", after=True)
     with pytest.raises(Stopped):
-        corrections.merge_corrections(database, issued)
+        corrections.merge_corrections(database, changes)
     for _ in range(2):
-        corrections.merge_corrections(database, issued)
+        corrections.merge_corrections(database, changes)
         merged = database.read(corrections.CORRECTED_TRIPS)
         assert_same_rows(
             rows(merged, "pickup_date", "fare_amount", "correction_id"),
@@ -166,6 +226,15 @@ def test_compaction_keeps_every_row_and_orders_each_file(spark, database, monkey
     assert compaction.compact(database, FACT_TRIPS) == set()
 
 
+def test_mid_sized_files_are_compacted_once_and_then_left_alone(spark, database):
+    for zone in range(6):
+        database.append(FACT_TRIPS, fact_rows(frame(spark, [trip("2023-01-05", pulocationid=zone)])))
+    size = max(file.stat().st_size for file in files_of(database, FACT_TRIPS, "2023-01-05"))
+    assert compaction.compact(database, FACT_TRIPS, target_file_bytes=size) == set()
+    assert compaction.compact(database, FACT_TRIPS, target_file_bytes=3 * size) == {day("2023-01-05")}
+    assert compaction.compact(database, FACT_TRIPS, target_file_bytes=3 * size) == set()
+
+
 def test_an_empty_table_needs_no_compaction(database):
     database.create(FACT_TRIPS)
     assert compaction.compact(database, FACT_TRIPS) == set()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import wallclock
-from tripmart.functions.measures import MEASURE_COLUMNS, measures
+from tripmart.functions.measures import MEASURE_COLUMNS, measures, merged_measures, partial_measures
 from tripmart.functions.trip import ROUTE, ZONE
 
 # Where each band of trip distance starts, in miles. The last band has no end.
@@ -41,9 +41,20 @@ def hourly(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def by_location(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """The measures of each pickup zone. Trips without one are missing from this mart only."""
-    totals = fact.groupBy(ZONE).agg(*measures())
-    joined = totals.join(zones, F.col(ZONE) == F.col("location_id"))
-    return joined.select(ZONE, "borough", "zone", *MEASURE_COLUMNS)
+    return _with_zone_names(fact.groupBy(ZONE).agg(*measures()), zones)
+
+
+def zone_day_sums(fact: DataFrame) -> DataFrame:
+    """Sums per date and zone. A refresh merges the marts from these, not from all trips."""
+    return fact.groupBy("pickup_date", ZONE).agg(*partial_measures())
+
+
+def daily_from_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("pickup_date").agg(*merged_measures())
+
+
+def by_location_from_sums(sums: DataFrame, zones: DataFrame) -> DataFrame:
+    return _with_zone_names(sums.groupBy(ZONE).agg(*merged_measures()), zones)
 
 
 def by_route(fact: DataFrame) -> DataFrame:
@@ -58,3 +69,8 @@ def by_distance_band(fact: DataFrame, starts: Sequence[int] = DISTANCE_BANDS) ->
     band = F.coalesce(*(F.when(distance >= start, start) for start in sorted(starts, reverse=True)))
     per_mile = (F.sum("fare_amount") / F.sum(distance)).alias("fare_per_mile")
     return fact.groupBy(band.cast("long").alias("band_start_miles")).agg(*measures(), per_mile)
+
+
+def _with_zone_names(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    joined = totals.join(zones, F.col(ZONE) == F.col("location_id"))
+    return joined.select(ZONE, "borough", "zone", *MEASURE_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripmart.functions.measures import MEASURE_COLUMNS
+from tripmart.functions.measures import MEASURE_COLUMNS, PARTIAL_COLUMNS
 from tripmart.schema import PICKUP_ZONE, TRIP_COLUMNS
 from tripmart.sources.table import Table
 
@@ -131,3 +131,16 @@ MART_ROUTE = Table(
     },
     cluster_by=("pickup_location_id", "dropoff_location_id"),
 )
+
+ZONE_DAY_SUMS = Table(
+    "zone_day_sums",
+    "The sums of the fact table per date and zone, from which two of the marts are merged",
+    {"pickup_date": "date", "pickup_location_id": "bigint", **PARTIAL_COLUMNS},
+)
+
+DAILY_SUMS = Table(
+    "daily_sums_by_month",
+    "What each folded month adds to each date of the daily mart",
+    {"pickup_date": "date", **PARTIAL_COLUMNS, "source_month": "string"},
+    partition_by=("source_month",),
+)

@@ -14,6 +14,7 @@ from tripmart.functions.trip import ZONE
 from tripmart.models import dimensions, marts
 from tripmart.models.fact import fact_rows
 from tripmart.models.tables import (
+    DAILY_SUMS,
     DIM_DATETIME,
     DIM_ZONES,
     FACT_TRIPS,
@@ -21,8 +22,9 @@ from tripmart.models.tables import (
     MART_HOURLY,
     MART_LOCATION,
     STAGED_TRIPS,
+    ZONE_DAY_SUMS,
 )
-from tripmart.operators.frames import run_together, union_all
+from tripmart.operators.frames import cut_lineage, empty_frame, run_together, union_all
 from tripmart.plans.ingest import ingest
 from tripmart.sources.database import Database
 from tripmart.sources.table import Table
@@ -60,14 +62,25 @@ def build_star(database: Database, staged: DataFrame, is_grouped: bool = False)
 
 
 def build_marts(database: Database) -> None:
-    """Replace the three marts from the stored fact table and dimensions."""
+    """Replace the three marts from the stored fact table and dimensions.
+
+    The marts then hold exactly the fact table's trips, so months folded in before are forgotten.
+    """
     fact, zones, calendar = (database.read(table) for table in (FACT_TRIPS, *DIMENSIONS))
-    steps = (
-        partial(database.replace, MART_DAILY, marts.daily(fact)),
-        partial(database.replace, MART_HOURLY, marts.hourly(fact, calendar)),
-        partial(database.replace, MART_LOCATION, marts.by_location(fact, zones)),
-    )
-    run_together(database.spark, steps)
+    if database.is_stored(DAILY_SUMS):
+        database.replace(DAILY_SUMS, empty_frame(database.spark, DAILY_SUMS.columns))
+
+    def from_sums() -> None:
+        sums = cut_lineage(marts.zone_day_sums(fact))
+        tables = (
+            (MART_DAILY, marts.daily_from_sums(sums)),
+            (MART_LOCATION, marts.by_location_from_sums(sums, zones)),
+            (ZONE_DAY_SUMS, sums),
+        )
+        run_together(database.spark, (partial(database.replace, *each) for each in tables))
+
+    hourly = partial(database.replace, MART_HOURLY, marts.hourly(fact, calendar))
+    run_together(database.spark, (from_sums, hourly))
 
 
 def stored_marts(database: Database) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,37 +11,44 @@ from tripmart.sources import filesystem
 from tripmart.sources.database import Database
 from tripmart.sources.table import Dates, Table
 
-# Well below the size of the files that a rewrite produces, so that compacted dates stay put.
-SMALL_FILE_BYTES = 4 * 1024 * 1024
+TARGET_FILE_BYTES = 64 * 1024 * 1024
+
+# A date is rewritten once it has over this many times the files that it needs.
+_TOLERATED_EXCESS = 1.25
 
 
-def files_per_date(
-    database: Database, table: Table, small_file_bytes: int = SMALL_FILE_BYTES
-) -> DataFrame:
-    """The files, small files and bytes of each date partition. No file is opened."""
+def files_per_date(database: Database, table: Table) -> DataFrame:
+    """The files and bytes of each date partition. No file is opened."""
     day = table.partition_by[0]
     files = database.spark.read.format("binaryFile").load(database.folder(table))
     if day not in files.columns:
         files = files.withColumn(day, F.lit(None)).limit(0)
     return files.groupBy(F.col(day).cast("date").alias(day)).agg(
-        F.count("*").alias("file_count"),
-        F.count_if(F.col("length") < small_file_bytes).alias("small_file_count"),
-        F.sum("length").alias("byte_count"),
+        F.count("*").alias("file_count"), F.sum("length").alias("byte_count")
     )
 
 
-def compact(database: Database, table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> Dates:
-    """Rewrite each date that has several small files into few clustered ones; return the dates.
+def compact(database: Database, table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Dates:
+    """Rewrite each date that has more files than its bytes call for; return the dates.
+
+    A rewrite can itself need more files than that, to spread a busy date over writers. Their
+    number is noted, so that the date is left alone until appends have added to it.
 
     No row is added, dropped or changed. After a stop, the next run first restores from the
     journal whatever was being replaced.
     """
-    if len(table.partition_by) != 1:
+    if len(table.partition_by) != 1 or table.columns[table.partition_by[0]] != "date":
         raise ValueError(f"{table.name} is not partitioned by date alone")
-    if filesystem.exists(database.spark, f"{database.folder(table)}/_spark_metadata"):
-        raise ValueError(f"{table.name} belongs to a stream, whose log lists its files by name")
     database.recover(table)
-    files = files_per_date(database, table, small_file_bytes)
-    fragmented = table.dates_in(files.where(F.col("small_file_count") > 1))
-    database.rewrite_dates(table, fragmented, lambda rows: rows)
+    note = f"{database.folder(table)}/_COMPACTED"
+    compacted = filesystem.read_note(database.spark, note) or {}
+    fragmented = {
+        date
+        for date, files, size in files_per_date(database, table).collect()
+        if files > _TOLERATED_EXCESS * max(math.ceil(size / target_file_bytes), compacted.get(str(date), 1))
+    }
+    if fragmented:
+        database.rewrite_dates(table, fragmented, lambda rows: rows)
+        counts = files_per_date(database, table).where(table.on_dates(fragmented)).collect()
+        filesystem.write_note(database.spark, note, compacted | {str(row[0]): row[1] for row in counts})
     return fragmented

@@ -25,6 +25,13 @@ CORRECTION_COLUMNS = {**_HEADER, **TRIP_COLUMNS, "reason_text": "string"}
 # The staged table gains the id of the correction that wrote a row, null for untouched trips.
 CORRECTED_TRIPS = STAGED_TRIPS.with_columns(correction_id="bigint")
 
+ACCEPTED_CORRECTIONS = Table(
+    "accepted_corrections",
+    "Every usable correction so far, to be applied again whenever its trip is loaded anew",
+    CHANGE_COLUMNS,
+    cluster_by=("pickup_date",),
+)
+
 REJECTED_CORRECTIONS = Table(
     "rejected_corrections",
     "Corrections that name no trip or no known kind of change",
@@ -57,26 +64,30 @@ def merge_corrections(database: Database, corrections: DataFrame) -> Dates:
 
     A trip's latest correction removes all staged rows of that name. An upsert then adds its own
     row, if it passes the fare filter. Only the pickup dates with a correction are rewritten; they
-    are returned. Merging again changes nothing. Pass all of a trip's corrections each time, not
-    only the new ones.
+    are returned. Merging again changes nothing. Corrections are kept, so one that comes after a
+    later-issued one does not undo it.
     """
-    winners = cut_lineage(latest_per_trip(usable(corrections)))
-    names = broadcast_if_small(winners.select(*TRIP_NAME))
-    additions = winners.where((F.col("change_type") == UPSERT) & has_fare())
+    changes = cut_lineage(usable(corrections))
+    dates, unusable = CORRECTED_TRIPS.dates_in(changes), rejected(corrections)
 
-    def corrected(stored: DataFrame) -> DataFrame:
-        untouched = stored.join(names, list(TRIP_NAME), "left_anti")
-        return untouched.unionByName(additions.select(stored.columns))
+    def merge() -> None:
+        database.insert_missing(ACCEPTED_CORRECTIONS, changes, [*_HEADER, *TRIP_NAME])
+        database.rewrite_dates(CORRECTED_TRIPS, dates, partial(corrected, database, dates=dates))
 
-    dates, unusable = CORRECTED_TRIPS.dates_in(winners), rejected(corrections)
-    steps = (
-        partial(database.rewrite_dates, CORRECTED_TRIPS, dates, corrected),
-        partial(database.insert_missing, REJECTED_CORRECTIONS, unusable, ["correction_id"]),
-    )
-    run_together(database.spark, steps)
+    quarantine = partial(database.insert_missing, REJECTED_CORRECTIONS, unusable, ["correction_id"])
+    run_together(database.spark, (merge, quarantine))
     return dates
 
 
+def corrected(database: Database, staged: DataFrame, dates: Dates | None = None) -> DataFrame:
+    """All staged rows of some dates, or of all, after the corrections that the database keeps."""
+    kept = database.read(ACCEPTED_CORRECTIONS)
+    winners = cut_lineage(latest_per_trip(kept if dates is None else kept.where(STAGED_TRIPS.on_dates(dates))))
+    untouched = staged.join(broadcast_if_small(winners.select(*TRIP_NAME)), list(TRIP_NAME), "left_anti")
+    additions = winners.where((F.col("change_type") == UPSERT) & has_fare())
+    return CORRECTED_TRIPS.typed(additions).unionByName(untouched, allowMissingColumns=True)
+
+
 def correct(database: Database, corrections: DataFrame) -> Dates:
     """Merge corrections, and refresh the stored models for the dates that they touch."""
     dates = merge_corrections(database, corrections)

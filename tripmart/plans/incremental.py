@@ -8,21 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import wallclock
-from tripmart.functions.measures import PARTIAL_COLUMNS, merged_measures, partial_measures
+from tripmart.functions.measures import partial_measures
 from tripmart.models import dimensions
 from tripmart.models.fact import fact_rows
-from tripmart.models.tables import DIM_DATETIME, DIM_ZONES, MART_DAILY
+from tripmart.models.tables import DAILY_SUMS, DIM_DATETIME, DIM_ZONES, FACT_TRIPS, MART_DAILY
 from tripmart.operators.frames import cut_lineage, run_together
+from tripmart.plans.ingest import listed_months
+from tripmart.plans.refresh import refresh_daily_mart
+from tripmart.sources import filesystem
 from tripmart.sources.database import Database
 from tripmart.sources.table import Dates, Table
 
-DAILY_SUMS = Table(
-    "daily_sums_by_month",
-    "What each loaded month adds to each date of the daily mart",
-    {"pickup_date": "date", **PARTIAL_COLUMNS, "source_month": "string"},
-    partition_by=("source_month",),
-)
-
 DIMENSION_MEMBERS = Table(
     "dimension_members",
     "The load that first brought each zone and date",
@@ -34,15 +30,19 @@ def fold_into_daily_mart(database: Database, month: str, staged: DataFrame) -> D
     """Add one month's trips to the daily mart, and return the dates that they touch.
 
     Late trips make several months share a date, and means cannot be added up. So each month's
-    sums are kept apart, and the touched dates are worked out anew from all of them. Loading a
-    month again overwrites its own sums, which makes it count once wherever a run stops.
+    sums are kept apart, and the touched dates are worked out anew from all of them and from the
+    fact table, if there is one. Loading a month again overwrites its own sums, which makes it
+    count once wherever a run stops. A mart that a stream keeps is refused, and so is a month that
+    the fact table holds already.
     """
+    if filesystem.exists(database.spark, f"{database.location}/_progress/daily_mart"):
+        raise ValueError("A stream keeps this daily mart; let the month land in its folder instead")
+    if database.is_stored(FACT_TRIPS) and month in listed_months(database):
+        raise ValueError(f"{month} is loaded already; reissue it instead")
     sums = cut_lineage(fact_rows(staged).groupBy("pickup_date").agg(*partial_measures()))
     dates = MART_DAILY.dates_in(sums)
     database.overwrite_partitions(DAILY_SUMS, sums.withColumn("source_month", F.lit(month)))
-    touched = database.read(DAILY_SUMS).where(MART_DAILY.on_dates(dates))
-    rows = touched.groupBy("pickup_date").agg(*merged_measures())
-    database.overwrite_partitions(MART_DAILY, rows)
+    refresh_daily_mart(database, dates)
     return dates
 
 

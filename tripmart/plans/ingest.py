@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions import trip
 from tripmart.functions.rules import has_fare
 from tripmart.models.tables import EXTERNAL_TRIPS, STAGED_TRIPS
+from tripmart.plans import corrections
 from tripmart.schema import conform
 from tripmart.sources import filesystem, monthly_files
 from tripmart.sources.database import Database
@@ -78,8 +79,15 @@ def listed_months(database: Database) -> list[str]:
 
 
 def stage(database: Database, rows: DataFrame) -> None:
-    """Replace the staged table by cleaned rows. This is the load's only shuffle of trips."""
-    database.replace(STAGED_TRIPS, rows.select("*", trip.pickup_date()))
+    """Replace the staged table by cleaned rows, with the corrections merged so far.
+
+    This is the load's only shuffle of trips.
+    """
+    rows = rows.select("*", trip.pickup_date())
+    if database.is_stored(corrections.ACCEPTED_CORRECTIONS):
+        database.replace(corrections.CORRECTED_TRIPS, corrections.corrected(database, rows))
+    else:
+        database.replace(STAGED_TRIPS, rows)
 
 
 def _listing(database: Database) -> dict:

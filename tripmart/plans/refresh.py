@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tripmart.functions.measures import PARTIAL_COLUMNS
 from tripmart.models import dimensions, marts
 from tripmart.models.fact import fact_rows
 from tripmart.models.tables import (
+    DAILY_SUMS,
     DIM_DATETIME,
     DIM_ZONES,
     FACT_TRIPS,
     MART_DAILY,
     MART_HOURLY,
     MART_LOCATION,
+    ZONE_DAY_SUMS,
 )
+from tripmart.operators.frames import union_all
 from tripmart.sources.database import Database
 from tripmart.sources.table import Dates
 
@@ -23,7 +27,7 @@ def refresh_models(database: Database, dates: Dates, staged: DataFrame) -> None:
 
     `staged` holds all staged trips of these dates. Other dates are not rewritten, and a date
     left without trips is removed. The dimensions gain members but lose none. The location mart
-    spans all dates, so it is aggregated anew from the fact table.
+    spans all dates, and is merged from stored sums, so no other date's trips are read either.
     """
     if database.is_stored(DIM_ZONES):
         database.insert_missing(DIM_ZONES, dimensions.zones(staged), ["location_id"])
@@ -35,9 +39,24 @@ def refresh_models(database: Database, dates: Dates, staged: DataFrame) -> None:
     fact = database.read(FACT_TRIPS)
     changed = fact.where(FACT_TRIPS.on_dates(dates))
     if database.is_stored(MART_DAILY):
-        database.replace_dates(MART_DAILY, dates, marts.daily(changed))
+        refresh_daily_mart(database, dates)
     if database.is_stored(MART_HOURLY):
         hours = marts.hourly(changed, database.read(DIM_DATETIME))
         database.replace_dates(MART_HOURLY, dates, hours)
     if database.is_stored(MART_LOCATION):
-        database.replace(MART_LOCATION, marts.by_location(fact, database.read(DIM_ZONES)))
+        sums = marts.zone_day_sums(fact)
+        if database.is_stored(ZONE_DAY_SUMS):
+            untouched = database.read(ZONE_DAY_SUMS).where(~FACT_TRIPS.on_dates(dates) if dates else "true")
+            sums = untouched.unionByName(marts.zone_day_sums(changed))
+        database.replace(ZONE_DAY_SUMS, sums)
+        merged = marts.by_location_from_sums(database.read(ZONE_DAY_SUMS), database.read(DIM_ZONES))
+        database.replace(MART_LOCATION, merged)
+
+
+def refresh_daily_mart(database: Database, dates: Dates) -> None:
+    """Work out some dates anew from all that feeds them: the fact table, and the folded months."""
+    sums = [database.read(DAILY_SUMS)] if database.is_stored(DAILY_SUMS) else []
+    if database.is_stored(FACT_TRIPS):
+        sums.append(marts.zone_day_sums(database.read(FACT_TRIPS)))
+    together = union_all(rows.select("pickup_date", *PARTIAL_COLUMNS) for rows in sums)
+    database.replace_dates(MART_DAILY, dates, marts.daily_from_sums(together.where(MART_DAILY.on_dates(dates))))

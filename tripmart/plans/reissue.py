@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import trip
 from tripmart.models.tables import EXTERNAL_TRIPS, STAGED_TRIPS
 from tripmart.operators.frames import union_all
-from tripmart.plans import ingest
+from tripmart.plans import corrections, ingest
 from tripmart.plans.refresh import refresh_models
 from tripmart.sources.database import Database
 from tripmart.sources.datasets import source_months
@@ -29,7 +29,8 @@ def replace_months(database: Database, lake: Lake, files: Mapping[str, DataFrame
 
     Only these months change in the lake. The stored tables are refreshed for every date that
     the old or the new file touches, from every listed month that has such a date, since late
-    trips make months share dates. A rerun, also after a stop, gives the same tables.
+    trips make months share dates. Corrections merged before still hold. A rerun, also after a
+    stop, gives the same tables.
     """
     if not files:
         return set()
@@ -38,9 +39,12 @@ def replace_months(database: Database, lake: Lake, files: Mapping[str, DataFrame
     lake.write_months(months)
     ingest.list_months(database, lake, [*ingest.listed_months(database), *months])
 
-    staged = _trips_on(database, dates)
+    table, staged = STAGED_TRIPS, _trips_on(database, dates)
+    if database.is_stored(corrections.ACCEPTED_CORRECTIONS):
+        table, staged = corrections.CORRECTED_TRIPS, corrections.corrected(database, staged, dates)
     if database.is_stored(STAGED_TRIPS):
-        database.replace_dates(STAGED_TRIPS, dates, staged)
+        database.recover(table)
+        database.replace_dates(table, dates, staged)
         staged = database.read(STAGED_TRIPS).where(STAGED_TRIPS.on_dates(dates))
     refresh_models(database, dates, staged)
     return dates

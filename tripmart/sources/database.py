@@ -20,10 +20,17 @@ from tripmart.sources.table import MOST_FILE_ROWS, Dates, Table
 _REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "maxRecordsPerFile": MOST_FILE_ROWS}
 _INSERT_OPTIONS = {"partitionOverwriteMode": "dynamic", "maxRecordsPerFile": MOST_FILE_ROWS}
 
+# Written last into a table's folder, with its version.
+_MARKER = "_COMPLETE"
+_ALTERNATE = ".alternate"
+
 
 class Database:
     """A catalog database that keeps each table in a folder of the same name.
 
+    A replacement is written to a second folder beside it, and the next one to the first again.
+    The complete folder with the higher version is the table, so a stopped job harms nothing.
+
     The folders are the truth: a table that another application stored is registered on first
     use, so jobs work the same with a metastore and with Spark's in-memory catalog. Each table
     must have one writer at a time.
@@ -35,6 +42,7 @@ class Database:
         self.spark = spark
         self.name = name
         self.location = spark.catalog.getDatabase(quoted(name)).locationUri.rstrip("/")
+        self._attached: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -45,11 +53,12 @@ class Database:
         return f"{quoted(self.name)}.{quoted(table.name)}"
 
     def folder(self, table: Table) -> str:
-        return f"{self.location}/{table.name}"
+        """The folder that holds the table now."""
+        return max(self._versions(table), default=(0, self._folders(table)[0]))[1]
 
     def is_stored(self, table: Table) -> bool:
-        """Whether the table exists. One whose replacement was stopped halfway does not."""
-        return filesystem.exists(self.spark, self._marker(table))
+        """Whether the table exists. One whose very first write was stopped halfway does not."""
+        return bool(self._versions(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is stored now, read by name, with its columns in declared order."""
@@ -65,16 +74,19 @@ class Database:
                 continue
             if filesystem.exists(self.spark, self.folder(table)):
                 raise RuntimeError(f"{table.name} is incomplete: rerun the job that replaces it")
-            filesystem.write_note(self.spark, self._marker(table), table.name)
+            filesystem.write_note(self.spark, f"{self.folder(table)}/{_MARKER}", 0)
             self.register(table, self.folder(table))
+            self._attached[table.name] = self.folder(table)
 
     def replace(self, table: Table, rows: DataFrame, is_grouped: bool = False) -> None:
         """Store the rows in place of all that the table held; see `Table.laid_out`."""
-        self._journal(table).settle()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+        self.recover(table)
+        version, current = max(self._versions(table), default=(0, None))
+        spare = next(folder for folder in self._folders(table) if folder != current)
         writer = table.laid_out(rows, is_grouped).write.options(**_REPLACE_OPTIONS)
-        writer.parquet(self.folder(table), "overwrite", list(table.partition_by))
-        filesystem.write_note(self.spark, self._marker(table), table.name)
+        writer.parquet(spare, "overwrite", list(table.partition_by))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+        filesystem.write_note(self.spark, f"{spare}/{_MARKER}", version + 1)
         self._attach(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -149,9 +161,14 @@ class Database:
         """)
 
     def _attach(self, table: Table) -> None:
-        name = self.full_name(table)
-        if not self.spark.catalog.tableExists(name):
-            self.register(table, self.folder(table))
+        name, folder = self.full_name(table), self.folder(table)
+        is_known = self.spark.catalog.tableExists(name)
+        if is_known and self._attached.get(table.name) != folder and self._is_outdated(name, folder):
+            self.spark.sql(f"DROP TABLE {name}")
+            is_known = False
+        self._attached[table.name] = folder
+        if not is_known:
+            self.register(table, folder)
             if table.partition_by:
                 self.spark.catalog.recoverPartitions(name)
             return
@@ -159,6 +176,12 @@ class Database:
         if added := {column: kind for column, kind in table.columns.items() if column not in known}:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
 
+    def _is_outdated(self, name: str, folder: str) -> bool:
+        """Whether the catalog names the other folder, as after a replacement by another application."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        location = next(row.data_type for row in reversed(details) if row.col_name == "Location")
+        return location.endswith(_ALTERNATE) != folder.endswith(_ALTERNATE)
+
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         self.create(table)
         self._attach(table)
@@ -176,8 +199,15 @@ class Database:
         self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
 
-    def _marker(self, table: Table) -> str:
-        return f"{self.folder(table)}/_COMPLETE"
+    def _folders(self, table: Table) -> tuple[str, str]:
+        return f"{self.location}/{table.name}", f"{self.location}/{table.name}{_ALTERNATE}"
+
+    def _versions(self, table: Table) -> list[tuple[int, str]]:
+        """The version and path of each complete folder. A marker without a number is the oldest."""
+        notes = {at: filesystem.read_note(self.spark, f"{at}/{_MARKER}") for at in self._folders(table)}
+        return [
+            (note if isinstance(note, int) else 0, at) for at, note in notes.items() if note is not None
+        ]
 
     def _journal(self, table: Table) -> Journal:
         return Journal(self.spark, table, f"{self.location}/_journal/{table.name}")

@@ -87,32 +87,29 @@ class Table:
             return rows.repartition(_cores(rows), *self.partition_by)
         if self.cluster_by and not self.partition_by:
             return rows.repartitionByRange(*self.cluster_by)
-        if self.keeps_repeats:
-            return rebalanced_in_slices(rows, self.partition_by[0], self._slices(rows))
+        if self.keeps_repeats and (busy := self._busy_dates(rows)):
+            return self._in_slices(rows, busy)
         return rows.hint("rebalance", *self.partition_by)
 
-    def _slices(self, rows: DataFrame) -> Column:
-        """The number of slices for a row's date, found by counting: 1 unless the date is busy."""
+    def _busy_dates(self, rows: DataFrame) -> dict[dt.date | None, int]:
+        """The dates that need several slices, and how many, found by counting."""
         sizes = dict(rows.groupBy(self.partition_by[0]).count().collect())
         total = sum(sizes.values())
         slice_rows = max(total / (2 * _cores(rows)), LEAST_SLICE_ROWS)
-        busy = (
-            F.when(self.on_dates([date]), math.ceil(size / slice_rows))
-            for date, size in sizes.items()
-            if size > BUSY_SHARE * total
-        )
-        return F.coalesce(*busy, F.lit(1))
-
+        least = max(BUSY_SHARE * total, slice_rows)
+        return {date: math.ceil(size / slice_rows) for date, size in sizes.items() if size > least}
 
-def rebalanced_in_slices(rows: DataFrame, day: str, slices: Column | int) -> DataFrame:
-    """Bring each date's rows together in up to so many tasks.
+    def _in_slices(self, rows: DataFrame, busy: Mapping[dt.date | None, int]) -> DataFrame:
+        """Deal out the rows of each busy date in turn, wherever in the input they lie.
 
-    Rebalancing alone goes by compressed bytes, so it takes millions of copies of one record for
-    a small partition. Copies cannot be told apart by content; they are dealt out by the task
-    that read them, which stays the same if that task has to run again.
-    """
-    salted = rows.withColumn("slice", F.spark_partition_id() % slices)
-    return salted.hint("rebalance", day, "slice").drop("slice")
+        Rebalancing alone goes by compressed bytes, so it takes millions of copies of one record for
+        a small partition. Copies differ only in position. Sorting first makes a task that has to
+        run again deal the same rows to the same slices.
+        """
+        slices = (F.when(self.on_dates([date]), count) for date, count in busy.items())
+        turn = F.monotonically_increasing_id() % F.coalesce(*slices, F.lit(1))
+        salted = rows.sortWithinPartitions(F.xxhash64(*map(quoted, self.columns))).withColumn("slice", turn)
+        return salted.hint("rebalance", self.partition_by[0], "slice").drop("slice")
 
 
 def _cores(rows: DataFrame) -> int:
