@@ -43,13 +43,19 @@ def test_a_day_of_operations(spark, tripmart, tmp_path, capsys):
     assert "|2        |2         |42.5 " in capsys.readouterr().out
 
 
-def test_streams_and_folds_keep_the_daily_mart(spark, tripmart, tmp_path):
+@pytest.mark.parametrize("first", [0, 1])
+def test_a_stream_or_folds_keep_the_daily_mart_but_never_both(spark, tripmart, tmp_path, first):
     write_month(tmp_path / "landing", "2023-01", [trip("2023-01-05")])
-    write_month(tmp_path, "2023-02", [trip("2023-02-05")] * 2)
-    assert tripmart("stream", "daily-mart", "--landing", tmp_path / "landing") == 0
-    assert tripmart("fold", "--source", tmp_path, "--months", "2023-02") == 0
+    write_month(tmp_path, "2023-02", [trip("2023-01-05")] * 2)
+    commands = [
+        ("stream", "daily-mart", "--landing", tmp_path / "landing"),
+        ("fold", "--source", tmp_path, "--months", "2023-02"),
+    ]
+    assert tripmart(*commands[first]) == 0
+    with pytest.raises(ValueError, match="this daily mart"):
+        tripmart(*commands[1 - first])
     mart = spark.read.parquet(str(tmp_path / "database" / "mart_daily_trips"))
-    assert rows(mart, "trip_count") == [(1,), (2,)]
+    assert rows(mart, "trip_count") == [(first + 1,)]
 
 
 def test_a_named_query_is_listed_and_written(spark, tripmart, odd_folder, tmp_path, capsys):

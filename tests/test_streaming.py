@@ -5,6 +5,7 @@ import json
 import random
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,25 +15,26 @@ from tests.support import (
     Stopped,
     assert_same_rows,
     at,
+    data_files,
     day,
     frame,
     rows,
     trip,
     tuples,
     write_file,
-    write_month,
 )
 from tripmart.functions import wallclock
 from tripmart.functions.rules import has_fare
 from tripmart.models import marts
 from tripmart.models.fact import fact_rows
-from tripmart.models.tables import MART_DAILY
+from tripmart.models.tables import FACT_TRIPS, MART_DAILY
 from tripmart.plans import compaction
 from tripmart.plans.corrections import CORRECTION_COLUMNS
 from tripmart.schema import DROPOFF, TRIP_COLUMNS, conform
 from tripmart.sources.database import Database
 from tripmart.sources.datasets import read_table, valid_trips
 from tripmart.sources.feed import MESSAGE_COLUMNS, parse_messages
+from tripmart.sources.table import Table
 from tripmart.streaming import corrections, feed, inputs, nowcast, sinks, trips
 
 READERS = {
@@ -78,24 +80,42 @@ def message(number, published, record, sender=1):
     return dict(zip(MESSAGE_COLUMNS, (number, at(published), sender, payload)))
 
 
-def test_landing_files_become_fact_rows_once(spark, database, tmp_path):
-    landing = tmp_path / "landing"
-    months = {f"2023-0{n}": odd_data.records(60, seed=n) for n in (3, 1, 2)}
-    for month, records in months.items():
-        write_month(landing, month, records)
-        for _ in range(2):
-            trips.load_fact(inputs.trip_files(spark, str(landing)), database).awaitTermination()
-
-    # A file that a failed task left behind is not in the stream's log, so it is not read.
-    folder = database.folder(trips.STREAMED_FACT).removeprefix("file:")
-    stray = tmp_path / folder / "pickup_date=2023-01-15" / "part-9.parquet"
-    write_file(stray, [{"trip_id": "stray"}], {"trip_id": "string"})
-
-    filed = [record | {"source_month": month} for month in months for record in months[month]]
-    expected = fact_rows(conform(frame(spark, filed)), "source_month")
-    assert rows(database.read(trips.STREAMED_FACT)) == rows(expected)
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        compaction.compact(database, trips.STREAMED_FACT)
+def test_landing_files_become_clustered_fact_rows_once_and_can_be_compacted(spark, run):
+    waves = [odd_data.records(60, seed) for seed in range(3)]
+    database = run(inputs.trip_files, trips.load_fact, *waves)
+    expected = rows(fact_rows(conform(frame(spark, sum(waves, [])))))
+    assert rows(database.read(trips.STREAMED_FACT), *FACT_TRIPS.columns) == expected
+    for file in data_files(database.folder(trips.STREAMED_FACT)):
+        zones = pq.read_table(file)["pickup_location_id"].drop_null().to_pylist()
+        assert zones == sorted(zones)
+    assert compaction.compact(database, trips.STREAMED_FACT)
+    assert rows(database.read(trips.STREAMED_FACT), *FACT_TRIPS.columns) == expected
+
+
+def test_a_batch_whose_commit_was_cut_short_is_completed(spark, database):
+    table = Table("log", "A test", {"date": "date", "batch_id": "bigint"}, partition_by=("date",))
+    dates = [(day("2023-01-05"),)] * 2 + [(day("2023-01-06"),)]
+    sinks.append_batch(database, table, tuples(spark, dates, date="date"), 0)
+    for part in (dates[:1], dates, dates):
+        sinks.append_batch(database, table, tuples(spark, part, date="date"), 1)
+    assert rows(database.read(table), "date") == sorted(dates * 2)
+
+
+def test_many_batches_add_no_partitions_and_read_only_their_own_hours(database, run):
+    sent = [message(n, f"2023-01-05 {9 + n // 4:02}:{n:02}", trip()) for n in range(8)]
+    waves = [[each] for each in sent[:5]]
+    run(inputs.message_files, feed.stage_messages, *waves)
+
+    # With the first hour's ids spoiled, only a batch that does not open them can succeed.
+    seen = data_files(f"{database.location}/feed_ingest_seen_messages")
+    assert len({file.parent for file in seen}) == 2
+    for file in seen:
+        if file.parent == min(seen).parent:
+            file.write_bytes(b"spoiled for this test")
+    batch = frame(database.spark, sent[4:], MESSAGE_COLUMNS)
+    with sinks.deliveries(database, "feed_ingest", batch, 5) as delivered:
+        assert rows(delivered, "message_id", "is_new") == [(4, False), (5, True), (6, True), (7, True)]
+    assert len({file.parent for file in data_files(database.folder(feed.FEED_TRIPS))}) == 1
 
 
 def test_the_streamed_daily_mart_equals_the_batch_mart(spark, run):
@@ -133,7 +153,8 @@ def test_reversals_match_charges_whichever_comes_first(run):
 
     first = [bill(1, 9.0), bill(2, -9.0), bill(2, -9.0), bill(3, 9.0), bill(None, -9.0)]
     second = [bill(1, -9.0), bill(2, 9.0), bill(3, -8.0), bill(1, 9.0)]
-    matches = run(inputs.trip_files, trips.match_reversals, first, second).read(trips.REVERSALS)
+    waves = first, second, [bill(4, 9.0)]
+    matches = run(inputs.trip_files, trips.match_reversals, *waves).read(trips.REVERSALS)
     counts = ("reversal_count", "charge_count", "unmatched_count")
     assert rows(matches, "pulocationid", *counts) == [(1, 1, 2, 0), (2, 2, 1, 1), (3, 1, 0, 1)]
 
@@ -213,13 +234,43 @@ def test_the_nowcast_follows_a_surge_and_never_peeks(spark, database, run):
     assert predicted[at("2023-02-27 12:00")] > 22
 
 
-def test_a_stray_time_in_the_feed_starts_no_years_of_forecasts(spark, database, run):
+def test_a_stray_time_starts_no_years_of_forecasts_and_an_outage_stops_none(spark, database, run):
     nowcast.seed(database, frame(spark, [trip("2023-02-20")]), day("2023-02-26"))
-    live = [trip(start) for start in ("2023-02-26 08:00", "2023-02-26 11:00", "2088-01-01")]
+    live = [trip(start) for start in ("2023-02-26 08:00", "2023-02-28 11:00", "2088-01-01")]
     sent = [message(n, str(record[DROPOFF]), record) for n, record in enumerate(live)]
     job = partial(nowcast.publish_forecasts, live_from=day("2023-02-26"))
-    forecasts = run(inputs.message_files, job, sent).read(nowcast.FORECASTS)
-    assert rows(forecasts, "hour_start") == [(at(f"2023-02-26 {h:02}:00"),) for h in range(9, 13)]
+    database = run(inputs.message_files, job, sent[:1], sent[1:])
+    hours = [(at("2023-02-26") + dt.timedelta(hours=hour),) for hour in range(1, 61)]
+    assert rows(database.read(nowcast.FORECASTS), "hour_start") == hours
+    assert rows(database.read(nowcast.FUTURE_MESSAGES), "message_id") == [(2,)]
+
+
+def test_forecasts_use_all_history_and_late_messages_whatever_the_batch_borders(spark, tmp_path):
+    chance, opening = random.Random(0), at("2023-02-26")
+    history = [trip("2021-05-01", pulocationid=3)]
+    history += [trip(opening - dt.timedelta(hours=hour), pulocationid=hour % 2) for hour in range(1, 300)]
+    starts = sorted(opening + dt.timedelta(minutes=chance.randrange(2000)) for _ in range(40))
+    sent = [
+        message(n, str(start + dt.timedelta(hours=chance.choice([0.3, 0.3, 5]))), trip(start, pulocationid=n % 2))
+        for n, start in enumerate(starts)
+    ]
+    sent.append(message(99, "2023-02-27 06:30", trip("2023-02-26 01:00", pulocationid=4)))
+
+    def forecasts(waves):
+        database, landing = Database.scratch(spark), tmp_path / str(waves)
+        nowcast.seed(database, frame(spark, history), opening.date())
+        size = -(-len(sent) // waves)
+        for first in range(0, len(sent), size):
+            write_file(landing / f"{first}.parquet", sent[first : first + size], MESSAGE_COLUMNS)
+            messages = inputs.message_files(spark, str(landing))
+            nowcast.publish_forecasts(messages, database, opening.date()).awaitTermination()
+        return rows(database.read(nowcast.FORECASTS))
+
+    at_once = forecasts(1)
+    for waves in (3, 10):
+        assert_same_rows(forecasts(waves), at_once)
+    first_hours = {zone: min(row[1] for row in at_once if row[0] == zone) for zone in (3, 4)}
+    assert first_hours == {3: at("2023-02-26 01:00"), 4: at("2023-02-27 08:00")}
 
 
 def test_the_nowcast_beats_each_zones_mean(spark, database, data_root, tmp_path):
@@ -231,8 +282,9 @@ def test_the_nowcast_beats_each_zones_mean(spark, database, data_root, tmp_path)
     nowcast.publish_forecasts(messages, database, live_from).awaitTermination()
 
     zone, start = "pickup_location_id", wallclock.hour_start("hour_number")
-    actual = database.read(nowcast.LIVE_COUNTS).withColumn("hour_start", start)
-    mean = F.sum("trip_count") / (24 * (nowcast.TRAINING_DAYS + 1))
+    actual = database.read(nowcast.LIVE_COUNTS).groupBy(zone, start.alias("hour_start"))
+    actual = actual.agg(F.sum("trip_count").alias("trip_count"))
+    mean = F.sum("trip_count") / (24 * (live_from - day("2023-01-01")).days)
     means = database.read(nowcast.HISTORY).groupBy(zone).agg(mean.alias("mean"))
     compared = database.read(nowcast.FORECASTS).where("forecast_date <= '2023-04-05'")
     compared = compared.join(actual, [zone, "hour_start"], "left").fillna(0).join(means, zone)

@@ -27,7 +27,6 @@ LATEST_CORRECTIONS = Table(
 REJECTED_IN_STREAM = replace(
     corrections.REJECTED_CORRECTIONS.with_columns(batch_id="bigint"),
     name="rejected_streamed_corrections",
-    partition_by=("batch_id",),
 )
 
 

@@ -1,47 +1,46 @@
 """A forecast of each zone's pickups in the next hour, kept up to date from the live feed.
 
 When the feed's clock enters an hour, a forecast for the hour after it is published. It is the
-weekly pattern of the trailing weeks, refitted as live counts replace history, times the level
-at which the city and the zone have lately run against that pattern.
+weekly pattern of all history, times the level at which the city and the zone have lately run
+against that pattern. A forecast depends on exactly the messages published before its issue, so
+batch borders change nothing: one that is delivered out of order has its forecasts issued again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.analytics.demand import zone_hours
 from tripmart.functions import trip, wallclock
-from tripmart.functions.measures import trip_count
+from tripmart.functions.measures import added_up, trip_count
 from tripmart.functions.rules import RULE_COLUMNS, all_present, is_valid
 from tripmart.functions.trip import ZONE
 from tripmart.functions.wallclock import Period
-from tripmart.operators.frames import cached
-from tripmart.prediction.demand import expected_pickups
+from tripmart.operators.frames import cached, union_all
+from tripmart.prediction import demand
 from tripmart.schema import PICKUP, PICKUP_ZONE
+from tripmart.sources import filesystem
 from tripmart.sources.database import Database
 from tripmart.sources.feed import parse_messages
 from tripmart.sources.table import Table
 from tripmart.streaming import sinks
 
-TRAINING_DAYS = 56
-
-# A trip is published after its dropoff. An hour's count takes the messages of that hour and the
-# next, so the last complete hour at the time of issue lies three before the one forecast.
-_REPORTING_HOURS = 2
-_LEAD = _REPORTING_HOURS + 1
+# A trip is published after its dropoff, so an hour is nearly complete one hour after it ends. The
+# last such hour at the time of issue lies three before the one forecast.
+_LEAD = 3
 
 # The level is measured over this many hours, as if so many further trips had gone as expected.
 _LEVEL_HOURS = 12
 _CITY_PRIOR = 200
 _ZONE_PRIOR = 100
 
-# Forecasts go on through so many silent hours. One stray time must not start years of them.
-_LONGEST_SILENCE = 24
+# Service began on the date by which this share of the history's trips had been picked up. Earlier
+# trips count like all others, but the empty years around a wrong date are not taken for quiet ones.
+_STRAY_SHARE = 0.01
 
 _COUNTS = {ZONE: "bigint", "hour_number": "bigint", "trip_count": "bigint"}
 
@@ -49,12 +48,18 @@ HISTORY = Table("nowcast_history", "Hourly pickups per zone before the feed took
 
 LIVE_COUNTS = Table(
     "nowcast_live_counts",
-    "Hourly pickups per zone, as the feed reported them in time",
-    {**_COUNTS, "pickup_date": "date"},
-    partition_by=("pickup_date",),
+    "Hourly pickups per zone, by the hour in which the feed published them",
+    {**_COUNTS, "publish_hour": "bigint", "publish_date": "date"},
+    partition_by=("publish_date",),
     is_summary=True,
 )
 
+FUTURE_MESSAGES = Table(
+    "nowcast_future_messages",
+    "Messages whose time of publication is missing, or had not come when they arrived",
+    {"message_id": "bigint", "published_at": "timestamp_ntz", "batch_id": "bigint"},
+)
+
 FORECASTS = Table(
     "nowcast_forecasts",
     "Each zone's pickups in an hour, as forecast at the start of the hour before",
@@ -73,52 +78,75 @@ FORECASTS = Table(
 
 
 def seed(database: Database, valid: DataFrame, live_from: dt.date) -> None:
-    """Store the hourly pickups of the weeks before the date on which the feed takes over."""
-    weeks = Period(live_from - dt.timedelta(TRAINING_DAYS + 1), live_from - dt.timedelta(1))
-    database.replace(HISTORY, zone_hours(valid, weeks))
+    """Store the hourly pickups of all dates before the one on which the feed takes over."""
+    earlier = valid.where(all_present(PICKUP_ZONE) & (wallclock.date_of(PICKUP) < live_from))
+    database.replace(HISTORY, earlier.groupBy(trip.pickup_zone(), trip.pickup_hour()).agg(trip_count()))
 
 
 def publish_forecasts(
     messages: DataFrame, database: Database, live_from: dt.date, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `FORECASTS` current. Pickups before `live_from` are left to the history of `seed`."""
-    database.create(HISTORY, LIVE_COUNTS, FORECASTS)
+    """Keep `FORECASTS` current, for every hour from `live_from` to the latest message.
+
+    Earlier pickups are left to the history of `seed`. A message dated after tomorrow would start
+    years of forecasts, and goes to `FUTURE_MESSAGES` instead.
+    """
+    database.create(HISTORY, LIVE_COUNTS, FUTURE_MESSAGES, FORECASTS)
     is_live = is_valid() & all_present(PICKUP_ZONE) & (wallclock.date_of(PICKUP) >= live_from)
     live = parse_messages(messages, (*RULE_COLUMNS, PICKUP_ZONE)).where(is_live)
-    pickups = live.select(
-        "message_id", "published_at", trip.pickup_zone(), trip.pickup_hour(), trip.pickup_date()
-    )
-    clock = wallclock.hour_number("published_at")
-    is_in_time = (clock - F.col("hour_number")).between(0, _REPORTING_HOURS - 1)
+    pickups = live.select("message_id", "published_at", trip.pickup_zone(), trip.pickup_hour())
+    opening = Period(live_from, live_from).hours.start
+    progress = f"{database.location}/_progress/nowcast_last_hour"
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        tomorrow = dt.date.today() + dt.timedelta(1)
+        is_stray = F.coalesce(F.col("publish_date") > tomorrow, F.lit(True))
         with sinks.deliveries(database, "nowcast", batch, batch_id) as delivered:
-            new = delivered.where(F.col("is_new") & is_in_time)
-            counts = new.groupBy(ZONE, "hour_number", "pickup_date").agg(trip_count())
+            new = delivered.where("is_new")
+            sinks.append_batch(database, FUTURE_MESSAGES, new.where(is_stray), batch_id)
+            keys = ZONE, "hour_number", "publish_hour", "publish_date"
+            counts = new.where(~is_stray).groupBy(*keys).agg(trip_count())
             sinks.add_batch(database, LIVE_COUNTS, counts, batch_id, "trip_count")
-            entered = [hour for (hour,) in new.select(clock).distinct().collect()]
-        for hours in _runs(hour + 1 for hour in entered):
-            _publish(database, hours)
+            affected, clock = counts.select(F.min(_usable_from()), F.max("publish_hour")).first()
+        published = filesystem.read_note(database.spark, progress) or opening
+        if clock is not None:
+            hours = range(min(affected, published + 1), max(clock + 1, published) + 1)
+            if hours:
+                _publish(database, hours, opening)
+                filesystem.write_note(database.spark, progress, hours[-1])
 
     return sinks.for_each_batch(pickups, database, "nowcast", every, update)
 
 
-def next_hour_forecasts(hourly: DataFrame, hours: range) -> DataFrame:
-    """The rows of `FORECASTS` for a range of hours, each from the counts known at its issue."""
-    known_until = hours.start - _LEAD + 1
-    training = range(known_until - 24 * TRAINING_DAYS, known_until)
-    span = range(known_until - _LEVEL_HOURS, hours.stop)
-    series = expected_pickups(hourly, training, span).join(hourly, [ZONE, "hour_number"], "left")
+def next_hour_forecasts(counts: DataFrame, hours: range, service_start: int) -> DataFrame:
+    """The rows of `FORECASTS` for a range of hours, each from the counts known at its issue.
 
-    lately = Window.partitionBy(ZONE).orderBy("hour_number")
-    lately = lately.rowsBetween(1 - _LEAD - _LEVEL_HOURS, -_LEAD)
-    recent = series.select(
+    `counts` has a `trip_count` per zone, `hour_number` and `usable_from`, the first hour whose
+    forecast may know it. Running sums in that order give every hour its own fit of the model.
+    """
+    span = range(hours.start - _LEAD - _LEVEL_HOURS + 1, hours.stop)
+    counts = counts.where(F.col("usable_from") < span.stop)
+    city_share, per_hour = _city_rhythms(counts, span, service_start)
+
+    def running(name: str, *keys: str) -> Column:
+        return F.sum(name).over(Window.partitionBy(*keys).orderBy("at"))
+
+    sums = _timeline(counts, span).select(
         ZONE,
         "hour_number",
-        F.col("predicted_trips").alias("usual_trips"),
-        F.sum(F.zeroifnull("trip_count")).over(lately).alias("seen"),
-        F.sum("predicted_trips").over(lately).alias("expected"),
-    ).where(F.col("hour_number") >= hours.start)
+        running("trip_count", ZONE).alias("total"),
+        running("trip_count", ZONE, "slot").alias("own"),
+        running("recent", ZONE).alias("seen"),
+    )
+    usual = demand.blended(F.zeroifnull("total"), F.zeroifnull("own"), city_share, per_hour)
+    lately = Window.partitionBy(ZONE).orderBy("hour_number")
+    lately = lately.rowsBetween(1 - _LEAD - _LEVEL_HOURS, -_LEAD)
+    recent = (
+        sums.dropna(subset="hour_number")
+        .withColumn("usual_trips", usual)
+        .withColumn("expected", F.sum("usual_trips").over(lately))
+        .where((F.col("hour_number") >= hours.start) & (F.col("total") > 0))
+    )
 
     city_seen, city_expected = (
         F.sum(name).over(Window.partitionBy("hour_number")) for name in ("seen", "expected")
@@ -136,21 +164,55 @@ def next_hour_forecasts(hourly: DataFrame, hours: range) -> DataFrame:
     )
 
 
-def _runs(hours: Iterable[int]) -> list[range]:
-    """Ranges that cover the hours, and the silences between them that are not too long."""
-    runs = []
-    for hour in sorted(hours):
-        continues = runs and hour - runs[-1].stop <= _LONGEST_SILENCE
-        runs.append(range(runs.pop().start if continues else hour, hour + 1))
-    return runs
+def _usable_from() -> Column:
+    """The first forecast that is issued after publication, and sees the pickup's hour as past."""
+    return F.greatest(F.col("hour_number") + _LEAD, F.col("publish_hour") + 2).alias("usable_from")
+
 
+def _timeline(counts: DataFrame, span: range) -> DataFrame:
+    """Changes to each zone's sums `at` some hour, and a row with `hour_number` for each to read.
 
-def _publish(database: Database, hours: range) -> None:
-    first, last = wallclock.day_of_hour(hours[0]), wallclock.day_of_hour(hours[-1])
-    needed = Period(first - dt.timedelta(TRAINING_DAYS + 1), last)
-    live = database.read(LIVE_COUNTS).where(needed.holds("pickup_date")).drop("pickup_date")
-    with cached(database.read(HISTORY).unionByName(live)) as hourly:
-        forecasts = next_hour_forecasts(hourly, hours)
+    A count joins the pattern for good, and is `recent` until its hour leaves the level's window.
+    """
+    leaves = F.greatest(F.col("hour_number") + _LEAD + _LEVEL_HOURS, "usable_from")
+    trips = F.col("trip_count")
+    changes = union_all(
+        counts.select(
+            ZONE,
+            demand.hour_slot().alias("slot"),
+            F.greatest(at, F.lit(span.start)).alias("at"),
+            lasting.alias("trip_count"),
+            recent.alias("recent"),
+        )
+        for at, lasting, recent in ((F.col("usable_from"), trips, trips), (leaves, 0 * trips, -trips))
+    )
+    changes = changes.groupBy(ZONE, "slot", "at").agg(*added_up("trip_count", "recent"))
+    readings = counts.select(ZONE).distinct().select(ZONE, wallclock.each_hour(span))
+    readings = readings.withColumns({"slot": demand.hour_slot(), "at": F.col("hour_number")})
+    return changes.unionByName(readings, allowMissingColumns=True)
+
+
+def _city_rhythms(counts: DataFrame, span: range, service_start: int) -> tuple[Column, Column]:
+    """`demand.city_rhythm` for `hour_number`, as fitted at that hour's issue."""
+    arriving = np.zeros((len(span), demand.WEEK_HOURS))
+    at = F.greatest(F.col("usable_from") - span.start, F.lit(0))
+    for step, position, trips in counts.groupBy(at, demand.week_hour()).sum("trip_count").collect():
+        arriving[step, position] = trips
+    fits = np.zeros((2, len(span)))
+    for step, (hour, city) in enumerate(zip(span, arriving.cumsum(axis=0))):
+        rhythm = demand.city_rhythm(city, range(service_start, hour - _LEAD + 1))
+        fits[:, step] = np.array(rhythm)[:, (hour + demand.WEEK_OFFSET) % demand.WEEK_HOURS]
+    step = (F.col("hour_number") - span.start).cast("int")
+    return F.lit(fits[0])[step], F.lit(fits[1])[step]
+
+
+def _publish(database: Database, hours: range, opening: int) -> None:
+    history = database.read(HISTORY)
+    began = history.select(F.percentile("hour_number", _STRAY_SHARE, F.col("trip_count"))).first()[0]
+    service_start = opening if began is None else int(began) // 24 * 24
+    both = history.unionByName(database.read(LIVE_COUNTS), allowMissingColumns=True)
+    with cached(both.select(*_COUNTS, _usable_from())) as counts:
+        forecasts = next_hour_forecasts(counts, hours, service_start)
         is_replaced = wallclock.hour_number("hour_start").between(hours[0], hours[-1])
         database.rewrite_dates(
             FORECASTS,

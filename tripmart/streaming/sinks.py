@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmart.functions import wallclock
 from tripmart.functions.measures import added_up
-from tripmart.operators.frames import cached
+from tripmart.operators.frames import cached, cut_lineage
+from tripmart.sources import filesystem
 from tripmart.sources.database import Database
 from tripmart.sources.table import Table
 
@@ -41,8 +42,14 @@ def for_each_batch(
 
 
 def append_batch(database: Database, table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append to a table that has `batch_id` among its partitions; a replay overwrites itself."""
-    database.overwrite_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)))
+    """Append to a table that has a `batch_id` column. A replay adds only the rows that it lacks."""
+    rows = table.typed(rows.withColumn("batch_id", F.lit(batch_id)))
+    note = f"{database.location}/_progress/{table.name}_latest_batch"
+    if filesystem.read_note(database.spark, note) == batch_id:
+        rows = cut_lineage(rows.exceptAll(database.read(table).where(F.col("batch_id") == batch_id)))
+    else:
+        filesystem.write_note(database.spark, note, batch_id)
+    database.append(table, rows)
 
 
 def merge_batch(
@@ -78,21 +85,29 @@ def deliveries(
 ) -> Iterator[DataFrame]:
     """A batch's distinct messages, with their `delivery_count` and whether each `is_new`.
 
-    The ids that a job has seen are stored by date of publication. A redelivery repeats that
-    date, so however late it comes, only the ids of one date are needed to recognise it.
+    Each also has its `publish_date` and `publish_hour`. The ids that a job has seen are stored by
+    that hour. A redelivery repeats it, so however late it comes and however long the job has run,
+    only the ids of one hour are needed to recognise it.
     """
     seen = Table(
         f"{job}_seen_messages",
         "The ids of the messages that the job has handled",
-        {"message_id": "bigint", "publish_date": "date", "batch_id": "bigint"},
-        partition_by=("publish_date", "batch_id"),
+        {"message_id": "bigint", "batch_id": "bigint", "seen_hour": "bigint"},
+        partition_by=("seen_hour",),
         cluster_by=("message_id",),
     )
     database.create(seen)
     distinct = batch.groupBy(*batch.columns).agg(F.count("*").alias("delivery_count"))
-    with cached(distinct.withColumn("publish_date", wallclock.date_of("published_at"))) as arrived:
-        is_earlier = seen.on_dates(seen.dates_in(arrived)) & (F.col("batch_id") < batch_id)
-        known = database.read(seen).where(is_earlier).selectExpr("message_id", "false AS is_new")
+    times = {
+        "publish_date": wallclock.date_of("published_at"),
+        "publish_hour": wallclock.hour_number("published_at"),
+    }
+    with cached(distinct.withColumns(times)) as arrived:
+        hours = [hour for (hour,) in arrived.select("publish_hour").distinct().collect()]
+        is_wanted = F.col("seen_hour").isin(hours) | (F.col("seen_hour").isNull() & F.lit(None in hours))
+        earlier = database.read(seen).where(is_wanted & (F.col("batch_id") < batch_id))
+        known = earlier.selectExpr("message_id", "false AS is_new")
         with cached(arrived.join(known, "message_id", "left").fillna({"is_new": True})) as messages:
             yield messages
-            append_batch(database, seen, messages.where("is_new"), batch_id)
+            new = messages.where("is_new").withColumn("seen_hour", F.col("publish_hour"))
+            append_batch(database, seen, new, batch_id)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,11 +15,11 @@ from tripmart.functions.rules import all_present, is_charge, is_reversal, is_val
 from tripmart.functions.trip import ZONE
 from tripmart.models import marts
 from tripmart.models.fact import fact_rows
-from tripmart.models.tables import FACT_TRIPS, MART_DAILY
-from tripmart.operators.frames import cached
+from tripmart.models.tables import DAILY_SUMS, FACT_TRIPS, MART_DAILY
+from tripmart.operators.frames import broadcast_if_small, cached, cut_lineage
 from tripmart.schema import DROPOFF, PICKUP, PICKUP_ZONE, TRIP_COLUMNS, TRIP_NAME
 from tripmart.sources.database import Database
-from tripmart.sources.table import Table, rebalanced_in_slices
+from tripmart.sources.table import Table
 from tripmart.streaming import sinks
 
 WINDOW_LENGTH = wallclock.HOUR
@@ -26,16 +28,12 @@ WINDOW_STEP = 15 * wallclock.MINUTE
 # The longest pause between two pickups of one session.
 SESSION_GAP = 30 * wallclock.MINUTE
 
-# A stream cannot count a batch before writing it, so every date may have this many writers.
-_WRITERS_PER_DATE = 8
-
 _TOTALS = {"trip_count": "bigint", "total_revenue": "double"}
 
-STREAMED_FACT = Table(
-    "fact_trips_streamed",
-    "The fact rows of each landed file; Spark's file log lists the committed ones",
-    {**FACT_TRIPS.columns, "source_month": "string"},
-    partition_by=("pickup_date",),
+STREAMED_FACT = replace(
+    FACT_TRIPS.with_columns(source_month="string", batch_id="bigint"),
+    name="fact_trips_streamed",
+    description="The fact rows of each landed file",
 )
 
 ZONE_WINDOWS = Table(
@@ -69,7 +67,8 @@ BILL_TALLIES = Table(
     "bill_tallies",
     "The charges and reversals that each batch brought, per trip and amount",
     {**_BILL, **_TALLY, "pickup_date": "date", "batch_id": "bigint"},
-    partition_by=("pickup_date", "batch_id"),
+    partition_by=("pickup_date",),
+    cluster_by=(PICKUP,),
 )
 
 REVERSALS = Table(
@@ -83,16 +82,22 @@ REVERSALS = Table(
 def load_fact(trips: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Append the fact rows of landing files to `STREAMED_FACT`, each exactly once."""
     database.create(STREAMED_FACT)
-    rows = rebalanced_in_slices(fact_rows(trips, "source_month"), "pickup_date", _WRITERS_PER_DATE)
-    return sinks.writer(rows, database, "load_fact", every).start(
-        database.folder(STREAMED_FACT), "parquet", partitionBy="pickup_date"
-    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_batch(database, STREAMED_FACT, fact_rows(batch, "source_month"), batch_id)
+
+    return sinks.for_each_batch(trips, database, "load_fact", every, append)
 
 
 def update_daily_mart(
     trips: DataFrame, database: Database, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the daily mart current, past dates included. Spark's state is one row per date."""
+    """Keep the daily mart current, past dates included. Spark's state is one row per date.
+
+    That state must be all that the mart holds, so a mart that batch jobs have filled is refused.
+    """
+    if database.is_stored(FACT_TRIPS) or database.is_stored(DAILY_SUMS):
+        raise ValueError("Batch jobs keep this daily mart; stream into a database of its own")
     database.create(MART_DAILY)
 
     def upsert(changed_dates: DataFrame, _batch_id: int) -> None:
@@ -163,7 +168,8 @@ def match_reversals(
     """Keep `REVERSALS` current, whether a charge or its reversal comes first.
 
     Any charge may yet be reversed, so all are kept, in `BILL_TALLIES`. Both sides are counted
-    rather than joined, which keeps repeated records from multiplying.
+    rather than joined, which keeps repeated records from multiplying. A batch counts anew only
+    those of its bills that have a reversal, and reads only the stretch of time that they span.
     """
     database.create(BILL_TALLIES, REVERSALS)
     bills = trips.where(all_present(*TRIP_NAME, DROPOFF) & (is_charge() | is_reversal())).select(
@@ -174,18 +180,29 @@ def match_reversals(
         is_charge().cast("long").alias("charge_count"),
         trip.pickup_date(),
     )
+    key = [*_BILL, "pickup_date"]
 
     def tallied(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_BILL, "pickup_date").agg(*added_up(*_TALLY))
+        return rows.groupBy(*key).agg(*added_up(*_TALLY))
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(tallied(batch)) as tallies:
-            dates = BILL_TALLIES.dates_in(tallies)
             sinks.append_batch(database, BILL_TALLIES, tallies, batch_id)
-        totals = tallied(database.read(BILL_TALLIES).where(BILL_TALLIES.on_dates(dates)))
+            database.recover(REVERSALS)
+            stored = database.read(REVERSALS).where(REVERSALS.on_dates(REVERSALS.dates_in(tallies)))
+            newly_reversed = tallies.where(F.col("reversal_count") > 0).select(*key)
+            reversed_before = tallies.select(*key).join(stored, key, "semi")
+            changed = cut_lineage(newly_reversed.union(reversed_before).distinct())
+        dates = REVERSALS.dates_in(changed)
+        first, last = changed.select(F.min(PICKUP).cast("string"), F.max(PICKUP).cast("string")).first()
+        is_in_span = F.col(PICKUP).between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last)))
+        changed = broadcast_if_small(changed)
+        candidates = database.read(BILL_TALLIES).where(BILL_TALLIES.on_dates(dates) & is_in_span)
         unmatched = F.greatest(F.col("reversal_count") - F.col("charge_count"), F.lit(0))
-        matches = totals.where(F.col("reversal_count") > 0).withColumn("unmatched_count", unmatched)
-        database.overwrite_partitions(REVERSALS, matches)
+        matches = tallied(candidates.join(changed, key, "semi")).withColumn("unmatched_count", unmatched)
+        database.rewrite_dates(
+            REVERSALS, dates, lambda rows: rows.join(changed, key, "anti").unionByName(matches)
+        )
 
     return sinks.for_each_batch(bills, database, "reversal_matching", every, match)
 
