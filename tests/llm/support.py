@@ -35,7 +35,9 @@ ODD_ROWS = [
 
 def documents(spark, rows, with_clashes: bool = False):
     docs = spark.createDataFrame(rows, DOCUMENT_SCHEMA)
-    return docs.selectExpr("*", *(f"'own' AS `{name}`" for name in CLASHING)) if with_clashes else docs
+    return docs.selectExpr(
+        "*", *(f"'own' AS `{name}`" for name in CLASHING)
+    ) if with_clashes else docs
 
 
 def assert_clashes_survive(rows) -> None:

@@ -49,7 +49,9 @@ def test_each_layout_is_recognised_in_one_mixed_table(spark):
         (5, 0, "user", "Why?", "question"),
         (5, 1, "assistant", "So.", "question"),
     ]
-    assert sorted(row.conv_id for row in chat_layouts.unmapped_records(records).collect()) == [6, 7, 8, 9]
+    assert sorted(
+        row.conv_id for row in chat_layouts.unmapped_records(records).collect()
+    ) == [6, 7, 8, 9]
     assert chat_layouts.schema_census(records).count() == 6
 
 
@@ -61,18 +63,25 @@ def test_nested_columns_are_records_too(spark):
 
 
 def test_hostile_texts_and_roles_come_back_exactly(spark):
-    fragments = [*chat_template.CONTROL_STRINGS, "&lt;", "&amp;", "&#10;", *"&<[\n😀﻿", "s>", "assistant"]
+    fragments = [
+        *chat_template.CONTROL_STRINGS, "&lt;", "&amp;", "&#10;", *"&<[\n😀﻿", "s>", "assistant"
+    ]
     chance = random.Random(0)
 
     def scrambled():
         return "".join(chance.choices(fragments, k=chance.randrange(7)))
 
-    chats = [[(chance.choice(["assistant", scrambled()]), scrambled()) for _ in range(4)] for _ in range(200)]
+    chats = [
+        [(chance.choice(["assistant", scrambled()]), scrambled()) for _ in range(4)]
+        for _ in range(200)
+    ]
     rows = [(at, turn, *said) for at, chat in enumerate(chats) for turn, said in enumerate(chat)]
     for row, chat in zip(read_back(spark.createDataFrame(rows, TURN_SCHEMA)), chats, strict=True):
         assert list(map(tuple, row.turns)) == chat
         assert row.loss == [text for role, text in chat if role == "assistant"]
-        assert [row.formatted.count(each) for each in chat_template.CONTROL_STRINGS] == [4, 4, *[0] * 7]
+        assert [
+            row.formatted.count(each) for each in chat_template.CONTROL_STRINGS
+        ] == [4, 4, *[0] * 7]
 
 
 def test_odd_rows_parts_and_no_rows(spark):

@@ -26,7 +26,9 @@ def test_the_transform_is_the_hadamard_matrix():
 def test_pairs_at_the_threshold_share_a_bucket_and_strangers_do_not(dimensions):
     chance = np.random.default_rng(0)
     vectors = units(chance.normal(size=(1000, dimensions)))
-    own, near = (probe_buckets(each, Settings()) for each in (vectors, at_cosine(vectors, 0.95, chance)))
+    own, near = (
+        probe_buckets(each, Settings()) for each in (vectors, at_cosine(vectors, 0.95, chance))
+    )
 
     def sharing(others):
         return np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(own, others)])
@@ -43,7 +45,9 @@ def test_links_and_components_match_brute_force_also_across_many_tiles(spark):
     for _ in range(15):
         chain.append(at_cosine(chain[-1], 0.97, chance))
     near_misses = at_cosine(centres[2:30], 0.9499, chance)
-    vectors = chance.permutation(np.vstack([centres, crowd, *chain, near_misses, crowd[:3], 5 * crowd[:2]]))
+    vectors = chance.permutation(
+        np.vstack([centres, crowd, *chain, near_misses, crowd[:3], 5 * crowd[:2]])
+    )
     is_link = (units(vectors) @ units(vectors).T >= 0.95) & ~np.identity(len(vectors), bool)
     components = classes_of(len(vectors), np.argwhere(np.triu(is_link)))
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
@@ -60,5 +64,7 @@ def test_odd_rows_and_no_rows(spark):
     table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS node", "2 AS kept")
     expected = [(at, 0, at, True) for at in (*range(12), 21, 22)]
     expected += [(20, 2, 20, True), (20, 2, 20, True), (None, 2, 20, False)]
-    assert sorted(repr(tuple(row)) for row in link_vectors(table).collect()) == sorted(map(repr, expected))
+    assert sorted(
+        repr(tuple(row)) for row in link_vectors(table).collect()
+    ) == sorted(map(repr, expected))
     assert link_vectors(spark.createDataFrame([], SCHEMA)).isEmpty()

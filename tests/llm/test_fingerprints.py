@@ -9,7 +9,9 @@ from tripmart.llm.fingerprints import fingerprint, likeness
 
 
 def by_hand(text):
-    digests = [hashlib.sha512(line.encode()).hexdigest() for line in (text or "").split("\n") if line]
+    digests = [
+        hashlib.sha512(line.encode()).hexdigest() for line in (text or "").split("\n") if line
+    ]
     lanes = (sum(2 * int(digest[at], 16) - 15 for digest in digests) for at in range(128))
     return "".join(f"{lane % 65536:04x}" for lane in lanes)
 
@@ -19,8 +21,12 @@ def paragraphs(seeds):
 
 
 def test_odd_rows_and_lanes_that_wrap_match_a_plain_sum(spark):
-    docs = documents(spark, [*ODD_ROWS, (10, "again\n" * 9000), (11, "a\n\nb\n")], with_clashes=True)
-    rows = fingerprints.with_fingerprints(docs).withColumn("hex", fingerprints.to_hex(F.col("fingerprint")))
+    docs = documents(
+        spark, [*ODD_ROWS, (10, "again\n" * 9000), (11, "a\n\nb\n")], with_clashes=True
+    )
+    rows = fingerprints.with_fingerprints(docs).withColumn(
+        "hex", fingerprints.to_hex(F.col("fingerprint"))
+    )
     rows = rows.collect()
     assert [row.hex for row in rows] == [by_hand(row.text) for row in rows]
     assert_clashes_survive(rows)

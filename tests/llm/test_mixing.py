@@ -40,8 +40,12 @@ def test_all_three_margins_are_met_at_once(corpus):
 def test_a_part_that_is_too_small_is_taken_whole_and_one_without_weight_goes(corpus):
     available = tokens_by(corpus, "source", 1)
     mixture = mixing.calibrate(corpus, [Margin(F.col("source"), {"web": 1, "books": 9})], 0.5)
-    expected = {"books": available["books"], "web": sum(available.values()) / 2 - available["books"]}
-    assert tokens_by(corpus, "source", mixture.probability()) == pytest.approx({**expected, None: 0})
+    expected = {
+        "books": available["books"], "web": sum(available.values()) / 2 - available["books"]
+    }
+    assert tokens_by(
+        corpus, "source", mixture.probability()
+    ) == pytest.approx({**expected, None: 0})
 
 
 def test_contradicting_margins_report_their_miss(corpus):
@@ -52,7 +56,9 @@ def test_contradicting_margins_report_their_miss(corpus):
 def test_countless_values_are_pooled_and_the_sample_ignores_partitioning(corpus):
     mixture = mixing.calibrate(corpus, [Margin(F.col("doc_id"), named_values=5)], 0.5)
     assert len(mixture.factors[0]) == 6
-    assert sorted(mixture.sample(corpus).collect()) == sorted(mixture.sample(corpus.repartition(3)).collect())
+    assert sorted(mixture.sample(corpus).collect()) == sorted(
+        mixture.sample(corpus.repartition(3)).collect()
+    )
 
 
 def test_the_training_mixture_meets_its_language_shares(spark, data_root):

@@ -26,7 +26,9 @@ def edited(text, edits, seed):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("counts", [((1, 1, 1), (1, 1, 0)), ((7, 3, 100), (5, 4, 77)), ((1, 0, 0), (3, 0, 0))])
+@pytest.mark.parametrize(
+    "counts", [((1, 1, 1), (1, 1, 0)), ((7, 3, 100), (5, 4, 77)), ((1, 0, 0), (3, 0, 0))]
+)
 def test_signatures_agree_as_often_as_the_weighted_jaccard(counts):
     texts = [
         " ".join(f"w{trial}x{word} " * count for word, count in enumerate(side))
@@ -49,17 +51,25 @@ def test_a_signature_does_not_depend_on_the_other_texts():
 
 
 def test_classes_match_brute_force_also_across_many_tiles(spark):
-    chain = list(itertools.accumulate(range(12), lambda t, at: edited(t, 2, at), initial=prose(1, 150)))
+    chain = list(
+        itertools.accumulate(range(12), lambda t, at: edited(t, 2, at), initial=prose(1, 150))
+    )
     crowd = [edited(prose(2, 150), 1 + at % 4, at) for at in range(70)]
     sharing_a_passage = [f"{prose(3, 100)} {prose(100 + at, 8 + at)}" for at in range(25)]
     repeats = [" ".join([prose(4, 30)] * times) for times in (2, 9, 10)]
-    texts = [*chain, *crowd, *sharing_a_passage, *repeats, crowd[0].upper(), prose(5, 99), "a b", "b a"]
+    texts = [
+        *chain, *crowd, *sharing_a_passage, *repeats, crowd[0].upper(), prose(5, 99), "a b", "b a"
+    ]
     random.Random(0).shuffle(texts)
     bags = list(map(bag, texts))
     pairs = itertools.combinations(range(len(texts)), 2)
-    expected = classes_of(len(texts), [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8])
+    expected = classes_of(
+        len(texts), [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8]
+    )
     settings = near_duplicates.Settings(block_size=10 * 8192)
-    rows = near_duplicates.with_classes(documents(spark, list(enumerate(texts))), settings).collect()
+    rows = near_duplicates.with_classes(
+        documents(spark, list(enumerate(texts))), settings
+    ).collect()
     assert {row.doc_id: row.class_id for row in rows} == dict(enumerate(expected))
 
 

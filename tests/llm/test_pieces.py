@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import ODD_ROWS, assert_clashes_survive, documents
+from tests.support import plan
 from tripmart.llm import piece_lattice, pieces, queries
 from tripmart.llm.piece_model import PieceModel
 
@@ -23,7 +24,9 @@ def made_up_model(scores, is_bpe):
     """The bytes of a model file with these pieces, an unknown piece and byte fallback."""
 
     def entry(piece, score, kind):
-        body = bytes([0x0A, len(piece.encode())]) + piece.encode() + b"\x15" + struct.pack("<f", score)
+        body = bytes(
+            [0x0A, len(piece.encode())]
+        ) + piece.encode() + b"\x15" + struct.pack("<f", score)
         return bytes([0x0A, len(body) + 2]) + body + bytes([0x18, kind])
 
     entries = [entry("<unk>", 0, 2), *(entry(f"<0x{at:02X}>", 0, 6) for at in range(256))]
@@ -38,7 +41,9 @@ def scrambled(fragments, count, longest):
 
 
 def assert_like_the_library(spark, texts, model):
-    encoded = pieces.encode(documents(spark, list(enumerate(texts))), model, block_rows=100, common_words=30)
+    encoded = pieces.encode(
+        documents(spark, list(enumerate(texts))), model, block_rows=100, common_words=30
+    )
     rows = encoded.withColumn("decoded", pieces.decode(F.col("token_ids"), model)).collect()
     processor = library(model)
     assert {row.doc_id: row.token_ids for row in rows} == dict(enumerate(processor.encode(texts)))
@@ -50,19 +55,25 @@ def test_the_corpus_gets_the_library_s_ids_without_shuffling_its_texts(spark, da
     result = queries.document_tokens(spark, folder)
     texts = {doc.doc_id: doc.text for doc in queries.documents(spark, folder).collect()}
     rows, processor = result.collect(), library(model)
-    assert {row.doc_id: row.token_ids for row in rows} == {at: processor.encode(t) for at, t in texts.items()}
+    assert {row.doc_id: row.token_ids for row in rows} == {
+        at: processor.encode(t) for at, t in texts.items()
+    }
     assert all(row.round_trips for row in rows)
-    assert "Exchange hashpartitioning(block" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(block" not in plan(result)
 
 
 def test_spaces_controls_and_unknown_characters(spark, model):
-    fragments = [" ", " " * 7, "\n", "the", "ing", "aaa", "==", "...", "é", "梦", "𝔘", "▁", "</s>", "12", "है"]
+    fragments = [
+        " ", " " * 7, "\n", "the", "ing", "aaa", "==", "...", "é", "梦", "𝔘", "▁", "</s>", "12", "है"
+    ]
     assert_like_the_library(spark, scrambled(fragments, 1500, 14), model)
 
 
 def test_the_lattice_itself_takes_ordinary_words(spark, model):
     words = [" tokenisation", " " * 19, " 𝔘n", "a" * 26]
-    table = spark.createDataFrame(list(enumerate([*words, words[0], "a" * 27])), "tag int, word string")
+    table = spark.createDataFrame(
+        list(enumerate([*words, words[0], "a" * 27])), "tag int, word string"
+    )
     found = {row.tag: row.ids for row in piece_lattice.segment(table, "tag", model).collect()}
     assert found == dict(enumerate(model.encode_words([*words, words[0]])))
 

@@ -30,7 +30,10 @@ def test_each_stage_takes_effect(spark, data_root, tmp_path):
 def test_odd_rows_and_no_rows(spark, data_root, name, stage):
     folder = str(data_root / "sf0.001")
     docs = documents(spark, ODD_ROWS, with_clashes=True).selectExpr(
-        "*", "if(doc_id > 4, 'en', null) AS lang", "string(null) AS source", "bigint(null) AS n_chars"
+        "*",
+        "if(doc_id > 4, 'en', null) AS lang",
+        "string(null) AS source",
+        "bigint(null) AS n_chars",
     )
     result = stage(spark, docs, folder)
     rows = result.collect()

@@ -23,7 +23,9 @@ def passes_luhn(numbers):
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+    "card": (
+        r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and passes_luhn(digits(v))
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
 }
 
@@ -39,11 +41,16 @@ def by_hand(text):
 
 def detected(spark, texts):
     docs = documents(spark, list(enumerate(texts)))
-    return [list(map(tuple, row[0])) for row in docs.select(personal_data.detect(F.col("text"))).collect()]
+    return [
+        list(map(tuple, row[0]))
+        for row in docs.select(personal_data.detect(F.col("text"))).collect()
+    ]
 
 
 def test_detectors_agree_with_the_plain_patterns_on_scrambled_fragments(spark):
-    fragments = ["a@b.c", "_d@e.f", "1.2.3.4", ".256", "007", "4111 1111 1111 1111", "+1 (555) ", "0100"]
+    fragments = [
+        "a@b.c", "_d@e.f", "1.2.3.4", ".256", "007", "4111 1111 1111 1111", "+1 (555) ", "0100"
+    ]
     fragments += [*"@.+- \n9x", "😀", "é", "99999999999"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(fragments, k=chance.randrange(25))) for _ in range(3000)]
@@ -71,7 +78,9 @@ def test_the_corpus_report(spark, data_root):
 @pytest.fixture(scope="module")
 def clinic(spark):
     """Two terms go with one address alone; 'the clinic' is everywhere."""
-    mentions = [f"the clinic {prose(at, 2)} Zorblat of ward 77 at pat@example.com" for at in range(4)]
+    mentions = [
+        f"the clinic {prose(at, 2)} Zorblat of ward 77 at pat@example.com" for at in range(4)
+    ]
     others = [f"the clinic of a ward at {prose(100 + at, 9)}" for at in range(96)]
     return documents(spark, list(enumerate([*mentions, mentions[0], *others])))
 
@@ -96,7 +105,9 @@ def test_revealing_terms_go_with_the_entity_and_clean_documents_stay(clinic):
 
 def test_odd_rows_overlapping_spans_and_no_rows(spark):
     overlapping = (20, "😀﻿ 10.0.0.1@example.com﻿, then +1 555 0100 199.")
-    docs = documents(spark, [*ODD_ROWS, overlapping], with_clashes=True).selectExpr("*", "1 AS spans")
+    docs = documents(
+        spark, [*ODD_ROWS, overlapping], with_clashes=True
+    ).selectExpr("*", "1 AS spans")
     rows = sanitisation.sanitise(docs).collect()
     expected = [*ODD_ROWS, (20, "😀﻿ [EMAIL]﻿, then [PHONE].")]
     assert sorted(repr(row[:2]) for row in rows) == sorted(map(repr, expected))

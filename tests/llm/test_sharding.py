@@ -24,7 +24,9 @@ def assert_gapless(rows, position):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 10_000), min_size=1, max_size=200), st.integers(1, 9), st.integers(1, 9))
+@given(
+    st.lists(st.integers(0, 10_000), min_size=1, max_size=200), st.integers(1, 9), st.integers(1, 9)
+)
 def test_shards_are_at_most_one_slot_apart_after_any_resizing(sizes, first, second):
     loads = [Load(1, size) for size in sizes]
     resized = sharding.balance(loads, second, sharding.balance(loads, first))
@@ -55,12 +57,16 @@ def test_the_corpus_is_spread_evenly_and_without_gaps(spark, data_root):
 
 def test_a_text_that_most_rows_share_is_spread_too(spark, tmp_path):
     docs = documents(spark, [(at, prose(0, 30)) for at in range(2000)])
-    counts = Counter(row.shard for row in sharding.shard_documents(docs, 8, str(tmp_path)).collect())
+    counts = Counter(
+        row.shard for row in sharding.shard_documents(docs, 8, str(tmp_path)).collect()
+    )
     assert max(counts.values()) - min(counts.values()) <= 2
 
 
 def test_maps_are_versioned_and_shards_are_written(spark, tmp_path):
-    docs, maps = documents(spark, [(at, prose(at, 20)) for at in range(300)]), str(tmp_path / "maps")
+    docs, maps = documents(
+        spark, [(at, prose(at, 20)) for at in range(300)]
+    ), str(tmp_path / "maps")
     assert sharding.load_map(spark, maps) is None
     sharding.shard_documents(docs, 3, maps)
     sharding.write_shards(sharding.shard_documents(docs, 4, maps), str(tmp_path / "shards"))
@@ -69,13 +75,17 @@ def test_maps_are_versioned_and_shards_are_written(spark, tmp_path):
     with pytest.raises(ValueError, match="already"):
         sharding.save_map(spark, maps, first)
     stored = spark.read.parquet(str(tmp_path / "shards")).collect()
-    assert len(stored) == 300 and all(latest.shards[row.virtual_slot] == row.shard for row in stored)
+    assert len(stored) == 300 and all(
+        latest.shards[row.virtual_slot] == row.shard for row in stored
+    )
 
 
 def test_odd_rows_and_no_rows(spark, tmp_path):
     docs = documents(spark, ODD_ROWS, with_clashes=True).selectExpr("*", "'old' AS shard")
     rows = sharding.shard_documents(docs, 3, str(tmp_path)).collect()
-    assert sorted(row.size for row in rows) == sorted(len((t or "").encode()) + 16 for _, t in ODD_ROWS)
+    assert sorted(row.size for row in rows) == sorted(
+        len((t or "").encode()) + 16 for _, t in ODD_ROWS
+    )
     assert_gapless(rows, "position")
     assert_clashes_survive(rows)
     assert sharding.shard_documents(documents(spark, []), 3, str(tmp_path)).isEmpty()

@@ -74,8 +74,9 @@ class NumberedTurn:
         return {self.number, self.role, self.text}
 
     def read(self, record: Column) -> Column:
-        fields = _get(record, self.number, "bigint"), _get(record, self.role), _get(record, self.text)
-        return F.array(F.struct(*fields)).cast(_TURNS_TYPE)
+        number = _get(record, self.number, "bigint")
+        turn = F.struct(number, _get(record, self.role), _get(record, self.text))
+        return F.array(turn).cast(_TURNS_TYPE)
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,10 @@ LAYOUTS = (
     Layout("messages", [_SYSTEM, Messages("messages", "role", "content")]),
     Layout(
         "speakers",
-        [_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})],
+        [
+            _SYSTEM,
+            Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
+        ],
     ),
     Layout("turn_rows", [NumberedTurn("turn", "role", "text")]),
     Layout(
@@ -128,7 +132,10 @@ def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Da
     """For each `fingerprint`, its `paths`, its number of `records` and the `layout` it selects."""
     counted = records.groupBy(_present_paths(layouts).alias("paths")).count()
     fitting = [
-        F.when(F.size(F.array_except(F.lit(sorted(layout.required_paths())), "paths")) == 0, layout.name)
+        F.when(
+            F.size(F.array_except(F.lit(sorted(layout.required_paths())), "paths")) == 0,
+            layout.name,
+        )
         for layout in layouts
     ]
     return counted.select(

@@ -1,6 +1,6 @@
 """Near-duplicate vectors, by cross-polytope hashing (Andoni and others, 2015).
 
-A hash rotates a vector by three rounds of random signs and a fast Hadamard transform, and names
+A hash rotates a vector by three passes of random signs and a fast Hadamard transform, and names
 the axis that it then lies closest to. A bucket is several such hashes. In each table a vector
 goes to its own bucket and to the likeliest neighbouring ones. Vectors that share a bucket are
 verified by their cosine, which gives the components. Links are then counted exactly inside each
@@ -27,7 +27,7 @@ from tripmart.operators.frames import cut_lineage
 _LEAST_DIMENSIONS = 64
 # A short vector counts as this many bytes, which bounds the rows of a tile.
 _LEAST_SIZE = 4096
-_ROTATION_ROUNDS = 3
+_ROTATION_PASSES = 3
 _CHUNK_VALUES = 1 << 16
 
 
@@ -69,11 +69,9 @@ def link_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFra
         partial(_buckets, settings=settings), "node long, bucket long"
     )
     matcher = partial(_CosineMatcher, threshold=settings.threshold)
-    linked = cut_lineage(
-        linking.link_buckets(
-            cut_lineage(buckets), lambda wanted: items.join(wanted, "node"), matcher, settings.block_size
-        )
-    )
+    contents = partial(items.join, on="node")
+    linked = linking.link_buckets(cut_lineage(buckets), contents, matcher, settings.block_size)
+    linked = cut_lineage(linked)
     described = (
         nodes.select("node", "digest", "copies", "least_id")
         .join(_least_ids(linked, nodes), "node", "left")
@@ -103,9 +101,10 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 def probe_buckets(units: np.ndarray, settings: Settings) -> np.ndarray:
     """For each row of unit vectors, its `probes` likeliest buckets in every table."""
     count, dimensions = units.shape
-    padded = np.zeros((max(1 << (dimensions - 1).bit_length(), _LEAST_DIMENSIONS), count), np.float32)
+    length = max(1 << (dimensions - 1).bit_length(), _LEAST_DIMENSIONS)
+    padded = np.zeros((length, count), np.float32)
     padded[:dimensions] = units.T
-    shape = settings.tables, settings.hashes_per_table, _ROTATION_ROUNDS, len(padded), 1
+    shape = settings.tables, settings.hashes_per_table, _ROTATION_PASSES, length, 1
     signs = np.random.default_rng(settings.seed).choice(np.float32([-1, 1]), shape)
     # Each probe takes the nearest or the second nearest axis of each hash.
     choices = np.array(list(itertools.product((0, 1), repeat=settings.hashes_per_table)))
@@ -178,7 +177,8 @@ def _links_to_other_nodes(linked: DataFrame, items: DataFrame, settings: Setting
     def count(tile: pa.Table) -> pa.Table:
         probes, targets = linking.flagged(tile, "is_probe"), linking.flagged(tile, "is_target")
         units = _units(tile["embedding"])
-        is_link = (units[probes] @ units[targets].T >= settings.threshold) & (probes[:, None] != targets)
+        cosines = units[probes] @ units[targets].T
+        is_link = (cosines >= settings.threshold) & (probes[:, None] != targets)
         links = is_link @ tile["copies"].to_numpy()[targets]
         return pa.table({"node": tile["node"].take(probes), "links": links})
 
@@ -186,5 +186,7 @@ def _links_to_other_nodes(linked: DataFrame, items: DataFrame, settings: Setting
     members = linked.join(several, "component", "semi").select(
         F.col("component").alias("group"), "node", F.lit(True).alias("is_probe")
     )
-    counts = linking.compare_in_tiles(members, items, count, "node long, links long", settings.block_size)
+    counts = linking.compare_in_tiles(
+        members, items, count, "node long, links long", settings.block_size
+    )
     return counts.groupBy("node").agg(F.sum("links").alias("links"))

@@ -51,7 +51,9 @@ def likeness(first: Column, second: Column) -> Column:
     Equal fingerprints give exactly 1. The empty text is like no other.
     """
     cosine = F.try_divide(_dot(first, second), F.sqrt(_dot(first, first) * _dot(second, second)))
-    return F.when(first == second, 1.0).otherwise(F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0)))
+    return F.when(first == second, 1.0).otherwise(
+        F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
+    )
 
 
 def to_hex(lanes: Column) -> Column:

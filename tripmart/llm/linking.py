@@ -133,7 +133,10 @@ def _unsettled(shared: DataFrame, labels: DataFrame) -> DataFrame:
         members.groupBy("group", "label")
         .count()
         .groupBy("group")
-        .agg(F.max_by("label", F.struct("count", "label")).alias("commonest"), F.count("*").alias("n"))
+        .agg(
+            F.max_by("label", F.struct("count", "label")).alias("commonest"),
+            F.count("*").alias("n"),
+        )
         .where("n > 1")
     )
     is_probe = (F.col("label") != F.col("commonest")).alias("is_probe")

@@ -44,13 +44,15 @@ def with_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     with a null id takes its class's id, which is null only if the class has no other.
     """
     key, found = spare_name(docs, "digest"), spare_name(docs, "least_id")
-    classes = broadcast_if_small(_classes(docs, settings).select("digest", "class_id").toDF(key, found))
+    classes = broadcast_if_small(
+        _classes(docs, settings).select("digest", "class_id").toDF(key, found)
+    )
     joined = docs.join(classes, _digest() == F.col(key), "left")
     return joined.withColumn("class_id", F.coalesce(found, "doc_id")).drop(key, found)
 
 
 def deduplicate(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Exactly one row of each class of `with_classes`, one with the least id, in all its columns."""
+    """Exactly one row of each class of `with_classes`, with the least id and all columns."""
     classes = _classes(docs, settings)
     rows = docs.select(_digest().alias("digest"), F.struct("*").alias("row"))
     alone = rows.join(broadcast_if_small(classes.select("digest")), "digest", "anti")
@@ -95,7 +97,8 @@ def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
-    firsts = members.groupBy("component").agg(first, F.sum("copies").alias("rows")).where("rows > 1")
+    firsts = members.groupBy("component").agg(first, F.sum("copies").alias("rows"))
+    firsts = firsts.where("rows > 1")
     return cut_lineage(
         members.join(firsts, "component").select(
             "digest",

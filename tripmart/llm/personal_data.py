@@ -120,4 +120,5 @@ def mask(text: Column, spans: Column, replacement: Callable[[Column, Column], Co
     def precedence(a: Column, b: Column) -> Column:
         return F.coalesce(F.nullif(a["start"] - b["start"], F.lit(0)), b["end"] - a["end"])
 
-    return F.when(F.size(spans) > 0, let(F.array_sort(spans, precedence), with_order)).otherwise(text)
+    masked = let(F.array_sort(spans, precedence), with_order)
+    return F.when(F.size(spans) > 0, masked).otherwise(text)

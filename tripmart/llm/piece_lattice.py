@@ -165,7 +165,9 @@ def _ids(path: Column, word: Column, model: PieceModel) -> Column:
         position = F.bit_count(_first_bit(edge) - 1) - _ID_BITS
         digits = F.hex(F.substring(word, position + 1, 1).cast("binary"))
         octets = F.regexp_extract_all(digits, F.lit(".."), 0)
-        return F.transform(octets, lambda octet: F.conv(octet, 16, 10).cast("int") + model.first_byte_id)
+        return F.transform(
+            octets, lambda octet: F.conv(octet, 16, 10).cast("int") + model.first_byte_id
+        )
 
     def expanded(edge: Column) -> Column:
         is_unknown = piece_id(edge) == model.unknown_id

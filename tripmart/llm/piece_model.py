@@ -48,7 +48,9 @@ class PieceModel:
     def parse(cls, serialised: bytes) -> PieceModel:
         """Accepts unigram and BPE models that lose nothing: byte fallback, and no normalisation."""
         fields = list(_fields(serialised))
-        kinds = [dict(_fields(each)).get(_PIECE_TYPE, _NORMAL) for at, each in fields if at == _PIECES]
+        kinds = [
+            dict(_fields(each)).get(_PIECE_TYPE, _NORMAL) for at, each in fields if at == _PIECES
+        ]
         trainer, normaliser = (
             dict(_fields(b"".join(value for at, value in fields if at == wanted)))
             for wanted in (_TRAINER, _NORMALISER)
@@ -72,7 +74,15 @@ class PieceModel:
             raise ValueError(f"The model {' and '.join(found)}")
         scores = [processor.get_score(at) for at in range(len(kinds))]
         adds_prefix = bool(normaliser.get(_ADD_PREFIX, 1))
-        return cls(serialised, model_type == _BPE, adds_prefix, ids, scores, processor.unk_id(), first_byte_id)
+        return cls(
+            serialised,
+            model_type == _BPE,
+            adds_prefix,
+            ids,
+            scores,
+            processor.unk_id(),
+            first_byte_id,
+        )
 
     def inseparable_bytes(self) -> np.ndarray:
         """For each two bytes, as a 16-bit number, whether a piece or a character may hold them.

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StructField, StructType
 
 from tripmart.llm import piece_lattice, tokens
 from tripmart.llm.piece_model import SPACE, PieceModel
@@ -53,11 +53,14 @@ def encode(
     be null or repeated. The few words that the lattice leaves out, very long ones above all, are
     encoded by the SentencePiece library.
     """
-    added = {"token_ids": ArrayType(IntegerType())} | ({"round_trips": BooleanType()} if verify else {})
+    added: dict[str, DataType] = {"token_ids": ArrayType(IntegerType())}
+    if verify:
+        added["round_trips"] = BooleanType()
     blocks = docs.count() // block_rows + 1
     texts = _in_blocks(docs.drop(*added), block_rows, buckets=min(2 * blocks, _BUCKET_LIMIT))
     split = partial(_words, inseparable=model.inseparable_bytes(), adds_prefix=model.adds_prefix)
-    common = _common_words(texts.select("row.text").sample(1 / blocks, seed=0), split, model, common_words)
+    sample = texts.select("row.text").sample(1 / blocks, seed=0)
+    common = _common_words(sample, split, model, common_words)
 
     def uncommon_words(block: pa.Table) -> pa.Table:
         different = pc.unique(split(block["text"]).words)
@@ -132,7 +135,9 @@ def _words(texts: pa.Array | pa.ChunkedArray, inseparable: np.ndarray, adds_pref
         is_cut[1:-1] = ~inseparable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words.append(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), whole.buffers()[2]))
+        words.append(
+            pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), whole.buffers()[2])
+        )
         counts.append(np.diff(np.searchsorted(cuts, borders)))
     return _Words(pa.chunked_array(words, pa.string()), np.concatenate(counts))
 
@@ -149,9 +154,11 @@ def _common_words(
 
     counts = sample.mapInArrow(counted, "word string, count long")
     commonest = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"))
-    spread = commonest.limit(limit).repartition(sample.sparkSession.sparkContext.defaultParallelism, "word")
-    segmented = piece_lattice.segment(spread, "count", model).select("word", "ids").toArrow()
-    return segmented.cast(pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})).combine_chunks()
+    cores = sample.sparkSession.sparkContext.defaultParallelism
+    spread = commonest.limit(limit).repartition(cores, "word")
+    segmented = piece_lattice.segment(spread, "count", model)
+    schema = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
+    return segmented.select(schema.names).toArrow().cast(schema).combine_chunks()
 
 
 def _in_blocks(docs: DataFrame, block_rows: int, buckets: int) -> DataFrame:

@@ -64,7 +64,8 @@ def log_count_ratios(sample: DataFrame, min_evidence: float = MIN_EVIDENCE) -> n
     # One text's worth of smoothing, split between the classes as they occur.
     share = all_toxic / (all_toxic + all_clean)
     ratio = F.log(((toxic + share) / all_toxic) / ((clean + 1 - share) / all_clean))
-    evidence = _deviance(toxic, clean, share) + _deviance(all_toxic - toxic, all_clean - clean, share)
+    without = _deviance(all_toxic - toxic, all_clean - clean, share)
+    evidence = _deviance(toxic, clean, share) + without
     found = counts.where(evidence >= min_evidence).select("feature", ratio.alias("ratio")).toArrow()
     ratios[found["feature"].to_numpy()] = found["ratio"].to_numpy()
     return ratios
@@ -73,7 +74,9 @@ def log_count_ratios(sample: DataFrame, min_evidence: float = MIN_EVIDENCE) -> n
 def scaled_ngrams(texts: pa.Array, ratios: np.ndarray) -> linear.SparseRows:
     rows, features, counts = _ngrams(texts, is_used=ratios != 0)
     rates = counts * _RATE_UNIT / (pc.utf8_length(texts).to_numpy()[rows] + _PADDING)
-    return linear.SparseRows(rows, features, ratios[features] * (_PRESENCE_WEIGHT + np.log1p(rates)))
+    return linear.SparseRows(
+        rows, features, ratios[features] * (_PRESENCE_WEIGHT + np.log1p(rates))
+    )
 
 
 def _ngrams(texts: pa.Array, is_used: np.ndarray) -> linear.SparseRows:
@@ -112,6 +115,7 @@ def _deviance(toxic: Column, clean: Column, share: float) -> Column:
     """One row's part of the G statistic of a two by two table."""
 
     def term(seen: Column, expected_share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * expected_share))).otherwise(0)
+        expected = (toxic + clean) * expected_share
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
     return 2 * (term(toxic, share) + term(clean, 1 - share))
