@@ -104,14 +104,21 @@ def test_corrections_outlast_older_ones_a_reissue_and_a_load(spark, database, tm
     )
     steps = (
         lambda: corrections.correct(database, changes),
-        lambda: corrections.correct(database, issued(spark, ("2023-01-31", "delete", "2023-03-01", {}))),
-        lambda: reissue.replace_months(database, lake, {"2023-02": frame(spark, february).drop("source_month")}),
+        lambda: corrections.correct(
+            database, issued(spark, ("2023-01-31", "delete", "2023-03-01", {}))
+        ),
+        lambda: reissue.replace_months(
+            database, lake, {"2023-02": frame(spark, february).drop("source_month")}
+        ),
         lambda: build.load_and_build(str(tmp_path), months, lake.root, database),
     )
     for step in steps:
         step()
         assert rows(database.read(MART_DAILY), "trip_count", "total_revenue") == [(1, 70), (2, 62)]
-        assert rows(database.read(corrections.CORRECTED_TRIPS).dropna(subset="correction_id"), "correction_id") == [(0,), (2,)]
+        assert rows(
+            database.read(corrections.CORRECTED_TRIPS).dropna(subset="correction_id"),
+            "correction_id",
+        ) == [(0,), (2,)]
 
 
 def test_a_correction_opens_no_other_date_of_the_fact_table(spark, database):
@@ -119,7 +126,9 @@ def test_a_correction_opens_no_other_date_of_the_fact_table(spark, database):
     build.build_models(database)
     for file in files_of(database, FACT_TRIPS, "2023-01-05"):
         file.write_bytes(b"spoiled for this test")
-    corrections.correct(database, issued(spark, ("2023-01-06", "upsert", "2023-03-01", {"total_amount": 20.0})))
+    corrections.correct(
+        database, issued(spark, ("2023-01-06", "upsert", "2023-03-01", {"total_amount": 20.0}))
+    )
     assert rows(database.read(MART_LOCATION), "trip_count", "total_revenue") == [(2, 32)]
 
 
@@ -228,10 +237,14 @@ def test_compaction_keeps_every_row_and_orders_each_file(spark, database, monkey
 
 def test_mid_sized_files_are_compacted_once_and_then_left_alone(spark, database):
     for zone in range(6):
-        database.append(FACT_TRIPS, fact_rows(frame(spark, [trip("2023-01-05", pulocationid=zone)])))
+        database.append(
+            FACT_TRIPS, fact_rows(frame(spark, [trip("2023-01-05", pulocationid=zone)]))
+        )
     size = max(file.stat().st_size for file in files_of(database, FACT_TRIPS, "2023-01-05"))
     assert compaction.compact(database, FACT_TRIPS, target_file_bytes=size) == set()
-    assert compaction.compact(database, FACT_TRIPS, target_file_bytes=3 * size) == {day("2023-01-05")}
+    assert compaction.compact(
+        database, FACT_TRIPS, target_file_bytes=3 * size
+    ) == {day("2023-01-05")}
     assert compaction.compact(database, FACT_TRIPS, target_file_bytes=3 * size) == set()
 
 

@@ -141,11 +141,15 @@ def test_large_fare_changes_come_back_in_full_despite_wild_fares_and_rare_trips(
 
     def metered(vendor, date):
         miles = chance.choice([1.0, 2.0, 3.0, chance.uniform(5, 90)])
-        level = (ratios[vendor] if date >= 9 else 1) * chance.choice([1, 0.01, 500], p=[0.9, 0.05, 0.05])
+        level = (ratios[vendor] if date >= 9 else 1) * chance.choice(
+            [1, 0.01, 500], p=[0.9, 0.05, 0.05]
+        )
         fare = level * (3 + 2.5 * miles) * chance.uniform(0.98, 1.02)
         return trip(f"2023-01-{date:02}", vendorid=vendor, trip_distance=miles, fare_amount=fare)
 
-    records = [metered(vendor, date) for vendor in ratios for date in range(1, 21) for _ in range(40)]
+    records = [
+        metered(vendor, date) for vendor in ratios for date in range(1, 21) for _ in range(40)
+    ]
     changes = tariffs.fare_changes(frame(spark, records)).collect()
     assert {row.vendorid: row.fare_ratio for row in changes} == pytest.approx(ratios, rel=0.02)
     assert {(row.change_date, row.trips_before, row.trips_after) for row in changes} == {

@@ -114,7 +114,9 @@ def test_many_batches_add_no_partitions_and_read_only_their_own_hours(database,
             file.write_bytes(b"spoiled for this test")
     batch = frame(database.spark, sent[4:], MESSAGE_COLUMNS)
     with sinks.deliveries(database, "feed_ingest", batch, 5) as delivered:
-        assert rows(delivered, "message_id", "is_new") == [(4, False), (5, True), (6, True), (7, True)]
+        assert rows(delivered, "message_id", "is_new") == [
+            (4, False), (5, True), (6, True), (7, True)
+        ]
     assert len({file.parent for file in data_files(database.folder(feed.FEED_TRIPS))}) == 1
 
 
@@ -248,10 +250,16 @@ def test_a_stray_time_starts_no_years_of_forecasts_and_an_outage_stops_none(spar
 def test_forecasts_use_all_history_and_late_messages_whatever_the_batch_borders(spark, tmp_path):
     chance, opening = random.Random(0), at("2023-02-26")
     history = [trip("2021-05-01", pulocationid=3)]
-    history += [trip(opening - dt.timedelta(hours=hour), pulocationid=hour % 2) for hour in range(1, 300)]
+    history += [
+        trip(opening - dt.timedelta(hours=hour), pulocationid=hour % 2) for hour in range(1, 300)
+    ]
     starts = sorted(opening + dt.timedelta(minutes=chance.randrange(2000)) for _ in range(40))
     sent = [
-        message(n, str(start + dt.timedelta(hours=chance.choice([0.3, 0.3, 5]))), trip(start, pulocationid=n % 2))
+        message(
+            n,
+            str(start + dt.timedelta(hours=chance.choice([0.3, 0.3, 5]))),
+            trip(start, pulocationid=n % 2),
+        )
         for n, start in enumerate(starts)
     ]
     sent.append(message(99, "2023-02-27 06:30", trip("2023-02-26 01:00", pulocationid=4)))

@@ -52,7 +52,8 @@ def _best_merges(links: DataFrame, total: int) -> DataFrame | None:
     for turn in count():
         options = cut_lineage(_options(links, labels, total))
         wants_to_move = F.col("gain") > F.col("staying") + 1e-9 * F.col("degree")
-        quality, restless = options.select(F.sum("staying") / total, F.count_if(wants_to_move)).first()
+        summary = options.select(F.sum("staying") / total, F.count_if(wants_to_move))
+        quality, restless = summary.first()
         if quality > best_quality + _LEAST_RISE:
             best, best_quality, best_turn = options, quality, turn
         if not restless or turn - best_turn >= _IDLE_PASSES:
@@ -69,7 +70,7 @@ def _best_merges(links: DataFrame, total: int) -> DataFrame | None:
 def _options(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     """Each node's worth when `staying`, its best `choice` of community, and its `gain` there."""
     of_b = labels.select(F.col("node").alias("b"), F.col("community").alias("option"))
-    outward = links.where("a != b").join(of_b, "b").select(F.col("a").alias("node"), "option", "weight")
+    outward = links.where("a != b").join(of_b, "b").selectExpr("a AS node", "option", "weight")
     ties = outward.union(labels.select("node", "community", F.lit(0)))
     ties = ties.groupBy("node", "option").agg(F.sum("weight").alias("weight"))
     volumes = labels.groupBy(F.col("community").alias("option")).agg(
@@ -78,8 +79,8 @@ def _options(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     is_home = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
     worth = F.col("weight") - F.col("degree") * (others / total)
-    # Two nodes on their own would swap places for ever, so only the one with the higher name may go.
-    is_swap = (F.col("size") == 1) & (F.col("community") == F.col("node")) & (F.col("option") > F.col("node"))
+    # Two nodes on their own would swap places for ever, so only the higher one may go.
+    is_swap = F.expr("size = 1 AND community = node AND option > node")
     allowed = ties.join(volumes, "option").join(labels, "node").where(~is_swap)
     return allowed.groupBy("node", "degree", "community").agg(
         F.max(F.when(is_home, worth)).alias("staying"),

@@ -38,7 +38,9 @@ def kmeans(points: DataFrame, vector: str, k: int, starts: int = STARTS) -> Data
             break
         candidates = moved[: max(2 * len(moved) // 3, 1)]
     nearest = _nearest(F.col(vector), _constant(candidates)[0]).alias("nearest")
-    return points.select("*", nearest).select(*points.columns, "nearest.cluster", "nearest.distance")
+    return points.select("*", nearest).select(
+        *points.columns, "nearest.cluster", "nearest.distance"
+    )
 
 
 def _constant(starts: _Starts) -> Column:
@@ -80,7 +82,9 @@ def _lloyd_pass(vectors: DataFrame, starts: _Starts) -> _Starts:
     shape = np.shape(starts)
     assigned = _assigned(vectors, starts)
     cells = assigned.select("start", "cluster", F.posexplode("vector"))
-    cells = cells.groupBy("start", "cluster", "pos").agg(F.avg("col"), F.var_pop("col") * F.count("*"))
+    cells = cells.groupBy("start", "cluster", "pos").agg(
+        F.avg("col"), F.var_pop("col") * F.count("*")
+    )
     means, costs = np.full(shape, np.nan), np.zeros(len(starts))
     for start, cluster, position, mean, spread in sorted(cells.collect()):
         means[start, cluster, position] = mean

@@ -42,13 +42,15 @@ def compact(database: Database, table: Table, target_file_bytes: int = TARGET_FI
     database.recover(table)
     note = f"{database.folder(table)}/_COMPACTED"
     compacted = filesystem.read_note(database.spark, note) or {}
-    fragmented = {
-        date
-        for date, files, size in files_per_date(database, table).collect()
-        if files > _TOLERATED_EXCESS * max(math.ceil(size / target_file_bytes), compacted.get(str(date), 1))
-    }
+    fragmented = set()
+    for date, files, size in files_per_date(database, table).collect():
+        needed = max(math.ceil(size / target_file_bytes), compacted.get(str(date), 1))
+        if files > _TOLERATED_EXCESS * needed:
+            fragmented.add(date)
     if fragmented:
         database.rewrite_dates(table, fragmented, lambda rows: rows)
         counts = files_per_date(database, table).where(table.on_dates(fragmented)).collect()
-        filesystem.write_note(database.spark, note, compacted | {str(row[0]): row[1] for row in counts})
+        filesystem.write_note(
+            database.spark, note, compacted | {str(row[0]): row[1] for row in counts}
+        )
     return fragmented

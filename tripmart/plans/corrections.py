@@ -82,8 +82,12 @@ def merge_corrections(database: Database, corrections: DataFrame) -> Dates:
 def corrected(database: Database, staged: DataFrame, dates: Dates | None = None) -> DataFrame:
     """All staged rows of some dates, or of all, after the corrections that the database keeps."""
     kept = database.read(ACCEPTED_CORRECTIONS)
-    winners = cut_lineage(latest_per_trip(kept if dates is None else kept.where(STAGED_TRIPS.on_dates(dates))))
-    untouched = staged.join(broadcast_if_small(winners.select(*TRIP_NAME)), list(TRIP_NAME), "left_anti")
+    winners = cut_lineage(
+        latest_per_trip(kept if dates is None else kept.where(STAGED_TRIPS.on_dates(dates)))
+    )
+    untouched = staged.join(
+        broadcast_if_small(winners.select(*TRIP_NAME)), list(TRIP_NAME), "left_anti"
+    )
     additions = winners.where((F.col("change_type") == UPSERT) & has_fare())
     return CORRECTED_TRIPS.typed(additions).unionByName(untouched, allowMissingColumns=True)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmart.functions.measures import PARTIAL_COLUMNS
 from tripmart.models import dimensions, marts
@@ -46,7 +47,8 @@ def refresh_models(database: Database, dates: Dates, staged: DataFrame) -> None:
     if database.is_stored(MART_LOCATION):
         sums = marts.zone_day_sums(fact)
         if database.is_stored(ZONE_DAY_SUMS):
-            untouched = database.read(ZONE_DAY_SUMS).where(~FACT_TRIPS.on_dates(dates) if dates else "true")
+            is_touched = F.coalesce(FACT_TRIPS.on_dates(dates), F.lit(False))
+            untouched = database.read(ZONE_DAY_SUMS).where(~is_touched)
             sums = untouched.unionByName(marts.zone_day_sums(changed))
         database.replace(ZONE_DAY_SUMS, sums)
         merged = marts.by_location_from_sums(database.read(ZONE_DAY_SUMS), database.read(DIM_ZONES))
@@ -59,4 +61,6 @@ def refresh_daily_mart(database: Database, dates: Dates) -> None:
     if database.is_stored(FACT_TRIPS):
         sums.append(marts.zone_day_sums(database.read(FACT_TRIPS)))
     together = union_all(rows.select("pickup_date", *PARTIAL_COLUMNS) for rows in sums)
-    database.replace_dates(MART_DAILY, dates, marts.daily_from_sums(together.where(MART_DAILY.on_dates(dates))))
+    database.replace_dates(
+        MART_DAILY, dates, marts.daily_from_sums(together.where(MART_DAILY.on_dates(dates)))
+    )

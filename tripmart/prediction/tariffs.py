@@ -78,7 +78,9 @@ def fare_changes(valid: DataFrame) -> DataFrame:
     is null if no like trips lie on both sides.
     """
     fares = _fares_among_peers(valid)
-    side = F.signum(F.col("fare_step") - _median_fare().over(Window.partitionBy("vendorid", "peers")))
+    side = F.signum(
+        F.col("fare_step") - _median_fare().over(Window.partitionBy("vendorid", "peers"))
+    )
     days = (
         fares.withColumn("side", side)
         .groupBy("vendorid", F.col("pickup_date").alias("change_date"))
@@ -151,7 +153,9 @@ def _fare_ratios(fares: DataFrame, changes: DataFrame) -> DataFrame:
     """The median over groups of peers, weighted by how many trips each has on its scarcer side."""
     dated = join_null_safe(fares, changes.select("vendorid", "change_date"), ["vendorid"])
     is_after = F.col("pickup_date") >= F.col("change_date")
-    sides = (F.sum(F.when(side, F.col("trip_count")).otherwise(0)) for side in (is_after, ~is_after))
+    sides = (
+        F.sum(F.when(side, F.col("trip_count")).otherwise(0)) for side in (is_after, ~is_after)
+    )
     groups = dated.groupBy("vendorid", "peers").agg(
         (_median_fare(is_after) - _median_fare(~is_after)).alias("rise"),
         F.least(*sides).alias("weight"),

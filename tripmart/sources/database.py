@@ -163,7 +163,8 @@ class Database:
     def _attach(self, table: Table) -> None:
         name, folder = self.full_name(table), self.folder(table)
         is_known = self.spark.catalog.tableExists(name)
-        if is_known and self._attached.get(table.name) != folder and self._is_outdated(name, folder):
+        is_checked = self._attached.get(table.name) == folder
+        if is_known and not is_checked and self._is_outdated(name, folder):
             self.spark.sql(f"DROP TABLE {name}")
             is_known = False
         self._attached[table.name] = folder
@@ -177,7 +178,7 @@ class Database:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
 
     def _is_outdated(self, name: str, folder: str) -> bool:
-        """Whether the catalog names the other folder, as after a replacement by another application."""
+        """Whether the catalog names the other folder, as another application has replaced it."""
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
         location = next(row.data_type for row in reversed(details) if row.col_name == "Location")
         return location.endswith(_ALTERNATE) != folder.endswith(_ALTERNATE)
@@ -204,10 +205,11 @@ class Database:
 
     def _versions(self, table: Table) -> list[tuple[int, str]]:
         """The version and path of each complete folder. A marker without a number is the oldest."""
-        notes = {at: filesystem.read_note(self.spark, f"{at}/{_MARKER}") for at in self._folders(table)}
-        return [
-            (note if isinstance(note, int) else 0, at) for at, note in notes.items() if note is not None
-        ]
+        versions = []
+        for folder in self._folders(table):
+            if (note := filesystem.read_note(self.spark, f"{folder}/{_MARKER}")) is not None:
+                versions.append((note if isinstance(note, int) else 0, folder))
+        return versions
 
     def _journal(self, table: Table) -> Journal:
         return Journal(self.spark, table, f"{self.location}/_journal/{table.name}")

@@ -108,7 +108,8 @@ class Table:
         """
         slices = (F.when(self.on_dates([date]), count) for date, count in busy.items())
         turn = F.monotonically_increasing_id() % F.coalesce(*slices, F.lit(1))
-        salted = rows.sortWithinPartitions(F.xxhash64(*map(quoted, self.columns))).withColumn("slice", turn)
+        ordered = rows.sortWithinPartitions(F.xxhash64(*map(quoted, self.columns)))
+        salted = ordered.withColumn("slice", turn)
         return salted.hint("rebalance", self.partition_by[0], "slice").drop("slice")
 
 

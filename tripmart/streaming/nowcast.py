@@ -80,7 +80,9 @@ FORECASTS = Table(
 def seed(database: Database, valid: DataFrame, live_from: dt.date) -> None:
     """Store the hourly pickups of all dates before the one on which the feed takes over."""
     earlier = valid.where(all_present(PICKUP_ZONE) & (wallclock.date_of(PICKUP) < live_from))
-    database.replace(HISTORY, earlier.groupBy(trip.pickup_zone(), trip.pickup_hour()).agg(trip_count()))
+    database.replace(
+        HISTORY, earlier.groupBy(trip.pickup_zone(), trip.pickup_hour()).agg(trip_count())
+    )
 
 
 def publish_forecasts(
@@ -184,7 +186,9 @@ def _timeline(counts: DataFrame, span: range) -> DataFrame:
             lasting.alias("trip_count"),
             recent.alias("recent"),
         )
-        for at, lasting, recent in ((F.col("usable_from"), trips, trips), (leaves, 0 * trips, -trips))
+        for at, lasting, recent in (
+            (F.col("usable_from"), trips, trips), (leaves, 0 * trips, -trips)
+        )
     )
     changes = changes.groupBy(ZONE, "slot", "at").agg(*added_up("trip_count", "recent"))
     readings = counts.select(ZONE).distinct().select(ZONE, wallclock.each_hour(span))
@@ -208,7 +212,8 @@ def _city_rhythms(counts: DataFrame, span: range, service_start: int) -> tuple[C
 
 def _publish(database: Database, hours: range, opening: int) -> None:
     history = database.read(HISTORY)
-    began = history.select(F.percentile("hour_number", _STRAY_SHARE, F.col("trip_count"))).first()[0]
+    early = F.percentile("hour_number", _STRAY_SHARE, F.col("trip_count"))
+    began = history.select(early).first()[0]
     service_start = opening if began is None else int(began) // 24 * 24
     both = history.unionByName(database.read(LIVE_COUNTS), allowMissingColumns=True)
     with cached(both.select(*_COUNTS, _usable_from())) as counts:

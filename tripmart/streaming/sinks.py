@@ -46,7 +46,9 @@ def append_batch(database: Database, table: Table, rows: DataFrame, batch_id: in
     rows = table.typed(rows.withColumn("batch_id", F.lit(batch_id)))
     note = f"{database.location}/_progress/{table.name}_latest_batch"
     if filesystem.read_note(database.spark, note) == batch_id:
-        rows = cut_lineage(rows.exceptAll(database.read(table).where(F.col("batch_id") == batch_id)))
+        rows = cut_lineage(
+            rows.exceptAll(database.read(table).where(F.col("batch_id") == batch_id))
+        )
     else:
         filesystem.write_note(database.spark, note, batch_id)
     database.append(table, rows)
@@ -104,7 +106,9 @@ def deliveries(
     }
     with cached(distinct.withColumns(times)) as arrived:
         hours = [hour for (hour,) in arrived.select("publish_hour").distinct().collect()]
-        is_wanted = F.col("seen_hour").isin(hours) | (F.col("seen_hour").isNull() & F.lit(None in hours))
+        is_wanted = F.col("seen_hour").isin(hours)
+        if None in hours:
+            is_wanted |= F.col("seen_hour").isNull()
         earlier = database.read(seen).where(is_wanted & (F.col("batch_id") < batch_id))
         known = earlier.selectExpr("message_id", "false AS is_new")
         with cached(arrived.join(known, "message_id", "left").fillna({"is_new": True})) as messages:

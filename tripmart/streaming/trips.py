@@ -194,12 +194,17 @@ def match_reversals(
             reversed_before = tallies.select(*key).join(stored, key, "semi")
             changed = cut_lineage(newly_reversed.union(reversed_before).distinct())
         dates = REVERSALS.dates_in(changed)
-        first, last = changed.select(F.min(PICKUP).cast("string"), F.max(PICKUP).cast("string")).first()
-        is_in_span = F.col(PICKUP).between(*(F.lit(end).cast("timestamp_ntz") for end in (first, last)))
+        first, last = changed.select(
+            F.min(PICKUP).cast("string"), F.max(PICKUP).cast("string")
+        ).first()
+        is_in_span = F.col(PICKUP).between(
+            *(F.lit(end).cast("timestamp_ntz") for end in (first, last))
+        )
         changed = broadcast_if_small(changed)
         candidates = database.read(BILL_TALLIES).where(BILL_TALLIES.on_dates(dates) & is_in_span)
         unmatched = F.greatest(F.col("reversal_count") - F.col("charge_count"), F.lit(0))
-        matches = tallied(candidates.join(changed, key, "semi")).withColumn("unmatched_count", unmatched)
+        totals = tallied(candidates.join(changed, key, "semi"))
+        matches = totals.withColumn("unmatched_count", unmatched)
         database.rewrite_dates(
             REVERSALS, dates, lambda rows: rows.join(changed, key, "anti").unionByName(matches)
         )
