@@ -75,6 +75,7 @@ def test_classes_match_brute_force_also_across_many_tiles(spark):
 
 def test_odd_rows_keep_one_of_each_class(spark):
     docs = documents(spark, [*ODD_ROWS, (0, edited(prose(4, 40_000), 50, 0))], with_clashes=True)
+    docs = docs.selectExpr("*", "map('a', 1) AS unordered")
     classes = near_duplicates.with_classes(docs).collect()
     assert Counter(row.class_id for row in classes) == {1: 4, 0: 2, 5: 1, 6: 3, None: 1, 9: 1}
     kept = near_duplicates.deduplicate(docs).collect()

@@ -82,7 +82,13 @@ def link_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFra
             F.coalesce("component_id", "least_id").alias("component_id"),
         )
     )
-    found = usable.join(described, "digest").select("vec_id", "n_links", "component_id")
+    # Most vectors are alone, and need no description.
+    joined = usable.join(linking.summary(described.where("n_links > 0")), "digest", "left")
+    found = joined.select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+    )
     alone = rows.where(~is_usable).select("vec_id", F.lit(0), "vec_id")
     return found.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
@@ -170,7 +176,7 @@ class _CosineMatcher:
 def _least_ids(linked: DataFrame, nodes: DataFrame) -> DataFrame:
     with_ids = linked.join(nodes.select("node", "least_id"), "node")
     least = with_ids.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return linked.join(least, "component").select("node", "component_id")
+    return linked.join(linking.summary(least), "component").select("node", "component_id")
 
 
 def _links_to_other_nodes(linked: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
@@ -182,7 +188,7 @@ def _links_to_other_nodes(linked: DataFrame, items: DataFrame, settings: Setting
         links = is_link @ tile["copies"].to_numpy()[targets]
         return pa.table({"node": tile["node"].take(probes), "links": links})
 
-    several = linked.groupBy("component").count().where("count > 1")
+    several = linking.summary(linked.groupBy("component").count().where("count > 1"))
     members = linked.join(several, "component", "semi").select(
         F.col("component").alias("group"), "node", F.lit(True).alias("is_probe")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.components import connected_components
-from tripmart.operators.frames import cut_lineage
+from tripmart.operators.frames import broadcast_if_small, cut_lineage
 
 # A tile compares two blocks of nodes, each of about this total `size`.
 BLOCK_SIZE = 4 << 20
@@ -49,7 +49,7 @@ def link_buckets(
     the matcher needs to see.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = cut_lineage(buckets.join(sizes, "bucket"))
+    shared = cut_lineage(buckets.join(summary(sizes), "bucket"))
     nodes = cut_lineage(
         shared.groupBy("node").agg(
             F.sum("members").alias("centrality"),
@@ -71,7 +71,7 @@ def link_buckets(
     links = verified(_unsettled(shared, labels)).unionByName(between_stars)
     merged = connected_components(links).withColumnRenamed("node", "label")
     component = F.coalesce("component", "label").alias("component")
-    return labels.join(merged, "label", "left").select("node", component)
+    return labels.join(summary(merged), "label", "left").select("node", component)
 
 
 def compare_in_tiles(
@@ -103,7 +103,7 @@ def compare_in_tiles(
     as_target = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda at: tile(at, column))
     as_probe = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda at: tile(row, at))
     tiles = F.when(F.col("is_probe"), F.array_union(as_target, as_probe)).otherwise(as_target)
-    placed = members.join(grid, "group").select("*", F.inline(tiles))
+    placed = members.join(summary(grid), "group").select("*", F.inline(tiles))
     roles = {
         "is_probe": F.col("is_probe") & (F.col("tile_row") == row),
         "is_target": F.col("tile_column") == column,
@@ -112,6 +112,15 @@ def compare_in_tiles(
     return filled.groupBy("group", "tile_row", "tile_column").applyInArrow(compare, schema)
 
 
+def summary(groups: DataFrame) -> DataFrame:
+    """One narrow row for each group, made ready to be joined to the groups' members.
+
+    Few groups are broadcast. Many are joined by a plain shuffle, which, unlike one that an
+    aggregate shares, adaptive execution can split where a group is huge.
+    """
+    return broadcast_if_small(cut_lineage(groups))
+
+
 def flagged(tile: pa.Table, role: str) -> np.ndarray:
     """The positions of a tile's rows that have `is_probe` or `is_target`."""
     return np.flatnonzero(tile[role].to_numpy())
@@ -121,7 +130,8 @@ def _around_pivots(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node in the group of its pivot, who is that group's only probe."""
     pivot = F.max_by("node", F.struct("centrality", "node")).alias("group")
     pivots = shared.join(nodes, "node").groupBy("bucket").agg(pivot)
-    spokes = nodes.join(pivots, F.col("largest") == F.col("bucket")).where("node != group")
+    spokes = nodes.join(summary(pivots), F.col("largest") == F.col("bucket"))
+    spokes = spokes.where("node != group")
     ends = spokes.select("group", F.explode(F.array("group", "node")).alias("node")).distinct()
     return ends.withColumns({"label": F.col("node"), "is_probe": F.col("node") == F.col("group")})
 
@@ -140,7 +150,7 @@ def _unsettled(shared: DataFrame, labels: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     is_probe = (F.col("label") != F.col("commonest")).alias("is_probe")
-    return members.join(mixed, "group").select("group", "node", "label", is_probe)
+    return members.join(summary(mixed), "group").select("group", "node", "label", is_probe)
 
 
 def _spanning_links(tile: pa.Table, matcher: Matcher) -> pa.Table:

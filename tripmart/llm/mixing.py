@@ -24,7 +24,7 @@ from tripmart.operators.frames import cut_lineage
 # Stands for null, and for all the values of a margin that have no weight of their own.
 OTHER = "(other)"
 
-# The fit runs on the driver, and refuses more cells than this.
+# The cells are collected for the fit, which refuses more of them than this.
 CELL_LIMIT = 200_000
 
 _MAX_SWEEPS = 500

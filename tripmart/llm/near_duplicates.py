@@ -58,7 +58,8 @@ def deduplicate(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     alone = rows.join(broadcast_if_small(classes.select("digest")), "digest", "anti")
     leaders = broadcast_if_small(classes.where("is_leader").select("digest", "class_id"))
     chosen = rows.join(leaders, "digest").where(F.col("row.doc_id").eqNullSafe(F.col("class_id")))
-    once = chosen.groupBy("digest").agg(F.min("row").alias("row"))
+    # A hash chooses among rows of one id and text, as some columns, such as maps, have no order.
+    once = chosen.groupBy("digest").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     return alone.select("row.*").union(once.select("row.*"))
 
 
@@ -98,7 +99,7 @@ def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
     )
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest")).alias("first")
     firsts = members.groupBy("component").agg(first, F.sum("copies").alias("rows"))
-    firsts = firsts.where("rows > 1")
+    firsts = linking.summary(firsts.where("rows > 1"))
     return cut_lineage(
         members.join(firsts, "component").select(
             "digest",

@@ -41,7 +41,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
-        """Read a file on the driver: by default the standard one in the folder TOKENIZER_DIR."""
+        """Read a local file: by default the standard one in the folder TOKENIZER_DIR."""
         return cls.parse(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
 
     @classmethod

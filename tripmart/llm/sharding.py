@@ -1,7 +1,7 @@
 """Shards of nearly equal size, through a fixed set of virtual slots.
 
 A record's slot never changes. Only the small map from slots to shards does, so a rebalancing
-moves whole slots, and as few bytes as it can. The driver sees two numbers for each slot.
+moves whole slots, and as few bytes as it can. Only two numbers a slot are collected.
 """
 
 from __future__ import annotations
