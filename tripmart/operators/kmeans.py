@@ -1,7 +1,7 @@
 """K-means that runs to a fixed point, from many starts that share each pass over all points.
 
-The driver holds only the centres. Every pass drops the costliest third of the starts, until the
-best one is left to settle.
+Only the centres are collected. Every pass drops the costliest third of the starts, until the best
+one is left to settle.
 """
 
 from __future__ import annotations

@@ -56,7 +56,7 @@ def read_note(spark: SparkSession, path: str) -> Any:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -64,6 +64,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tripmart-")
+        system, target = _locate(spark, folder)
+        system.deleteOnExit(target)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
