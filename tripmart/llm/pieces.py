@@ -71,6 +71,7 @@ def encode(
         originals = pc.struct_field(block["row"], "text").fill_null("")
         known = pa.concat_tables([common, fetched.select(common.column_names).cast(common.schema)])
         result = {"row": block["row"], "token_ids": _token_ids(split(originals), known, model)}
+        tokens.release_memory()
         if verify:
             result["round_trips"] = pc.equal(_texts(result["token_ids"], model), originals)
         return pa.table(result)

@@ -18,6 +18,7 @@ _SPACE, _WORD, _SYMBOL = 0, 1, 2
 
 def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, with null as the empty text."""
+    release_memory()
     for part in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         if len(part):
             part = part.fill_null("")
@@ -27,6 +28,11 @@ def chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[pa.Array]:
             yield from (part[start:end] for start, end in zip(borders, borders[1:]))
 
 
+def release_memory() -> None:
+    """Give Arrow's freed buffers back. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection of 64-bit numbers whose output looks random."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
