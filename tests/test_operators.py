@@ -105,6 +105,16 @@ def test_pagerank_with_loops_and_dead_ends(spark, damping):
     assert_same_rows(rows(ranks), brute_force.pagerank(edges, damping).items())
 
 
+@pytest.mark.parametrize(
+    "edges",
+    [{(1, 1): 4}, {(node, node + 1): 1 for node in range(12)} | {(12, 3): 1}],
+    ids=["one_node", "chain_into_a_cycle"],
+)
+def test_pagerank_of_walks_that_settle_at_once_or_slowly(spark, edges):
+    ranks = pagerank(graph(spark, edges, "source", "target", "weight"))
+    assert_same_rows(rows(ranks), brute_force.pagerank(edges).items())
+
+
 def test_shortest_paths_prefer_fewer_hops_among_equals(spark):
     edges = random_graph(20, 50, [0, 1, 2, 3, 40]) | {(30, 31): 1, (31, 32): 1, (30, 32): 2}
     found = shortest_paths(graph(spark, edges, "source", "target", "cost")).collect()

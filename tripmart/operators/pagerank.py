@@ -1,28 +1,36 @@
 """PageRank of a weighted, directed graph, by power iteration with one join for each step.
 
 Random jumps pass through one extra node, the hub, whose id is null. The walk is then a plain
-Markov chain, so no step needs a total over all nodes, and several steps fit into one job.
+Markov chain, so no step needs a total over all nodes, and several steps fit into one job. The next
+job starts from a blend of those steps (reduced rank extrapolation), which saves most of the steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.frames import BROADCAST_ROW_LIMIT, cut_lineage, union_all
 
 _STEPS_PER_JOB = 8
 
+# A node's rank at the start of a job and after each step, and what each step changes.
+_RANKS = [f"rank_{step}" for step in range(_STEPS_PER_JOB + 1)]
+_CHANGES = [f"({after} - {before})" for before, after in pairwise(_RANKS)]
+
 # Waiting at the hub changes no rank. It keeps a walk among dead ends from swinging to and fro.
 _HUB_WAIT = 0.25
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The converged `rank` of each `node` of the distinct edges (`source`, `target`, `weight`).
 
     The walker follows an edge with chance `damping`, in proportion to weight. Otherwise, and
     always from a node without edges, it jumps to any node. Nodes are integers. The walk ends when
-    a job's steps move less than `tolerance` of all rank.
+    a further step would move less than `tolerance` of all rank.
     """
     edges = cut_lineage(edges)
     ends = edges.selectExpr("stack(2, source, weight, target, null) AS (node, leaving)")
@@ -33,25 +41,50 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return ranks
     moves = cut_lineage(_moves(edges, nodes, count, damping))
 
-    def step(ranks: DataFrame) -> DataFrame:
-        known = F.broadcast(ranks) if count < BROADCAST_ROW_LIMIT else ranks
-        flows = moves.join(known, F.col("source").eqNullSafe(F.col("node")))
-        arriving = F.sum(F.col("rank") * F.col("share")).alias("rank")
-        return flows.groupBy(F.col("target").alias("node")).agg(arriving)
-
-    while True:
-        before = ranks
-        for _ in range(_STEPS_PER_JOB):
-            ranks = step(ranks)
-        ranks = cut_lineage(ranks)
-        changes = ranks.union(before.select("node", -F.col("rank"))).groupBy("node").sum("rank")
-        if changes.select(F.sum(F.abs("sum(rank)"))).first()[0] < tolerance:
-            break
+    moved = float("inf")
+    while moved >= tolerance:
+        walk = _walk(moves, ranks, count)
+        # The last step alone is always a choice, so a job never does worse than plain iteration.
+        blends = (_calmest_blend(walk), np.eye(_STEPS_PER_JOB)[-1])
+        changes = walk.select(*(F.sum(F.abs(_blended(_CHANGES, each))) for each in blends)).first()
+        moved, weights = min(zip(changes, blends), key=lambda choice: choice[0])
+        ranks = walk.select("node", _blended(_RANKS[1:], weights).alias("rank"))
     ranks = ranks.dropna(subset="node")
     total = ranks.select(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / total).alias("rank"))
 
 
+def _walk(moves: DataFrame, ranks: DataFrame, count: int) -> DataFrame:
+    """Each `node` with the `_RANKS` of one job. Earlier ones ride on its move to itself."""
+    walk = ranks.toDF("node", _RANKS[0])
+    is_small = count * len(_RANKS) < BROADCAST_ROW_LIMIT
+    carried = []
+    for before, after in pairwise(_RANKS):
+        flows = moves.join(F.broadcast(walk) if is_small else walk, F.expr("source <=> node"))
+        carried.append(F.expr(f"nvl(max(if(source <=> target, {before}, null)), 0) AS {before}"))
+        arriving = F.expr(f"sum({before} * share) AS {after}")
+        walk = flows.groupBy(F.col("target").alias("node")).agg(*carried, arriving)
+    return cut_lineage(walk)
+
+
+def _calmest_blend(walk: DataFrame) -> np.ndarray:
+    """Weights of the steps, adding up to 1, whose blended change has the least sum of squares."""
+    *earlier, last = _CHANGES
+    shifts = [f"({change} - {last})" for change in earlier]
+    sums = ", ".join(f"sum({a} * {b})" for a in shifts for b in [*shifts, last])
+    products = np.reshape(walk.selectExpr(f"array({sums})").first()[0], (len(shifts), -1))
+    # Later changes are far smaller than earlier ones, so all are brought to one length first.
+    norms = np.sqrt(products.diagonal())
+    norms[norms == 0] = 1
+    gram, pull = products[:, :-1] / np.outer(norms, norms), -products[:, -1] / norms
+    weights = np.linalg.lstsq(gram, pull, rcond=1e-15)[0] / norms
+    return np.append(weights, 1 - weights.sum())
+
+
+def _blended(terms: list[str], weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(weights, terms)))
+
+
 def _moves(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
     """The chance, `share`, of each step from a `source` to a `target`, the hub included."""
     hub = F.lit(None).cast("long")
@@ -59,6 +92,7 @@ def _moves(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> Da
     jump = F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping)
     moves = (
         along.select("source", "target", damping * F.col("weight") / F.col("leaving")),
+        nodes.select("node", "node", F.lit(0.0)),
         nodes.select("node", hub, jump),
         nodes.select(hub, "node", F.lit((1 - _HUB_WAIT) / count)),
         edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(_HUB_WAIT)),
