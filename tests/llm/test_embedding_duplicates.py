@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import classes_of
+from tripmart.llm import linking
 from tripmart.llm.embedding_duplicates import Settings, hadamard, link_vectors, probe_buckets
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -57,6 +58,25 @@ def test_links_and_components_match_brute_force_also_across_many_tiles(spark):
     ]
 
 
+def test_only_the_fringe_of_a_group_of_near_copies_is_compared(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    centre = units(chance.normal(size=(1, 64)))
+    core = at_cosine(np.repeat(centre, 300, axis=0), 0.999, chance)
+    fringe = at_cosine(np.repeat(centre, 12, axis=0), 0.951, chance)
+    vectors = np.vstack([core, fringe, core[:3], fringe[:3]])
+    probes, compare = [], linking.compare_in_tiles
+
+    def counted(members, *rest):
+        probes.append(members.where("is_probe").count())
+        return compare(members, *rest)
+
+    monkeypatch.setattr(linking, "compare_in_tiles", counted)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    rows = sorted(link_vectors(table, Settings(block_size=40 * 4096)).collect())
+    assert [row.n_links for row in rows] == list((vectors @ vectors.T >= 0.95).sum(axis=1) - 1)
+    assert probes[-1] == len(fringe)
+
+
 def test_odd_rows_and_no_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300])]

@@ -35,6 +35,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def dot(first: Column, second: Column) -> Column:
+    products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def shift_left(value: Column, bits: Column) -> Column:
     return F.call_function("shiftleft", value, bits)
 

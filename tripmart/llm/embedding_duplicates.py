@@ -3,13 +3,18 @@
 A hash rotates a vector by three passes of random signs and a fast Hadamard transform, and names
 the axis that it then lies closest to. A bucket is several such hashes. In each table a vector
 goes to its own bucket and to the likeliest neighbouring ones. Vectors that share a bucket are
-verified by their cosine, which gives the components. Links are then counted exactly inside each
-component, in tiles of bounded size that return counts and never pairs.
+verified by their cosine, which gives the components.
+
+Links are then counted exactly inside each component. Its *core* is the vectors that lie within half
+the threshold's angle of its centre. Any two of them are linked, so a huge group of near copies
+needs only a sum. The other vectors meet their component in tiles of bounded size, which return
+counts and never pairs.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,10 +22,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import linking, tokens
+from tripmart.llm.columns import dot, let
 from tripmart.operators.frames import cut_lineage
 
 # Shorter vectors are padded to this length, so that a hash has at least 128 values.
@@ -29,6 +35,8 @@ _LEAST_DIMENSIONS = 64
 _LEAST_SIZE = 4096
 _ROTATION_PASSES = 3
 _CHUNK_VALUES = 1 << 16
+# Keeps rounding from letting a vector on the border into a core.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -182,17 +190,48 @@ def _least_ids(linked: DataFrame, nodes: DataFrame) -> DataFrame:
 def _links_to_other_nodes(linked: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
     def count(tile: pa.Table) -> pa.Table:
         probes, targets = linking.flagged(tile, "is_probe"), linking.flagged(tile, "is_target")
-        units = _units(tile["embedding"])
+        units, copies = _units(tile["embedding"]), tile["copies"].to_numpy()
         cosines = units[probes] @ units[targets].T
         is_link = (cosines >= settings.threshold) & (probes[:, None] != targets)
-        links = is_link @ tile["copies"].to_numpy()[targets]
-        return pa.table({"node": tile["node"].take(probes), "links": links})
+        # A vector of the core is never a probe, so its links are counted from their other end.
+        is_core = tile["is_core"].to_numpy()[targets]
+        ends = np.concatenate([probes, targets[is_core]])
+        links = np.concatenate([is_link @ copies[targets], copies[probes] @ is_link[:, is_core]])
+        return pa.table({"node": tile["node"].take(ends), "links": links})
 
     several = linking.summary(linked.groupBy("component").count().where("count > 1"))
-    members = linked.join(several, "component", "semi").select(
-        F.col("component").alias("group"), "node", F.lit(True).alias("is_probe")
-    )
-    counts = linking.compare_in_tiles(
-        members, items, count, "node long, links long", settings.block_size
+    members = linked.join(several, "component", "semi").withColumnRenamed("component", "group")
+    members = _with_cores(members, items, settings.threshold)
+    roles = members.select("group", "node", "is_core", (~F.col("is_core")).alias("is_probe"))
+    compared = linking.compare_in_tiles(
+        roles, items, count, "node long, links long", settings.block_size
     )
-    return counts.groupBy("node").agg(F.sum("links").alias("links"))
+    core = members.where("is_core")
+    totals = linking.summary(core.groupBy("group").agg(F.sum("copies").alias("total")))
+    implied = core.join(totals, "group").select("node", F.col("total") - F.col("copies"))
+    return compared.union(implied).groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _with_cores(members: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Each member's `group`, `node` and `copies`, and whether it `is_core` of that group."""
+    unit = _unit(F.col("embedding")).alias("unit")
+    units = cut_lineage(members.join(items, "node").select("group", "node", "copies", unit))
+    sums = units.select("group", F.posexplode("unit")).groupBy("group", "pos").sum("col")
+    in_order = F.array_sort(F.collect_list(F.struct("pos", F.col("sum(col)").alias("total"))))
+    centres = sums.groupBy("group").agg(in_order["total"].alias("centre"))
+    # Centres are too wide to broadcast by their count. A plain shuffle can split a huge group.
+    centres = cut_lineage(centres.withColumn("centre", _unit(F.col("centre"))))
+    half_angle_cosine = math.cos(math.acos(min(threshold, 1)) / 2)
+    is_near = dot(F.col("unit"), F.col("centre")) >= half_angle_cosine + _CORE_MARGIN
+    is_core = F.coalesce(is_near, F.lit(False)).alias("is_core")
+    return cut_lineage(units.join(centres, "group").select("group", "node", "copies", is_core))
+
+
+def _unit(vector: Column) -> Column:
+    """As `_units`, in the JVM. A zero vector gives nulls."""
+
+    def divided(values: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(values, lambda x: F.try_divide(x, by)))
+
+    scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return let(scaled, lambda values: divided(values, F.sqrt(dot(values, values))))

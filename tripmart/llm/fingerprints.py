@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.columns import let
+from tripmart.llm.columns import dot, let
 
 LANES = 128
 MODULUS = 1 << 16
@@ -50,7 +50,7 @@ def likeness(first: Column, second: Column) -> Column:
 
     Equal fingerprints give exactly 1. The empty text is like no other.
     """
-    cosine = F.try_divide(_dot(first, second), F.sqrt(_dot(first, first) * _dot(second, second)))
+    cosine = F.try_divide(dot(first, second), F.sqrt(dot(first, first) * dot(second, second)))
     return F.when(first == second, 1.0).otherwise(
         F.least(F.greatest(cosine, F.lit(0.0)), F.lit(1.0))
     )
@@ -90,8 +90,3 @@ def _lane_sums(digests: Column) -> Column:
 
 def _wrap(number: Column) -> Column:
     return (F.pmod(number + MODULUS // 2, F.lit(MODULUS)) - MODULUS // 2).cast("short")
-
-
-def _dot(first: Column, second: Column) -> Column:
-    products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
