@@ -120,6 +120,23 @@ def test_many_batches_add_no_partitions_and_read_only_their_own_hours(database,
     assert len({file.parent for file in data_files(database.folder(feed.FEED_TRIPS))}) == 1
 
 
+@pytest.mark.parametrize(
+    ("hours", "slice_rows", "writers"), [(1, 1000, 1), (1, 100, 4), (40, 1000, 3)]
+)
+def test_many_hours_or_a_large_one_are_shared_among_writers(
+    spark, monkeypatch, hours, slice_rows, writers
+):
+    monkeypatch.setattr("tripmart.sources.table.LEAST_SLICE_ROWS", slice_rows)
+    monkeypatch.setattr("tripmart.sources.table._cores", lambda rows: 3)
+    table = Table("ids", "A test", {"id": "bigint", "hour": "bigint"}, ("hour",), ("id",))
+    ids = spark.range(400).selectExpr("id", f"id % {hours} AS hour")
+    grouped = table.laid_out(table.in_ranges(ids, [400 // hours] * hours), is_grouped=True)
+    placed = grouped.selectExpr("spark_partition_id() AS writer", "hour", "id").collect()
+    assert sorted(row.id for row in placed) == list(range(400))
+    assert len({row.writer for row in placed}) == writers
+    assert len({(row.writer, row.hour) for row in placed}) < hours + writers
+
+
 def test_the_streamed_daily_mart_equals_the_batch_mart(spark, run):
     waves = [odd_data.records(80, seed) for seed in range(3)]
     database = run(inputs.trip_files, trips.update_daily_mart, *waves)

@@ -89,9 +89,9 @@ class Database:
         filesystem.write_note(self.spark, f"{spare}/{_MARKER}", version + 1)
         self._attach(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows as new files."""
-        self._insert(table, rows, overwrite=False)
+    def append(self, table: Table, rows: DataFrame, is_grouped: bool = False) -> None:
+        """Add the rows as new files; see `Table.laid_out`."""
+        self._insert(table, rows, overwrite=False, is_grouped=is_grouped)
 
     def insert_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a repeat adds nothing."""
@@ -183,14 +183,16 @@ class Database:
         location = next(row.data_type for row in reversed(details) if row.col_name == "Location")
         return location.endswith(_ALTERNATE) != folder.endswith(_ALTERNATE)
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(
+        self, table: Table, rows: DataFrame, overwrite: bool, is_grouped: bool = False
+    ) -> None:
         self.create(table)
         self._attach(table)
         name = self.full_name(table)
         # Inserts match columns by position, and the catalog lists partition columns last.
         stored = replace(table, columns=dict(self.spark.table(name).dtypes))
         absent = {column: F.lit(None) for column in stored.columns if column not in table.columns}
-        stored.laid_out(rows.withColumns(absent)).write.insertInto(name, overwrite)
+        stored.laid_out(rows.withColumns(absent), is_grouped).write.insertInto(name, overwrite)
 
     def _remove_date(self, table: Table, date: dt.date | None) -> None:
         name, day = self.full_name(table), table.partition_by[0]

@@ -77,6 +77,15 @@ class Table:
         order = [*self.partition_by, *self.cluster_by]
         return rows.sortWithinPartitions(*order) if order else rows
 
+    def in_ranges(self, rows: DataFrame, sizes: Collection[int]) -> DataFrame:
+        """Group rows whose partitions' `sizes` are known, in ranges of the clustered order.
+
+        Many small partitions are shared among the cores, as opening their files is the cost. A
+        large one is cut into slices. A single small one stays a single file.
+        """
+        writers = max(min(len(sizes), _cores(rows)), math.ceil(sum(sizes) / LEAST_SLICE_ROWS), 1)
+        return rows.repartitionByRange(writers, *self.partition_by, *self.cluster_by)
+
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, without leaving a large one to a single task.
 

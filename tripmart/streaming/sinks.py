@@ -41,7 +41,9 @@ def for_each_batch(
     return writer(stream, database, job, every).outputMode("update").foreachBatch(handle).start()
 
 
-def append_batch(database: Database, table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_batch(
+    database: Database, table: Table, rows: DataFrame, batch_id: int, is_grouped: bool = False
+) -> None:
     """Append to a table that has a `batch_id` column. A replay adds only the rows that it lacks."""
     rows = table.typed(rows.withColumn("batch_id", F.lit(batch_id)))
     note = f"{database.location}/_progress/{table.name}_latest_batch"
@@ -49,9 +51,10 @@ def append_batch(database: Database, table: Table, rows: DataFrame, batch_id: in
         rows = cut_lineage(
             rows.exceptAll(database.read(table).where(F.col("batch_id") == batch_id))
         )
+        database.append(table, rows)
     else:
         filesystem.write_note(database.spark, note, batch_id)
-    database.append(table, rows)
+        database.append(table, rows, is_grouped)
 
 
 def merge_batch(
@@ -105,13 +108,14 @@ def deliveries(
         "publish_hour": wallclock.hour_number("published_at"),
     }
     with cached(distinct.withColumns(times)) as arrived:
-        hours = [hour for (hour,) in arrived.select("publish_hour").distinct().collect()]
-        is_wanted = F.col("seen_hour").isin(hours)
+        hours = dict(arrived.groupBy("publish_hour").count().collect())
+        is_wanted = F.col("seen_hour").isin(list(hours))
         if None in hours:
             is_wanted |= F.col("seen_hour").isNull()
         earlier = database.read(seen).where(is_wanted & (F.col("batch_id") < batch_id))
         known = earlier.selectExpr("message_id", "false AS is_new")
         with cached(arrived.join(known, "message_id", "left").fillna({"is_new": True})) as messages:
             yield messages
-            new = messages.where("is_new").withColumn("seen_hour", F.col("publish_hour"))
-            append_batch(database, seen, new, batch_id)
+            new = messages.where("is_new").selectExpr("message_id", "publish_hour AS seen_hour")
+            grouped = seen.in_ranges(new, hours.values())
+            append_batch(database, seen, grouped, batch_id, is_grouped=True)
