@@ -103,6 +103,60 @@ def test_revealing_terms_go_with_the_entity_and_clean_documents_stay(clinic):
     assert removed[1] == f"the clinic {prose(1, 2)}  of ward  at [EMAIL]"
 
 
+@pytest.mark.parametrize("gaps", [(300, 300), (1, 1, 300)])
+def test_a_term_far_from_the_mention_is_counted_and_masked(spark, gaps):
+    # Made-up letters, with a name in the heading and an address in the signature.
+    bodies = [f"note{at} " + "and " * gap for at, gap in enumerate(gaps)]
+    letters = [f"Zorblat {body}pat@example.com" for body in bodies]
+    others = [f"and {prose(at, 9)}" for at in range(50)]
+    docs = documents(spark, list(enumerate([*letters, *others])))
+    found = {row.term: row for row in sanitisation.disclosures(docs).collect()}
+    assert (found["zorblat"].texts, found["zorblat"].disclosure) == (len(gaps), pytest.approx(1))
+    after = [text for _, text in sorted(sanitisation.sanitise(docs).collect())]
+    assert after == [*(f"[NAME] {body}[EMAIL]" for body in bodies), *others]
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.9])
+def test_term_spans_agree_with_a_count_of_all_pairs(spark, threshold):
+    # Made-up texts. Each person's name mostly goes with their address, and some have two.
+    chance = random.Random(1)
+    texts = [prose(at, 60, 400) for at in range(200)]
+    for person in range(25):
+        address = f"p{person}@example.com" + f" 10.0.0.{person}" * (person % 3 == 0)
+        for at in chance.sample(range(200), 1 + person % 5):
+            texts[at] = f"{chance.choice('PPPQ')}{person} {texts[at]} {address}"
+        texts[chance.randrange(200)] += f" P{person}" * (person % 2)
+    texts += texts[:30]
+
+    holders = {}
+    for at, text in enumerate(texts):
+        entities = [text[start:end] for _, start, end in by_hand(text)]
+        for each in entities + re.findall(r"\w+", text.lower()):
+            holders.setdefault(each, set()).add(at)
+
+    def reveals(term, entity):
+        both = holders[term] & holders[entity]
+        share = len(holders[entity]) / len(texts)
+        disclosure = math.log(len(both) / len(holders[term]) / share) / -math.log(share)
+        return len({texts[at] for at in both}) >= 2 and disclosure >= threshold
+
+    def term_spans(text):
+        spans = [span[1:] for span in by_hand(text)]
+        return [
+            ("term", *word.span())
+            for word in re.finditer(r"\w+", text)
+            if any(reveals(word[0].lower(), text[start:end]) for start, end in spans)
+            and not any(start <= word.start() and word.end() <= end for start, end in spans)
+        ]
+
+    docs = documents(spark, list(enumerate(texts)))
+    rows = sorted(sanitisation.with_spans(docs, sanitisation.Policy(threshold)).collect())
+    assert any(map(term_spans, texts))
+    assert [list(map(tuple, row.spans)) for row in rows] == [
+        by_hand(text) + term_spans(text) for text in texts
+    ]
+
+
 def test_odd_rows_overlapping_spans_and_no_rows(spark):
     overlapping = (20, "😀﻿ 10.0.0.1@example.com﻿, then +1 555 0100 199.")
     docs = documents(

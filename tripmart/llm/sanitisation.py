@@ -2,7 +2,7 @@
 
 Masking an address is of little use if the words around it occur only with that address. So each
 value that the detectors find is a protected *entity*, and the whole corpus tells how much each
-nearby term says about it:
+term of the same text says about it:
 
     disclosure = PMI(entity; term) / IC(entity)
 
@@ -10,8 +10,9 @@ That is the share of the entity's information, -log p(entity), which the term gi
 they are independent, and 1 if the term never occurs without it. In a document that mentions the
 entity, terms above a threshold are masked with it. A document without an entity is left alone.
 
-Everything runs in the JVM. A mention is paired only with the terms within its reach, so the work
-is linear in the text, and all counts are aggregated before they are shuffled.
+Everything runs in the JVM. An entity is paired with all terms of its texts, however far apart they
+stand. Only pairs that cannot be revealing are left out: those in too few texts, and those whose
+term is too common to reach the threshold.
 """
 
 from __future__ import annotations
@@ -22,13 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import personal_data
-from tripmart.llm.columns import between, code_points, let, spare_name
-from tripmart.operators.frames import BROADCAST_ROW_LIMIT, cut_lineage
+from tripmart.llm.columns import between, code_points, let, running, spare_name
+from tripmart.operators.frames import BROADCAST_ROW_LIMIT, broadcast_if_small, cut_lineage
 
 TERM_KIND = "term"
 
-_TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_TERM = f"{_TERM_CHARACTER}+"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
 @dataclass(frozen=True)
@@ -37,9 +37,7 @@ class Policy:
 
     # The least disclosure at which a term is masked.
     threshold: float = 0.9
-    # A term and a mention co-occur if the term lies within so many characters of it.
-    reach: int = 120
-    # They must do so in this many different texts: any rare word co-occurs with something once.
+    # It must share this many different texts with the entity: any rare word shares one with some.
     min_texts: int = 2
     # A revealing term is generalised to [NAME], [NUMBER] or [TERM], or else removed.
     generalise: bool = True
@@ -47,22 +45,19 @@ class Policy:
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The `disclosure` of each `entity` by each `term` that co-occurs with it in enough texts."""
-    return _disclosures(docs, _mentions(docs, policy), policy)
+    mentions = _mentions(docs)
+    pairs = _cooccurrences(docs, mentions, _entities(mentions, policy), policy)
+    return _disclosures(pairs, docs.count(), policy)
 
 
 def with_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The documents with their `spans`: those of the detectors, then those of revealing terms.
 
     A null or empty text has no spans. Ids play no part, so they may be null or repeated. Every
-    copy of a text counts in the probabilities, but copies are one text towards `min_texts`.
+    copy of a text counts in the probabilities, but copies are one text towards `min_texts`. A term
+    that lies inside a detector's span is masked with it, and has no span of its own.
     """
-    mentions = _mentions(docs, policy)
-    revealing = _disclosures(docs, mentions, policy).where(F.col("disclosure") >= policy.threshold)
-    to_mask = cut_lineage(
-        _cooccurrences(mentions)
-        .join(revealing, ["entity", "term"], "semi")
-        .select("text_hash", F.xxhash64("term").alias("term_hash"))
-    )
+    to_mask = _to_mask(docs, policy)
     key, terms = spare_name(docs, "text_hash"), spare_name(docs, "revealing_terms")
     by_text = to_mask.groupBy("text_hash").agg(F.collect_set("term_hash")).toDF(key, terms)
     if to_mask.count() <= BROADCAST_ROW_LIMIT:
@@ -71,13 +66,14 @@ def with_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     def is_revealing(value: Column) -> Column:
         return F.array_contains(terms, F.xxhash64(F.lower(value)))
 
+    def with_terms(detected: Column) -> Column:
+        found = personal_data.find(text, TERM_KIND, _TERM, is_revealing)
+        both = F.concat(detected, _outside(found, detected))
+        return F.when(F.col(terms).isNotNull(), both).otherwise(detected)
+
     text = F.col("text")
-    term_spans = F.when(
-        F.col(terms).isNotNull(), personal_data.find(text, TERM_KIND, _TERM, is_revealing)
-    ).otherwise(F.array().cast(personal_data.SPANS_TYPE))
     joined = docs.join(by_text, F.xxhash64(text) == F.col(key), "left")
-    spans = F.concat(personal_data.detect(text), term_spans)
-    return joined.withColumn("spans", spans).drop(key, terms)
+    return joined.withColumn("spans", let(personal_data.detect(text), with_terms)).drop(key, terms)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -101,88 +97,112 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return found.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """For each different text and `entity` in it, the text's `copies` and the nearby `terms`."""
+def _to_mask(docs: DataFrame, policy: Policy) -> DataFrame:
+    """The `text_hash` and `term_hash` of each term that reveals an entity of its text."""
+    mentions, total = _mentions(docs), docs.count()
+    # Entities of the very same texts are revealed by the same terms, so one stands for them all.
+    entities = _entities(mentions, policy).dropDuplicates(["texts_hash", "with_entity"])
+    at_best = _disclosure(F.least("with_entity", "with_term"), total)
+    pairs = _cooccurrences(docs, mentions, entities, policy).where(at_best >= policy.threshold)
+    revealing = _disclosures(pairs, total, policy).where(F.col("disclosure") >= policy.threshold)
+    pair_hash = F.xxhash64("entity", "term")
+    wanted = broadcast_if_small(cut_lineage(revealing.select(pair_hash.alias("pair_hash"))))
+    found = pairs.withColumn("pair_hash", pair_hash).join(wanted, "pair_hash", "semi")
+    return cut_lineage(found.select("text_hash", "term_hash").distinct())
+
+
+def _outside(terms: Column, detected: Column) -> Column:
+    """The spans of terms that no detected span holds whole."""
+
+    def detected_end(span: Column) -> Column:
+        return F.when(span["kind"] != TERM_KIND, span["end"]).otherwise(0)
+
+    def uncovered(ordered: Column) -> Column:
+        covered = running(F.transform(ordered, detected_end), F.greatest)
+        kept = F.zip_with(ordered, covered, lambda span, end: F.when(span["end"] > end, span))
+        return F.array_compact(kept)
+
+    # The sort is stable, so a detected span stays ahead of a term that starts with it.
+    ordered = F.array_sort(F.concat(detected, terms), lambda a, b: a["start"] - b["start"])
+    return let(ordered, uncovered)
+
+
+def _mentions(docs: DataFrame) -> DataFrame:
+    """For each different text and `entity` in it, the text's `copies`."""
     text = F.col("text")
 
     def describe(spans: Column, points: Column) -> Column:
-        def mention(span: Column) -> Column:
-            start, end = span["start"], span["end"]
-            value = F.lower(between(points, start, end))
+        def entity(span: Column) -> Column:
+            value = F.lower(between(points, span["start"], span["end"]))
             spelling = F.when(span["kind"].isin("card", "phone"), F.translate(value, " ().-", ""))
-            return F.struct(
-                F.concat_ws(":", span["kind"], F.coalesce(spelling, value)).alias("entity"),
-                _terms(_surroundings(points, start, end, policy.reach)).alias("terms"),
-            )
+            return F.concat_ws(":", span["kind"], F.coalesce(spelling, value))
 
-        return F.transform(spans, mention)
+        return F.array_distinct(F.transform(spans, entity))
 
-    def all_mentions(spans: Column) -> Column:
+    def all_entities(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, let(code_points(text), lambda at: describe(spans, at)))
 
-    def by_entity(mentions: Column) -> Column:
-        """Flags one mention of each entity in a text, so that copies of the text can be counted."""
+    found = F.explode(let(personal_data.detect(text), all_entities))
+    each = docs.select(F.xxhash64(text).alias("text_hash"), found.alias("entity"))
+    counted = each.groupBy("text_hash", "entity").agg(F.count("*").alias("copies"))
+    return cut_lineage(counted.withColumn("entity_hash", F.xxhash64("entity")))
 
-        def flagged(mention: Column, at: Column) -> Column:
-            is_first = ~mention["entity"].eqNullSafe(F.get(mentions, at - 1)["entity"])
-            return mention.withField("is_first", is_first)
 
-        return F.transform(mentions, flagged)
-
-    found = let(F.sort_array(let(personal_data.detect(text), all_mentions)), by_entity)
-    each = docs.select(F.xxhash64(text).alias("text_hash"), found.alias("found"))
-    each = each.select("text_hash", F.inline("found"))
-    different = each.groupBy("text_hash", "entity", "terms").agg(
-        F.count_if("is_first").alias("copies")
-    )
-    return cut_lineage(
-        different.groupBy("text_hash", "entity").agg(
-            F.sum("copies").alias("copies"),
-            F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"),
-        )
-    )
-
-
-def _surroundings(points: Column, start: Column, end: Column, reach: int) -> Column:
-    """The text on both sides of a span, without a term that the edge of the reach cuts through."""
-    before = between(points, F.greatest(start - reach - 1, F.lit(0)), start)
-    after = between(points, end, end + reach + 1)
-    whole_before = F.regexp_replace(before, f"^{_TERM}", "")
-    whole_after = F.regexp_replace(after, f"(?<!{_TERM_CHARACTER}){_TERM}\\z", "")
-    return F.concat_ws(
-        " ",
-        F.when(start > reach, whole_before).otherwise(before),
-        F.when(F.length(after) > reach, whole_after).otherwise(after),
+def _entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """The entities of enough texts, each with its count of documents and a hash of those texts."""
+    counted = mentions.groupBy("entity_hash").agg(
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("texts"),
+        F.bit_xor("text_hash").alias("texts_hash"),
     )
+    return counted.where(F.col("texts") >= policy.min_texts)
 
 
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _cooccurrences(mentions: DataFrame) -> DataFrame:
-    return mentions.select("text_hash", "entity", "copies", F.explode("terms").alias("term"))
+def _cooccurrences(
+    docs: DataFrame, mentions: DataFrame, entities: DataFrame, policy: Policy
+) -> DataFrame:
+    """Each different text's entities with each of its terms, and how many documents hold either."""
+    with_entity = broadcast_if_small(cut_lineage(entities.select("entity_hash", "with_entity")))
+    mentions = mentions.join(with_entity, "entity_hash")
+    wanted = broadcast_if_small(cut_lineage(mentions.select("text_hash").distinct()))
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    texts = texts.join(wanted, "text_hash", "semi").dropDuplicates(["text_hash"])
+    texts = cut_lineage(texts.select("text_hash", _terms(F.col("text")).alias("terms")))
+    terms = texts.select("text_hash", F.explode("terms").alias("term"))
+    terms = terms.withColumn("term_hash", F.xxhash64("term"))
 
+    shared = terms.groupBy("term_hash").count().where(F.col("count") >= policy.min_texts)
+    with_term = _document_counts(docs, cut_lineage(shared.select("term_hash")))
+    return terms.join(broadcast_if_small(with_term), "term_hash").join(mentions, "text_hash")
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    pairs = cut_lineage(
-        _cooccurrences(mentions)
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-        .withColumn("term_hash", F.xxhash64("term"))
-    )
+
+def _document_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each wanted `term_hash`, the documents `with_term`."""
     occurrences = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     occurrences = occurrences.select(F.xxhash64("term").alias("term_hash"))
-    if pairs.count() <= BROADCAST_ROW_LIMIT:
-        wanted = F.broadcast(pairs.select("term_hash").distinct())
+    if wanted.count() <= BROADCAST_ROW_LIMIT:
+        wanted = F.broadcast(wanted)
         occurrences = occurrences.join(wanted, "term_hash", "semi")
-    with_term = occurrences.groupBy("term_hash").agg(F.count("*").alias("with_term"))
-    with_entity = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    counted = occurrences.groupBy("term_hash").agg(F.count("*").alias("with_term"))
+    return cut_lineage(counted.join(wanted, "term_hash", "semi"))
 
-    information = F.log(docs.count() / F.col("with_entity"))
-    remaining = F.log(F.greatest("with_term", "with_both") / F.col("with_both"))
-    # An entity that every document mentions holds no information, so nothing can disclose it.
-    disclosure = F.coalesce(1 - F.try_divide(remaining, information), F.lit(0.0))
-    counted = pairs.join(with_term, "term_hash").join(with_entity, "entity")
+
+def _disclosures(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
+    counted = (
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+    )
+    disclosure = _disclosure(F.col("with_both"), total)
     return counted.select("entity", "term", "texts", disclosure.alias("disclosure"))
+
+
+def _disclosure(with_both: Column, total: int) -> Column:
+    information = F.log(total / F.col("with_entity"))
+    remaining = F.log(F.col("with_term") / with_both)
+    # An entity that every document mentions holds no information, so nothing can disclose it.
+    return F.coalesce(1 - F.try_divide(remaining, information), F.lit(0.0))
