@@ -61,6 +61,45 @@ def test_countless_values_are_pooled_and_the_sample_ignores_partitioning(corpus)
     )
 
 
+def test_every_one_of_many_sources_gets_an_equal_share(spark):
+    docs = spark.range(1500).selectExpr(
+        "id AS doc_id",
+        "repeat('word ', if(id < 500, 100, 50)) AS text",
+        "concat('site', id) AS source",
+        "'en' AS lang",
+    )
+    mixture = queries.training_mixture(docs)
+    expected = tokens_by(mixture.annotate(docs), "source", F.col("probability"))
+    assert expected == pytest.approx({f"site{at}": 40 for at in range(1500)}, rel=1e-4)
+    assert mixture.sample(docs).columns == docs.columns
+
+
+def test_more_cells_than_are_collected_get_targets_of_their_own(spark):
+    docs = spark.range(210_000).selectExpr(
+        "id AS doc_id", "repeat('word ', array(1, 4, 7)[id % 3]) AS text", "id % 3 AS part"
+    )
+    mixture = mixing.calibrate(docs, [Margin(F.col("doc_id"), exponent=0.0)], 0.75)
+    found = mixture.annotate(docs).groupBy("part").agg(F.min("probability"), F.max("probability"))
+    assert [tuple(row[1:]) for row in sorted(found.collect())] == [
+        pytest.approx((chance, chance)) for chance in (1, 1, 4 / 7)
+    ]
+
+
+def test_the_fit_in_spark_equals_the_fit_in_memory(corpus, monkeypatch):
+    margins = [
+        Margin(F.col("lang"), {"en": 2, "de": 1}),
+        Margin(F.when(F.col("doc_id") % 7 > 0, F.col("doc_id") % 7), exponent=0.5),
+    ]
+    in_memory = mixing.calibrate(corpus, margins, 0.3)
+    monkeypatch.setattr(mixing, "_LOCAL_ROWS", 3)
+    in_spark = mixing.calibrate(corpus, margins, 0.3)
+    assert in_spark.worst_miss == pytest.approx(in_memory.worst_miss, abs=1e-9)
+    expected = pytest.approx(dict(corpus.select("doc_id", in_memory.probability()).collect()))
+    assert dict(in_spark.annotate(corpus).select("doc_id", "probability").collect()) == expected
+    assert dict(corpus.select("doc_id", in_spark.probability()).collect()) == expected
+    assert sorted(in_spark.sample(corpus).collect()) == sorted(in_memory.sample(corpus).collect())
+
+
 def test_the_training_mixture_meets_its_language_shares(spark, data_root):
     rows = queries.source_mixture(spark, str(data_root / "sf0.1")).toPandas()
     expected = (rows.n_tokens * rows.probability).groupby(rows.lang).sum() / rows.n_tokens.sum()

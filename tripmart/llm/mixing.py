@@ -2,8 +2,10 @@
 
 One pass counts the tokens of each cell, such as (source, language, topic). Iterative proportional
 fitting then finds a factor for each value of each margin. A document's probability is the product
-of its values' factors, and at most 1, since no document is repeated. Applying the factors takes
-no join and no shuffle, so a source that holds most of the corpus costs nothing extra.
+of its values' factors, and at most 1, since no document is repeated.
+
+A margin may have any number of values. Few cells are fitted in memory, and many by the same steps
+in Spark. Few factors are looked up in a literal, and many are joined to the documents.
 """
 
 from __future__ import annotations
@@ -18,14 +20,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.columns import constant, text_or_empty
+from tripmart.llm.columns import constant, spare_name, text_or_empty
 from tripmart.operators.frames import cut_lineage
 
 # Stands for null, and for all the values of a margin that have no weight of their own.
 OTHER = "(other)"
 
-# The cells are collected for the fit, which refuses more of them than this.
-CELL_LIMIT = 200_000
+# Up to so many cells are collected for the fit, and up to so many factors are broadcast.
+_LOCAL_ROWS = 200_000
+# A literal map is searched from its start, so a join is faster for more factors than this.
+_LITERAL_FACTORS = 500
 
 _MAX_SWEEPS = 500
 _TOLERANCE = 1e-6
@@ -41,37 +45,37 @@ class Margin:
 
     With `weights`, shares follow those; a value without one gets the weight of `OTHER`, shared
     among all such values, or none. Without, they follow each part's tokens to the power of
-    `exponent`: 1 keeps the shares and 0 makes them equal. The `named_values` largest values are
-    then parts of their own, and the rest are one part.
+    `exponent`: 1 keeps the shares and 0 makes them equal. Every value is then a part of its own,
+    unless `named_values` asks to keep only so many of the largest apart and to pool the rest.
     """
 
     value: Column
     weights: Mapping[str, float] | None = None
     exponent: float = 1.0
-    named_values: int = 500
+    named_values: int | None = None
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted factors, and the largest miss of a target as a share of all the tokens wanted."""
+    """Fitted factors, and the largest miss of a target as a share of all the tokens wanted.
+
+    The factors of a margin are a mapping, or a table of `part` and `factor` if Spark fitted them.
+    """
 
     margins: Sequence[Margin]
-    factors: Sequence[Mapping[str, float]]
+    factors: Sequence[Mapping[str, float] | DataFrame]
     worst_miss: float
 
     def probability(self) -> Column:
-        """The chance of a document to be sampled."""
-        factors = []
-        for margin, by_value in zip(self.margins, self.factors, strict=True):
-            table = constant(by_value, "map<string,double>")
-            own = F.try_element_at(table, margin.value.cast("string"))
-            factors.append(F.coalesce(own, F.lit(by_value.get(OTHER, 0.0))))
-        return F.least(reduce(operator.mul, factors), F.lit(1.0))
+        """The chance of a document to be sampled. For many values, `annotate` is faster."""
+        return _chance(list(map(_looked_up, self.margins, self.factors)))
 
     def annotate(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The documents with their `probability`, and whether the sample has `kept` them."""
-        rated = docs.withColumn("probability", self.probability())
-        return rated.withColumn("kept", _draw(seed) < F.col("probability"))
+        joined, probability = self._with_factors(docs)
+        rated = joined.withColumn("probability", probability)
+        drawn = rated.withColumn("kept", _draw(seed) < F.col("probability"))
+        return drawn.drop(*joined.columns[len(docs.columns) :])
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The documents that are kept.
@@ -79,7 +83,26 @@ class Mixture:
         The draw is a hash of id and text, so a retry gives the same sample, and repeated rows
         stay or go together. A null text has no tokens, but is drawn like the rest of its cell.
         """
-        return docs.where(_draw(seed) < self.probability())
+        joined, probability = self._with_factors(docs)
+        return joined.where(_draw(seed) < probability).drop(*joined.columns[len(docs.columns) :])
+
+    def _with_factors(self, docs: DataFrame) -> tuple[DataFrame, Column]:
+        """The documents with working columns for the joined factors, and their probability."""
+        factors = []
+        for margin, by_value in zip(self.margins, self.factors, strict=True):
+            if isinstance(by_value, DataFrame):
+                table = _broadcast_if_few(by_value)
+            elif len(by_value) > _LITERAL_FACTORS:
+                entries = F.explode(constant(by_value, "map<string,double>"))
+                table = F.broadcast(docs.sparkSession.range(1, numPartitions=1).select(entries))
+            else:
+                factors.append(_looked_up(margin, by_value))
+                continue
+            part, factor = spare_name(docs, "part"), spare_name(docs, "factor")
+            is_own = margin.value.cast("string") == F.col(part)
+            docs = docs.join(table.toDF(part, factor), is_own, "left")
+            factors.append(F.coalesce(factor, F.lit(_other_factor(margin, by_value))))
+        return docs, _chance(factors)
 
 
 def word_count() -> Column:
@@ -108,13 +131,12 @@ def calibrate(
     if not 0 < token_share <= 1 or not margins:
         raise ValueError("A mixture needs a margin, and a token share above 0 and at most 1")
     cells = _cells(docs, margins, word_count() if tokens is None else tokens)
-    budget = token_share * sum(count for _, count in cells)
-    targets = [
-        _targets(margin, _totals(cells, at), budget) for at, margin in enumerate(margins)
-    ]
-    factors, worst_miss = _rake(cells, targets)
-    for margin, by_value in zip(margins, factors, strict=True):
-        by_value.setdefault(OTHER, float(margin.weights is None or OTHER in margin.weights))
+    count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+    budget = token_share * (total or 0)
+    if count <= _LOCAL_ROWS:
+        factors, worst_miss = _fit_in_memory(cells, margins, budget)
+    else:
+        factors, worst_miss = _fit_in_spark(cells, margins, budget, total)
     return Mixture(margins, factors, worst_miss / budget if budget else 0.0)
 
 
@@ -122,33 +144,74 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
 
 
-def _cells(docs: DataFrame, margins: Sequence[Margin], tokens: Column) -> _Cells:
+def _chance(factors: Sequence[Column]) -> Column:
+    return F.least(reduce(operator.mul, factors), F.lit(1.0))
+
+
+def _looked_up(margin: Margin, by_value: Mapping[str, float] | DataFrame) -> Column:
+    value = margin.value.cast("string")
+    if isinstance(by_value, DataFrame):
+        # Names that no document has, so that the margin's value is read from the document.
+        table = by_value.toDF("_mixture_part", "_mixture_factor")
+        matching = table.where(F.col("_mixture_part") == value.outer())
+        own = matching.select(F.max("_mixture_factor")).scalar()
+    else:
+        own = F.try_element_at(constant(by_value, "map<string,double>"), value)
+    return F.coalesce(own, F.lit(_other_factor(margin, by_value)))
+
+
+def _other_factor(margin: Margin, by_value: Mapping[str, float] | DataFrame) -> float:
+    """The factor of null, and of any value that has none of its own."""
+    if isinstance(by_value, DataFrame):
+        by_value = dict(by_value.where(F.col("part") == OTHER).collect())
+    return by_value.get(OTHER, float(margin.weights is None or OTHER in margin.weights))
+
+
+def _broadcast_if_few(parts: DataFrame) -> DataFrame:
+    return F.broadcast(parts) if parts.count() <= _LOCAL_ROWS else parts
+
+
+def _cells(docs: DataFrame, margins: Sequence[Margin], tokens: Column) -> DataFrame:
+    """A column for the part of each margin, and the `tokens` of each combination of parts."""
     names = [f"margin_{at}" for at in range(len(margins))]
     values = [margin.value.cast("string") for margin in margins]
     counted = docs.select(*values, F.coalesce(tokens, F.lit(0))).toDF(*names, "tokens")
     fine = cut_lineage(counted.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
     parts = [
-        _part(F.col(name), _named_values(fine, name, margin))
+        _part(F.col(name), _named_values(fine, name, margin)).alias(name)
         for name, margin in zip(names, margins, strict=True)
     ]
-    cells = fine.groupBy(*parts).agg(F.sum("tokens")).limit(CELL_LIMIT + 1).collect()
-    if len(cells) > CELL_LIMIT:
-        raise ValueError(f"The margins make over {CELL_LIMIT} cells; name fewer of their values")
-    return sorted((tuple(cell[:-1]), cell[-1]) for cell in cells)
+    return cut_lineage(fine.groupBy(*parts).agg(F.sum("tokens").alias("tokens")))
 
 
-def _named_values(cells: DataFrame, name: str, margin: Margin) -> Collection[str]:
+def _named_values(cells: DataFrame, name: str, margin: Margin) -> Collection[str] | None:
+    """The values that are parts of their own, or None if all of them are."""
     if margin.weights is not None:
         return margin.weights.keys()
+    if margin.named_values is None:
+        return None
     totals = cells.dropna(subset=name).groupBy(name).agg(F.sum("tokens").alias("tokens"))
     return [row[name] for row in totals.orderBy(F.desc("tokens"), name).take(margin.named_values)]
 
 
-def _part(value: Column, named: Collection[str]) -> Column:
+def _part(value: Column, named: Collection[str] | None) -> Column:
+    if named is None:
+        return F.coalesce(value, F.lit(OTHER))
     is_named = F.array_contains(constant(list(named), "array<string>"), value)
     return F.when(is_named, value).otherwise(OTHER)
 
 
+def _fit_in_memory(
+    table: DataFrame, margins: Sequence[Margin], budget: float
+) -> tuple[list[dict[str, float]], float]:
+    cells = sorted((tuple(cell[:-1]), cell[-1]) for cell in table.collect())
+    targets = [_targets(margin, _totals(cells, at), budget) for at, margin in enumerate(margins)]
+    factors, worst_miss = _rake(cells, targets)
+    for margin, by_value in zip(margins, factors, strict=True):
+        by_value[OTHER] = _other_factor(margin, by_value)
+    return factors, worst_miss
+
+
 def _totals(cells: _Cells, at: int, rates: Sequence[float] | None = None) -> dict[str, float]:
     totals: dict[str, float] = defaultdict(float)
     for (parts, count), rate in zip(cells, rates or [1.0] * len(cells), strict=True):
@@ -191,3 +254,62 @@ def _rake(
         if worst_miss <= _TOLERANCE * scale:
             break
     return factors, worst_miss
+
+
+def _fit_in_spark(
+    cells: DataFrame, margins: Sequence[Margin], budget: float, total: float
+) -> tuple[list[DataFrame], float]:
+    """The sweeps of `_rake`, over a table for each margin with a row for each part."""
+    names = cells.columns[:-1]
+    tables = [
+        cut_lineage(_target_table(cells, name, margin, budget).withColumn("factor", F.lit(1.0)))
+        for name, margin in zip(names, margins, strict=True)
+    ]
+    is_few = [table.count() <= _LOCAL_ROWS for table in tables]
+    rate = _chance([F.col(f"{name}_factor") for name in names])
+    factor, target, expected = F.col("factor"), F.col("target"), F.col("expected")
+    scaled = F.when(expected > 0, F.least(factor * target / expected, F.lit(_FACTOR_LIMIT)))
+    for _ in range(_MAX_SWEEPS):
+        worst_miss = 0.0
+        for at, name in enumerate(names):
+            rated = cells
+            for key, table, few in zip(names, tables, is_few, strict=True):
+                own = table.select("part", "target", "factor")
+                own = own.toDF(key, f"{key}_target", f"{key}_factor")
+                rated = rated.join(F.broadcast(own) if few else own, key)
+            summed = rated.groupBy(F.col(name).alias("part")).agg(
+                F.max(f"{name}_target").alias("target"),
+                F.max(f"{name}_factor").alias("factor"),
+                F.sum(F.col("tokens") * rate).alias("expected"),
+            )
+            tables[at] = cut_lineage(summed.withColumn("factor", F.coalesce(scaled, factor)))
+            miss = tables[at].agg(F.max(F.abs(expected - target))).first()[0]
+            worst_miss = max(worst_miss, miss)
+        if worst_miss <= _TOLERANCE * max(total, 1):
+            break
+    return [table.select("part", "factor") for table in tables], worst_miss
+
+
+def _target_table(cells: DataFrame, name: str, margin: Margin, budget: float) -> DataFrame:
+    """The `target` of each `part`, as `_targets` finds it, without sorting the parts.
+
+    The tokens per unit of weight are raised until no further part has to be taken whole.
+    """
+    available, weight = F.col("available"), F.col("weight")
+    if margin.weights is None:
+        own = F.pow(available, float(margin.exponent))
+    else:
+        own = F.try_element_at(constant(dict(margin.weights), "map<string,double>"), F.col("part"))
+    parts = cells.groupBy(F.col(name).alias("part")).agg(F.sum("tokens").alias("available"))
+    is_wanted = (available > 0) & (own > 0)
+    parts = cut_lineage(parts.withColumn("weight", F.when(is_wanted, own).otherwise(0.0)))
+    level = 0.0
+    while True:
+        is_whole = available <= weight * level
+        taken, weight_left = parts.agg(
+            F.sum(F.when(is_whole, available).otherwise(0)),
+            F.sum(F.when(is_whole, 0.0).otherwise(weight)),
+        ).first()
+        if not weight_left or (budget - taken) / weight_left <= level:
+            return parts.select("part", F.least(available, weight * level).alias("target"))
+        level = (budget - taken) / weight_left
