@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, each over a whole table of a data folder.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality,
-toxic) for some of them, and `embeddings` (vec_id, embedding).
+toxic) for some of them, `embeddings` (vec_id, embedding), `pages` (page_id, url, html) and
+`benchmark` (item_id, text).
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from tripmart.llm import (
     embedding_duplicates,
     linear,
+    main_text,
     mixing,
     near_duplicates,
+    page_layouts,
     personal_data,
     pieces,
     quality,
+    resampling,
     sanitisation,
     sharding,
     toxicity,
@@ -144,6 +148,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored(docs, classifier, held_out)
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and the ranks of the 5% drawn."""
+    target = read_table(spark, data_dir, "benchmark")
+    drawn = resampling.resample(documents(spark, data_dir), target)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by an extractor that is trained on composed layouts."""
+    extractor = main_text.train(page_layouts.practice_pages(spark))
+    pages = main_text.with_main_text(read_table(spark, data_dir, "pages"), extractor)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _is_in_fold(fold: int, of: int) -> Column:
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % of).eqNullSafe(fold)
