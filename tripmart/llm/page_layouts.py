@@ -76,7 +76,8 @@ class _Site:
             middle = f'<div class="{self._chance.choice(_MISLEADING_NAMES)}">{middle}</div>'
         top = self._some({self._header: 0.6, self._menu: 0.7, self._notice: 0.3, self._advert: 0.3})
         bottom = self._some({self._footer: 0.85, self._notice: 0.15, self._form: 0.1})
-        body = self._wrapped(top + self._wrapped(middle) + bottom)
+        nesting = self._chance.choice((0.3, 0.5, 0.92))
+        body = self._wrapped(top + self._wrapped(middle) + bottom, nesting)
         if self._happens(0.04):
             body = f"<form>{body}</form>"
         elif self._happens(0.06):
