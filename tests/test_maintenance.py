@@ -86,8 +86,41 @@ def test_folding_late_trips_into_a_built_mart_equals_a_rebuild(spark, database,
 
     corrections.correct(database, issued(spark, ("2023-01-31 23:00", "delete", "2023-03-01", {})))
     assert_same_rows(rows(database.read(MART_DAILY)), expected)
-    with pytest.raises(ValueError, match="loaded already"):
-        incremental.fold_into_daily_mart(database, "2023-01", frame(spark, january))
+    incremental.fold_into_daily_mart(database, "2023-01", frame(spark, january))
+    assert_same_rows(rows(database.read(MART_DAILY)), expected)
+
+
+@pytest.mark.parametrize("order", ["fold reissue correct", "correct reissue fold"])
+def test_a_folded_month_counts_once_and_can_be_corrected(spark, database, tmp_path, order):
+    write_month(tmp_path, "2023-01", [trip("2023-01-31")])
+    lake = Lake(spark, str(tmp_path / "lake"))
+    build.load_and_build(str(tmp_path), ["2023-01"], lake.root, database)
+    february = frame(spark, [trip("2023-01-31 09:00"), trip("2023-02-01"), trip("2023-02-02")])
+    delete = issued(spark, ("2023-02-01", "delete", "2023-03-01", {}))
+    steps = {
+        "fold": lambda: incremental.fold_into_daily_mart(database, "2023-02", february),
+        "reissue": lambda: reissue.replace_months(database, lake, {"2023-02": february}),
+        "correct": lambda: corrections.correct(database, delete),
+    }
+    for step in order.split():
+        steps[step]()
+    expected = [(day("2023-01-31"), 2), (day("2023-02-02"), 1)]
+    assert rows(database.read(MART_DAILY), "pickup_date", "trip_count") == expected
+    assert rows(reconciliation.marts_against_fact(database).where("NOT agrees")) == []
+
+
+def test_a_mart_of_folds_takes_a_republished_month_by_another_fold(
+    spark, database, tmp_path, monkeypatch
+):
+    incremental.fold_into_daily_mart(database, "2023-02", frame(spark, [trip("2023-02-01")]))
+    republished = frame(spark, [trip("2023-02-02")])
+    with pytest.raises(ValueError, match="Folds keep"):
+        reissue.replace_months(database, Lake(spark, str(tmp_path)), {"2023-02": republished})
+    stop_at(monkeypatch, Database, "replace_dates")
+    with pytest.raises(Stopped):
+        incremental.fold_into_daily_mart(database, "2023-02", republished)
+    incremental.fold_into_daily_mart(database, "2023-02", republished)
+    assert rows(database.read(MART_DAILY), "pickup_date") == [(day("2023-02-02"),)]
 
 
 def test_corrections_outlast_older_ones_a_reissue_and_a_load(spark, database, tmp_path):

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import wallclock
 from tripmart.functions.measures import partial_measures
-from tripmart.models import dimensions
+from tripmart.models import dimensions, marts
 from tripmart.models.fact import fact_rows
 from tripmart.models.tables import DAILY_SUMS, DIM_DATETIME, DIM_ZONES, FACT_TRIPS, MART_DAILY
 from tripmart.operators.frames import cut_lineage, run_together
-from tripmart.plans.ingest import listed_months
-from tripmart.plans.refresh import refresh_daily_mart
+from tripmart.plans.ingest import listed_lake
+from tripmart.plans.reissue import replace_months
 from tripmart.sources import filesystem
 from tripmart.sources.database import Database
 from tripmart.sources.table import Dates, Table
@@ -27,22 +27,32 @@ DIMENSION_MEMBERS = Table(
 
 
 def fold_into_daily_mart(database: Database, month: str, staged: DataFrame) -> Dates:
-    """Add one month's trips to the daily mart, and return the dates that they touch.
+    """Add one month's trips to the daily mart, and return the dates that were worked out anew.
 
     Late trips make several months share a date, and means cannot be added up. So each month's
-    sums are kept apart, and the touched dates are worked out anew from all of them and from the
-    fact table, if there is one. Loading a month again overwrites its own sums, which makes it
-    count once wherever a run stops. A mart that a stream keeps is refused, and so is a month that
-    the fact table holds already.
+    sums are kept apart, and the touched dates are merged from all of them. Folding a month again
+    replaces its sums, which makes it count once wherever a run stops.
+
+    Where a fact table exists, the mart must follow that alone, or a later correction or reissue
+    could not reach the month. The trips then go through the lake and the stored tables instead.
+    A mart that a stream keeps is refused.
     """
     if filesystem.exists(database.spark, f"{database.location}/_progress/daily_mart"):
         raise ValueError("A stream keeps this daily mart; let the month land in its folder instead")
-    if database.is_stored(FACT_TRIPS) and month in listed_months(database):
-        raise ValueError(f"{month} is loaded already; reissue it instead")
-    sums = cut_lineage(fact_rows(staged).groupBy("pickup_date").agg(*partial_measures()))
+    if database.is_stored(FACT_TRIPS):
+        if (lake := listed_lake(database)) is None:
+            raise ValueError("This fact table was not loaded through a lake; rebuild it instead")
+        return replace_months(database, lake, {month: staged})
+
+    sums = fact_rows(staged).groupBy("pickup_date").agg(*partial_measures())
+    database.create(DAILY_SUMS)
+    earlier = database.read(DAILY_SUMS).where(F.col("source_month") == month)
+    # A date that the month no longer has keeps a row without sums, so a rerun still finds it.
+    sums = cut_lineage(sums.join(earlier.select("pickup_date"), "pickup_date", "full"))
     dates = MART_DAILY.dates_in(sums)
     database.overwrite_partitions(DAILY_SUMS, sums.withColumn("source_month", F.lit(month)))
-    refresh_daily_mart(database, dates)
+    touched = database.read(DAILY_SUMS).where(MART_DAILY.on_dates(dates)).where("trip_count > 0")
+    database.replace_dates(MART_DAILY, dates, marts.daily_from_sums(touched))
     return dates
 
 

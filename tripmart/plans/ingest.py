@@ -11,7 +11,7 @@ from tripmart.functions import trip
 from tripmart.functions.rules import has_fare
 from tripmart.models.tables import EXTERNAL_TRIPS, STAGED_TRIPS
 from tripmart.plans import corrections
-from tripmart.schema import conform
+from tripmart.schema import TRIP_COLUMNS, conform
 from tripmart.sources import filesystem, monthly_files
 from tripmart.sources.database import Database
 from tripmart.sources.lake import Lake
@@ -47,9 +47,9 @@ def preprocess(files: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
     return read.join(kept, "source_month")
 
 
-def cleaned(rows: DataFrame) -> DataFrame:
+def cleaned(rows: DataFrame, columns: Mapping[str, str] = TRIP_COLUMNS) -> DataFrame:
     """A file's rows with a fare of zero or more, conformed, and with all of its columns."""
-    return conform(rows).where(has_fare())
+    return conform(rows, columns).where(has_fare())
 
 
 def list_months(database: Database, lake: Lake, months: Iterable[str]) -> None:
@@ -78,6 +78,12 @@ def listed_months(database: Database) -> list[str]:
     return _listing(database).get("months", [])
 
 
+def listed_lake(database: Database) -> Lake | None:
+    """The lake of the latest `list_months`; None before the first load."""
+    listing = _listing(database)
+    return Lake(database.spark, listing["lake"]) if listing else None
+
+
 def stage(database: Database, rows: DataFrame) -> None:
     """Replace the staged table by cleaned rows, with the corrections merged so far.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip
-from tripmart.models.tables import EXTERNAL_TRIPS, STAGED_TRIPS
+from tripmart.models.tables import DAILY_SUMS, EXTERNAL_TRIPS, STAGED_TRIPS
 from tripmart.operators.frames import union_all
 from tripmart.plans import corrections, ingest
 from tripmart.plans.refresh import refresh_models
@@ -30,10 +30,13 @@ def replace_months(database: Database, lake: Lake, files: Mapping[str, DataFrame
     Only these months change in the lake. The stored tables are refreshed for every date that
     the old or the new file touches, from every listed month that has such a date, since late
     trips make months share dates. Corrections merged before still hold. A rerun, also after a
-    stop, gives the same tables.
+    stop, gives the same tables. A daily mart that is made of folded sums is refused, as its other
+    months' trips are not stored.
     """
     if not files:
         return set()
+    if database.is_stored(DAILY_SUMS) and not database.read(DAILY_SUMS).isEmpty():
+        raise ValueError("Folds keep this daily mart; fold the republished file, or rebuild first")
     months = {month: ingest.cleaned(rows) for month, rows in files.items()}
     dates = _record_dates(database, lake, months)
     lake.write_months(months)

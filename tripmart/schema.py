@@ -59,27 +59,26 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def conform(rows: DataFrame) -> DataFrame:
+def conform(rows: DataFrame, columns: Mapping[str, str] = TRIP_COLUMNS) -> DataFrame:
     """Give the declared columns their declared names and types, and turn every NaN into null.
 
     Names match in any case. A value that its declared type cannot hold, such as 1.5 passengers,
     becomes null instead of failing the load. Undeclared columns stay.
     """
-    names = (name.lower() if name.lower() in TRIP_COLUMNS else name for name in rows.columns)
-    return rows.selectExpr(
-        *(f"{conformed(field)} AS {quoted(name)}" for field, name in zip(rows.schema, names))
-    )
+    names = (name.lower() if name.lower() in columns else name for name in rows.columns)
+    values = (conformed(field, columns) for field in rows.schema)
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for value, name in zip(values, names)))
 
 
-def declared(rows: DataFrame, *keep: str) -> DataFrame:
-    """The columns `keep`, then exactly the 18 declared ones; those the input lacks are null."""
-    rows = conform(rows)
+def declared(rows: DataFrame, *keep: str, columns: Mapping[str, str] = TRIP_COLUMNS) -> DataFrame:
+    """The columns `keep`, then exactly the declared ones; those the input lacks are null."""
+    rows = conform(rows, columns)
     present = set(rows.columns)
-    columns = (
+    values = (
         name if name in present else f"CAST(null AS {kind}) AS {name}"
-        for name, kind in TRIP_COLUMNS.items()
+        for name, kind in columns.items()
     )
-    return rows.selectExpr(*map(quoted, keep), *columns)
+    return rows.selectExpr(*map(quoted, keep), *values)
 
 
 def without_nan(field: StructField) -> str:
@@ -88,9 +87,9 @@ def without_nan(field: StructField) -> str:
     return f"nanvl({name}, null)" if isinstance(field.dataType, (DoubleType, FloatType)) else name
 
 
-def conformed(field: StructField) -> str:
+def conformed(field: StructField, columns: Mapping[str, str] = TRIP_COLUMNS) -> str:
     """SQL for a column's values as `conform` leaves them."""
-    value, found, wanted = without_nan(field), field.dataType, TRIP_COLUMNS.get(field.name.lower())
+    value, found, wanted = without_nan(field), field.dataType, columns.get(field.name.lower())
     if wanted in (None, found.simpleString()):
         return value
     converted = f"try_cast({value} AS {wanted})"
