@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from tests.support import at, rows, trip, write_file, write_month
+from tests.support import RAW_COLUMNS, at, rows, trip, write_file, write_month
 from tripmart import cli
 from tripmart.plans.corrections import CORRECTION_COLUMNS
 
@@ -35,7 +35,7 @@ def test_a_day_of_operations(spark, tripmart, tmp_path, capsys):
     change["total_amount"] = 30.5
     write_file(tmp_path / "corrections.parquet", [change], CORRECTION_COLUMNS)
     assert tripmart("correct", tmp_path / "corrections.parquet") == 0
-    assert tripmart("compact") == tripmart("check") == 0
+    assert tripmart("compact") == tripmart("repair") == tripmart("check") == 0
     capsys.readouterr()
     tripmart("dashboard")
     assert "|2         |42.5 " in capsys.readouterr().out
@@ -43,6 +43,36 @@ def test_a_day_of_operations(spark, tripmart, tmp_path, capsys):
     assert "|2        |2         |42.5 " in capsys.readouterr().out
 
 
+def test_a_week_of_a_versioned_warehouse(tripmart, tmp_path, capsys):
+    def printed(*words, status=0):
+        assert tripmart("warehouse", *words) == status
+        return capsys.readouterr().out
+
+    write_month(tmp_path, "2023-01", [trip("2023-01-05", airport_fee=1.25)], RAW_COLUMNS)
+    january, lake = tmp_path / "yellow_tripdata_2023-01.parquet", ("--lake", tmp_path / "lake")
+    sync = ("sync", "--source", tmp_path, *lake, "--months", "2023-01")
+    assert [printed(*sync), printed(*sync)] == ["2023-01: new\n", "2023-01: unchanged\n"]
+    assert printed("add-column", "airport_fee", "double", *lake) == "Rewrote 1 dates\n"
+    assert "|1.25" in printed("sql", "SELECT airport_fee FROM fact_trips")
+
+    publish = ("publish", january, january, "--allow", "0.5", "--id", "monday")
+    assert printed(*publish) == "published: 1 key failures, 2 trips\n"
+    assert printed("check", status=1) == "2 trips, 0 without an id, 1 ids repeated\n"
+    assert printed("roll-back", "--id", "tuesday") == "rolled back\n"
+    assert printed("check") == "1 trips, 0 without an id, 0 ids repeated\n"
+    assert "run tuesday: rolled back" in printed("log")
+    assert "fact_trips" in printed("unused", "--keep", 1)
+
+    change = trip("2023-01-05", correction_id=1, change_type="upsert", issued_at=at("2023-03-01"))
+    changes = tmp_path / "corrections.parquet"
+    write_file(changes, [change | {"total_amount": 30.5}], CORRECTION_COLUMNS)
+    printed("record", "--trips", january, "--corrections", changes)
+    assert "|12.0 " in printed("as-of", "2023-02-28") and "|30.5 " in printed("as-of", "2023-03-01")
+    printed("deliver", "--id", "wednesday", "--withdraw", january.name)
+    printed("correct", changes, "--id", "thursday")
+    assert "|30.5" in printed("sql", "SELECT sum(total_revenue) FROM mart_daily_trips")
+
+
 @pytest.mark.parametrize("first", [0, 1])
 def test_a_stream_or_folds_keep_the_daily_mart_but_never_both(spark, tripmart, tmp_path, first):
     write_month(tmp_path / "landing", "2023-01", [trip("2023-01-05")])

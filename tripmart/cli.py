@@ -14,7 +14,7 @@ from tripmart.analytics import queries as analytics_queries
 from tripmart.functions.rules import is_valid
 from tripmart.models import dashboard, tables
 from tripmart.models import queries as model_queries
-from tripmart.plans import build, compaction, corrections, incremental, ingest, reissue
+from tripmart.plans import build, compaction, corrections, incremental, ingest, reissue, repair
 from tripmart.plans import queries as plan_queries
 from tripmart.prediction import queries as prediction_queries
 from tripmart.quality import keys, reconciliation
@@ -25,12 +25,15 @@ from tripmart.sources.database import Database
 from tripmart.sources.lake import Lake
 from tripmart.streaming import corrections as streamed_corrections
 from tripmart.streaming import feed, inputs, nowcast, trips
+from tripmart.warehouse import cli as warehouse_cli
+from tripmart.warehouse import queries as warehouse_queries
 
 Arguments = argparse.Namespace
 
 _QUERY_MODULES = (
     model_queries,
     plan_queries,
+    warehouse_queries,
     quality_queries,
     analytics_queries,
     prediction_queries,
@@ -133,6 +136,12 @@ def _compact(args: Arguments) -> None:
     print(f"Rewrote {len(compaction.compact(_database(args), tables.FACT_TRIPS))} dates")
 
 
+def _repair(args: Arguments) -> None:
+    """Estimate the unusable distances and dropoffs of the staged table's paid trips."""
+    database = _database(args)
+    repair.repair_trips(database, database.read(tables.STAGED_TRIPS))
+
+
 def _stream(args: Arguments) -> None:
     """Run a streaming job on the files that land in a folder."""
     database = _database(args)
@@ -200,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         if command is not _fold:
             options.add_argument("--lake", required=True, help="the folder of cleaned months")
 
-    for command in (_build, _check, _dashboard, _compact, _queries):
+    for command in (_build, _check, _dashboard, _compact, _repair, _queries):
         add(command)
     add(_correct).add_argument("corrections", help="a Parquet table of corrections")
 
@@ -212,6 +221,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--landing", required=True, help="the folder in which files land")
         options.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
 
+    about = warehouse_cli.__doc__
+    versioned = commands.add_parser("warehouse", help=about, description=about)
+    warehouse_cli.add_commands(versioned, _database)
+
     query = add(_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="the data folder")

@@ -28,7 +28,14 @@ def observed_dates(staged: DataFrame) -> DataFrame:
 
 def zones(staged: DataFrame, ranges: Mapping[str, tuple[int, int]] = BOROUGH_RANGES) -> DataFrame:
     """The observed zones, with a placeholder borough by id range and a label."""
-    return observed_zones(staged).withColumns(
+    return described_zones(observed_zones(staged), ranges)
+
+
+def described_zones(
+    ids: DataFrame, ranges: Mapping[str, tuple[int, int]] = BOROUGH_RANGES
+) -> DataFrame:
+    """The row of the zone dimension for each `location_id`."""
+    return ids.withColumns(
         {"borough": placeholder_borough("location_id", ranges), "zone": zone_label("location_id")}
     )
 
@@ -47,9 +54,13 @@ def listed_zones(staged: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def calendar(staged: DataFrame) -> DataFrame:
     """The 24 clock hours of each observed date, daylight-saving days included."""
+    return hours_of(observed_dates(staged))
+
+
+def hours_of(dates: DataFrame) -> DataFrame:
+    """The 24 rows of the calendar dimension for each `date`."""
     return (
-        observed_dates(staged)
-        .withColumn("hour", F.expr("explode(sequence(0L, 23L))"))
+        dates.withColumn("hour", F.expr("explode(sequence(0L, 23L))"))
         .withColumn("datetime_timestamp", wallclock.add_hours("date", "hour"))
         .select(
             wallclock.hour_key("datetime_timestamp").alias("datetime_id"),

@@ -27,6 +27,7 @@ from tripmart.models.tables import (
 from tripmart.operators.frames import cut_lineage, empty_frame, run_together, union_all
 from tripmart.plans.ingest import ingest
 from tripmart.sources.database import Database
+from tripmart.sources.snapshots import Snapshot
 from tripmart.sources.table import Table
 
 DIMENSIONS = (DIM_ZONES, DIM_DATETIME)
@@ -83,7 +84,7 @@ def build_marts(database: Database) -> None:
     run_together(database.spark, (from_sums, hourly))
 
 
-def stored_marts(database: Database) -> DataFrame:
+def stored_marts(database: Database | Snapshot) -> DataFrame:
     """The rows of all three marts in one list, by `mart` and `group_key`: a date, hour or zone."""
     keys = (
         ("daily", MART_DAILY, "pickup_date"),
@@ -98,7 +99,7 @@ def stored_marts(database: Database) -> DataFrame:
     )
 
 
-def stored_totals(database: Database) -> DataFrame:
+def stored_totals(database: Database | Snapshot) -> DataFrame:
     """Each model table's rows, and the trips and revenue that it accounts for."""
 
     def totals(table: Table) -> DataFrame:

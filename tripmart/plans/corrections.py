@@ -22,6 +22,9 @@ _HEADER = {"correction_id": "bigint", "issued_at": "timestamp_ntz", "change_type
 CHANGE_COLUMNS = {**_HEADER, **TRIP_COLUMNS, "pickup_date": "date"}
 CORRECTION_COLUMNS = {**_HEADER, **TRIP_COLUMNS, "reason_text": "string"}
 
+# Corrections that agree in these columns are the same one, delivered again.
+IDENTITY = (*_HEADER, *TRIP_NAME)
+
 # The staged table gains the id of the correction that wrote a row, null for untouched trips.
 CORRECTED_TRIPS = STAGED_TRIPS.with_columns(correction_id="bigint")
 
@@ -71,7 +74,9 @@ def merge_corrections(database: Database, corrections: DataFrame) -> Dates:
     dates, unusable = CORRECTED_TRIPS.dates_in(changes), rejected(corrections)
 
     def merge() -> None:
-        database.insert_missing(ACCEPTED_CORRECTIONS, changes, [*_HEADER, *TRIP_NAME])
+        database.create(ACCEPTED_CORRECTIONS)
+        known = database.read(ACCEPTED_CORRECTIONS).where(STAGED_TRIPS.on_dates(dates))
+        database.append(ACCEPTED_CORRECTIONS, changes.join(known, list(IDENTITY), "left_anti"))
         database.rewrite_dates(CORRECTED_TRIPS, dates, partial(corrected, database, dates=dates))
 
     quarantine = partial(database.insert_missing, REJECTED_CORRECTIONS, unusable, ["correction_id"])
@@ -85,11 +90,21 @@ def corrected(database: Database, staged: DataFrame, dates: Dates | None = None)
     winners = cut_lineage(
         latest_per_trip(kept if dates is None else kept.where(STAGED_TRIPS.on_dates(dates)))
     )
+    return with_winners(staged, winners)
+
+
+def with_winners(staged: DataFrame, winners: DataFrame) -> DataFrame:
+    """Staged rows less those that a winning correction names, plus the winners' own rows."""
     untouched = staged.join(
         broadcast_if_small(winners.select(*TRIP_NAME)), list(TRIP_NAME), "left_anti"
     )
-    additions = winners.where((F.col("change_type") == UPSERT) & has_fare())
-    return CORRECTED_TRIPS.typed(additions).unionByName(untouched, allowMissingColumns=True)
+    additions = CORRECTED_TRIPS.typed(winners.where(adds_row()))
+    return additions.unionByName(untouched, allowMissingColumns=True)
+
+
+def adds_row() -> Column:
+    """Whether a correction puts a row of its own in the place of those that it removes."""
+    return (F.col("change_type") == UPSERT) & has_fare()
 
 
 def correct(database: Database, corrections: DataFrame) -> Dates:

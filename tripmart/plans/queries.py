@@ -9,8 +9,8 @@ from tripmart.models import marts
 from tripmart.models.fact import fact_rows
 from tripmart.models.tables import EXTERNAL_TRIPS, FACT_TRIPS, MART_DAILY
 from tripmart.operators.frames import cut_lineage, empty_frame, union_all
-from tripmart.plans import build, cleansing, corrections, incremental, ingest, reissue
-from tripmart.schema import DROPOFF, TRIP_NAME
+from tripmart.plans import build, cleansing, incremental, ingest, reissue, repair
+from tripmart.schema import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE, TRIP_NAME
 from tripmart.sources import filesystem
 from tripmart.sources.database import Database
 from tripmart.sources.datasets import by_month, raw_trips, read_table, staged_trips, valid_trips
@@ -58,23 +58,6 @@ def replace_reissued_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(MART_DAILY)
 
 
-def merge_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the trips, merge the vendors' corrections into them, and show the merged table."""
-    database = Database.scratch(spark)
-    ingest.stage(database, staged_trips(spark, data_dir))
-    corrections.merge_corrections(database, read_table(spark, data_dir, "trip_corrections"))
-    return database.read(corrections.CORRECTED_TRIPS).drop("pickup_date")
-
-
-def refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all models, merge the corrections, refresh their dates, and show the three marts."""
-    database = Database.scratch(spark)
-    ingest.stage(database, staged_trips(spark, data_dir))
-    build.build_models(database)
-    corrections.correct(database, read_table(spark, data_dir, "trip_corrections"))
-    return build.stored_marts(database)
-
-
 def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the source records by the validity rules, and show the rejected ones with reasons."""
     database = Database.scratch(spark)
@@ -89,3 +72,13 @@ def deduplicated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     cleansing.deduplicate(database, valid_trips(spark, data_dir))
     unique = database.read(cleansing.UNIQUE_TRIPS)
     return unique.select(*TRIP_NAME, "source_month", *_AUDITED, "record_count")
+
+
+def trip_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the unusable distances and dropoffs of paid trips, and show all that are usable."""
+    database = Database.scratch(spark)
+    repair.repair_trips(database, raw_trips(spark, data_dir))
+    trips = ("vendorid", PICKUP, DROPOFF, PICKUP_ZONE, DROPOFF_ZONE)
+    values = ("trip_distance", "fare_amount", "total_amount")
+    marks = ("distance_estimated", "dropoff_estimated")
+    return database.read(repair.REPAIRED_TRIPS).select(*trips, *values, *marks)

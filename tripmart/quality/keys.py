@@ -12,6 +12,7 @@ from tripmart.functions.trip import ROUTE
 from tripmart.models.tables import DIM_DATETIME, DIM_ZONES, FACT_TRIPS
 from tripmart.operators.frames import cut_lineage, union_all
 from tripmart.sources.database import Database
+from tripmart.sources.snapshots import Snapshot
 
 # The key of each table of the star, which should be unique and never null.
 KEYS = ((DIM_ZONES, "location_id"), (DIM_DATETIME, "datetime_id"), (FACT_TRIPS, "trip_id"))
@@ -37,7 +38,7 @@ def null_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNull())
 
 
-def check_keys(database: Database) -> DataFrame:
+def check_keys(database: Database | Snapshot) -> DataFrame:
     """The unique and not-null check of each stored key, with its number of failures.
 
     A failure is a row of the report rather than an error, so it never hides another.

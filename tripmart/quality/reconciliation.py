@@ -22,6 +22,7 @@ from tripmart.plans.corrections import UPSERT
 from tripmart.schema import DROPOFF, TRIP_COLUMNS, TRIP_NAME, declared
 from tripmart.sources.database import Database
 from tripmart.sources.datasets import source_months
+from tripmart.sources.snapshots import Snapshot
 
 # Each mart, and the column by which its totals are compared with the fact table's.
 _MART_KEYS = ((MART_DAILY, "pickup_date"), (MART_HOURLY, "pickup_date"), (MART_LOCATION, ZONE))
@@ -122,7 +123,7 @@ def correction_impact(records: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
-def marts_against_fact(database: Database) -> DataFrame:
+def marts_against_fact(database: Database | Snapshot) -> DataFrame:
     """Each stored mart's trips and revenue per date or zone, beside the fact table's.
 
     Incremental jobs rewrite parts of tables at different times. A row whose `agrees` is false

@@ -160,6 +160,13 @@ class Database:
             LOCATION {_text(location)} COMMENT {_text(table.description)}
         """)
 
+    def add_columns(self, table: Table) -> None:
+        """Tell the catalog of the columns that a registered table has gained. No file changes."""
+        name = self.full_name(table)
+        known = self.spark.table(name).columns
+        if added := {column: kind for column, kind in table.columns.items() if column not in known}:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+
     def _attach(self, table: Table) -> None:
         name, folder = self.full_name(table), self.folder(table)
         is_known = self.spark.catalog.tableExists(name)
@@ -172,10 +179,8 @@ class Database:
             self.register(table, folder)
             if table.partition_by:
                 self.spark.catalog.recoverPartitions(name)
-            return
-        known = self.spark.table(name).columns
-        if added := {column: kind for column, kind in table.columns.items() if column not in known}:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+        else:
+            self.add_columns(table)
 
     def _is_outdated(self, name: str, folder: str) -> bool:
         """Whether the catalog names the other folder, as another application has replaced it."""

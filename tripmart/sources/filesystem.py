@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import uuid
@@ -29,6 +30,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(glob) or [])
 
 
+def stamp(spark: SparkSession, path: str) -> str | None:
+    """A digest of the names, sizes and times of the data files at a path; None if it is gone."""
+    system, target = _locate(spark, path)
+    if not system.exists(target):
+        return None
+    files, folders = [], [target]
+    while folders:
+        for status in system.listStatus(folders.pop()):
+            if (name := status.getPath().getName()).startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                files.append((name, status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Keep a small JSON value in a file, in place of what the file held before."""
     system, target = _locate(spark, path)
@@ -39,6 +57,15 @@ def write_note(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
+def add_note(spark: SparkSession, path: str, content: Any) -> bool:
+    """Make a new note appear whole, in one step. False if the path is taken."""
+    system, target = _locate(spark, path)
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    write_note(spark, unfinished, content)
+    # HDFS refuses to rename onto a file. Other file systems rely on the look beforehand.
+    return not system.exists(target) and system.rename(_locate(spark, unfinished)[1], target)
+
+
 def read_note(spark: SparkSession, path: str) -> Any:
     """The value that `write_note` kept; None if there is no note or it was cut short."""
     system, target = _locate(spark, path)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,20 +41,36 @@ def month_of(path: str) -> str:
     return found[1]
 
 
-def read_months(spark: SparkSession, folder: str, months: Iterable[str]) -> dict[str, DataFrame]:
-    """Each listed month's file, with its own schema. Other files in the folder are not opened.
-
-    If files are missing, this fails before anything is read and names them all.
-    """
+def month_paths(spark: SparkSession, folder: str, months: Iterable[str]) -> dict[str, str]:
+    """The path of each listed month's file. If files are missing, this fails and names them all."""
     paths = {month: f"{folder}/{FILE_NAME.format(month=month)}" for month in checked_months(months)}
     if not paths:
         raise ValueError("No months are listed")
     missing = [path for path in paths.values() if not filesystem.exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"Missing monthly files: {', '.join(missing)}")
+    return paths
+
+
+def read_months(spark: SparkSession, folder: str, months: Iterable[str]) -> dict[str, DataFrame]:
+    """Each listed month's file, with its own schema. Other files in the folder are not opened.
+
+    If files are missing, this fails before anything is read.
+    """
+    paths = month_paths(spark, folder, months)
     return dict(zip(paths, _open(spark, paths.values())))
 
 
+def read_files(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
+    """Each file under its own name, with its own schema. A name that recurs gets a number."""
+    files, uses = {}, Counter()
+    for path, rows in zip(paths, _open(spark, paths)):
+        name = path.rstrip("/").rpartition("/")[2]
+        uses[name] += 1
+        files[name if uses[name] == 1 else f"{name} ({uses[name]})"] = rows
+    return files
+
+
 def read_conformed(spark: SparkSession, folder: str) -> DataFrame:
     """All monthly files of a folder as one table of `source_month` and the declared columns.
 
