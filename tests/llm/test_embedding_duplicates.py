@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from tests.llm.support import classes_of
-from tripmart.llm import linking
-from tripmart.llm.embedding_duplicates import Settings, hadamard, link_vectors, probe_buckets
+from tripmart.llm import cross_polytope, linking
+from tripmart.llm.cross_polytope import hadamard
+from tripmart.llm.embedding_duplicates import Settings, link_vectors
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -18,6 +19,12 @@ def at_cosine(vectors, cosine, chance):
     return cosine * vectors + np.sqrt(1 - cosine**2) * across
 
 
+def in_a_cone(directions, mean_cosine):
+    """Unit vectors that all lean the same way, as those of many encoders do."""
+    lean = np.full((len(directions), 1), mean_cosine**0.5)
+    return np.hstack([lean, (1 - mean_cosine) ** 0.5 * directions])
+
+
 def test_the_transform_is_the_hadamard_matrix():
     matrix = np.array([[(-1) ** (a & b).bit_count() for a in range(16)] for b in range(16)]) / 4
     assert hadamard(np.identity(16)) == pytest.approx(matrix)
@@ -27,9 +34,8 @@ def test_the_transform_is_the_hadamard_matrix():
 def test_pairs_at_the_threshold_share_a_bucket_and_strangers_do_not(dimensions):
     chance = np.random.default_rng(0)
     vectors = units(chance.normal(size=(1000, dimensions)))
-    own, near = (
-        probe_buckets(each, Settings()) for each in (vectors, at_cosine(vectors, 0.95, chance))
-    )
+    index = cross_polytope.fit(vectors, len(vectors), 0.95, Settings().recall)
+    own, near = map(index.buckets, (vectors, at_cosine(vectors, 0.95, chance)))
 
     def sharing(others):
         return np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(own, others)])
@@ -38,6 +44,37 @@ def test_pairs_at_the_threshold_share_a_bucket_and_strangers_do_not(dimensions):
     assert sharing(np.roll(own, 1, axis=0)) <= 0.005
 
 
+@pytest.mark.parametrize("mean_cosine", [0.5, 0.75])
+def test_vectors_in_a_cone_meet_their_twins_and_few_strangers_at_any_size(mean_cosine):
+    chance = np.random.default_rng(2)
+    for count in (1000, 8000):
+        directions = units(chance.normal(size=(count, 63)))
+        turned = at_cosine(directions[:500], (0.95 - mean_cosine) / (1 - mean_cosine), chance)
+        vectors, twins = in_a_cone(directions, mean_cosine), in_a_cone(turned, mean_cosine)
+        index = cross_polytope.fit(vectors[:1000], count, 0.95, Settings().recall)
+        own, near = map(index.buckets, (vectors, twins))
+        assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(own, near)]) >= 0.99
+        sizes = np.unique(own, return_counts=True)[1]
+        assert (sizes * (sizes - 1) // 2).sum() < 4 * count
+
+
+def test_a_long_chain_in_a_cone_costs_linear_work(spark, comparisons):
+    def work(length):
+        chance = np.random.default_rng(length)
+        chain = [units(chance.normal(size=(1, 63)))]
+        while len(chain) < length:
+            chain.append(at_cosine(chain[-1], 0.85, chance))
+        vectors = in_a_cone(np.vstack(chain), 0.75)
+        expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+        comparisons.clear()
+        table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+        found = np.array([row.n_links for row in sorted(link_vectors(table).collect())])
+        assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+        return sum(comparisons)
+
+    assert work(3000) < 2.5 * work(1500)
+
+
 def test_links_and_components_match_brute_force_also_across_many_tiles(spark):
     chance = np.random.default_rng(1)
     centres = units(chance.normal(size=(60, 64)))

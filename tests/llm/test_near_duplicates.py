@@ -39,7 +39,8 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard(counts):
     signatures = bag_minhash.signatures(bags, 125)
     expected = sum(map(min, *counts)) / sum(map(max, *counts))
     assert np.mean(signatures[::2] == signatures[1::2]) == pytest.approx(expected, abs=0.012)
-    assert bag_minhash.weighted_jaccard(*bags.split()[:2]) == pytest.approx(expected)
+    split = bags.split()
+    assert bag_minhash.weighted_jaccard(split[0], split[:3]) == pytest.approx([1, expected, 0])
 
 
 def test_a_signature_does_not_depend_on_the_other_texts():
@@ -73,6 +74,29 @@ def test_classes_match_brute_force_also_across_many_tiles(spark):
     assert {row.doc_id: row.class_id for row in rows} == dict(enumerate(expected))
 
 
+def test_pages_of_one_template_cost_linear_work_and_lose_no_link(spark, comparisons):
+    def classes(count):
+        """Pages about 0.7 alike; every tenth has a twin, and a few are mostly template."""
+        template = prose(0, 204)
+        texts = [f"{template} {prose(1 + at, 40 + at % 25)}" for at in range(count)]
+        texts += [f"{text} printed" for text in texts[::10]]
+        texts += [f"{template} {prose(5000 + own, own)}" for own in (10, 20, 30)]
+        bags = [set(bag(text)) for text in texts]
+        links = [
+            (a, b)
+            for a, b in itertools.combinations(range(len(texts)), 2)
+            if 9 * len(bags[a] & bags[b]) >= 4 * (len(bags[a]) + len(bags[b]))
+        ]
+        comparisons.clear()
+        rows = sorted(near_duplicates.with_classes(documents(spark, [*enumerate(texts)])).collect())
+        assert [row.class_id for row in rows] == classes_of(len(texts), links)
+        return sum(comparisons)
+
+    few, many = classes(300), classes(600)
+    assert many < 2.4 * few
+    assert many < 30 * 600
+
+
 def test_odd_rows_keep_one_of_each_class(spark):
     docs = documents(spark, [*ODD_ROWS, (0, edited(prose(4, 40_000), 50, 0))], with_clashes=True)
     docs = docs.selectExpr("*", "map('a', 1) AS unordered")

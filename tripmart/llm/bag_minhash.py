@@ -12,6 +12,7 @@ All stop at the time by which the signature is full, so most yield no point at a
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,9 @@ from tripmart.llm import tokens
 
 _LONGEST_STRIDE = 64
 
+# One text's shingles in ascending order, and their weights.
+Bag = tuple[np.ndarray, np.ndarray]
+
 
 class Bags(NamedTuple):
     """The distinct shingles of some texts with their counts, in order of row and then of hash."""
@@ -30,7 +34,7 @@ class Bags(NamedTuple):
     shingles: np.ndarray
     weights: np.ndarray
 
-    def split(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def split(self) -> list[Bag]:
         """The shingles and weights of each row."""
         borders = np.flatnonzero(np.diff(self.rows)) + 1
         return list(zip(np.split(self.shingles, borders), np.split(self.weights, borders)))
@@ -58,14 +62,15 @@ def bags(texts: pa.Array, width: int) -> Bags:
     return Bags((keys >> np.uint64(52)).astype(np.int64), keys & np.uint64((1 << 52) - 1), counts)
 
 
-def weighted_jaccard(
-    first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]
-) -> float:
-    """The exact overlap of two bags: the sum of the lesser counts over that of the greater."""
-    (shingles, weights), (others, other_weights) = first, second
-    at = np.minimum(np.searchsorted(others, shingles), len(others) - 1)
-    common = np.minimum(weights, other_weights[at])[others[at] == shingles].sum()
-    return common / (weights.sum() + other_weights.sum() - common)
+def weighted_jaccard(bag: Bag, others: Sequence[Bag]) -> np.ndarray:
+    """A bag's exact overlap with each other one: the sum of the lesser counts over the greater."""
+    shingles, weights = bag
+    all_shingles, all_weights = map(np.concatenate, zip(*others))
+    starts = np.cumsum([0, *(len(other[0]) for other in others[:-1])])
+    at = np.minimum(np.searchsorted(shingles, all_shingles), len(shingles) - 1)
+    lesser = np.minimum(weights[at], all_weights) * (shingles[at] == all_shingles)
+    common, totals = (np.add.reduceat(values, starts) for values in (lesser, all_weights))
+    return common / (weights.sum() + totals - common)
 
 
 def signatures(bags: Bags, size: int) -> np.ndarray:

@@ -1,19 +1,14 @@
-"""Near-duplicate vectors, by cross-polytope hashing (Andoni and others, 2015).
+"""Near-duplicate vectors, by cross-polytope hashing.
 
-A hash rotates a vector by three passes of random signs and a fast Hadamard transform, and names
-the axis that it then lies closest to. A bucket is several such hashes. In each table a vector
-goes to its own bucket and to the likeliest neighbouring ones. Vectors that share a bucket are
-verified by their cosine, which gives the components.
-
-Links are then counted exactly inside each component. Its *core* is the vectors that lie within half
-the threshold's angle of its centre. Any two of them are linked, so a huge group of near copies
-needs only a sum. The other vectors meet their component in tiles of bounded size, which return
-counts and never pairs.
+Vectors that share a bucket are verified by their cosine, which gives the components. Links are then
+counted inside each component. Its *core* is the vectors that lie within half the threshold's angle
+of its centre. Any two of them are linked, so a huge group of near copies needs only a sum. Each
+other vector meets its whole component or, where that takes more comparisons, as in a long chain,
+just the members of its buckets. Tiles are of bounded size, and return counts and never pairs.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,15 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm import linking, tokens
+from tripmart.llm import cross_polytope, linking
 from tripmart.llm.columns import dot, let
+from tripmart.llm.cross_polytope import LEAST_DIMENSIONS, Index
 from tripmart.operators.frames import cut_lineage
 
-# Shorter vectors are padded to this length, so that a hash has at least 128 values.
-_LEAST_DIMENSIONS = 64
 # A short vector counts as this many bytes, which bounds the rows of a tile.
 _LEAST_SIZE = 4096
-_ROTATION_PASSES = 3
 _CHUNK_VALUES = 1 << 16
 # Keeps rounding from letting a vector on the border into a core.
 _CORE_MARGIN = 1e-9
@@ -41,12 +34,14 @@ _CORE_MARGIN = 1e-9
 
 @dataclass(frozen=True)
 class Settings:
-    """A lower threshold needs more tables, or fewer hashes in each."""
+    """The index holds every vector, and aims to find a share `recall` of pairs at the threshold.
+
+    Its shape is fitted on at most `sample_limit` different vectors, chosen by hash.
+    """
 
     threshold: float = 0.95
-    tables: int = 20
-    hashes_per_table: int = 4
-    probes: int = 4
+    recall: float = 0.999
+    sample_limit: int = 1000
     seed: int = 0
     block_size: int = linking.BLOCK_SIZE
 
@@ -74,16 +69,16 @@ def link_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFra
     items = nodes.select("node", size, "copies", "embedding")
 
     buckets = nodes.select("node", "embedding").mapInArrow(
-        partial(_buckets, settings=settings), "node long, bucket long"
+        partial(_buckets, index=_fitted_index(nodes, settings)), "node long, bucket long"
     )
+    buckets = cut_lineage(buckets)
     matcher = partial(_CosineMatcher, threshold=settings.threshold)
     contents = partial(items.join, on="node")
-    linked = linking.link_buckets(cut_lineage(buckets), contents, matcher, settings.block_size)
-    linked = cut_lineage(linked)
+    linked = cut_lineage(linking.link_buckets(buckets, contents, matcher, settings.block_size))
     described = (
         nodes.select("node", "digest", "copies", "least_id")
         .join(_least_ids(linked, nodes), "node", "left")
-        .join(_links_to_other_nodes(linked, items, settings), "node", "left")
+        .join(_links_to_other_nodes(linked, buckets, items, settings), "node", "left")
         .select(
             "digest",
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
@@ -101,52 +96,15 @@ def link_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFra
     return found.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def hadamard(columns: np.ndarray) -> np.ndarray:
-    """The orthonormal Walsh-Hadamard transform of each column, whose length is a power of two."""
-    length = len(columns)
-    for stage in range(length.bit_length() - 1):
-        halves = columns.reshape(1 << stage, 2, -1)
-        columns = np.empty_like(halves)
-        np.add(halves[:, 0], halves[:, 1], out=columns[:, 0])
-        np.subtract(halves[:, 0], halves[:, 1], out=columns[:, 1])
-    return columns.reshape(length, -1) * length**-0.5
-
-
-def probe_buckets(units: np.ndarray, settings: Settings) -> np.ndarray:
-    """For each row of unit vectors, its `probes` likeliest buckets in every table."""
-    count, dimensions = units.shape
-    length = max(1 << (dimensions - 1).bit_length(), _LEAST_DIMENSIONS)
-    padded = np.zeros((length, count), np.float32)
-    padded[:dimensions] = units.T
-    shape = settings.tables, settings.hashes_per_table, _ROTATION_PASSES, length, 1
-    signs = np.random.default_rng(settings.seed).choice(np.float32([-1, 1]), shape)
-    # Each probe takes the nearest or the second nearest axis of each hash.
-    choices = np.array(list(itertools.product((0, 1), repeat=settings.hashes_per_table)))
-
-    buckets = []
-    for table, rotations in enumerate(signs):
-        vertices, gaps = zip(*(_nearest_vertices(padded, rotation) for rotation in rotations))
-        likeliest = np.argsort(np.square(gaps).T @ choices.T, axis=1, kind="stable")
-        probes = choices[likeliest[:, : settings.probes]]
-        keys = np.full(probes.shape[:2], dimensions * settings.tables + table, np.uint64)
-        for at, pair in enumerate(vertices):
-            keys = tokens.extend(tokens.mix(keys), np.take_along_axis(pair, probes[:, :, at], 1))
-        buckets.append(keys)
-    return np.hstack(buckets).view(np.int64)
-
-
-def _nearest_vertices(columns: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The two nearest signed axes after a rotation, and by how much the first is nearer."""
-    for signs in rotation:
-        columns = hadamard(columns * signs)
-    rotated = np.ascontiguousarray(columns.T)
-    heights, each = np.abs(rotated), np.arange(len(rotated))
-    first = heights.argmax(axis=1)
-    top = heights[each, first]
-    heights[each, first] = -1
-    second = heights.argmax(axis=1)
-    vertices = [2 * axis + (rotated[each, axis] < 0) for axis in (first, second)]
-    return np.stack(vertices, axis=1).astype(np.uint64), top - heights[each, second]
+def _fitted_index(nodes: DataFrame, settings: Settings) -> Index:
+    """An index fitted to the vectors of the commonest length. It serves all others too."""
+    sample = nodes.orderBy("digest").limit(settings.sample_limit).select("embedding").toArrow()[0]
+    if not len(sample):
+        return Index(hashes=1, tables=1)
+    lengths = pc.list_value_length(sample)
+    units = _units(sample.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"])))
+    wanted = settings.threshold, settings.recall, settings.seed
+    return cross_polytope.fit(units, nodes.count(), *wanted)
 
 
 def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -156,14 +114,14 @@ def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _buckets(batches: Iterator[pa.RecordBatch], settings: Settings) -> Iterator[pa.RecordBatch]:
+def _buckets(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"]).to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
-            step = max(_CHUNK_VALUES // max(length, _LEAST_DIMENSIONS), 256)
+            step = max(_CHUNK_VALUES // max(length, LEAST_DIMENSIONS), 256)
             for chunk in (alike.slice(at, step) for at in range(0, len(alike), step)):
-                buckets = probe_buckets(_units(chunk["embedding"]), settings)
+                buckets = index.buckets(_units(chunk["embedding"]))
                 nodes = np.repeat(chunk["node"].to_numpy(), buckets.shape[1])
                 yield pa.record_batch({"node": nodes, "bucket": buckets.reshape(-1)})
 
@@ -177,8 +135,8 @@ class _CosineMatcher:
     def screen(self, probe: int, others: np.ndarray) -> np.ndarray:
         return others[self._units[others] @ self._units[probe] >= self._threshold]
 
-    def confirm(self, probe: int, other: int) -> bool:
-        return True
+    def confirm(self, probe: int, others: np.ndarray) -> np.ndarray:
+        return others
 
 
 def _least_ids(linked: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -187,22 +145,22 @@ def _least_ids(linked: DataFrame, nodes: DataFrame) -> DataFrame:
     return linked.join(linking.summary(least), "component").select("node", "component_id")
 
 
-def _links_to_other_nodes(linked: DataFrame, items: DataFrame, settings: Settings) -> DataFrame:
+def _links_to_other_nodes(
+    linked: DataFrame, buckets: DataFrame, items: DataFrame, settings: Settings
+) -> DataFrame:
     def count(tile: pa.Table) -> pa.Table:
-        probes, targets = linking.flagged(tile, "is_probe"), linking.flagged(tile, "is_target")
+        probes, targets, is_due = linking.due_pairs(tile)
         units, copies = _units(tile["embedding"]), tile["copies"].to_numpy()
-        cosines = units[probes] @ units[targets].T
-        is_link = (cosines >= settings.threshold) & (probes[:, None] != targets)
-        # A vector of the core is never a probe, so its links are counted from their other end.
-        is_core = tile["is_core"].to_numpy()[targets]
-        ends = np.concatenate([probes, targets[is_core]])
-        links = np.concatenate([is_link @ copies[targets], copies[probes] @ is_link[:, is_core]])
+        is_link = is_due & (units[probes] @ units[targets].T >= settings.threshold)
+        ends = np.concatenate([probes, targets])
+        links = np.concatenate([is_link @ copies[targets], copies[probes] @ is_link])
         return pa.table({"node": tile["node"].take(ends), "links": links})
 
     several = linking.summary(linked.groupBy("component").count().where("count > 1"))
     members = linked.join(several, "component", "semi").withColumnRenamed("component", "group")
     members = _with_cores(members, items, settings.threshold)
-    roles = members.select("group", "node", "is_core", (~F.col("is_core")).alias("is_probe"))
+    roles = members.select("group", "node", (~F.col("is_core")).alias("is_probe"))
+    roles = _by_bucket_where_cheaper(roles, buckets, settings.block_size // _LEAST_SIZE)
     compared = linking.compare_in_tiles(
         roles, items, count, "node long, links long", settings.block_size
     )
@@ -212,6 +170,24 @@ def _links_to_other_nodes(linked: DataFrame, items: DataFrame, settings: Setting
     return compared.union(implied).groupBy("node").agg(F.sum("links").alias("links"))
 
 
+def _by_bucket_where_cheaper(roles: DataFrame, buckets: DataFrame, tile_rows: int) -> DataFrame:
+    """Regroup a component by its buckets, if it fills several tiles and that saves comparisons."""
+    comparisons = (F.count_if("is_probe") * (F.count("*") - 1.0)).alias("comparisons")
+    large = roles.groupBy("group").agg(comparisons).where(F.col("comparisons") > tile_rows**2)
+    large = linking.summary(large.toDF("group", "whole"))
+    if large.isEmpty():
+        return roles
+    placed = cut_lineage(roles.join(large, "group").join(buckets, "node"))
+    costs = placed.groupBy("group", "whole", "bucket").agg(comparisons)
+    totals = costs.groupBy("group", "whole").agg(F.sum("comparisons").alias("by_bucket"))
+    loose = linking.summary(totals.where("by_bucket < whole").select("group"))
+    meetings = linking.summary(costs.where("comparisons > 0").join(loose, "group"))
+    regrouped = placed.join(meetings, ["group", "bucket"], "semi").select(
+        F.xxhash64("group", "bucket").alias("group"), "node", "is_probe"
+    )
+    return roles.join(loose, "group", "anti").unionByName(regrouped)
+
+
 def _with_cores(members: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """Each member's `group`, `node` and `copies`, and whether it `is_core` of that group."""
     unit = _unit(F.col("embedding")).alias("unit")

@@ -5,19 +5,21 @@ of copies costs linear work:
 
 1. Each node is compared with one *pivot*, the most typical node of its largest bucket. That
    settles nearly all of a group of copies.
-2. In a bucket that still holds several classes, the nodes outside its largest class are compared
-   with the whole bucket. This runs in tiles of bounded size, skips pairs that are already
-   joined, and returns only the links that join something.
+2. A bucket in which many nodes are still apart is *crowded*. If the caller has an exact filter,
+   that cuts it into the parts within which a match is possible at all.
+3. In each group that still holds several classes, some *probes* are compared with all members.
+   This runs in tiles of bounded size. A pair is compared only in the first group that it shares,
+   and only if nothing has joined it yet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.components import connected_components
@@ -26,15 +28,28 @@ from tripmart.operators.frames import broadcast_if_small, cut_lineage
 # A tile compares two blocks of nodes, each of about this total `size`.
 BLOCK_SIZE = 4 << 20
 
+# With no more nodes than this outside its largest class, a bucket costs linear work as it is.
+_CROWD = 32
+
+_BATCH_GROWTH = 8
+
 
 class Matcher(Protocol):
     """Compares the rows of one tile, which are given by their positions."""
 
     def screen(self, probe: int, others: np.ndarray) -> np.ndarray:
-        """Those of the others that may match, by a cheap test."""
+        """Those of the others that may match, by a cheap test, the likeliest first."""
+
+    def confirm(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """Those of some screened rows that do match."""
 
-    def confirm(self, probe: int, other: int) -> bool:
-        """Whether a pair that passed the screen does match."""
+
+class Pairs(NamedTuple):
+    """A tile's probes and targets by position, and which of their pairs it has to compare."""
+
+    probes: np.ndarray
+    targets: np.ndarray
+    is_due: np.ndarray
 
 
 def link_buckets(
@@ -42,11 +57,13 @@ def link_buckets(
     contents: Callable[[DataFrame], DataFrame],
     matcher: Callable[[pa.Table], Matcher],
     block_size: int = BLOCK_SIZE,
+    parts: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """A `component` for each `node` that shares a `bucket` with another. Both are integers.
 
     `contents` is given just those nodes. It returns their `node`, a `size` in bytes, and whatever
-    the matcher needs to see.
+    the matcher needs to see. `parts` is given the contents of crowded buckets. It returns rows of
+    `node`, `part` and `is_anchor`, so that two matching nodes share a part, one as its anchor.
     """
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = cut_lineage(buckets.join(summary(sizes), "bucket"))
@@ -68,7 +85,12 @@ def link_buckets(
     joined = nodes.join(stars, F.col("node") == F.col("b"), "left")
     labels = cut_lineage(joined.select("node", F.coalesce("a", "node").alias("label")))
     between_stars = stars.join(stars.select(F.col("a").alias("b")).distinct(), "b", "semi")
-    links = verified(_unsettled(shared, labels)).unionByName(between_stars)
+
+    members = shared.join(labels, "node")
+    groups = _unsettled(members.selectExpr("bucket AS group", "node", "label", "true AS is_anchor"))
+    if parts:
+        groups = _with_crowds_cut(cut_lineage(groups), items, parts)
+    links = verified(groups.drop("probes")).unionByName(between_stars)
     merged = connected_components(links).withColumnRenamed("node", "label")
     component = F.coalesce("component", "label").alias("component")
     return labels.join(summary(merged), "label", "left").select("node", component)
@@ -81,10 +103,10 @@ def compare_in_tiles(
     schema: str,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Run `compare` so that each probe of a group meets each member of it in exactly one tile.
+    """Run `compare` on tiles, so that each probe meets each member of its group in `due_pairs`.
 
     `members` has `group`, `node` and `is_probe`; `items` has `node`, `size` and the contents. A
-    tile is one block of probes and one block of members, marked `is_probe` and `is_target`.
+    tile is one block of probes and one block of members. Groups with the same members count once.
     """
 
     def blocks(size: Column) -> Column:
@@ -94,7 +116,10 @@ def compare_in_tiles(
     grid = members.groupBy("group").agg(
         blocks(F.when(F.col("is_probe"), F.col("size"))).alias("rows"),
         blocks(F.col("size")).alias("columns"),
+        F.bit_xor(F.xxhash64("node", "is_probe")).alias("roster"),
     )
+    firsts = (F.min(name).alias(name) for name in ("group", "rows", "columns"))
+    grid = grid.where("rows > 0").groupBy("roster").agg(*firsts).drop("roster")
     row, column = (F.pmod(F.hash("node"), count) for count in ("rows", "columns"))
 
     def tile(at_row: Column, at_column: Column) -> Column:
@@ -103,15 +128,38 @@ def compare_in_tiles(
     as_target = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda at: tile(at, column))
     as_probe = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda at: tile(row, at))
     tiles = F.when(F.col("is_probe"), F.array_union(as_target, as_probe)).otherwise(as_target)
-    placed = members.join(summary(grid), "group").select("*", F.inline(tiles))
+    before = Window.partitionBy("node").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.collect_list(F.struct("group", "is_probe")).over(before)
+    placed = members.join(summary(grid), "group").withColumn("earlier", earlier)
     roles = {
-        "is_probe": F.col("is_probe") & (F.col("tile_row") == row),
-        "is_target": F.col("tile_column") == column,
+        "in_row": F.col("is_probe") & (F.col("tile_row") == row),
+        "in_column": F.col("tile_column") == column,
     }
-    filled = placed.withColumns(roles).drop("size", "rows", "columns").join(items, "node")
+    placed = placed.select("*", F.inline(tiles)).withColumns(roles).drop("size", "rows", "columns")
+    filled = placed.join(items, "node")
     return filled.groupBy("group", "tile_row", "tile_column").applyInArrow(compare, schema)
 
 
+def due_pairs(tile: pa.Table) -> Pairs:
+    """Two nodes are due once: in one tile of the first group in which either probes the other."""
+    probes, targets = (np.flatnonzero(tile[role].to_numpy()) for role in ("in_row", "in_column"))
+    nodes = tile["node"].to_numpy()
+    is_due = (nodes[probes, None] < nodes[targets]) | ~tile["is_probe"].to_numpy()[targets]
+
+    earlier = tile["earlier"].combine_chunks()
+    groups, was_probe = (each.to_numpy(False) for each in earlier.flatten().flatten())
+    if len(groups):
+        order = np.argsort(groups)
+        rows, was_probe = earlier.value_parent_indices().to_numpy()[order], was_probe[order]
+        _, starts, sizes = np.unique(groups[order], return_index=True, return_counts=True)
+        has_met = np.zeros((len(tile), len(tile)), bool)
+        for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
+            together = rows[start : start + size]
+            has_met[together[was_probe[start : start + size], None], together] = True
+        is_due &= ~(has_met | has_met.T)[probes[:, None], targets]
+    return Pairs(probes, targets, is_due)
+
+
 def summary(groups: DataFrame) -> DataFrame:
     """One narrow row for each group, made ready to be joined to the groups' members.
 
@@ -121,13 +169,12 @@ def summary(groups: DataFrame) -> DataFrame:
     return broadcast_if_small(cut_lineage(groups))
 
 
-def flagged(tile: pa.Table, role: str) -> np.ndarray:
-    """The positions of a tile's rows that have `is_probe` or `is_target`."""
-    return np.flatnonzero(tile[role].to_numpy())
-
-
 def _around_pivots(shared: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node in the group of its pivot, who is that group's only probe."""
+    """Each node in the group of its pivot, who is that group's only probe.
+
+    Of two nodes that are each other's pivot, one may find the pair compared already. It then keeps
+    its own label, which the other takes.
+    """
     pivot = F.max_by("node", F.struct("centrality", "node")).alias("group")
     pivots = shared.join(nodes, "node").groupBy("bucket").agg(pivot)
     spokes = nodes.join(summary(pivots), F.col("largest") == F.col("bucket"))
@@ -136,33 +183,59 @@ def _around_pivots(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     return ends.withColumns({"label": F.col("node"), "is_probe": F.col("node") == F.col("group")})
 
 
-def _unsettled(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """The buckets that hold several labels. Nodes without the commonest one are the probes."""
-    members = shared.join(labels, "node").select(F.col("bucket").alias("group"), "node", "label")
-    mixed = (
-        members.groupBy("group", "label")
-        .count()
-        .groupBy("group")
-        .agg(
-            F.max_by("label", F.struct("count", "label")).alias("commonest"),
-            F.count("*").alias("n"),
-        )
-        .where("n > 1")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The groups that hold several labels and an anchor, each with its number of `probes`.
+
+    A missing link has an anchor at one end, and has an end without the commonest label. So either
+    kind of node will do as the probes, and a group takes the fewer.
+    """
+    labels = members.groupBy("group", "label").agg(
+        F.count("*").alias("nodes"), F.count_if("is_anchor").alias("anchors")
+    )
+    mixed = labels.groupBy("group").agg(
+        F.max_by("label", F.struct("nodes", "label")).alias("commonest"),
+        (F.sum("nodes") - F.max("nodes")).alias("outsiders"),
+        F.sum("anchors").alias("anchors"),
+    )
+    return members.join(summary(mixed.where("outsiders > 0 AND anchors > 0")), "group").selectExpr(
+        "group",
+        "node",
+        "label",
+        "if(anchors < outsiders, is_anchor, label != commonest) AS is_probe",
+        "least(anchors, outsiders) AS probes",
     )
-    is_probe = (F.col("label") != F.col("commonest")).alias("is_probe")
-    return members.join(summary(mixed), "group").select("group", "node", "label", is_probe)
+
+
+def _with_crowds_cut(
+    groups: DataFrame, items: DataFrame, parts: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    is_crowded = F.col("probes") > _CROWD
+    crowded = groups.where(is_crowded)
+    if crowded.isEmpty():
+        return groups
+    roles = parts(items.join(summary(crowded.select("node").distinct()), "node", "semi"))
+    cut = crowded.join(roles, "node").withColumn("group", F.xxhash64("group", "part"))
+    return groups.where(~is_crowded).unionByName(_unsettled(cut_lineage(cut)))
 
 
 def _spanning_links(tile: pa.Table, matcher: Matcher) -> pa.Table:
-    """Links between labels, leaving out those that the tile's earlier links imply."""
+    """Links between labels, leaving out those that the tile's earlier links imply.
+
+    A probe's candidates are confirmed in growing batches, as the first match often joins the rest.
+    """
     labels = tile["label"].to_numpy()
     joined = labels.copy()
-    targets = flagged(tile, "is_target")
+    probes, targets, is_due = due_pairs(tile)
     links = []
-    for probe in flagged(tile, "is_probe"):
-        for other in matcher.screen(probe, targets[joined[targets] != joined[probe]]):
-            if joined[other] != joined[probe] and matcher.confirm(probe, other):
-                links.append((labels[probe], labels[other]))
-                joined[joined == joined[other]] = joined[probe]
+    for probe, is_wanted in zip(probes, is_due):
+        waiting = matcher.screen(probe, targets[is_wanted & (joined[targets] != joined[probe])])
+        batch = 1
+        while len(waiting):
+            for other in matcher.confirm(probe, waiting[:batch]):
+                if joined[other] != joined[probe]:
+                    links.append((labels[probe], labels[other]))
+                    joined[joined == joined[other]] = joined[probe]
+            waiting, batch = waiting[batch:], batch * _BATCH_GROWTH
+            waiting = waiting[joined[waiting] != joined[probe]]
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})

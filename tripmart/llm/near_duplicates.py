@@ -2,7 +2,7 @@
 
 Exact copies are collapsed first. The BagMinHash signatures of the different texts are banded, and
 texts that share a band are verified on their whole bags. Only texts that share a band are ever
-shuffled.
+shuffled. A band that many unlike texts share is first cut up by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm import bag_minhash, linking, tokens
+from tripmart.llm import bag_minhash, linking, rare_shingles, tokens
 from tripmart.llm.columns import spare_name, text_or_empty
 from tripmart.operators.frames import broadcast_if_small, cut_lineage
 
@@ -90,7 +90,10 @@ def _classes(docs: DataFrame, settings: Settings) -> DataFrame:
 
     buckets = texts.select("node", F.explode("buckets").alias("bucket"))
     matcher = partial(_BagMatcher, settings=settings)
-    linked = linking.link_buckets(buckets, contents, matcher, settings.block_size)
+    parts = partial(
+        rare_shingles.parts, shingle_words=settings.shingle_words, threshold=settings.threshold
+    )
+    linked = linking.link_buckets(buckets, contents, matcher, settings.block_size, parts)
     members = cut_lineage(
         texts.select("node", "digest", "doc_id", "copies")
         .join(linked, "node", "left")
@@ -142,14 +145,16 @@ class _BagMatcher:
         self._least_agreement = size * threshold - 5 * math.sqrt(size * threshold * (1 - threshold))
 
     @cached_property
-    def _bags(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _bags(self) -> list[bag_minhash.Bag]:
         chunks, width = tokens.chunks(self._tile["text"]), self._settings.shingle_words
         return [bag for chunk in chunks for bag in bag_minhash.bags(chunk, width).split()]
 
     def screen(self, probe: int, others: np.ndarray) -> np.ndarray:
         agreement = (self._sketches[others] == self._sketches[probe]).sum(axis=1)
-        return others[agreement >= self._least_agreement]
+        likeliest = np.argsort(-agreement, kind="stable")
+        return others[likeliest[agreement[likeliest] >= self._least_agreement]]
 
-    def confirm(self, probe: int, other: int) -> bool:
-        similarity = bag_minhash.weighted_jaccard(self._bags[probe], self._bags[other])
-        return similarity >= self._settings.threshold
+    def confirm(self, probe: int, others: np.ndarray) -> np.ndarray:
+        bags = [self._bags[other] for other in others]
+        similarities = bag_minhash.weighted_jaccard(self._bags[probe], bags)
+        return others[similarities >= self._settings.threshold]
