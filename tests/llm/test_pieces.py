@@ -42,7 +42,7 @@ def scrambled(fragments, count, longest):
 
 def assert_like_the_library(spark, texts, model):
     encoded = pieces.encode(
-        documents(spark, list(enumerate(texts))), model, block_rows=100, common_words=30
+        documents(spark, list(enumerate(texts))), model, block_bytes=16_000, common_words=30
     )
     rows = encoded.withColumn("decoded", pieces.decode(F.col("token_ids"), model)).collect()
     processor = library(model)
@@ -69,13 +69,22 @@ def test_spaces_controls_and_unknown_characters(spark, model):
     assert_like_the_library(spark, scrambled(fragments, 1500, 14), model)
 
 
-def test_the_lattice_itself_takes_ordinary_words(spark, model):
-    words = [" tokenisation", " " * 19, " 𝔘n", "a" * 26]
-    table = spark.createDataFrame(
-        list(enumerate([*words, words[0], "a" * 27])), "tag int, word string"
-    )
+def test_the_lattice_itself_takes_words_of_any_length(spark, model):
+    words = [" tokenisation", " " * 19, " 𝔘n", "a" * 26, " tokenisation", "a" * 27, " " * 32]
+    words += [" Rindfleischetikettierungsüberwachungsaufgaben𝔘bertragungsgesetz", "=" * 79]
+    words += [" " * 20_001 + "x", "".join(random.Random(0).choices("acgt", k=20_000))]
+    table = spark.createDataFrame(list(enumerate(words)), "tag int, word string")
     found = {row.tag: row.ids for row in piece_lattice.segment(table, "tag", model).collect()}
-    assert found == dict(enumerate(model.encode_words([*words, words[0]])))
+    # These bytes turn off the space that the model puts before each text.
+    without_prefix = SentencePieceProcessor(model_proto=model.serialised + b"\x1a\x02\x18\x00")
+    assert found == dict(enumerate(without_prefix.encode(words)))
+
+
+def test_blocks_are_bounded_in_bytes(spark):
+    docs = spark.range(400, numPartitions=1).selectExpr("repeat('a ', if(id < 50, 15000, 1)) text")
+    blocks = pieces._in_blocks(docs, block_bytes=100_000, buckets=4).groupBy("block")
+    sizes = [size for _, size in blocks.agg(F.sum(F.length("row.text"))).collect()]
+    assert max(sizes) <= 130_000 and sum(sizes) == 50 * 30_000 + 350 * 2
 
 
 @pytest.mark.parametrize("is_bpe", [False, True])
@@ -84,7 +93,8 @@ def test_made_up_models_with_ties_and_irregular_ranks(spark, is_bpe):
     vocabulary = sorted({*"▁abc", "▁a", "▁ab", "c▁a", *filter(None, scrambled("abc", 60, 5))})
     scores = {piece: -chance.randrange(8, 60) / 4 for piece in vocabulary}
     model = PieceModel.parse(made_up_model(scores, is_bpe))
-    assert_like_the_library(spark, scrambled("aabbcc é", 600, 30), model)
+    texts = scrambled("aabbcc é", 600, 30) + scrambled("abc" * 30 + "é", 60, 400)
+    assert_like_the_library(spark, texts, model)
 
 
 def test_a_model_that_loses_text_is_refused():

@@ -7,6 +7,7 @@ nothing, so its fold applies the edges in order of rank instead.
 
 An edge is one integer. From the top it holds the piece's rank, a bit for each character that it
 covers, and the piece's id. Sorting edges thus orders them by rank and then by where they end.
+Longer words than that integer has bits for get a lattice of arrays; see `piece_long_words`.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm import piece_long_words
 from tripmart.llm.columns import constant, let, shift_left
 from tripmart.llm.piece_model import PieceModel
 
@@ -26,61 +28,66 @@ _ID_BITS = 18
 _ID_MASK = (1 << _ID_BITS) - 1
 _COVER_MASK = ((1 << LONGEST_WORD) - 1) << _ID_BITS
 _RANK_SHIFT = _ID_BITS + LONGEST_WORD + 1
-# The rank of a piece that one pass in order of rank would not build. It sorts after all others.
-_IRREGULAR = _ID_MASK
-
-# How far below the least likely piece a unigram model puts a character that it does not know.
-_UNKNOWN_PENALTY = 10.0
 
 
 def segment(words: DataFrame, tag: str, model: PieceModel) -> DataFrame:
     """Add the `ids` of each row's `word`. The only other column is a `tag`, which may not be null.
 
-    A word that comes with several tags is segmented once. Left out are words of more than
-    `LONGEST_WORD` characters, and those with a BPE piece that outranks one of its own parts, which
-    trained models hardly have. Nothing is shuffled if the rows are partitioned by word.
+    A word that comes with several tags is segmented once, and an empty one is left out. If the rows
+    are partitioned by word, only words of more than `LONGEST_WORD` characters are shuffled again.
     """
+    # As an aggregate, the size keeps both filters above the shuffle, which is then done only once.
+    size = F.max(F.length("word")).alias("size")
+    different = words.groupBy("word").agg(F.collect_list(tag).alias("tags"), size)
+    pieces = F.broadcast(_piece_table(words.sparkSession, model))
+    short = _segment_short(different.where(F.col("size").between(1, LONGEST_WORD)), pieces, model)
+    long = piece_long_words.segment(different.where(F.col("size") > LONGEST_WORD), pieces, model)
+    return short.union(long).select(F.explode("tags").alias(tag), "word", "ids")
+
+
+def _segment_short(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
     word, start, length = F.col("word"), F.col("start"), F.col("length")
-    longest_piece = max(map(len, model.ids))
-    reach = F.least(F.col("size") - start, F.lit(longest_piece))
+    reach = F.least(F.col("size") - start, F.lit(model.longest_piece))
     substrings = (
-        words.groupBy(word)
-        .agg(F.collect_list(tag).alias("tags"))
-        .withColumn("size", F.length(word))
-        .where(F.col("size").between(1, LONGEST_WORD))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
+        words.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
         .withColumn("length", F.explode(F.sequence(F.lit(1), reach)))
         .withColumn("piece", F.substring(word, start + 1, length))
     )
-    matched = substrings.join(F.broadcast(_piece_table(words.sparkSession, model)), "piece", "left")
+    matched = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR length = 1")
     cover = shift_left(_bit(length) - _bit(F.lit(0)), start)
-    edge = F.coalesce("rank_and_id", F.lit(model.unknown_id)).bitwiseOR(cover)
-    edges = matched.where(F.col("rank_and_id").isNotNull() | (length == 1))
+    rank_and_id = F.shiftleft("rank", _RANK_SHIFT) + F.col("id")
+    edge = F.coalesce(rank_and_id, F.lit(model.unknown_id)).bitwiseOR(cover)
     # The tags ride along on one edge of the word, which saves joining them back afterwards.
     tags = F.when((start == 0) & (length == 1), F.col("tags"))
-    grouped = edges.select(word, edge.alias("edge"), tags.alias("tags")).groupBy(word)
-    lattices = grouped.agg(
-        F.sort_array(F.collect_list("edge")).alias("edges"), F.first("tags", True).alias("tags")
+    edges = matched.select(word, edge.alias("edge"), tags.alias("tags"), "is_irregular")
+    lattices = edges.groupBy(word).agg(
+        F.sort_array(F.collect_list("edge")).alias("edges"),
+        F.first("tags", True).alias("tags"),
+        F.bool_or("is_irregular").alias("is_irregular"),
     )
-    lattices = lattices.where(F.shiftright(F.element_at("edges", -1), _RANK_SHIFT) != _IRREGULAR)
-
     cuts = _merged_cuts(F.length(word)) if model.is_bpe else _viterbi_cuts(F.length(word), model)
     ids = let(let(cuts, _path), lambda path: _ids(path, word, model))
-    segmented = lattices.select(word, ids.alias("ids"), "tags")
-    return segmented.select(F.explode("tags").alias(tag), word, "ids")
+    return lattices.select(word, ids.alias("ids"), "tags")
 
 
 def _piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
-    """At most 2^18 pieces, which bounds the broadcast."""
-    if len(model.scores) >= _IRREGULAR:
-        raise ValueError(f"The lattice takes models of fewer than {_IRREGULAR} pieces")
+    """At most 2^18 pieces, which bounds the broadcast.
+
+    A BPE piece `is_irregular` if one pass in order of rank would not build it.
+    """
+    if len(model.scores) > _ID_MASK:
+        raise ValueError(f"The lattice takes models of at most {_ID_MASK} pieces")
     ranks = dict.fromkeys(model.ids, 0)
     if model.is_bpe:
         by_score = {score: at for at, score in enumerate(sorted(set(model.scores), reverse=True))}
         ranks = {piece: by_score[model.scores[at]] for piece, at in model.ids.items()}
-        ranks |= {piece: _IRREGULAR for piece in ranks if not _is_built_in_order(piece, ranks)}
-    packed = [ranks[piece] << _RANK_SHIFT | at for piece, at in model.ids.items()]
-    return spark.createDataFrame(pa.table({"piece": list(model.ids), "rank_and_id": packed}))
+    columns = {
+        "piece": list(model.ids),
+        "id": list(model.ids.values()),
+        "rank": list(ranks.values()),
+        "is_irregular": [model.is_bpe and not _is_built_in_order(piece, ranks) for piece in ranks],
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
 def _is_built_in_order(piece: str, ranks: Mapping[str, int]) -> bool:
@@ -117,20 +124,29 @@ def _spans_exactly(edge: Column, cuts: Column, pieces: int) -> Column:
 
 
 def _merged_cuts(size: Column) -> Column:
-    """Start from single characters, and apply each edge that joins two neighbouring pieces."""
+    """Start from single characters, and apply each edge that joins two neighbouring pieces.
+
+    One pass in order of rank will do, unless a piece outranks one of its own parts. The best edge
+    is then looked for anew after every merge.
+    """
 
     def merge(cuts: Column, edge: Column) -> Column:
         joined = cuts.bitwiseAND(F.bitwise_not(edge)).bitwiseOR(_first_bit(edge))
         return F.when(_spans_exactly(edge, cuts, 2), joined).otherwise(cuts)
 
-    return F.aggregate("edges", _bit(size + 1) - _bit(F.lit(0)), merge)
+    def merge_best(cuts: Column, _: Column) -> Column:
+        best = F.get(F.filter("edges", lambda edge: _spans_exactly(edge, cuts, 2)), 0)
+        return let(best, lambda edge: merge(cuts, edge))
+
+    characters = _bit(size + 1) - _bit(F.lit(0))
+    one_by_one = F.aggregate(F.sequence(F.lit(1), size), characters, merge_best)
+    in_one_pass = F.aggregate("edges", characters, merge)
+    return F.when(F.col("is_irregular"), one_by_one).otherwise(in_one_pass)
 
 
 def _viterbi_cuts(size: Column, model: PieceModel) -> Column:
     """Extend the best path to each character in turn. On a tie, the longer last piece wins."""
-    scores = list(model.scores)
-    scores[model.unknown_id] = min(scores[at] for at in model.ids.values()) - _UNKNOWN_PENALTY
-    score_of = constant(scores, "array<float>")
+    score_of = constant(model.path_scores(), "array<float>")
 
     def path(score: Column, last_length: Column, cuts: Column) -> Column:
         return F.struct(score.alias("score"), last_length.alias("last"), cuts.alias("cuts"))
@@ -156,21 +172,9 @@ def _path(cuts: Column) -> Column:
 
 
 def _ids(path: Column, word: Column, model: PieceModel) -> Column:
-    """A character without a piece becomes the ids of its UTF-8 bytes."""
-
-    def piece_id(edge: Column) -> Column:
-        return edge.bitwiseAND(_ID_MASK).cast("int")
-
-    def byte_ids(edge: Column) -> Column:
-        position = F.bit_count(_first_bit(edge) - 1) - _ID_BITS
-        digits = F.hex(F.substring(word, position + 1, 1).cast("binary"))
-        octets = F.regexp_extract_all(digits, F.lit(".."), 0)
-        return F.transform(
-            octets, lambda octet: F.conv(octet, 16, 10).cast("int") + model.first_byte_id
-        )
-
     def expanded(edge: Column) -> Column:
-        is_unknown = piece_id(edge) == model.unknown_id
-        return F.when(is_unknown, byte_ids(edge)).otherwise(F.array(piece_id(edge)))
+        position = F.bit_count(_first_bit(edge) - 1) - _ID_BITS
+        piece_id = edge.bitwiseAND(_ID_MASK).cast("int")
+        return piece_long_words.piece_or_bytes(piece_id, F.substring(word, position + 1, 1), model)
 
     return F.flatten(F.transform(path, expanded))

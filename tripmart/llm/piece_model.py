@@ -23,8 +23,8 @@ _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 24, 35
 _CHARACTER_MAP, _ADD_PREFIX, _TRIM_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _VARINT = re.compile(rb"[\x80-\xff]*[\x00-\x7f]")
 
-# Appended to a model file, this turns off the space that is put before each text.
-_WITHOUT_PREFIX = b"\x1a\x02\x18\x00"
+# How far below the least likely piece a unigram model puts a character that it does not know.
+_UNKNOWN_PENALTY = 10.0
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,10 @@ class PieceModel:
             first_byte_id,
         )
 
+    @property
+    def longest_piece(self) -> int:
+        return max(map(len, self.ids))
+
     def inseparable_bytes(self) -> np.ndarray:
         """For each two bytes, as a 16-bit number, whether a piece or a character may hold them.
 
@@ -95,12 +99,11 @@ class PieceModel:
         table[tuple(np.array(list(pairs), int).reshape(-1, 2).T)] = True
         return table.reshape(-1)
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The library's own ids, without a space put before each word."""
-        if not words:
-            return []
-        processor = SentencePieceProcessor(model_proto=self.serialised + _WITHOUT_PREFIX)
-        return processor.encode(words, num_threads=1)
+    def path_scores(self) -> list[float]:
+        """What each id adds to the score of a unigram path."""
+        scores = list(self.scores)
+        scores[self.unknown_id] = min(scores[at] for at in self.ids.values()) - _UNKNOWN_PENALTY
+        return scores
 
     def surfaces(self) -> list[bytes]:
         """The bytes that each id decodes to. Controls have none."""

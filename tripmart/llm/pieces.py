@@ -18,14 +18,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+)
 
 from tripmart.llm import piece_lattice, tokens
 from tripmart.llm.piece_model import SPACE, PieceModel
 from tripmart.sources.filesystem import scratch_folder
 
-# A task holds one block in memory. Larger blocks shuffle fewer words; lower it for huge texts.
-BLOCK_ROWS = 8192
+# A task holds one block in memory: at most so many bytes of text, and one more text. Larger blocks
+# shuffle fewer words.
+BLOCK_BYTES = 20 << 20
+
+# Each row also counts for this much by itself, which bounds a block of short texts.
+_ROW_BYTES = 128
 
 # The most words that every task is given. Which ones they are changes no result.
 COMMON_WORDS = 1 << 18
@@ -43,21 +55,20 @@ def encode(
     docs: DataFrame,
     model: PieceModel,
     verify: bool = False,
-    block_rows: int = BLOCK_ROWS,
+    block_bytes: int = BLOCK_BYTES,
     common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """The documents with the `token_ids` of each whole text, without start or end marks.
 
     With `verify`, `round_trips` tells whether decoding them gives the text back. A null or empty
     text has no tokens. Control strings in a text are ordinary text. Ids play no part, so they may
-    be null or repeated. The few words that the lattice leaves out, very long ones above all, are
-    encoded by the SentencePiece library.
+    be null or repeated. Texts and words may be of any length.
     """
     added: dict[str, DataType] = {"token_ids": ArrayType(IntegerType())}
     if verify:
         added["round_trips"] = BooleanType()
-    blocks = docs.count() // block_rows + 1
-    texts = _in_blocks(docs.drop(*added), block_rows, buckets=min(2 * blocks, _BUCKET_LIMIT))
+    blocks = (docs.select(F.sum(_size())).first()[0] or 0) // block_bytes + 1
+    texts = _in_blocks(docs.drop(*added), block_bytes, buckets=min(2 * blocks, _BUCKET_LIMIT))
     split = partial(_words, inseparable=model.inseparable_bytes(), adds_prefix=model.adds_prefix)
     sample = texts.select("row.text").sample(1 / blocks, seed=0)
     common = _common_words(sample, split, model, common_words)
@@ -70,7 +81,7 @@ def encode(
     def assemble(block: pa.Table, fetched: pa.Table) -> pa.Table:
         originals = pc.struct_field(block["row"], "text").fill_null("")
         known = pa.concat_tables([common, fetched.select(common.column_names).cast(common.schema)])
-        result = {"row": block["row"], "token_ids": _token_ids(split(originals), known, model)}
+        result = {"row": block["row"], "token_ids": _token_ids(split(originals), known)}
         tokens.release_memory()
         if verify:
             result["round_trips"] = pc.equal(_texts(result["token_ids"], model), originals)
@@ -162,16 +173,30 @@ def _common_words(
     return segmented.select(schema.names).toArrow().cast(schema).combine_chunks()
 
 
-def _in_blocks(docs: DataFrame, block_rows: int, buckets: int) -> DataFrame:
+def _size() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
+
+
+def _in_blocks(docs: DataFrame, block_bytes: int, buckets: int) -> DataFrame:
     """The rows as `block` and `row`, from a bucketed table in the shared folder.
 
     A block is a run of one task's rows, so writing the table takes no shuffle. The catalog
     knows the table only until its scan is planned.
     """
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = 0
+        for batch in filter(len, batches):
+            ends = filled + np.cumsum(batch["size"].to_numpy())
+            blocks = batch["task"].to_numpy().astype(np.int64) << 32 | ends // block_bytes
+            yield pa.record_batch({"block": blocks, "row": batch["row"]})
+            filled = ends[-1]
+
     spark = docs.sparkSession
     name = f"tripmart_blocks_{uuid.uuid4().hex}"
-    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_rows))
-    writer = docs.select(block.alias("block"), F.struct("*").alias("row")).write.format("parquet")
+    rows = docs.select(F.spark_partition_id(), _size(), F.struct("*")).toDF("task", "size", "row")
+    schema = StructType([StructField("block", LongType()), rows.schema["row"]])
+    writer = rows.mapInArrow(numbered, schema).write.format("parquet")
     writer = writer.options(path=f"{scratch_folder(spark)}/blocks", compression="zstd")
     writer.bucketBy(buckets, "block").saveAsTable(name)
     try:
@@ -180,15 +205,13 @@ def _in_blocks(docs: DataFrame, block_rows: int, buckets: int) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def _token_ids(split: _Words, known: pa.Table, model: PieceModel) -> pa.Array:
+def _token_ids(split: _Words, known: pa.Table) -> pa.Array:
     """Each text's ids: those of its words, one after the other."""
     coded = split.words.dictionary_encode().combine_chunks()
-    is_known = pc.is_in(coded.dictionary, known["word"].combine_chunks())
-    missing = coded.dictionary.filter(pc.invert(is_known))
-    the_rest = pa.table([missing, model.encode_words(missing.to_pylist())], schema=known.schema)
-    entries = pa.concat_tables([known, the_rest])
-    found = pc.index_in(coded.dictionary, entries["word"].combine_chunks())
-    by_word = entries["ids"].combine_chunks().take(found).take(coded.indices)
+    found = pc.index_in(coded.dictionary, known["word"].combine_chunks())
+    if found.null_count:
+        raise RuntimeError(f"The lattice returned no ids for {found.null_count} words of a block")
+    by_word = known["ids"].combine_chunks().take(found).take(coded.indices)
     return pa.ListArray.from_arrays(by_word.offsets.take(_offsets(split.counts)), by_word.values)
 
 
