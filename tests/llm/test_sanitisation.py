@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+import zlib
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +41,52 @@ def by_hand(text):
     ]
 
 
+def term_spans_by_hand(texts, threshold=0.9):
+    """The spans of revealing terms in each text, from a look at every entity and term."""
+    word_pattern = re.compile(r"[^\W_]+")
+
+    def entities(text):
+        values = ((kind, text[start:end].lower()) for kind, start, end in by_hand(text))
+        return {(k, re.sub("[ ().-]", "", v) if k in ("card", "phone") else v) for k, v in values}
+
+    def is_name(text, word):
+        opens_sentence = re.search(r"[.!?]\s{1,4}\Z", text[max(word.start() - 5, 0) : word.start()])
+        after = text[word.end() : word.end() + 2]
+        stands_out = not opens_sentence or (after[:1] == " " and after[1:].isupper())
+        return sum(map(str.isdigit, word[0])) > 1 or (word[0][0].isupper() and stands_out)
+
+    holders, names, sketches = defaultdict(set), {}, {}
+    for at, text in enumerate(texts):
+        terms, found = set(word_pattern.findall(text.lower())), entities(text)
+        for each in terms | found:
+            holders[each].add(at)
+        if found:
+            names[text] = {w[0].lower() for w in word_pattern.finditer(text) if is_name(text, w)}
+            sketches[text] = sorted({zlib.crc32(term.encode()) for term in terms})[:32]
+
+    def reveals(term, entity):
+        both, own = holders[term] & holders[entity], {texts[at] for at in holders[entity]}
+        share = len(holders[entity]) / len(texts)
+        disclosure = math.log(len(both) / len(holders[term]) / share) / -math.log(share)
+        counts = Counter(checksum for text in own for checksum in sketches[text]).values()
+        overlap = sum(n * (n - 1) for n in counts) / sum(counts) / max(len(own) - 1, 1)
+        shared = {texts[at] for at in both}
+        witnesses = len(shared) / (1 + (len(shared) - 1) * overlap)
+        doubt = 0.05 if any(term in names[text] for text in shared) else 0.2
+        return disclosure * (1 - doubt**witnesses) >= threshold
+
+    def term_spans(text):
+        spans, found = [span[1:] for span in by_hand(text)], entities(text)
+        return [
+            ("term", *word.span())
+            for word in word_pattern.finditer(text)
+            if any(reveals(word[0].lower(), entity) for entity in found)
+            and not any(start <= word.start() and word.end() <= end for start, end in spans)
+        ]
+
+    return [term_spans(text) if text in names else [] for text in texts]
+
+
 def detected(spark, texts):
     docs = documents(spark, list(enumerate(texts)))
     return [
@@ -63,15 +111,18 @@ def test_very_long_runs_and_very_many_matches(spark):
 
 
 def test_the_corpus_report(spark, data_root):
-    folder = str(data_root / "sf0.01")
+    folder = str(data_root / "sf0.1")
     texts = {doc.doc_id: doc.text for doc in queries.documents(spark, folder).collect()}
     rows = queries.personal_data_spans(spark, folder).collect()
     assert len(rows) == len(texts)
+    terms = dict(zip(texts, term_spans_by_hand(list(texts.values()))))
+    assert sum(row.n_term for row in rows) == sum(map(len, terms.values())) > 0
     for row in rows:
         spans = by_hand(texts[row.doc_id])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
-        assert row.spans.startswith(listed) and bool(row.spans) == bool(spans)
+        assert row.spans == ",".join(":".join(map(str, s)) for s in spans + terms[row.doc_id])
+        assert bool(row.spans) == bool(spans)
         assert row.n_card == sum(kind == "card" for kind, _, _ in spans)
 
 
@@ -127,33 +178,28 @@ def test_term_spans_agree_with_a_count_of_all_pairs(spark, threshold):
             texts[at] = f"{chance.choice('PPPQ')}{person} {texts[at]} {address}"
         texts[chance.randrange(200)] += f" P{person}" * (person % 2)
     texts += texts[:30]
+    texts += [f"Member{at} m{at}@example.com" for at in range(150)]
+    texts.append(" ".join(texts[-150:]))
 
-    holders = {}
-    for at, text in enumerate(texts):
-        entities = [text[start:end] for _, start, end in by_hand(text)]
-        for each in entities + re.findall(r"\w+", text.lower()):
-            holders.setdefault(each, set()).add(at)
-
-    def reveals(term, entity):
-        both = holders[term] & holders[entity]
-        share = len(holders[entity]) / len(texts)
-        disclosure = math.log(len(both) / len(holders[term]) / share) / -math.log(share)
-        return len({texts[at] for at in both}) >= 2 and disclosure >= threshold
-
-    def term_spans(text):
-        spans = [span[1:] for span in by_hand(text)]
-        return [
-            ("term", *word.span())
-            for word in re.finditer(r"\w+", text)
-            if any(reveals(word[0].lower(), text[start:end]) for start, end in spans)
-            and not any(start <= word.start() and word.end() <= end for start, end in spans)
-        ]
-
-    docs = documents(spark, list(enumerate(texts)))
+    docs, terms = documents(spark, list(enumerate(texts))), term_spans_by_hand(texts, threshold)
     rows = sorted(sanitisation.with_spans(docs, sanitisation.Policy(threshold)).collect())
-    assert any(map(term_spans, texts))
+    assert any(terms)
     assert [list(map(tuple, row.spans)) for row in rows] == [
-        by_hand(text) + term_spans(text) for text in texts
+        by_hand(text) + spans for text, spans in zip(texts, terms)
+    ]
+
+
+def test_one_text_convicts_a_name_but_only_unlike_texts_convict_a_word(spark):
+    letter = "do write about the seaside holiday and its odd little harbour to kim@example.com"
+    unlike = [f"{prose(at, 40, 300)} snookums lee@example.com" for at in range(2)]
+    near_copies = [letter, f"{letter} ", f"{letter} soon"]
+    texts = ["Zebulon Quux lives here zq@example.org", *near_copies, *unlike]
+    others = [prose(100 + at, 40, 300) for at in range(200)]
+    after = dict(sanitisation.sanitise(documents(spark, list(enumerate(texts + others)))).collect())
+    assert [after[at] for at in range(len(texts))] == [
+        "[NAME] [NAME] lives here [EMAIL]",
+        *(text.replace("kim@example.com", "[EMAIL]") for text in near_copies),
+        *(text.replace("snookums lee@example.com", "[TERM] [EMAIL]") for text in unlike),
     ]
 
 

@@ -7,12 +7,18 @@ term of the same text says about it:
     disclosure = PMI(entity; term) / IC(entity)
 
 That is the share of the entity's information, -log p(entity), which the term gives away: 0 if
-they are independent, and 1 if the term never occurs without it. In a document that mentions the
-entity, terms above a threshold are masked with it. A document without an entity is left alone.
+they are independent, and 1 if the term never occurs without it. But any rare word shares its one
+text with something. So the estimate is discounted by the chance that the meeting is an accident:
 
-Everything runs in the JVM. An entity is paired with all terms of its texts, however far apart they
-stand. Only pairs that cannot be revealing are left out: those in too few texts, and those whose
-term is too common to reach the threshold.
+    confidence = 1 - doubt ^ witnesses
+
+The witnesses are the different texts that hold both, and count for less the more of their words
+they share, so that near copies are little more than one. The doubt is smaller for a term that is
+written like a name. In a document that mentions the entity, terms whose discounted disclosure
+reaches a threshold are masked with it. A document without an entity is left alone.
+
+Everything runs in the JVM. Every entity is judged against all terms of its texts, however far apart
+they stand. Only terms that provably cannot reach the threshold are dropped before they are paired.
 """
 
 from __future__ import annotations
@@ -28,34 +34,50 @@ from tripmart.operators.frames import BROADCAST_ROW_LIMIT, broadcast_if_small, c
 
 TERM_KIND = "term"
 
-_TERM = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_TERM = f"{_LETTER}+"
+
+# A term with two digits, or with a capital that the start of a sentence does not explain.
+_NAME = (
+    rf"(?<!{_LETTER})(?:(?:[\p{{L}}\p{{M}}]*+\p{{N}}){{2}}{_LETTER}*+"
+    rf"|(?<![.!?]\s{{1,4}})\p{{Lu}}{_LETTER}*+|\p{{Lu}}{_LETTER}*+(?= \p{{Lu}}))"
+)
+
+# The overlap of an entity's texts is measured on so many terms of each, those of least checksum.
+_OVERLAP_TERMS = 32
+
+# A text with more entities than this meets its terms in several tasks.
+_ENTITIES_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
 class Policy:
     """When a term counts as revealing, and what becomes of it."""
 
-    # The least disclosure at which a term is masked.
+    # The least product of disclosure and confidence at which a term is masked.
     threshold: float = 0.9
-    # It must share this many different texts with the entity: any rare word shares one with some.
-    min_texts: int = 2
+    # The chance that one shared text is an accident, for an ordinary word and for a name.
+    word_doubt: float = 0.2
+    name_doubt: float = 0.05
     # A revealing term is generalised to [NAME], [NUMBER] or [TERM], or else removed.
     generalise: bool = True
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term` that co-occurs with it in enough texts."""
+    """Each `entity` and `term` that share `texts`, with their `disclosure` and `confidence`."""
     mentions = _mentions(docs)
-    pairs = _cooccurrences(docs, mentions, _entities(mentions, policy), policy)
-    return _disclosures(pairs, docs.count(), policy)
+    texts = _texts(docs, mentions)
+    terms = _with_document_counts(_terms_of(texts), docs)
+    pairs = _pairs(terms, _described(mentions, _entities(mentions), texts), F.lit(True))
+    return _judged(pairs, docs.count(), policy)
 
 
 def with_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The documents with their `spans`: those of the detectors, then those of revealing terms.
 
-    A null or empty text has no spans. Ids play no part, so they may be null or repeated. Every
-    copy of a text counts in the probabilities, but copies are one text towards `min_texts`. A term
-    that lies inside a detector's span is masked with it, and has no span of its own.
+    A null or empty text has no spans, and a long one is searched whole. Ids play no part, so they
+    may be null or repeated. Every copy of a text counts in the probabilities, but copies are one
+    witness. A term inside a detector's span is masked with it, and has no span of its own.
     """
     to_mask = _to_mask(docs, policy)
     key, terms = spare_name(docs, "text_hash"), spare_name(docs, "revealing_terms")
@@ -100,11 +122,21 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def _to_mask(docs: DataFrame, policy: Policy) -> DataFrame:
     """The `text_hash` and `term_hash` of each term that reveals an entity of its text."""
     mentions, total = _mentions(docs), docs.count()
+    texts = _texts(docs, mentions)
     # Entities of the very same texts are revealed by the same terms, so one stands for them all.
-    entities = _entities(mentions, policy).dropDuplicates(["texts_hash", "with_entity"])
-    at_best = _disclosure(F.least("with_entity", "with_term"), total)
-    pairs = _cooccurrences(docs, mentions, entities, policy).where(at_best >= policy.threshold)
-    revealing = _disclosures(pairs, total, policy).where(F.col("disclosure") >= policy.threshold)
+    entities = _entities(mentions).dropDuplicates(["texts_hash", "with_entity"])
+
+    terms = _terms_of(texts)
+    surest = 1 - F.pow(F.min(_doubt(policy)), F.count("*"))
+    hopeful = terms.groupBy("term_hash").agg(surest.alias("surest"))
+    hopeful = hopeful.where(F.col("surest") >= policy.threshold).select("term_hash")
+    terms = _with_document_counts(terms, docs, hopeful)
+
+    # A commoner term falls short even if every document of the entity has it.
+    commonest = F.pow("commonest_entity", policy.threshold) * total ** (1 - policy.threshold)
+    pairs = _pairs(terms, _described(mentions, entities, texts), F.col("with_term") < commonest + 1)
+    judged = _judged(pairs, total, policy)
+    revealing = judged.where(F.col("disclosure") * F.col("confidence") >= policy.threshold)
     pair_hash = F.xxhash64("entity", "term")
     wanted = broadcast_if_small(cut_lineage(revealing.select(pair_hash.alias("pair_hash"))))
     found = pairs.withColumn("pair_hash", pair_hash).join(wanted, "pair_hash", "semi")
@@ -148,61 +180,98 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return cut_lineage(counted.withColumn("entity_hash", F.xxhash64("entity")))
 
 
-def _entities(mentions: DataFrame, policy: Policy) -> DataFrame:
-    """The entities of enough texts, each with its count of documents and a hash of those texts."""
-    counted = mentions.groupBy("entity_hash").agg(
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each entity's count of documents, and the count and a hash of its different texts."""
+    return mentions.groupBy("entity_hash").agg(
         F.sum("copies").alias("with_entity"),
-        F.count("*").alias("texts"),
+        F.count("*").alias("entity_texts"),
         F.bit_xor("text_hash").alias("texts_hash"),
     )
-    return counted.where(F.col("texts") >= policy.min_texts)
 
 
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _cooccurrences(
-    docs: DataFrame, mentions: DataFrame, entities: DataFrame, policy: Policy
-) -> DataFrame:
-    """Each different text's entities with each of its terms, and how many documents hold either."""
-    with_entity = broadcast_if_small(cut_lineage(entities.select("entity_hash", "with_entity")))
-    mentions = mentions.join(with_entity, "entity_hash")
+def _texts(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The `terms` of each different text that has an entity, and the `names` among them."""
     wanted = broadcast_if_small(cut_lineage(mentions.select("text_hash").distinct()))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
     texts = texts.join(wanted, "text_hash", "semi").dropDuplicates(["text_hash"])
-    texts = cut_lineage(texts.select("text_hash", _terms(F.col("text")).alias("terms")))
-    terms = texts.select("text_hash", F.explode("terms").alias("term"))
-    terms = terms.withColumn("term_hash", F.xxhash64("term"))
+    names = F.transform(F.regexp_extract_all("text", F.lit(_NAME), 0), lambda name: F.lower(name))
+    terms = _terms(F.col("text"))
+    return cut_lineage(texts.select("text_hash", terms.alias("terms"), names.alias("names")))
+
 
-    shared = terms.groupBy("term_hash").count().where(F.col("count") >= policy.min_texts)
-    with_term = _document_counts(docs, cut_lineage(shared.select("term_hash")))
-    return terms.join(broadcast_if_small(with_term), "term_hash").join(mentions, "text_hash")
+def _terms_of(texts: DataFrame) -> DataFrame:
+    """One row for each text and `term`, which tells whether the text writes it like a name."""
+    kinds = F.array(F.array_except("terms", "names"), F.array_intersect("terms", "names"))
+    by_kind = texts.select("text_hash", F.posexplode(kinds).alias("kind", "terms"))
+    terms = by_kind.selectExpr("text_hash", "kind = 1 AS is_name", "explode(terms) AS term")
+    return terms.withColumn("term_hash", F.xxhash64("term"))
 
 
-def _document_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For each wanted `term_hash`, the documents `with_term`."""
+def _with_document_counts(
+    terms: DataFrame, docs: DataFrame, wanted: DataFrame | None = None
+) -> DataFrame:
+    """The terms, or those with a wanted `term_hash`, and the documents `with_term`."""
+    wanted = cut_lineage(terms.select("term_hash").distinct() if wanted is None else wanted)
     occurrences = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     occurrences = occurrences.select(F.xxhash64("term").alias("term_hash"))
     if wanted.count() <= BROADCAST_ROW_LIMIT:
         wanted = F.broadcast(wanted)
         occurrences = occurrences.join(wanted, "term_hash", "semi")
     counted = occurrences.groupBy("term_hash").agg(F.count("*").alias("with_term"))
-    return cut_lineage(counted.join(wanted, "term_hash", "semi"))
+    counted = cut_lineage(counted.join(wanted, "term_hash", "semi"))
+    return terms.join(broadcast_if_small(counted), "term_hash")
+
 
+def _described(mentions: DataFrame, entities: DataFrame, texts: DataFrame) -> DataFrame:
+    """The mentions of some entities, with `with_entity` and the `overlap` of the entity's texts.
 
-def _disclosures(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
-    counted = (
-        pairs.groupBy("entity", "term", "with_entity", "with_term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+    That is the chance that a term of one of these texts is also in another.
+    """
+    checksums = F.transform("terms", lambda term: F.crc32(term.cast("binary")))
+    sketch = F.slice(F.sort_array(F.array_distinct(checksums)), 1, _OVERLAP_TERMS)
+    sketches = texts.select("text_hash", F.explode(sketch).alias("checksum"))
+    holders = mentions.join(sketches, "text_hash").groupBy("entity_hash", "checksum").count()
+    others = F.expr("sum(count * (count - 1)) / sum(count) AS others")
+    figures = entities.join(holders.groupBy("entity_hash").agg(others), "entity_hash").selectExpr(
+        "entity_hash", "with_entity", "nvl(try_divide(others, entity_texts - 1), 0) AS overlap"
     )
-    disclosure = _disclosure(F.col("with_both"), total)
-    return counted.select("entity", "term", "texts", disclosure.alias("disclosure"))
+    return mentions.join(broadcast_if_small(cut_lineage(figures)), "entity_hash")
+
 
+def _pairs(terms: DataFrame, mentions: DataFrame, is_hopeful: Column) -> DataFrame:
+    """Each text's entities with those of its terms that are hopeful for its `commonest_entity`."""
+    per_text = mentions.groupBy("text_hash").agg(
+        F.max("with_entity").alias("commonest_entity"),
+        F.ceil(F.count("*") / _ENTITIES_PER_SLICE).alias("slices"),
+    )
+    per_text = broadcast_if_small(cut_lineage(per_text))
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    terms = terms.join(per_text, "text_hash").where(is_hopeful).withColumn("slice", each_slice)
+    mentions = mentions.join(per_text, "text_hash")
+    mentions = mentions.withColumn("slice", F.pmod("entity_hash", "slices"))
+    return terms.join(mentions.drop("commonest_entity", "slices"), ["text_hash", "slice"])
 
-def _disclosure(with_both: Column, total: int) -> Column:
+
+def _judged(pairs: DataFrame, total: int, policy: Policy) -> DataFrame:
+    counted = pairs.groupBy("entity", "term", "with_entity", "with_term", "overlap").agg(
+        F.sum("copies").alias("with_both"),
+        F.count("*").alias("texts"),
+        F.min(_doubt(policy)).alias("doubt"),
+    )
     information = F.log(total / F.col("with_entity"))
-    remaining = F.log(F.col("with_term") / with_both)
+    remaining = F.log(F.col("with_term") / F.col("with_both"))
     # An entity that every document mentions holds no information, so nothing can disclose it.
-    return F.coalesce(1 - F.try_divide(remaining, information), F.lit(0.0))
+    disclosure = F.coalesce(1 - F.try_divide(remaining, information), F.lit(0.0))
+    witnesses = F.expr("texts / (1 + (texts - 1) * overlap)")
+    confidence = 1 - F.pow("doubt", witnesses)
+    return counted.select(
+        "entity", "term", "texts", disclosure.alias("disclosure"), confidence.alias("confidence")
+    )
+
+
+def _doubt(policy: Policy) -> Column:
+    return F.when(F.col("is_name"), policy.name_doubt).otherwise(policy.word_doubt)
