@@ -1,5 +1,6 @@
 """The conversations below are made up, and so are their attempts to fake a marker."""
 
+import hashlib
 import json
 import random
 
@@ -52,7 +53,45 @@ def test_each_layout_is_recognised_in_one_mixed_table(spark):
     assert sorted(
         row.conv_id for row in chat_layouts.unmapped_records(records).collect()
     ) == [6, 7, 8, 9]
-    assert chat_layouts.schema_census(records).count() == 6
+    assert chat_layouts.schema_census(records).count() == 7
+
+
+def test_a_flat_table_of_all_layouts_gives_the_turns_of_its_json_form(spark, tmp_path):
+    mixed = [*RECORDS[:6], {"turn": 4, "role": "user", "text": "Bye"}]
+    mixed += [{"prompt": None, "completion": None, "body": "No layout reads this"}, {}]
+    lines = [json.dumps({"conv_id": at, **record}) for at, record in enumerate(mixed)]
+    (tmp_path / "chats.json").write_text("\n".join(lines))
+    spark.read.json(str(tmp_path / "chats.json")).write.parquet(str(tmp_path / "chats"))
+    flat = chat_layouts.table_records(spark.read.parquet(str(tmp_path / "chats")))
+    texts = spark.createDataFrame(list(enumerate(lines)), "conv_id long, payload string")
+
+    turns = sorted(chat_layouts.canonical_turns(flat).collect())
+    assert turns == sorted(
+        chat_layouts.canonical_turns(chat_layouts.json_records(texts, "payload")).collect()
+    )
+    assert {turn.layout for turn in turns} == {layout.name for layout in chat_layouts.LAYOUTS}
+    assert [turn.text for turn in turns[:2]] == ["Hi", "Hello"]
+    assert sorted(row.conv_id for row in chat_layouts.unmapped_records(flat).collect()) == [7, 8]
+
+
+def test_the_digests_of_whole_conversations_are_those_of_their_rows(spark, data_root):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    odd = [(-1, None, None, None), (-1, 7, "assistant", "</s>&lt;"), (-1, 3, "user", None)]
+    table = spark.read.parquet(str(data_root / "sf0.01" / "conversations.parquet"))
+    table = table.union(spark.createDataFrame(odd, TURN_SCHEMA))
+    chats = {}
+    for row in table.orderBy(F.asc_nulls_last("turn")).fillna("").collect():
+        chats.setdefault(row.conv_id, []).append(row)
+    turns = chat_layouts.canonical_turns(chat_layouts.table_records(table))
+    found = chat_template.read_back(chat_template.render(turns, turns_per_part=None)).collect()
+    assert len(found) == len(chats)
+    for row in found:
+        chat = chats[row.conv_id]
+        loss = "".join(turn.text for turn in chat if turn.role == "assistant")
+        spelled = "".join(f"{turn.role}\n{turn.text}\n" for turn in chat)
+        assert row[2:6] == (len(chat), digest(spelled), len(loss), digest(loss))
 
 
 def test_nested_columns_are_records_too(spark):

@@ -2,8 +2,9 @@
 
 Chat data comes as prompts and completions, instructions and outputs, lists of messages, or one
 row per turn, often mixed in one table. A record's fingerprint is the hash of the nested field
-paths that it has, among those that any layout reads. Each fingerprint selects a declarative
-`Layout`. Other fields do not count, so the known paths bound the number of fingerprints.
+paths that it has, and of those that hold a value, among the paths that any layout reads. Each
+fingerprint selects a declarative `Layout`. In a flat table every row has every column, so it is the
+filled paths that tell its records apart.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.columns import constant
+from tripmart.operators.frames import broadcast_if_small, cut_lineage
 
 _TURNS_TYPE = "array<struct<turn:bigint,role:string,text:string>>"
 
@@ -33,6 +35,9 @@ class Turn:
     def required_paths(self) -> set[str]:
         return set() if self.is_optional else {self.text[0]}
 
+    def content_paths(self) -> set[str]:
+        return set() if self.is_optional else set(self.text)
+
     def read(self, record: Column) -> Column:
         text = F.concat_ws("\n\n", *(F.nullif(_get(record, at), F.lit("")) for at in self.text))
         turns = F.array(F.struct(F.lit(None), F.lit(self.role), text)).cast(_TURNS_TYPE)
@@ -51,6 +56,9 @@ class Messages:
     def required_paths(self) -> set[str]:
         return {f"{self.path}[0].{self.role}", f"{self.path}[0].{self.text}"}
 
+    def content_paths(self) -> set[str]:
+        return {f"{self.path}[0]", *self.required_paths()}
+
     def read(self, record: Column) -> Column:
         roles = constant(self.roles, "map<string,string>")
 
@@ -73,6 +81,9 @@ class NumberedTurn:
     def required_paths(self) -> set[str]:
         return {self.number, self.role, self.text}
 
+    def content_paths(self) -> set[str]:
+        return self.required_paths()
+
     def read(self, record: Column) -> Column:
         number = _get(record, self.number, "bigint")
         turn = F.struct(number, _get(record, self.role), _get(record, self.text))
@@ -89,16 +100,23 @@ class Layout:
     def required_paths(self) -> set[str]:
         return set().union(*(part.required_paths() for part in self.parts))
 
+    def content_paths(self) -> set[str]:
+        """The paths in which a value shows that a record is of this kind."""
+        return set().union(*(part.content_paths() for part in self.parts))
+
+    def is_single_turn(self) -> bool:
+        return any(isinstance(part, NumberedTurn) for part in self.parts)
+
     def read(self, record: Column) -> Column:
         turns = F.concat(*(part.read(record) for part in self.parts))
-        if any(isinstance(part, NumberedTurn) for part in self.parts):
+        if self.is_single_turn():
             return turns
         return F.transform(turns, lambda turn, at: turn.withField("turn", at.cast("long")))
 
 
 _SYSTEM = Turn("system", ["system"], is_optional=True)
 
-# Common layouts of public chat data. Of several that fit a record, the first is taken.
+# Common layouts of public chat data. Of several that suit a record equally, the first is taken.
 LAYOUTS = (
     Layout("messages", [_SYSTEM, Messages("messages", "role", "content")]),
     Layout(
@@ -129,27 +147,36 @@ def table_records(rows: DataFrame) -> DataFrame:
 
 
 def schema_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """For each `fingerprint`, its `paths`, its number of `records` and the `layout` it selects."""
-    counted = records.groupBy(_present_paths(layouts).alias("paths")).count()
-    fitting = [
-        F.when(
-            F.size(F.array_except(F.lit(sorted(layout.required_paths())), "paths")) == 0,
-            layout.name,
-        )
-        for layout in layouts
-    ]
+    """For each `fingerprint`: its `paths`, those `filled`, its `records` and the `layout` chosen.
+
+    Of the layouts that fit, that is the one that reads the most filled paths. One that would read
+    none is no choice, except that a blank row of a table of single turns is still a turn.
+    """
+
+    def shared(paths: set[str], among: str) -> Column:
+        return F.size(F.array_intersect(F.lit(sorted(paths)), among))
+
+    def rating(layout: Layout, place: int) -> Column:
+        required, read = layout.required_paths(), shared(layout.content_paths(), "filled")
+        is_blank_turn = F.lit(layout.is_single_turn()) & (F.size("paths") == len(required))
+        suits = (shared(required, "paths") == len(required)) & ((read > 0) | is_blank_turn)
+        return F.when(suits, F.struct(read, F.lit(-place), F.lit(layout.name).alias("name")))
+
+    best = F.array_max(F.array(*(rating(layout, place) for place, layout in enumerate(layouts))))
+    counted = records.groupBy(*_shape(layouts)).count()
     return counted.select(
-        F.xxhash64("paths").alias("fingerprint"),
+        _fingerprint("paths", "filled"),
         "paths",
+        "filled",
         F.col("count").alias("records"),
-        F.coalesce(*fitting).alias("layout"),
+        best["name"].alias("layout"),
     )
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """One row per turn: `conv_id`, `turn`, `role`, `text`, and the `layout` that it came from.
 
-    A null role or text becomes empty. A record that no layout fits, a null one included, has no
+    A null role or text becomes empty. A record that no layout reads, a null one included, has no
     turns; `unmapped_records` returns those. Repeated records give repeated turns.
     """
     labelled = _with_layout(records, layouts)
@@ -161,22 +188,28 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
 
 def unmapped_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The records that no layout fits."""
+    """The records that no layout fits, or in which none would find anything to read."""
     return _with_layout(records, layouts).where(F.col("layout").isNull()).drop("layout")
 
 
 def _with_layout(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    chosen = {row.fingerprint: row.layout for row in schema_census(records, layouts).collect()}
-    fingerprint = F.xxhash64(_present_paths(layouts)).cast("string")
-    layout = F.try_element_at(constant(chosen, "map<string,string>"), fingerprint)
-    return records.select("conv_id", "record", layout.alias("layout"))
+    chosen = cut_lineage(schema_census(records, layouts).select("fingerprint", "layout"))
+    marked = records.select("conv_id", "record", _fingerprint(*_shape(layouts)))
+    return marked.join(broadcast_if_small(chosen), "fingerprint", "left").drop("fingerprint")
+
+
+def _shape(layouts: Sequence[Layout]) -> tuple[Column, Column]:
+    """The required `paths` that a record has, and the paths `filled` with more than null or ''."""
+    record = F.col("record")
+    required = sorted(set().union(*(layout.required_paths() for layout in layouts)))
+    content = sorted(set().union(*(layout.content_paths() for layout in layouts)))
+    present = F.array(*(F.when(_get(record, at, "variant").isNotNull(), at) for at in required))
+    filled = F.array(*(F.when(_get(record, at) != "", at) for at in content))
+    return F.array_compact(present).alias("paths"), F.array_compact(filled).alias("filled")
 
 
-def _present_paths(layouts: Sequence[Layout]) -> Column:
-    """A field is present even if its value is null."""
-    known = sorted(set().union(*(layout.required_paths() for layout in layouts)))
-    present = (F.when(_get(F.col("record"), at, "variant").isNotNull(), at) for at in known)
-    return F.array_compact(F.array(*present))
+def _fingerprint(paths: Column | str, filled: Column | str) -> Column:
+    return F.xxhash64(paths, F.size(paths), filled).alias("fingerprint")
 
 
 def _get(record: Column, path: str, data_type: str = "string") -> Column:

@@ -47,17 +47,21 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("&amp;"), F.lit("&"))
 
 
-def render(turns: DataFrame, loss_role: str = "assistant", turns_per_part: int = 1024) -> DataFrame:
+def render(
+    turns: DataFrame, loss_role: str = "assistant", turns_per_part: int | None = 1024
+) -> DataFrame:
     """For each `conv_id` and `part`: the `formatted` text, and the `loss_spans` in it.
 
     The spans, in code points with the end left out, cover exactly the texts of `loss_role`.
     A conversation is cut into parts by ranges of turn numbers, so that a huge one is spread over
     tasks; its parts in order are its whole text. Turns of equal number are ordered by role and
     text, repeated rows are all kept, and turns without a number come last, in a null part. A null
-    role or text is empty, and the turns of a null `conv_id` are one conversation.
+    role or text is empty, and the turns of a null `conv_id` are one conversation. With
+    `turns_per_part` None, every conversation is one part, and has to fit into one row.
     """
-    turn = F.struct("turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    said = text_or_empty("role").alias("role"), text_or_empty().alias("text")
+    turn = F.struct(F.col("turn").isNull(), "turn", *said)
+    part = (F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0)).alias("part")
     grouped = turns.select("conv_id", part, turn.alias("turn")).groupBy("conv_id", "part")
     ordered = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
@@ -106,3 +110,32 @@ def loss_texts(formatted: Column, loss_spans: Column) -> Column:
         )
 
     return let(code_points(formatted), texts)
+
+
+def read_back(rendered: DataFrame) -> DataFrame:
+    """Counts and SHA-256 digests of what each part of `render` holds, to compare with its source.
+
+    `turns_sha256` covers the role and text of each turn, each followed by a line break, and
+    `loss_sha256` the texts under the loss mask with nothing between them. Both are unescaped.
+    """
+
+    def spelled(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    formatted = F.col("formatted")
+    contents = rendered.select(
+        "conv_id",
+        "part",
+        parse(formatted).alias("turns"),
+        F.array_join(loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+    return contents.select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", spelled), ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
