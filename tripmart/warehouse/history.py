@@ -47,6 +47,7 @@ COUNTING_CORRECTIONS = Table(
     "For each trip name and time of issue, the correction with the highest id",
     corrections.CHANGE_COLUMNS,
     partition_by=("pickup_date",),
+    cluster_by=(*TRIP_NAME, "issued_at"),
 )
 
 

@@ -19,7 +19,7 @@ from tripmart.functions import trip
 from tripmart.functions.rules import has_fare, is_valid
 from tripmart.operators.frames import cut_lineage, run_together, union_all
 from tripmart.plans import corrections
-from tripmart.schema import TRIP_COLUMNS, declared
+from tripmart.schema import TRIP_COLUMNS, TRIP_NAME, declared
 from tripmart.sources.snapshots import Draft, Snapshot
 from tripmart.sources.table import Dates, Table
 from tripmart.warehouse import ledger
@@ -33,6 +33,7 @@ WINNING_CORRECTIONS = Table(
     "The latest correction of each trip name, deletes included",
     corrections.CHANGE_COLUMNS,
     partition_by=("pickup_date",),
+    cluster_by=TRIP_NAME,
 )
 
 
@@ -115,13 +116,15 @@ def keep_best(
     draft: Draft, table: Table, changes: DataFrame, best: Callable[[DataFrame], DataFrame]
 ) -> set[dt.date | None]:
     """Store the `best` of a table's corrections and these, and return the dates that differ."""
-    dates = table.dates_in(changes)
-    if draft.folders(table, dates):
-        stored = draft.read(table, dates)
+    sizes = dict(changes.groupBy("pickup_date").count().collect())
+    if draft.folders(table, sizes):
+        stored = draft.read(table, sizes)
         changes = cut_lineage(best(stored.unionByName(changes)))
         dates = table.dates_in(changes.join(stored, list(corrections.IDENTITY), "left_anti"))
-    draft.replace_dates(table, dates, changes.where(table.on_dates(dates)))
-    return dates
+        changes = changes.where(table.on_dates(dates))
+        sizes = dict(changes.groupBy("pickup_date").count().collect())
+    draft.replace_dates(table, sizes, table.in_ranges(changes, sizes.values()), is_grouped=True)
+    return set(sizes)
 
 
 def quarantine(draft: Draft, delivered: DataFrame) -> None:
