@@ -1,3 +1,8 @@
+import math
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,6 +18,79 @@ def scores(classifier, docs):
     return [row[0] for row in docs.select(classifier.score(F.col("text"))).collect()]
 
 
+def plain_scorer(examples, ftrl):
+    """FTRL-Proximal as it is published, on dictionaries of unhashed features."""
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(feature):
+        if abs(z[feature]) <= ftrl.l1:
+            return 0.0
+        rate = (ftrl.beta + math.sqrt(n[feature])) / ftrl.alpha + ftrl.l2
+        return (math.copysign(ftrl.l1, z[feature]) - z[feature]) / rate
+
+    def score(features):
+        margin = weight(None) + sum(weight(feature) * value for feature, value in features.items())
+        return 1 / (1 + math.exp(-margin))
+
+    for features, label in examples * ftrl.epochs:
+        error = score(features) - label
+        for feature, value in {**features, None: 1.0}.items():
+            gradient = error * value
+            step = (math.sqrt(n[feature] + gradient**2) - math.sqrt(n[feature])) / ftrl.alpha
+            z[feature] += gradient - step * weight(feature)
+            n[feature] += gradient**2
+    return score
+
+
+def plain_word_features(sample):
+    def features(text):
+        words = re.findall(r"[a-zA-Z]+|[!,.]+", text)
+        words = ["(again)" if word == before else word for before, word in pairwise(["", *words])]
+        counts = Counter([*words, *pairwise(words)])
+        return {feature: math.sqrt(count / counts.total()) for feature, count in counts.items()}
+
+    return features
+
+
+def plain_character_features(sample):
+    def ngrams(text):
+        padded = f" {text.lower()} "
+        spans = ((at, at + size) for size in range(4, 9) for at in range(len(padded) - size + 1))
+        return Counter(padded[start:end] for start, end in spans)
+
+    def features(text):
+        rates = {gram: count * 2000 / (len(text) + 300) for gram, count in ngrams(text).items()}
+        return {gram: ratios.get(gram, 0) * (0.3 + math.log1p(rates[gram])) for gram in rates}
+
+    share = sum(label for _, label in sample) / len(sample)
+    texts = Counter((gram, label) for text, label in sample for gram in ngrams(text))
+    ratios = {
+        gram: math.log((texts[gram, 1] / share + 1) / (texts[gram, 0] / (1 - share) + 1))
+        for gram, _ in texts
+    }
+    return features
+
+
+@pytest.mark.parametrize(
+    "operator, plain_features, options",
+    [
+        (quality, plain_word_features, {}),
+        (toxicity, plain_character_features, {"min_evidence": -1}),
+    ],
+)
+def test_scores_equal_those_of_a_plain_trainer(spark, operator, plain_features, options):
+    texts = [prose(at, 3 + at % 9, 3) + " Ugh!" * (at % 3 == 0) for at in range(80)]
+    docs = documents(spark, list(enumerate(texts)))
+    labelled = [(at, int(at % 3 == 0 or at % 11 == 0)) for at in range(60)]
+    labels = spark.createDataFrame(labelled, LABEL_SCHEMA)
+    in_order = linear.labelled_sample(docs, labels).orderBy("order").collect()
+    sample = [(row.text, row.label) for row in in_order]
+    features = plain_features(sample)
+    score = plain_scorer([(features(text), label) for text, label in sample], operator.FTRL)
+    expected = pytest.approx([score(features(text)) for text in texts], abs=1e-4)
+    assert scores(operator.train(docs, labels, **options), docs) == expected
+
+
 def test_words_hash_alike_wherever_they_stand():
     texts = ["a bé  a\n", "", "bé, a!!", "a"]
     rows, hashes = tokens.words(pa.array(["skipped", *texts])[1:], split_symbols=True)

@@ -27,6 +27,7 @@ FEATURE_COUNT = 1 << FEATURE_BITS
 SAMPLE_LIMIT = 20_000
 
 _SHARD_ROWS = 2_500
+_SHARD_BYTES = 16 << 20
 _BIAS = FEATURE_COUNT
 
 
@@ -95,7 +96,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_LIMI
 
 def fit(sample: DataFrame, featurise: Featuriser, ftrl: Ftrl) -> Classifier:
     """Learn from a `labelled_sample`. Without any rows, every text scores 0.5."""
-    shards = max(math.ceil(sample.count() / _SHARD_ROWS), 1)
+    count, size = sample.select(F.count("*"), F.sum(F.octet_length("text"))).first()
+    shards = math.ceil(max(count / _SHARD_ROWS, (size or 0) / _SHARD_BYTES, 1))
 
     def learn(shard: pa.Table) -> pa.Table:
         weights = _follow_the_leader(shard.sort_by("order"), featurise, ftrl)
