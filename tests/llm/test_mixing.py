@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,19 @@ def test_all_three_margins_are_met_at_once(corpus):
         assert tokens_by(mixture.sample(corpus), name, 1) == pytest.approx(target, rel=0.07)
 
 
+def test_probabilities_equal_a_plain_raking_of_the_documents(corpus):
+    wanted = {"topic": {"law": 0.4, "life": 0.6}, "lang": {"en": 0.45, "de": 0.55}}
+    mixture = mixing.calibrate(corpus, [Margin(F.col(n), w) for n, w in wanted.items()], 0.5)
+    rows = mixture.annotate(corpus).toPandas()
+    tokens, factor = rows.text.str.split().str.len(), pd.Series(1.0, rows.index)
+    for _ in range(200):
+        for name, shares in wanted.items():
+            expected = (tokens * factor.clip(upper=1)).groupby(rows[name]).transform("sum")
+            factor *= 0.5 * tokens.sum() * rows[name].map(shares) / expected
+    assert factor.max() > 1
+    assert list(rows.probability) == pytest.approx(list(factor.clip(upper=1)), rel=1e-4)
+
+
 def test_a_part_that_is_too_small_is_taken_whole_and_one_without_weight_goes(corpus):
     available = tokens_by(corpus, "source", 1)
     mixture = mixing.calibrate(corpus, [Margin(F.col("source"), {"web": 1, "books": 9})], 0.5)
@@ -67,6 +81,8 @@ def test_every_one_of_many_sources_gets_an_equal_share(spark):
         "repeat('word ', if(id < 500, 100, 50)) AS text",
         "concat('site', id) AS source",
         "'en' AS lang",
+        "0 AS topic",
+        "if(id < 500, 100, 50) AS n_tokens",
     )
     mixture = queries.training_mixture(docs)
     expected = tokens_by(mixture.annotate(docs), "source", F.col("probability"))

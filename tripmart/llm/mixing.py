@@ -70,11 +70,15 @@ class Mixture:
         """The chance of a document to be sampled. For many values, `annotate` is faster."""
         return _chance(list(map(_looked_up, self.margins, self.factors)))
 
-    def annotate(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """The documents with their `probability`, and whether the sample has `kept` them."""
+    def annotate(self, docs: DataFrame, seed: int = 0, lot: Column | None = None) -> DataFrame:
+        """The documents with their `probability`, and whether the sample has `kept` them.
+
+        Rows that no longer have their text bring their `draw` along as `lot`.
+        """
         joined, probability = self._with_factors(docs)
         rated = joined.withColumn("probability", probability)
-        drawn = rated.withColumn("kept", _draw(seed) < F.col("probability"))
+        lot = draw(seed) if lot is None else lot
+        drawn = rated.withColumn("kept", lot < F.col("probability"))
         return drawn.drop(*joined.columns[len(docs.columns) :])
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -84,7 +88,7 @@ class Mixture:
         stay or go together. A null text has no tokens, but is drawn like the rest of its cell.
         """
         joined, probability = self._with_factors(docs)
-        return joined.where(_draw(seed) < probability).drop(*joined.columns[len(docs.columns) :])
+        return joined.where(draw(seed) < probability).drop(*joined.columns[len(docs.columns) :])
 
     def _with_factors(self, docs: DataFrame) -> tuple[DataFrame, Column]:
         """The documents with working columns for the joined factors, and their probability."""
@@ -110,13 +114,9 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long")
 
 
-def topic_by_keywords(keywords: Mapping[str, Sequence[str]], default: str) -> Column:
-    """A topic for corpora that have none: the first of whose keywords the text holds any."""
-    topic = F.lit(default)
-    for name, words in reversed(keywords.items()):
-        holds_any = reduce(operator.or_, (F.col("text").contains(word) for word in words))
-        topic = F.when(holds_any, name).otherwise(topic)
-    return topic
+def draw(seed: int = 0) -> Column:
+    """A document's lot, from 0 to 1. It is kept if that is below its probability."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
 
 
 def calibrate(
@@ -140,10 +140,6 @@ def calibrate(
     return Mixture(margins, factors, worst_miss / budget if budget else 0.0)
 
 
-def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-
-
 def _chance(factors: Sequence[Column]) -> Column:
     return F.least(reduce(operator.mul, factors), F.lit(1.0))
 

@@ -23,10 +23,12 @@ from tripmart.llm import (
     resampling,
     sanitisation,
     sharding,
+    topics,
     toxicity,
 )
 from tripmart.llm.columns import text_or_empty
 from tripmart.llm.piece_model import PieceModel
+from tripmart.operators.frames import cut_lineage
 from tripmart.sources.datasets import read_table
 from tripmart.sources.filesystem import scratch_folder
 
@@ -37,24 +39,27 @@ SCORE_THRESHOLD = 0.3
 
 MIX_TOKEN_SHARE = 0.6
 MIX_LANGUAGES = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12, mixing.OTHER: 0.02}
-TOPIC_KEYWORDS = {
-    "legal": ("License", "Copyright", "rights reserved"),
-    "technical": ("password", "token =", "api_key", "http"),
-}
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def training_mixture(docs: DataFrame) -> mixing.Mixture:
+def mixture_rows(docs: DataFrame, learned: DataFrame) -> DataFrame:
+    """All that the mixture needs to know of each document, without its text."""
+    tokens, lot = mixing.word_count().alias("n_tokens"), mixing.draw().alias("lot")
+    rows = docs.select("doc_id", "source", "lang", tokens, lot, topics.text_key())
+    return cut_lineage(topics.with_topics(rows, learned, F.col("text_key")))
+
+
+def training_mixture(rows: DataFrame) -> mixing.Mixture:
     """Fixed language shares, small topics lifted a little, and equal shares for all sources."""
     margins = [
-        mixing.Margin(_topic(), exponent=0.9),
+        mixing.Margin(F.col("topic"), exponent=0.9),
         mixing.Margin(F.col("lang"), weights=MIX_LANGUAGES),
         mixing.Margin(F.col("source"), exponent=0.0),
     ]
-    return mixing.calibrate(docs, margins, MIX_TOKEN_SHARE)
+    return mixing.calibrate(rows, margins, MIX_TOKEN_SHARE, F.col("n_tokens"))
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> linear.Classifier:
@@ -118,9 +123,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability, and whether the training mixture keeps it."""
     docs = documents(spark, data_dir)
-    drawn = training_mixture(docs).annotate(docs)
-    topic, tokens = _topic().alias("topic"), mixing.word_count().alias("n_tokens")
-    return drawn.select("doc_id", "source", "lang", topic, tokens, "probability", "kept")
+    rows = mixture_rows(docs, topics.learn(docs))
+    drawn = training_mixture(rows).annotate(rows, lot=F.col("lot"))
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +185,3 @@ def _scored(docs: DataFrame, classifier: linear.Classifier, held_out: Column) ->
     score = classifier.score(F.col("text")).alias("score")
     scored = docs.select("doc_id", held_out.alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
-
-
-def _topic() -> Column:
-    return mixing.topic_by_keywords(TOPIC_KEYWORDS, default="general")
