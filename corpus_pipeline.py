@@ -2,6 +2,8 @@
 
 Each stage is a function of (spark, docs, data folder). It works on all that the stage before it
 kept, and all but the last return the columns that they were given. No documents give no rows.
+Every stage reads a text whole, however long it is. Further columns pass through unchanged, even if
+they have the name of a working column; only the last stage leaves them out.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import near_duplicates, queries, sanitisation
+from tripmart.llm import near_duplicates, queries, sanitisation, topics
 from tripmart.sources.filesystem import scratch_folder
 
 
@@ -23,7 +25,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each class. Null and blank texts are one class."""
+    """Keep one row, with the least id, of each class; a hash decides among rows that tie.
+
+    Repeated rows are one class, and so are null and blank texts.
+    """
     return near_duplicates.deduplicate(docs)
 
 
@@ -35,12 +40,19 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares. A null source or language is a part of its own."""
-    return queries.training_mixture(docs).sample(docs)
+    """Sample to the target shares of sources, languages and the topics that these texts show.
+
+    A null source or language is a part of its own, and so are the texts without a topic, null and
+    empty ones included. Repeated rows stay or go together.
+    """
+    learned = topics.learn(docs)
+    mixture = queries.training_mixture(queries.mixture_rows(docs, learned))
+    rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
+    return mixture.sample(topics.with_topics(rows, learned)).select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every text, and check it by decoding. A null or empty text has no tokens."""
+    """Encode every row, repeats too, and check it by decoding. Null or empty text has no tokens."""
     return queries.tokenised(docs)
 
 
