@@ -101,12 +101,13 @@ def test_a_batch_whose_commit_was_cut_short_is_completed(spark, database):
     assert rows(database.read(table), "date") == sorted(dates * 2)
 
 
-def test_many_batches_add_no_partitions_and_read_only_their_own_hours(database, run):
-    sent = [message(n, f"2023-01-05 {9 + n // 4:02}:{n:02}", trip()) for n in range(8)]
+def test_many_batches_add_no_partitions_and_read_only_their_own_dates(database, run):
+    sent = [message(n, f"2023-01-{5 + n // 4:02} {n:02}:00", trip()) for n in range(8)]
     waves = [[each] for each in sent[:5]]
     run(inputs.message_files, feed.stage_messages, *waves)
+    assert compaction.compact(database, sinks.seen_messages("feed_ingest")) == {day("2023-01-05")}
 
-    # With the first hour's ids spoiled, only a batch that does not open them can succeed.
+    # With the first date's ids spoiled, only a batch that does not open them can succeed.
     seen = data_files(f"{database.location}/feed_ingest_seen_messages")
     assert len({file.parent for file in seen}) == 2
     for file in seen:
@@ -255,7 +256,7 @@ def test_the_nowcast_follows_a_surge_and_never_peeks(spark, database, run):
 
 def test_a_stray_time_starts_no_years_of_forecasts_and_an_outage_stops_none(spark, database, run):
     nowcast.seed(database, frame(spark, [trip("2023-02-20")]), day("2023-02-26"))
-    live = [trip(start) for start in ("2023-02-26 08:00", "2023-02-28 11:00", "2088-01-01")]
+    live = [trip(start) for start in ("2023-02-26 08:00", "2023-02-28 11:00", "2025-01-01")]
     sent = [message(n, str(record[DROPOFF]), record) for n, record in enumerate(live)]
     job = partial(nowcast.publish_forecasts, live_from=day("2023-02-26"))
     database = run(inputs.message_files, job, sent[:1], sent[1:])
@@ -264,6 +265,15 @@ def test_a_stray_time_starts_no_years_of_forecasts_and_an_outage_stops_none(spar
     assert rows(database.read(nowcast.FUTURE_MESSAGES), "message_id") == [(2,)]
 
 
+@pytest.mark.parametrize(
+    ("arrivals", "expected"),
+    [({}, 100), ({90: 1}, 100), ({172: 1, 244: 1, 317: 1}, 244), ({101: 50, 9000: 20}, 101)]
+    + [({101: 5, 9000: 20, 9001: 1, 20_000: 1}, 9001)],
+)
+def test_the_feed_s_clock_leaps_only_with_most_of_a_batch(arrivals, expected):
+    assert nowcast.feed_clock(100, arrivals) == expected
+
+
 def test_forecasts_use_all_history_and_late_messages_whatever_the_batch_borders(spark, tmp_path):
     chance, opening = random.Random(0), at("2023-02-26")
     history = [trip("2021-05-01", pulocationid=3)]
@@ -289,11 +299,21 @@ def test_forecasts_use_all_history_and_late_messages_whatever_the_batch_borders(
             write_file(landing / f"{first}.parquet", sent[first : first + size], MESSAGE_COLUMNS)
             messages = inputs.message_files(spark, str(landing))
             nowcast.publish_forecasts(messages, database, opening.date()).awaitTermination()
-        return rows(database.read(nowcast.FORECASTS))
+        return database
 
-    at_once = forecasts(1)
+    database = forecasts(1)
+    at_once = rows(database.read(nowcast.FORECASTS))
     for waves in (3, 10):
-        assert_same_rows(forecasts(waves), at_once)
+        assert_same_rows(rows(forecasts(waves).read(nowcast.FORECASTS)), at_once)
+
+    # The running totals give what every single count would. Service began 13 days earlier.
+    history, live = database.read(nowcast.HISTORY), database.read(nowcast.LIVE_COUNTS)
+    counts = history.unionByName(live, allowMissingColumns=True).selectExpr(
+        "*", "greatest(hour_number + 3, publish_hour + 2) AS usable_from"
+    )
+    first = (opening - at("1970-01-01")).days * 24
+    hours = range(first + 1, first + 1 + len({row[1] for row in at_once}))
+    assert_same_rows(rows(nowcast.next_hour_forecasts(counts, hours, first - 13 * 24)), at_once)
     first_hours = {zone: min(row[1] for row in at_once if row[0] == zone) for zone in (3, 4)}
     assert first_hours == {3: at("2023-02-26 01:00"), 4: at("2023-02-27 08:00")}
 

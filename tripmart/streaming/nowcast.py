@@ -4,11 +4,16 @@ When the feed's clock enters an hour, a forecast for the hour after it is publis
 weekly pattern of all history, times the level at which the city and the zone have lately run
 against that pattern. A forecast depends on exactly the messages published before its issue, so
 batch borders change nothing: one that is delivered out of order has its forecasts issued again.
+
+Running totals per zone and hour of the week stand for all but the latest counts, so the cost of a
+batch does not grow with the history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -20,7 +25,7 @@ from tripmart.functions.measures import added_up, trip_count
 from tripmart.functions.rules import RULE_COLUMNS, all_present, is_valid
 from tripmart.functions.trip import ZONE
 from tripmart.functions.wallclock import Period
-from tripmart.operators.frames import cached, union_all
+from tripmart.operators.frames import cached, cut_lineage, run_together, union_all
 from tripmart.prediction import demand
 from tripmart.schema import PICKUP, PICKUP_ZONE
 from tripmart.sources import filesystem
@@ -42,21 +47,40 @@ _ZONE_PRIOR = 100
 # trips count like all others, but the empty years around a wrong date are not taken for quiet ones.
 _STRAY_SHARE = 0.01
 
-_COUNTS = {ZONE: "bigint", "hour_number": "bigint", "trip_count": "bigint"}
+# The feed's clock runs on across a silence of up to so many hours. It leaps further only if most
+# messages of a batch say so, and at least this many.
+_LONGEST_SILENCE = 72
+_QUORUM = 10
+
+_TRIPS = "trip_count"
+_COUNTS = {ZONE: "bigint", "hour_number": "bigint", _TRIPS: "bigint"}
 
-HISTORY = Table("nowcast_history", "Hourly pickups per zone before the feed took over", _COUNTS)
+HISTORY = Table(
+    "nowcast_history",
+    "Hourly pickups per zone before the feed took over",
+    _COUNTS,
+    cluster_by=("hour_number",),
+)
 
 LIVE_COUNTS = Table(
     "nowcast_live_counts",
     "Hourly pickups per zone, by the hour in which the feed published them",
-    {**_COUNTS, "publish_hour": "bigint", "publish_date": "date"},
-    partition_by=("publish_date",),
+    {**_COUNTS, "publish_hour": "bigint", "usable_date": "date"},
+    partition_by=("usable_date",),
+    is_summary=True,
+)
+
+WEEK_TOTALS = Table(
+    "nowcast_week_totals",
+    "All earlier and live pickups, each moved to the same hour of one and the same week",
+    {**_COUNTS, "week_date": "date"},
+    partition_by=("week_date",),
     is_summary=True,
 )
 
 FUTURE_MESSAGES = Table(
     "nowcast_future_messages",
-    "Messages whose time of publication is missing, or had not come when they arrived",
+    "Messages whose time of publication is missing, or lay far ahead of the feed's clock",
     {"message_id": "bigint", "published_at": "timestamp_ntz", "batch_id": "bigint"},
 )
 
@@ -80,46 +104,62 @@ FORECASTS = Table(
 def seed(database: Database, valid: DataFrame, live_from: dt.date) -> None:
     """Store the hourly pickups of all dates before the one on which the feed takes over."""
     earlier = valid.where(all_present(PICKUP_ZONE) & (wallclock.date_of(PICKUP) < live_from))
-    database.replace(
-        HISTORY, earlier.groupBy(trip.pickup_zone(), trip.pickup_hour()).agg(trip_count())
-    )
+    history = cut_lineage(earlier.groupBy(trip.pickup_zone(), trip.pickup_hour()).agg(trip_count()))
+    began = history.select(F.percentile("hour_number", _STRAY_SHARE, F.col("trip_count"))).first()
+    filesystem.write_note(database.spark, _note(database, "service_start"), began[0])
+    database.create(LIVE_COUNTS)
+    everything = history.unionByName(database.read(LIVE_COUNTS).select(*_COUNTS))
+    database.replace(WEEK_TOTALS, _in_one_week(everything))
+    database.replace(HISTORY, history)
 
 
 def publish_forecasts(
     messages: DataFrame, database: Database, live_from: dt.date, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `FORECASTS` current, for every hour from `live_from` to the latest message.
+    """Keep `FORECASTS` current, for every hour from `live_from` to the feed's own clock.
 
-    Earlier pickups are left to the history of `seed`. A message dated after tomorrow would start
-    years of forecasts, and goes to `FUTURE_MESSAGES` instead.
+    Earlier pickups are left to the history of `seed`. A stray message dated far ahead would start
+    years of forecasts. It does not move the clock, and is listed in `FUTURE_MESSAGES`.
     """
-    database.create(HISTORY, LIVE_COUNTS, FUTURE_MESSAGES, FORECASTS)
+    database.create(HISTORY, LIVE_COUNTS, WEEK_TOTALS, FUTURE_MESSAGES, FORECASTS)
     is_live = is_valid() & all_present(PICKUP_ZONE) & (wallclock.date_of(PICKUP) >= live_from)
     live = parse_messages(messages, (*RULE_COLUMNS, PICKUP_ZONE)).where(is_live)
     pickups = live.select("message_id", "published_at", trip.pickup_zone(), trip.pickup_hour())
     opening = Period(live_from, live_from).hours.start
-    progress = f"{database.location}/_progress/nowcast_last_hour"
+    progress = _note(database, "last_hour")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tomorrow = dt.date.today() + dt.timedelta(1)
-        is_stray = F.coalesce(F.col("publish_date") > tomorrow, F.lit(True))
+        published = filesystem.read_note(database.spark, progress) or opening
         with sinks.deliveries(database, "nowcast", batch, batch_id) as delivered:
             new = delivered.where("is_new")
-            sinks.append_batch(database, FUTURE_MESSAGES, new.where(is_stray), batch_id)
-            keys = ZONE, "hour_number", "publish_hour", "publish_date"
-            counts = new.where(~is_stray).groupBy(*keys).agg(trip_count())
-            sinks.add_batch(database, LIVE_COUNTS, counts, batch_id, "trip_count")
-            affected, clock = counts.select(F.min(_usable_from()), F.max("publish_hour")).first()
-        published = filesystem.read_note(database.spark, progress) or opening
-        if clock is not None:
-            hours = range(min(affected, published + 1), max(clock + 1, published) + 1)
-            if hours:
-                _publish(database, hours, opening)
-                filesystem.write_note(database.spark, progress, hours[-1])
+            counts = new.dropna(subset="publish_hour").groupBy(ZONE, "hour_number", "publish_hour")
+            usable_date = wallclock.date_of(wallclock.hour_start(_usable_from()))
+            counts = counts.agg(trip_count()).withColumn("usable_date", usable_date)
+            by_hour = counts.groupBy("publish_hour")
+            arrivals = by_hour.agg(F.sum("trip_count"), F.min(_usable_from())).collect()
+            clock = feed_clock(published - 1, {hour: count for hour, count, _ in arrivals})
+            strays = new.where(F.coalesce(F.col("publish_hour") > clock, F.lit(True)))
+            sums = ((LIVE_COUNTS, counts), (WEEK_TOTALS, _in_one_week(counts)))
+            steps = [partial(sinks.add_batch, database, *each, batch_id, _TRIPS) for each in sums]
+            steps.append(partial(sinks.append_batch, database, FUTURE_MESSAGES, strays, batch_id))
+            run_together(database.spark, steps)
+        if hours := range(min([published + 1, *(first for *_, first in arrivals)]), clock + 2):
+            _publish(database, hours, opening)
+            filesystem.write_note(database.spark, progress, hours[-1])
 
     return sinks.for_each_batch(pickups, database, "nowcast", every, update)
 
 
+def feed_clock(clock: int, arrivals: Mapping[int, int]) -> int:
+    """The feed's hour after a batch with so many messages published in each hour."""
+    ahead = sum(arrivals.values())
+    for hour in sorted(arrivals):
+        if hour > clock + _LONGEST_SILENCE and ahead < max(_QUORUM, sum(arrivals.values()) / 2):
+            break
+        clock, ahead = max(clock, hour), ahead - arrivals[hour]
+    return clock
+
+
 def next_hour_forecasts(counts: DataFrame, hours: range, service_start: int) -> DataFrame:
     """The rows of `FORECASTS` for a range of hours, each from the counts known at its issue.
 
@@ -210,13 +250,40 @@ def _city_rhythms(counts: DataFrame, span: range, service_start: int) -> tuple[C
     return F.lit(fits[0])[step], F.lit(fits[1])[step]
 
 
+def _note(database: Database, name: str) -> str:
+    return f"{database.location}/_progress/nowcast_{name}"
+
+
+def _in_one_week(counts: DataFrame) -> DataFrame:
+    """The rows of `WEEK_TOTALS` for some counts."""
+    hour = F.pmod("hour_number", F.lit(demand.WEEK_HOURS)).alias("hour_number")
+    totals = counts.groupBy(ZONE, hour).agg(*added_up(_TRIPS))
+    return totals.withColumn("week_date", wallclock.date_of(wallclock.hour_start("hour_number")))
+
+
+def _counts_for(database: Database, hours: range) -> DataFrame:
+    """Counts that give the same forecasts for these hours as all counts would.
+
+    Only the latest are read one by one. What the totals hold beyond them is too old for any level,
+    so it is put into a single week before them.
+    """
+    first_date = wallclock.day_of_hour(hours.start - _LEAD - 2 * _LEVEL_HOURS)
+    first_hour = Period(first_date, first_date).hours.start
+    history = database.read(HISTORY).where(F.col("hour_number") >= first_hour - _LEAD)
+    live = database.read(LIVE_COUNTS).where(F.col("usable_date") >= first_date)
+    latest = history.unionByName(live, allowMissingColumns=True).select(*_COUNTS, "publish_hour")
+
+    taken_back = latest.select(ZONE, "hour_number", -F.col(_TRIPS))
+    older = _in_one_week(database.read(WEEK_TOTALS).select(*_COUNTS).union(taken_back))
+    shift = (first_hour // demand.WEEK_HOURS - 2) * demand.WEEK_HOURS
+    older = older.withColumn("hour_number", F.col("hour_number") + shift)
+    return latest.unionByName(older, allowMissingColumns=True).select(*_COUNTS, _usable_from())
+
+
 def _publish(database: Database, hours: range, opening: int) -> None:
-    history = database.read(HISTORY)
-    early = F.percentile("hour_number", _STRAY_SHARE, F.col("trip_count"))
-    began = history.select(early).first()[0]
+    began = filesystem.read_note(database.spark, _note(database, "service_start"))
     service_start = opening if began is None else int(began) // 24 * 24
-    both = history.unionByName(database.read(LIVE_COUNTS), allowMissingColumns=True)
-    with cached(both.select(*_COUNTS, _usable_from())) as counts:
+    with cached(_counts_for(database, hours)) as counts:
         forecasts = next_hour_forecasts(counts, hours, service_start)
         is_replaced = wallclock.hour_number("hour_start").between(hours[0], hours[-1])
         database.rewrite_dates(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -84,23 +85,27 @@ def add_batch(
     )
 
 
+def seen_messages(job: str) -> Table:
+    """The table of the ids that a job has handled. Like any other, it can be compacted."""
+    return Table(
+        f"{job}_seen_messages",
+        "The ids of the messages that the job has handled",
+        {"message_id": "bigint", "batch_id": "bigint", "seen_hour": "bigint", "seen_date": "date"},
+        partition_by=("seen_date",),
+        cluster_by=("seen_hour", "message_id"),
+    )
+
+
 @contextmanager
 def deliveries(
     database: Database, job: str, batch: DataFrame, batch_id: int
 ) -> Iterator[DataFrame]:
     """A batch's distinct messages, with their `delivery_count` and whether each `is_new`.
 
-    Each also has its `publish_date` and `publish_hour`. The ids that a job has seen are stored by
-    that hour. A redelivery repeats it, so however late it comes and however long the job has run,
-    only the ids of one hour are needed to recognise it.
+    Each also has its `publish_date` and `publish_hour`. A redelivery repeats them, so however late
+    it comes and however long the job has run, only the ids of one hour are needed to recognise it.
     """
-    seen = Table(
-        f"{job}_seen_messages",
-        "The ids of the messages that the job has handled",
-        {"message_id": "bigint", "batch_id": "bigint", "seen_hour": "bigint"},
-        partition_by=("seen_hour",),
-        cluster_by=("message_id",),
-    )
+    seen = seen_messages(job)
     database.create(seen)
     distinct = batch.groupBy(*batch.columns).agg(F.count("*").alias("delivery_count"))
     times = {
@@ -108,14 +113,17 @@ def deliveries(
         "publish_hour": wallclock.hour_number("published_at"),
     }
     with cached(distinct.withColumns(times)) as arrived:
-        hours = dict(arrived.groupBy("publish_hour").count().collect())
-        is_wanted = F.col("seen_hour").isin(list(hours))
-        if None in hours:
-            is_wanted |= F.col("seen_hour").isNull()
+        hours, dates = [], Counter()
+        for date, hour, count in arrived.groupBy(*times).count().collect():
+            hours.append(hour)
+            dates[date] += count
+        is_wanted = seen.on_dates(dates) & (F.col("seen_hour").isin(hours) | F.isnull("seen_hour"))
         earlier = database.read(seen).where(is_wanted & (F.col("batch_id") < batch_id))
         known = earlier.selectExpr("message_id", "false AS is_new")
         with cached(arrived.join(known, "message_id", "left").fillna({"is_new": True})) as messages:
             yield messages
-            new = messages.where("is_new").selectExpr("message_id", "publish_hour AS seen_hour")
-            grouped = seen.in_ranges(new, hours.values())
+            new = messages.where("is_new").selectExpr(
+                "message_id", "publish_hour AS seen_hour", "publish_date AS seen_date"
+            )
+            grouped = seen.in_ranges(new, dates.values())
             append_batch(database, seen, grouped, batch_id, is_grouped=True)
