@@ -213,7 +213,7 @@ def _with_crowds_cut(
     crowded = groups.where(is_crowded)
     if crowded.isEmpty():
         return groups
-    roles = parts(items.join(summary(crowded.select("node").distinct()), "node", "semi"))
+    roles = parts(items.join(crowded.select("node").distinct(), "node", "semi"))
     cut = crowded.join(roles, "node").withColumn("group", F.xxhash64("group", "part"))
     return groups.where(~is_crowded).unionByName(_unsettled(cut_lineage(cut)))
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm import bag_minhash, linking, tokens
-from tripmart.operators.components import connected_components
 from tripmart.operators.frames import cut_lineage
 
 # Keeps rounding from dropping a pair that lies exactly on the threshold.
@@ -27,8 +26,9 @@ _MARGIN = 1e-9
 def parts(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Rows of `node`, `part` and `is_anchor`. Two matching texts share a part, one as its anchor.
 
-    Texts whose shorter prefixes meet are the anchors of one part. Its other members are the texts
-    whose longer prefixes meet those. A text that can match no other has no row.
+    A text is an anchor of the shingles in its shorter prefix. The shingles that have the same
+    smallest anchor make one part, whose members are the texts with any of them in their longer
+    prefix. So a text is in few parts however long it is, and in none if it can match no other.
     """
 
     def can_match(other_total: Column) -> Column:
@@ -46,16 +46,12 @@ def parts(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     prefixes = placed.where(can_match(threshold * F.col("total")))
     prefixes = cut_lineage(prefixes.withColumn("is_anchor", can_match(F.col("total"))))
 
+    smallest = F.min_by("node", F.col("total") * 2.0**32 + F.hash("node")).alias("part")
     anchored = prefixes.where("is_anchor").groupBy("shingle")
-    anchored = anchored.agg(F.min("node").alias("anchor"), F.min("total").alias("least_total"))
+    anchored = anchored.agg(smallest, F.min("total").alias("least_total"))
     meetings = prefixes.join(linking.summary(anchored), "shingle")
     meetings = meetings.where(can_match(F.col("least_total")))
-    meetings = cut_lineage(meetings.select("node", "anchor", "is_anchor").distinct())
-
-    joined = connected_components(meetings.where("is_anchor").selectExpr("node a", "anchor b"))
-    named = meetings.join(linking.summary(joined.toDF("anchor", "component")), "anchor", "left")
-    part = F.coalesce("component", "anchor").alias("part")
-    return named.groupBy("node", part).agg(F.bool_or("is_anchor").alias("is_anchor"))
+    return meetings.groupBy("node", "part").agg(F.bool_or("is_anchor").alias("is_anchor"))
 
 
 def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
