@@ -75,9 +75,10 @@ def link_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFra
     matcher = partial(_CosineMatcher, threshold=settings.threshold)
     contents = partial(items.join, on="node")
     linked = cut_lineage(linking.link_buckets(buckets, contents, matcher, settings.block_size))
+    linked = _with_least_ids(linked, nodes)
     described = (
         nodes.select("node", "digest", "copies", "least_id")
-        .join(_least_ids(linked, nodes), "node", "left")
+        .join(linked.select("node", "component_id"), "node", "left")
         .join(_links_to_other_nodes(linked, buckets, items, settings), "node", "left")
         .select(
             "digest",
@@ -139,10 +140,11 @@ class _CosineMatcher:
         return others
 
 
-def _least_ids(linked: DataFrame, nodes: DataFrame) -> DataFrame:
-    with_ids = linked.join(nodes.select("node", "least_id"), "node")
-    least = with_ids.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return linked.join(linking.summary(least), "component").select("node", "component_id")
+def _with_least_ids(linked: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes of the components that have several, each with its `component_id`."""
+    with_ids = linked.join(nodes.select("node", "least_id"), "node").groupBy("component")
+    least = with_ids.agg(F.min("least_id").alias("component_id"), F.count("*").alias("nodes"))
+    return linked.join(linking.summary(least.where("nodes > 1")), "component")
 
 
 def _links_to_other_nodes(
@@ -156,8 +158,7 @@ def _links_to_other_nodes(
         links = np.concatenate([is_link @ copies[targets], copies[probes] @ is_link])
         return pa.table({"node": tile["node"].take(ends), "links": links})
 
-    several = linking.summary(linked.groupBy("component").count().where("count > 1"))
-    members = linked.join(several, "component", "semi").withColumnRenamed("component", "group")
+    members = linked.select(F.col("component").alias("group"), "node")
     members = _with_cores(members, items, settings.threshold)
     roles = members.select("group", "node", (~F.col("is_core")).alias("is_probe"))
     roles = _by_bucket_where_cheaper(roles, buckets, settings.block_size // _LEAST_SIZE)
@@ -174,9 +175,9 @@ def _by_bucket_where_cheaper(roles: DataFrame, buckets: DataFrame, tile_rows: in
     """Regroup a component by its buckets, if it fills several tiles and that saves comparisons."""
     comparisons = (F.count_if("is_probe") * (F.count("*") - 1.0)).alias("comparisons")
     large = roles.groupBy("group").agg(comparisons).where(F.col("comparisons") > tile_rows**2)
-    large = linking.summary(large.toDF("group", "whole"))
-    if large.isEmpty():
+    if not large.count():
         return roles
+    large = linking.summary(large.toDF("group", "whole"))
     placed = cut_lineage(roles.join(large, "group").join(buckets, "node"))
     costs = placed.groupBy("group", "whole", "bucket").agg(comparisons)
     totals = costs.groupBy("group", "whole").agg(F.sum("comparisons").alias("by_bucket"))
