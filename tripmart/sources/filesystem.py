@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import hashlib
 import json
 import tempfile
@@ -30,6 +31,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(glob) or [])
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a pattern, in order. The folder is taken literally."""
+    system, target = _locate(spark, folder)
+    entries = system.listStatus(target) if system.exists(target) else []
+    return sorted(fnmatch.filter((status.getPath().getName() for status in entries), pattern))
+
+
 def stamp(spark: SparkSession, path: str) -> str | None:
     """A digest of the names, sizes and times of the data files at a path; None if it is gone."""
     system, target = _locate(spark, path)

@@ -45,8 +45,8 @@ class Warehouse:
 
     def versions(self) -> range:
         """The numbers of all committed versions, from 1."""
-        notes = filesystem.matching(self.spark, f"{self.location}/_versions/*.json")
-        return range(1, int(notes[-1].rpartition("/")[2].removesuffix(".json")) + 1 if notes else 1)
+        notes = filesystem.names_in(self.spark, f"{self.location}/_versions", "*.json")
+        return range(1, int(notes[-1].removesuffix(".json")) + 1 if notes else 1)
 
     def at(self, version: int) -> Snapshot:
         """The tables as of a version. Version 0 has none."""
@@ -74,14 +74,17 @@ class Warehouse:
         used = {folder for snapshot in snapshots for folder in snapshot.all_folders()}
         partly_used = {folder.rpartition("/")[0] for folder in used}
         found = []
-        for write in filesystem.matching(self.spark, f"{self.location}/*/{_WRITE}=*"):
-            is_split = write in partly_used
-            found += filesystem.matching(self.spark, f"{write}/*=*") if is_split else [write]
+        for table in self._inside(self.location, "[!_]*"):
+            for write in self._inside(table, f"{_WRITE}=*"):
+                found += self._inside(write, "*=*") if write in partly_used else [write]
         return [folder for folder in found if folder not in used]
 
     def note_path(self, version: int) -> str:
         return f"{self.location}/_versions/{version:010d}.json"
 
+    def _inside(self, folder: str, pattern: str) -> list[str]:
+        return [f"{folder}/{name}" for name in filesystem.names_in(self.spark, folder, pattern)]
+
 
 class Snapshot:
     """The tables of one version, whatever is committed later.
@@ -228,8 +231,7 @@ class Draft(Snapshot):
         writer.parquet(folder, partitionBy=list(table.partition_by))
         if not table.partition_by:
             return {_WHOLE: [write]}
-        parts = filesystem.matching(self.spark, f"{folder}/*=*")
-        return {part.rpartition("/")[2]: [write] for part in parts}
+        return {part: [write] for part in filesystem.names_in(self.spark, folder, "*=*")}
 
     def _point(self, table: Table, writes: dict[str, list[str]]) -> None:
         self._tables[table.name] = {"columns": dict(self.declared(table).columns), "writes": writes}

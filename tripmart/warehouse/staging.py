@@ -67,7 +67,7 @@ def stage_files(
     """
     loaded = ledger.read(draft)
     outgoing = [loaded.pop(name) for name in {*files, *withdrawn} if name in loaded]
-    incoming = _surveyed(draft, files)
+    incoming = _ledger_entries(draft, files)
     touched = Touched.by([*outgoing, *incoming.values()])
     ledger.write(draft, loaded | incoming)
     restage(draft, touched.dates, files)
@@ -139,7 +139,7 @@ def _staged_rows(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
     return staged.select("*", trip.pickup_date(), *origin)
 
 
-def _surveyed(draft: Draft, files: Mapping[str, DataFrame]) -> dict[str, LoadedFile]:
+def _ledger_entries(draft: Draft, files: Mapping[str, DataFrame]) -> dict[str, LoadedFile]:
     """The ledger's entries for some files. One row per file and date reaches the driver."""
     entries = {name: LoadedFile() for name in files}
     if files:
