@@ -115,6 +115,13 @@ def test_pagerank_of_walks_that_settle_at_once_or_slowly(spark, edges):
     assert_same_rows(rows(ranks), brute_force.pagerank(edges).items())
 
 
+def test_pagerank_of_more_edges_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tripmart.operators.pagerank.BROADCAST_ROW_LIMIT", 0)
+    edges = {(node, 0): node for node in range(1, 30)} | {(0, 1): 1, (1, 2): 5, (2, 40): 1}
+    ranks = pagerank(graph(spark, edges, "source", "target", "weight"))
+    assert_same_rows(rows(ranks), brute_force.pagerank(edges).items())
+
+
 def test_shortest_paths_prefer_fewer_hops_among_equals(spark):
     edges = random_graph(20, 50, [0, 1, 2, 3, 40]) | {(30, 31): 1, (31, 32): 1, (30, 32): 2}
     found = shortest_paths(graph(spark, edges, "source", "target", "cost")).collect()

@@ -1,28 +1,23 @@
-"""PageRank of a weighted, directed graph, by power iteration with one join for each step.
+"""PageRank of a weighted, directed graph, with one join and one aggregate for each step.
 
-Random jumps pass through one extra node, the hub, whose id is null. The walk is then a plain
-Markov chain, so no step needs a total over all nodes, and several steps fit into one job. The next
-job starts from a blend of those steps (reduced rank extrapolation), which saves most of the steps.
+Jumps reach all nodes alike, so the ranks are in proportion to the visits of walkers that start once
+from every node and stop where they would jump. Counting those needs no total over all nodes, so
+several steps fit into one job. The next job starts from a blend of those steps (reduced rank
+extrapolation), which saves most of the steps.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.frames import BROADCAST_ROW_LIMIT, cut_lineage, union_all
-
-_STEPS_PER_JOB = 8
+from tripmart.operators.frames import BROADCAST_ROW_LIMIT, cut_lineage
 
-# A node's rank at the start of a job and after each step, and what each step changes.
-_RANKS = [f"rank_{step}" for step in range(_STEPS_PER_JOB + 1)]
-_CHANGES = [f"({after} - {before})" for before, after in pairwise(_RANKS)]
+_STEPS_PER_JOB = 9
 
-# Waiting at the hub changes no rank. It keeps a walk among dead ends from swinging to and fro.
-_HUB_WAIT = 0.25
+# The visits that a node is about to gain, at the start of a job and after each step.
+_CHANGES = [f"change_{step}" for step in range(_STEPS_PER_JOB + 1)]
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -32,39 +27,56 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     always from a node without edges, it jumps to any node. Nodes are integers. The walk ends when
     a further step would move less than `tolerance` of all rank.
     """
-    edges = cut_lineage(edges)
-    ends = edges.selectExpr("stack(2, source, weight, target, null) AS (node, leaving)")
-    nodes = cut_lineage(ends.groupBy("node").agg(F.sum("leaving").alias("leaving")))
-    count = nodes.count()
-    ranks = nodes.select("node", F.lit(1 / max(count, 1)).alias("rank"))
-    if not count:
-        return ranks
-    moves = cut_lineage(_moves(edges, nodes, count, damping))
-
-    moved = float("inf")
-    while moved >= tolerance:
-        walk = _walk(moves, ranks, count)
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and below 1")
+    moves = cut_lineage(_moves(edges, damping))
+    nodes = moves.where("is_stay").selectExpr("source AS node", "0D AS visits", "1D AS change")
+    if not (count := moves.count()):
+        return nodes.selectExpr("node", "visits AS rank")
+    if count <= BROADCAST_ROW_LIMIT:
+        moves = F.broadcast(moves)
+
+    while True:
+        walk = _walk(moves, nodes)
         # The last step alone is always a choice, so a job never does worse than plain iteration.
-        blends = (_calmest_blend(walk), np.eye(_STEPS_PER_JOB)[-1])
-        changes = walk.select(*(F.sum(F.abs(_blended(_CHANGES, each))) for each in blends)).first()
-        moved, weights = min(zip(changes, blends), key=lambda choice: choice[0])
-        ranks = walk.select("node", _blended(_RANKS[1:], weights).alias("rank"))
-    ranks = ranks.dropna(subset="node")
-    total = ranks.select(F.sum("rank")).first()[0]
-    return ranks.select("node", (F.col("rank") / total).alias("rank"))
-
-
-def _walk(moves: DataFrame, ranks: DataFrame, count: int) -> DataFrame:
-    """Each `node` with the `_RANKS` of one job. Earlier ones ride on its move to itself."""
-    walk = ranks.toDF("node", _RANKS[0])
-    is_small = count * len(_RANKS) < BROADCAST_ROW_LIMIT
-    carried = []
-    for before, after in pairwise(_RANKS):
-        flows = moves.join(F.broadcast(walk) if is_small else walk, F.expr("source <=> node"))
-        carried.append(F.expr(f"nvl(max(if(source <=> target, {before}, null)), 0) AS {before}"))
-        arriving = F.expr(f"sum({before} * share) AS {after}")
-        walk = flows.groupBy(F.col("target").alias("node")).agg(*carried, arriving)
-    return cut_lineage(walk)
+        blends = [_state(each) for each in (_calmest_blend(walk), np.eye(len(_CHANGES))[-1])]
+        sums = (F.array(F.sum(F.abs(change)), F.sum(visits + change)) for visits, change in blends)
+        choices = zip(walk.select(*sums).first(), blends)
+        (moved, total), (visits, change) = min(choices, key=lambda choice: choice[0])
+        if moved < tolerance * total:
+            return walk.select("node", ((visits + change) / total).alias("rank"))
+        nodes = walk.select("node", visits.alias("visits"), change.alias("change"))
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
+    """The `share` that goes from each `source` to a `target`, and one whole stay for each node."""
+    kinds = "false, source, target, weight, true, source, source, null, true, target, target, null"
+    moves = edges.selectExpr(f"stack(3, {kinds}) AS (is_stay, source, target, weight)").distinct()
+    share = damping * F.expr("weight / sum(weight) OVER (PARTITION BY source)")
+    return moves.withColumn("share", F.when(F.col("is_stay"), 1.0).otherwise(share)).drop("weight")
+
+
+def _walk(moves: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `node` with its `visits` so far and the `_CHANGES` of one job.
+
+    The newest amounts follow the edges, and all amounts stay and grow a step older. Every step thus
+    runs the same code, which Spark compiles once, on the same moves, which it sends out once.
+    """
+    amounts = nodes.selectExpr("node", "stack(2, 0, change, 1, visits) AS (age, amount)")
+    is_taken = F.expr("node = source AND (age = 0 OR is_stay)")
+    arrival = F.expr("target AS node"), F.expr("if(is_stay, age + 1, 0) AS age")
+    for _ in range(_STEPS_PER_JOB):
+        flows = amounts.join(moves, is_taken).groupBy(*arrival)
+        amounts = flows.agg(F.expr("sum(amount * share) AS amount"))
+    by_age = enumerate([*reversed(_CHANGES), "visits"])
+    columns = (F.expr(f"sum(if(age = {age}, amount, 0)) AS {name}") for age, name in by_age)
+    return cut_lineage(amounts.groupBy("node").agg(*columns))
+
+
+def _state(weights: np.ndarray) -> tuple[Column, Column]:
+    """A node's visits and coming change in a blend of steps. A step holds all earlier changes."""
+    later = np.cumsum(weights[::-1])[::-1][1:]
+    return F.col("visits") + _blended(_CHANGES[:-1], later), _blended(_CHANGES, weights)
 
 
 def _calmest_blend(walk: DataFrame) -> np.ndarray:
@@ -83,18 +95,3 @@ def _calmest_blend(walk: DataFrame) -> np.ndarray:
 
 def _blended(terms: list[str], weights: np.ndarray) -> Column:
     return F.expr(" + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(weights, terms)))
-
-
-def _moves(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
-    """The chance, `share`, of each step from a `source` to a `target`, the hub included."""
-    hub = F.lit(None).cast("long")
-    along = edges.join(nodes, F.col("source") == F.col("node"))
-    jump = F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping)
-    moves = (
-        along.select("source", "target", damping * F.col("weight") / F.col("leaving")),
-        nodes.select("node", "node", F.lit(0.0)),
-        nodes.select("node", hub, jump),
-        nodes.select(hub, "node", F.lit((1 - _HUB_WAIT) / count)),
-        edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(_HUB_WAIT)),
-    )
-    return union_all(rows.toDF("source", "target", "share") for rows in moves).hint("rebalance")
