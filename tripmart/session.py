@@ -11,6 +11,12 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Streams and iterative jobs run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Compiled code is reused only under the same class name and class loader. By default, each
+    # stage has a name of its own, and each start of a stream a loader of its own.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
