@@ -73,6 +73,17 @@ def test_a_week_of_a_versioned_warehouse(tripmart, tmp_path, capsys):
     assert "|30.5" in printed("sql", "SELECT sum(total_revenue) FROM mart_daily_trips")
 
 
+def test_streamed_corrections_reach_the_catalog_and_the_change_feed(spark, tripmart, tmp_path):
+    change = trip("2023-01-05", correction_id=1, change_type="upsert", issued_at=at("2023-03-01"))
+    write_file(tmp_path / "landing" / "first.parquet", [change], CORRECTION_COLUMNS)
+    views, feed = f"views_{uuid.uuid4().hex}", tmp_path / "feed"
+    assert tripmart("warehouse", "follow", "--landing", tmp_path / "landing") == 0
+    assert tripmart("warehouse", "serve", "--into", views) == 0
+    assert rows(spark.table(f"{views}.mart_daily_trips"), "total_revenue") == [(12,)]
+    assert tripmart("warehouse", "changes", "fact_trips", "--since", 0, "--output", feed) == 0
+    assert rows(spark.read.parquet(str(feed)), "total_amount", "copies") == [(12, 1)]
+
+
 @pytest.mark.parametrize("first", [0, 1])
 def test_a_stream_or_folds_keep_the_daily_mart_but_never_both(spark, tripmart, tmp_path, first):
     write_month(tmp_path / "landing", "2023-01", [trip("2023-01-05")])

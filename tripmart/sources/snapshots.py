@@ -29,7 +29,10 @@ _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE = ""
 
 # A write's folder is named like a partition, which lets one scan read the dates of many writes.
-_WRITE = "write_id"
+WRITE_COLUMN = "write_id"
+
+# Each append adds folders that every reader has to list. After so many, the table is merged.
+MOST_APPENDS = 32
 
 
 class ConflictError(RuntimeError):
@@ -75,10 +78,14 @@ class Warehouse:
         partly_used = {folder.rpartition("/")[0] for folder in used}
         found = []
         for table in self._inside(self.location, "[!_]*"):
-            for write in self._inside(table, f"{_WRITE}=*"):
+            for write in self._inside(table, f"{WRITE_COLUMN}=*"):
                 found += self._inside(write, "*=*") if write in partly_used else [write]
         return [folder for folder in found if folder not in used]
 
+    def folder(self, table: Table) -> str:
+        """The folder of all writes to a table, in whichever version."""
+        return f"{self.location}/{table.name}"
+
     def note_path(self, version: int) -> str:
         return f"{self.location}/_versions/{version:010d}.json"
 
@@ -126,16 +133,16 @@ class Snapshot:
 
         A table that is not stored has no rows, and a column is null in files written without it.
         """
-        folders = self.folders(table, dates)
-        if not folders:
-            return empty_frame(self.spark, table.columns)
-        reader = self.spark.read.schema(ddl({**table.columns, _WRITE: "string"}))
-        scan = reader.option("basePath", f"{self.warehouse.location}/{table.name}")
-        return scan.parquet(*folders).selectExpr(*map(quoted, table.columns))
+        return self._scan(table, self.folders(table, dates))
+
+    def read_unshared(self, table: Table, other: Snapshot) -> DataFrame:
+        """The rows in those folders of a table that another version does not have."""
+        shared = set(other.folders(table))
+        return self._scan(table, [folder for folder in self.folders(table) if folder not in shared])
 
     def create_views(self) -> None:
         """Make every table of this version a temporary view of its name, for SQL."""
-        for table in self._all_tables():
+        for table in self.tables():
             self.read(table).createOrReplaceTempView(table.name)
 
     def folders(self, table: Table, dates: Dates | None = None) -> list[str]:
@@ -149,17 +156,37 @@ class Snapshot:
         ]
 
     def all_folders(self) -> list[str]:
-        return [folder for table in self._all_tables() for folder in self.folders(table)]
+        return [folder for table in self.tables() for folder in self.folders(table)]
+
+    def tables(self) -> list[Table]:
+        """Every table of this version, with its columns and the partitioning that its rows show."""
+        found = []
+        for name, entry in self._tables.items():
+            by_date = {part.partition("=")[0] for part in entry["writes"] if part != _WHOLE}
+            found.append(Table(name, "", entry["columns"], partition_by=tuple(by_date)))
+        return found
 
-    def _all_tables(self) -> list[Table]:
-        return [Table(name, "", entry["columns"]) for name, entry in self._tables.items()]
+    def writes_by_date(self, table: Table) -> list[tuple[str, dt.date | None]]:
+        """The write and date of each folder of a table. Without partitions, every date is None."""
+        return [
+            (write, None if part == _WHOLE else _date(part))
+            for part, writes in sorted(self._writes(table).items())
+            for write in writes
+        ]
+
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, table.columns)
+        reader = self.spark.read.schema(ddl({**table.columns, WRITE_COLUMN: "string"}))
+        scan = reader.option("basePath", self.warehouse.folder(table))
+        return scan.parquet(*folders).selectExpr(*map(quoted, table.columns))
 
     def _writes(self, table: Table) -> dict[str, list[str]]:
         """For each partition, by the name of its folder, the writes that hold its rows."""
         return self._tables.get(table.name, {}).get("writes", {})
 
     def _write_folder(self, table: Table, write: str) -> str:
-        return f"{self.warehouse.location}/{table.name}/{_WRITE}={write}"
+        return f"{self.warehouse.folder(table)}/{WRITE_COLUMN}={write}"
 
 
 class Draft(Snapshot):
@@ -194,7 +221,11 @@ class Draft(Snapshot):
         self._point(table, kept | written)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows as new files."""
+        """Add the rows as new files, or merge them with a table that has had `MOST_APPENDS`."""
+        if any(len(writes) >= MOST_APPENDS for writes in self._writes(table).values()):
+            whole = self.declared(table)
+            merged = self.read(whole).unionByName(table.typed(rows), allowMissingColumns=True)
+            return self.replace(whole, merged)
         stored, written = self._writes(table), self._write(table, rows, is_grouped=False)
         extended = {part: stored.get(part, []) + writes for part, writes in written.items()}
         self._point(table, stored | extended)

@@ -10,8 +10,18 @@ from tripmart.models import dashboard, marts
 from tripmart.models.fact import fact_rows
 from tripmart.sources import monthly_files
 from tripmart.sources.database import Database
-from tripmart.sources.snapshots import Warehouse
-from tripmart.warehouse import backfill, daily_load, history, key_checks, publishing, upkeep
+from tripmart.sources.snapshots import Snapshot, Warehouse
+from tripmart.streaming import inputs
+from tripmart.warehouse import (
+    backfill,
+    changes,
+    daily_load,
+    history,
+    key_checks,
+    publishing,
+    serving,
+    upkeep,
+)
 
 Arguments = argparse.Namespace
 
@@ -44,15 +54,25 @@ def add_commands(
     correct.add_argument("corrections", help="a Parquet table of corrections")
     publish.add_argument("files", nargs="+", help="all source files of the new publication")
     publish.add_argument("--allow", required=True, type=float, help="the share of key failures")
+    roll_back.add_argument("--keep-corrections", action="store_true", help="those merged since")
+
+    follow = add(_follow)
+    follow.add_argument("--landing", required=True, help="the folder in which corrections land")
+    follow.add_argument("--every", help="such as '1 hour'; by default, catch up and stop")
 
     record = add(_record)
     record.add_argument("--trips", help="a Parquet table of all filed trips")
     record.add_argument("--corrections", help="a Parquet table of corrections")
     add(_as_of).add_argument("instant", type=dt.datetime.fromisoformat)
 
-    sql = add(_sql)
+    sql, serve, feed = add(_sql), add(_serve), add(_changes)
     sql.add_argument("statement")
-    sql.add_argument("--version", type=int, help="by default the latest")
+    serve.add_argument("--into", required=True, help="the catalog database of the views")
+    feed.add_argument("table")
+    feed.add_argument("--since", required=True, type=int, help="the version that the reader has")
+    feed.add_argument("--output", required=True, help="a new folder for the changes, as Parquet")
+    for options in (sql, serve, feed):
+        options.add_argument("--version", type=int, help="by default the latest")
     add(_unused).add_argument("--keep", required=True, type=int, help="so many latest versions")
     add(_check)
     add(_log)
@@ -77,6 +97,12 @@ def _correct(database: Database, args: Arguments) -> None:
     upkeep.merge_corrections(Warehouse(database), args.id, corrections)
 
 
+def _follow(database: Database, args: Arguments) -> None:
+    """Merge corrections as their files land, each batch by one commit."""
+    landed = inputs.correction_files(database.spark, args.landing)
+    upkeep.follow_corrections(landed, database, args.every).awaitTermination()
+
+
 def _publish(database: Database, args: Arguments) -> int:
     """Rebuild out of sight, and publish if the key checks allow it. Exits with 1 if refused."""
     decision = publishing.publish(args.files, database, args.allow, args.id)
@@ -86,7 +112,7 @@ def _publish(database: Database, args: Arguments) -> int:
 
 def _roll_back(database: Database, args: Arguments) -> int:
     """Restore what the current publication replaced. Exits with 1 if it replaced nothing."""
-    outcome = publishing.roll_back(database, args.id).outcome
+    outcome = publishing.roll_back(database, args.id, args.keep_corrections).outcome
     print(outcome)
     return int(outcome != publishing.ROLLED_BACK)
 
@@ -120,11 +146,26 @@ def _as_of(database: Database, args: Arguments) -> None:
 
 def _sql(database: Database, args: Arguments) -> None:
     """Run a query over the tables of one version."""
-    warehouse = Warehouse(database)
-    (warehouse.current() if args.version is None else warehouse.at(args.version)).create_views()
+    _chosen(database, args).create_views()
     database.spark.sql(args.statement).show(40, truncate=False)
 
 
+def _serve(database: Database, args: Arguments) -> None:
+    """Show a version's tables as views of a catalog database, without copying them."""
+    switched = serving.serve(_chosen(database, args), Database(database.spark, args.into))
+    print(f"Switched {len(switched)} views")
+
+
+def _changes(database: Database, args: Arguments) -> None:
+    """Write the rows that a table has gained and lost since a version."""
+    since, until = Warehouse(database).at(args.since), _chosen(database, args)
+    tables = {table.name: table for table in (*since.tables(), *until.tables())}
+    if args.table not in tables:
+        raise LookupError(f"Neither version has a table {args.table}")
+    changes.between(tables[args.table], since, until).write.parquet(args.output)
+    print(f"Changes up to version {until.version}")
+
+
 def _log(database: Database, _: Arguments) -> None:
     """List the versions, each with the run that made it."""
     warehouse = Warehouse(database)
@@ -139,3 +180,8 @@ def _unused(database: Database, args: Arguments) -> None:
     kept = [*latest, publishing.replaced_version(warehouse.current())]
     for folder in warehouse.unused_folders(kept):
         print(folder)
+
+
+def _chosen(database: Database, args: Arguments) -> Snapshot:
+    warehouse = Warehouse(database)
+    return warehouse.current() if args.version is None else warehouse.at(args.version)

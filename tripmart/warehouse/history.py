@@ -9,13 +9,15 @@ of a touched date are derived anew from those, which is why the order of arrival
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip, wallclock
-from tripmart.functions.rules import has_fare
+from tripmart.functions.numbers import sum_if
+from tripmart.functions.rules import has_fare, is_valid
 from tripmart.operators.frames import broadcast_if_small, cut_lineage, run_together
 from tripmart.plans import corrections
 from tripmart.schema import PICKUP_ZONE, TRIP_COLUMNS, TRIP_NAME, declared
@@ -85,11 +87,32 @@ def as_of(snapshot: Snapshot, instant: dt.datetime, dates: Dates | None = None)
 
     They equal the filed trips merged with the corrections issued by then, that instant included.
     """
-    then = f"TIMESTAMP_NTZ '{instant.isoformat(' ')}'"
-    has_begun = f"valid_from IS NULL OR valid_from <= {then}"
-    still_holds = f"valid_to IS NULL OR valid_to > {then}"
-    valid = snapshot.read(TRIP_VERSIONS, dates).where(has_begun).where(still_holds)
-    return corrections.CORRECTED_TRIPS.typed(valid)
+    holds = _holds_at(f"TIMESTAMP_NTZ '{instant.isoformat(' ')}'")
+    return corrections.CORRECTED_TRIPS.typed(snapshot.read(TRIP_VERSIONS, dates).where(holds))
+
+
+def settlement(
+    snapshot: Snapshot, days_after: Sequence[int] = (1, 7, 30, 90), dates: Dates | None = None
+) -> DataFrame:
+    """Each pickup date's valid trips and revenue as they stood some days later, and as they stand.
+
+    This shows how long to wait before closing a period's books. The days count from the midnight at
+    which the date began. All instants come from one scan and one aggregate of the history.
+    """
+
+    def figures(holds: Column, prefix: str = "") -> tuple[Column, Column]:
+        trips, revenue = F.count_if(holds), sum_if(holds, "total_amount")
+        return trips.alias(f"{prefix}trip_count"), revenue.alias(f"{prefix}total_revenue")
+
+    def report(days: int) -> Column:
+        holds = _holds_at(f"CAST(date_add(pickup_date, {days:d}) AS timestamp_ntz)")
+        return F.struct(F.lit(days).cast("long").alias("days_after"), *figures(holds))
+
+    by_date = snapshot.read(TRIP_VERSIONS, dates).where(is_valid()).groupBy("pickup_date")
+    reports = F.array(*map(report, days_after)).alias("reports")
+    return by_date.agg(reports, *figures(F.isnull("valid_to"), "latest_")).select(
+        "pickup_date", F.inline("reports"), "latest_trip_count", "latest_total_revenue"
+    )
 
 
 def versions(filed: DataFrame, counting: DataFrame) -> DataFrame:
@@ -118,6 +141,11 @@ def versions(filed: DataFrame, counting: DataFrame) -> DataFrame:
     return later.unionByName(originals, allowMissingColumns=True)
 
 
+def _holds_at(instant: str) -> Column:
+    has_begun = F.expr(f"valid_from IS NULL OR valid_from <= {instant}")
+    return has_begun & F.expr(f"valid_to IS NULL OR valid_to > {instant}")
+
+
 def _counting(changes: DataFrame) -> DataFrame:
     highest = F.max_by(F.struct(*corrections.CHANGE_COLUMNS), "correction_id").alias("highest")
     return changes.groupBy(*TRIP_NAME, "issued_at").agg(highest).select("highest.*")

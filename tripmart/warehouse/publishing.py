@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tripmart.functions.numbers import sum_if, sum_or_zero
 from tripmart.models.tables import FACT_TRIPS, MART_DAILY
 from tripmart.operators.frames import cut_lineage
+from tripmart.plans.corrections import REJECTED_CORRECTIONS
 from tripmart.quality.keys import check_keys
 from tripmart.sources import monthly_files
 from tripmart.sources.database import Database
 from tripmart.sources.snapshots import Draft, Snapshot, Warehouse
 from tripmart.sources.table import Table
-from tripmart.warehouse import ledger, models, staging
+from tripmart.warehouse import changes, ledger, models, staging
 
 log = logging.getLogger(__name__)
 
@@ -94,12 +95,15 @@ def publish(
     return _commit(draft, decisions(draft), decision)
 
 
-def roll_back(database: Database, run_id: str) -> Decision:
+def roll_back(database: Database, run_id: str, keep_corrections: bool = False) -> Decision:
     """Show the tables again that the current publication replaced. No data is written.
 
     Deliveries taken since that publication are undone with it, and can be delivered again. If it
     replaced nothing, it stays. A further rollback goes one publication further back, but a repeat
     of the same run does nothing.
+
+    A stream does not deliver anything twice. With `keep_corrections`, those merged since are applied
+    to the earlier tables in the same commit, which rewrites just their dates.
     """
     warehouse = Warehouse(database)
     draft = warehouse.draft()
@@ -109,7 +113,12 @@ def roll_back(database: Database, run_id: str) -> Decision:
     earlier = warehouse.at(replaced_version(draft))
     if not earlier.is_stored(MART_DAILY):
         return _commit(draft, decided, Decision(run_id, NOTHING_EARLIER))
-    draft.revert(to=earlier, keep=[PUBLICATION_CHECKS])
+    if keep_corrections:
+        since = changes.between(staging.WINNING_CORRECTIONS, earlier, warehouse.at(draft.version))
+        draft.revert(to=earlier, keep=[PUBLICATION_CHECKS, REJECTED_CORRECTIONS])
+        models.refresh(draft, staging.stage_changes(draft, since.where(F.col(changes.COPIES) > 0)))
+    else:
+        draft.revert(to=earlier, keep=[PUBLICATION_CHECKS])
     return _commit(draft, decided, Decision(run_id, ROLLED_BACK))
 
 

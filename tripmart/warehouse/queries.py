@@ -8,13 +8,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.models.tables import STAGED_TRIPS
 from tripmart.operators.frames import union_all
 from tripmart.plans.build import stored_marts
 from tripmart.plans.corrections import CORRECTED_TRIPS
 from tripmart.sources.database import Database
 from tripmart.sources.datasets import by_month, raw_trips, read_table
 from tripmart.sources.snapshots import Snapshot, Warehouse
-from tripmart.warehouse import history, upkeep
+from tripmart.warehouse import changes, history, upkeep
 from tripmart.warehouse.models import Scope
 
 # The first of the months that arrive after the corrections.
@@ -68,6 +69,28 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.current().read(history.TRIP_VERSIONS).drop("pickup_date")
 
 
+def revenue_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each date's trips and revenue as they stood after 1, 7, 30 and 90 days of corrections."""
+    warehouse = Warehouse(Database.scratch(spark))
+    history.record_corrections(warehouse, _corrections(spark, data_dir))
+    return history.settlement(history.record_trips(warehouse, raw_trips(spark, data_dir)))
+
+
+def trip_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the staged trips that are gained and lost by the corrections, and then by a reissue."""
+    warehouse = Warehouse(Database.scratch(spark))
+    upkeep.keep(warehouse, Scope.STAGED)
+    republished = by_month(read_table(spark, data_dir, "reissued_trips"))
+    loaded = upkeep.load_files(warehouse, "months", by_month(raw_trips(spark, data_dir)))
+    corrected = upkeep.merge_corrections(warehouse, "corrections", _corrections(spark, data_dir))
+    reissued = upkeep.load_files(warehouse, "reissue", republished)
+    steps = {"corrections": (loaded, corrected), "reissue": (corrected, reissued)}
+    return union_all(
+        changes.between(STAGED_TRIPS, *versions).select(F.lit(name).alias("delivery"), "*")
+        for name, versions in steps.items()
+    )
+
+
 def _corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_corrections")
 

@@ -80,14 +80,16 @@ def stage_corrections(draft: Draft, delivered: DataFrame) -> Touched:
     Only the dates on which some trip name gets a new winner are rewritten. Stored corrections of
     dates that the delivery does not mention are not read.
     """
-    newest = cut_lineage(corrections.latest_per_trip(corrections.usable(delivered)))
+    merge = partial(stage_changes, draft, corrections.usable(delivered))
+    touched, _ = run_together(draft.spark, (merge, partial(quarantine, draft, delivered)))
+    return touched
 
-    def merge() -> set[dt.date | None]:
-        dates = keep_best(draft, WINNING_CORRECTIONS, newest, corrections.latest_per_trip)
-        restage(draft, dates, {})
-        return dates
 
-    dates, _ = run_together(draft.spark, (merge, partial(quarantine, draft, delivered)))
+def stage_changes(draft: Draft, changes: DataFrame) -> Touched:
+    """Merge corrections that are known to be usable, given in the `CHANGE_COLUMNS`."""
+    newest = cut_lineage(corrections.latest_per_trip(changes))
+    dates = keep_best(draft, WINNING_CORRECTIONS, newest, corrections.latest_per_trip)
+    restage(draft, dates, {})
     return Touched(dates, dates)
 
 

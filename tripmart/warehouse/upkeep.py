@@ -5,7 +5,8 @@ whatever order these came. A run reads its own delivery and the stored dates tha
 
 Each delivery has an id of the caller's choice, such as that of the scheduler's run. The id is
 committed with the tables, and a known one is skipped. So a late retry of an old load cannot put
-back a file that has been republished since.
+back a file that has been republished since. A run that another job overtakes starts again from
+that job's version.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.sources.snapshots import Draft, Snapshot, Warehouse
+from tripmart.sources.database import Database
+from tripmart.sources.snapshots import ConflictError, Draft, Snapshot, Warehouse
+from tripmart.streaming import sinks
 from tripmart.warehouse import models, staging
 from tripmart.warehouse.models import Scope
 
@@ -24,6 +28,9 @@ log = logging.getLogger(__name__)
 
 _NOTE = "deliveries"
 
+# A run gives up when other jobs have committed before it so many times.
+MOST_ATTEMPTS = 5
+
 
 def load_files(
     warehouse: Warehouse,
@@ -36,8 +43,8 @@ def load_files(
     A file replaces, whole, one of its name that was loaded before; `withdrawn` names files to take
     out. Older layouts are conformed. Corrections merged earlier hold for these trips too.
     """
-    change = partial(staging.stage_files, files=files, withdrawn=withdrawn)
-    return _deliver(warehouse, delivery_id, change)
+    change = partial(staging.stage_files, files=files, withdrawn=tuple(withdrawn))
+    return _retried(partial(_deliver, warehouse, delivery_id, change))
 
 
 def merge_corrections(warehouse: Warehouse, delivery_id: str, corrections: DataFrame) -> Snapshot:
@@ -47,7 +54,28 @@ def merge_corrections(warehouse: Warehouse, delivery_id: str, corrections: DataF
     one that is loaded later. If it is an upsert with a fare, its own row takes their place.
     """
     change = partial(staging.stage_corrections, delivered=corrections)
-    return _deliver(warehouse, delivery_id, change)
+    return _retried(partial(_deliver, warehouse, delivery_id, change))
+
+
+def follow_corrections(
+    stream: DataFrame, database: Database, every: str | None = None
+) -> StreamingQuery:
+    """Merge a stream of corrections. Each batch reaches all tables in one commit.
+
+    Batches need no ids, which would pile up: a correction that is known changes nothing, so a
+    replayed batch writes no file and adds no version.
+    """
+    warehouse = Warehouse(database)
+
+    def merge(batch: DataFrame, batch_id: int) -> Snapshot:
+        draft = begin(warehouse)
+        models.refresh(draft, staging.stage_corrections(draft, batch))
+        return draft.commit(f"streamed corrections {batch_id}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _retried(partial(merge, batch, batch_id))
+
+    return sinks.for_each_batch(stream, database, "follow_corrections", every, handle)
 
 
 def keep(warehouse: Warehouse, scope: Scope) -> Snapshot:
@@ -70,6 +98,15 @@ def begin(warehouse: Warehouse) -> Draft:
     return draft
 
 
+def _retried(run: Callable[[], Snapshot]) -> Snapshot:
+    for _ in range(MOST_ATTEMPTS - 1):
+        try:
+            return run()
+        except ConflictError:
+            log.info("Another job has committed first; starting again from its version")
+    return run()
+
+
 def _deliver(
     warehouse: Warehouse, delivery_id: str, change: Callable[[Draft], staging.Touched]
 ) -> Snapshot:
