@@ -1,9 +1,11 @@
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_clashes_survive, documents, prose
+from tests.support import assert_same_rows
 from tripmart.llm import fingerprints
 from tripmart.llm.fingerprints import fingerprint, likeness
 
@@ -52,3 +54,25 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     ).first()
     assert (row[0], row[4], row[5]) == (1, 0, 1)
     assert row[1:4] == pytest.approx((0.9, 0.5, 0.0), abs=0.2)
+
+
+def likeness_by_hand(*texts):
+    a, b = (np.frombuffer(bytes.fromhex(by_hand(text)), ">i2").astype(float) for text in texts)
+    return 1.0 if (a == b).all() else max(a @ b / (np.sqrt((a @ a) * (b @ b)) or 1), 0.0)
+
+
+def test_edits_of_odd_rows_are_compared_as_by_hand(spark):
+    ordered = sorted((doc_id is None, doc_id, text or "") for doc_id, text in ODD_ROWS)
+    expected = []
+    for (_, doc_id, text), (*_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        edited = f"{text}\n{following}"
+        digests = hashlib.sha256(edited.encode()).hexdigest(), by_hand(text), by_hand(edited)
+        near = (float(likeness_by_hand(text, other)) for other in (edited, following))
+        expected.append((doc_id, len(text), *digests, *near))
+
+    def join(text, following):
+        return F.concat_ws("\n", text, following)
+
+    found = fingerprints.compare_edits(documents(spark, ODD_ROWS, with_clashes=True), join)
+    assert_same_rows(map(tuple, found.collect()), expected)
+    assert fingerprints.compare_edits(documents(spark, []), join).isEmpty()

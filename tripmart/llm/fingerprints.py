@@ -11,10 +11,13 @@ A paragraph's count is kept modulo 2^16 too, and nothing here resists a delibera
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.columns import dot, let
+from tripmart.llm.columns import dot, let, text_or_empty
+from tripmart.llm.ordering import with_next
 
 LANES = 128
 MODULUS = 1 << 16
@@ -56,6 +59,33 @@ def likeness(first: Column, second: Column) -> Column:
     )
 
 
+def compare_edits(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+    """How near each fingerprint stays under an edit, and how near it is to the next document's.
+
+    A threshold of likeness has to fall between the two. `edit` makes the new text from a document's
+    own and that of the next by id; see `ordering.with_next`. Every row is compared whole, repeats
+    too, and a null text counts as empty. Other columns are ignored, and no rows give no rows.
+    """
+    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    edited = with_next(with_fingerprints(texts), "text", "fingerprint").select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        edit(F.col("text"), F.col("next.text")).alias("text"),
+        F.col("fingerprint").alias("original"),
+        F.col("next.fingerprint").alias("following"),
+    )
+    original, after_edit = F.col("original"), F.col("fingerprint")
+    return with_fingerprints(edited).select(
+        "doc_id",
+        "n_chars",
+        F.sha2("text", 256).alias("edited_sha256"),
+        to_hex(original).alias("fingerprint"),
+        to_hex(after_edit).alias("edited_fingerprint"),
+        likeness(original, after_edit).alias("near_edited"),
+        likeness(original, F.col("following")).alias("near_next"),
+    )
+
+
 def to_hex(lanes: Column) -> Column:
     """A fingerprint as text, at four lowercase hexadecimal digits a lane."""
     digits = F.transform(lanes, lambda lane: F.substring(F.hex(lane + 3 * MODULUS), -4, 4))

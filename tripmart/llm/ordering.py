@@ -1,18 +1,21 @@
-"""Numbering the rows of a whole table, without a window over all of them."""
+"""Numbering and pairing the rows of a whole table, without a window over all of them."""
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.columns import constant
+from tripmart.llm.columns import constant, spare_name
 from tripmart.operators.frames import cut_lineage
 
 # Spark's increasing ids hold the partition above this many bits, and the row within it below.
 _ROW_BITS = 33
 
+# Documents are paired within two to the power of this many ranges of ids, each by one task.
+_RANGE_BITS = 12
+
 
 def numbered(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
     """The rows with their place in an order, from 0, as the column `name`; and their number.
@@ -28,3 +31,39 @@ def numbered(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFram
     starts = [0, *accumulate(sizes.get(at, 0) for at in range(max(sizes, default=0) + 1))]
     place = constant(starts, "array<bigint>")[part] + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return ranges.withColumn(name, place), starts[-1]
+
+
+def with_next(docs: DataFrame, *carried: str) -> DataFrame:
+    """The documents with the `carried` columns of the one that follows by id, as the struct `next`.
+
+    The first follows the last, so a lone document follows itself. Equal ids are ordered by what is
+    carried, and null ids come last. There is one shuffle and no window over all rows: the first
+    document of each range of ids is also sent, as a guest, to the end of the range before it.
+    """
+    ranges, doc_id = 1 << _RANGE_BITS, F.col("doc_id")
+    shares = constant([at / ranges for at in range(1, ranges)], "array<double>")
+    borders = docs.agg(F.percentile_approx(doc_id, shares, 4 * ranges)).first()[0] or []
+    firsts = docs.dropna(subset="doc_id").groupBy(_rank_among(borders)).agg(F.min(doc_id))
+    heads = sorted(row[1] for row in firsts.collect())
+
+    own, guest, visited = (spare_name(docs, name) for name in ("own", "guest", "range"))
+    homed = docs.withColumn(own, F.nvl2(doc_id, _rank_among(heads), F.lit(len(heads))) - 1)
+    is_head = F.get(constant(heads, "array<bigint>"), F.col(own)) == doc_id
+    before = F.pmod(F.col(own) - 1, F.lit(max(len(heads), 1)))
+    visits = F.when(is_head, F.array(own, before)).otherwise(F.array(own))
+    placed = homed.select("*", F.posexplode(visits).alias(guest, visited))
+    order = Window.partitionBy(visited).orderBy(guest, doc_id.asc_nulls_last(), *carried)
+    following = F.coalesce(F.lead(F.struct(*carried)).over(order), F.struct(*carried))
+    return placed.withColumn("next", following).where(F.col(guest) == 0).drop(own, guest, visited)
+
+
+def _rank_among(ascending: list[int]) -> Column:
+    """How many of the values are at most `doc_id`, by binary search."""
+    values = constant(ascending, "array<bigint>")
+    steps = constant([1 << bit for bit in range(_RANGE_BITS, -1, -1)], "array<int>")
+
+    def advance(rank: Column, step: Column) -> Column:
+        is_passed = F.get(values, rank + step - 1) <= F.col("doc_id")
+        return F.when(is_passed, rank + step).otherwise(rank)
+
+    return F.aggregate(steps, F.lit(0), advance)
