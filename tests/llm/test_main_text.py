@@ -9,10 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import site_pages
 from tests.llm.support import CLASHING, assert_clashes_survive, prose
 from tests.support import plan, rows
 from tripmart.llm import boosting, main_text, page_layouts, queries
 from tripmart.llm.dom import LABEL, Forest
+from tripmart.llm.dom_features import token_score
 from tripmart.sources.datasets import read_table
 
 A, B, C, OTHER = (prose(seed, 55) + "." for seed in range(4))
@@ -69,6 +71,19 @@ def test_layouts_written_by_hand(extractor, name):
     assert extractor.texts([LAYOUTS[name]]) == [f"Title {A} {B} {C}"]
 
 
+@pytest.mark.parametrize("frame", site_pages.FRAMES)
+def test_cluttered_pages_of_common_kinds_of_sites(extractor, frame):
+    pages, articles = zip(*(site_pages.page(frame, seed) for seed in range(200)))
+    assert np.mean(np.array(extractor.texts(list(pages))) == np.array(articles)) >= 0.9
+
+
+def test_words_that_are_run_together_score_as_their_longest_known_end():
+    scores = {".comment": -1, ".text": 0.9, ".widget": -0.8, ".side": -1, ".column": 1, ".ad": -1}
+    expected = {"commentlist": -1, "textwidget": -0.8, "columnwidget": -0.8}
+    expected |= {"side": -0.5, "inside": 0, "address": 0}
+    assert {word: token_score(scores, word) for word in expected} == expected
+
+
 def test_held_out_layouts(extractor):
     pages = [page_layouts.compose(f"held out {at}") for at in range(500)]
     found = extractor.texts([page.replace(f' {LABEL}="1"', "") for page in pages])
@@ -124,6 +139,12 @@ def test_the_trees_learn_what_no_single_feature_tells():
     assert np.mean((trees.log_odds(columns[:, 6000:]) > 0) == labels[6000:]) > 0.96
 
 
+def test_the_trees_tell_rare_values_from_a_common_one_above_them():
+    column = np.concatenate([np.linspace(-1, -0.75, 50), np.zeros(5000)]).astype(np.float32)
+    trees = boosting.fit(column[None], column < 0, count=5, depth=1)
+    assert list(trees.log_odds(column[None]) > 0) == list(column < 0)
+
+
 def test_a_site_s_own_labels_teach_its_own_names(spark):
     def page(seed, label):
         parts = [f'<p class="kern"{label}>{prose(seed, 30)}', f'<p class="rand">{prose(-seed, 30)}']

@@ -35,7 +35,7 @@ class Trees:
 
 
 def fit(
-    columns: np.ndarray, labels: np.ndarray, count: int = 80, depth: int = 6, rate: float = 0.5
+    columns: np.ndarray, labels: np.ndarray, count: int = 120, depth: int = 6, rate: float = 0.3
 ) -> Trees:
     """`count` trees of `depth` levels, at most 8, each a Newton step on the logistic loss."""
     shares = np.arange(_BINS - 1) / (_BINS - 1)
@@ -61,11 +61,17 @@ def fit(
 
 
 def _borders(values: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Thresholds just above some quantiles, halfway to the next value that occurs."""
+    """Thresholds just above some quantiles, halfway to the next value that occurs.
+
+    A value that fills several quantiles also gets one just below it. Otherwise it would share its
+    bin with the rare values beneath, which are often the telling ones.
+    """
     ordered = np.sort(values)
     lower = ordered[(shares * len(ordered)).astype(int)]
     upper = ordered[np.minimum(np.searchsorted(ordered, lower, "right"), len(ordered) - 1)]
-    return (lower + upper) / 2
+    beneath = ordered[np.maximum(np.searchsorted(ordered, lower) - 1, 0)]
+    is_repeated = np.append(lower[:-1] == lower[1:], False)
+    return (lower + np.where(is_repeated, beneath, upper)) / 2
 
 
 def _best_questions(

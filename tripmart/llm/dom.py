@@ -107,6 +107,12 @@ class Forest:
             values, above = combine(values, values[above]), above[above]
         return values
 
+    def is_wrapper(self) -> np.ndarray:
+        """Whether each node is an only child, and has nothing in it but one element."""
+        children = np.bincount(self.parent, self.depth > 0, len(self))
+        first_child_has_children = np.append(children[1:] > 0, False)
+        return (children[self.parent] == 1) & (children == 1) & first_child_has_children
+
     def labels(self) -> np.ndarray:
         """Whether each node holds text that `LABEL` marks as main."""
         return self.subtree_sums(self._is_main) > 0

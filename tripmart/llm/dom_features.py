@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache, partial
 
 import numpy as np
 
@@ -25,12 +26,16 @@ _TAG_GROUPS = {
 }
 _GROUP_OF = {tag: at for at, tags in enumerate(_TAG_GROUPS.values()) for tag in tags}
 
+# The lengths at which a known word is looked for at the start and at the end of an unknown one.
+# Short endings are mostly chance, as "side" is in "inside".
+_PREFIX_LENGTHS, _SUFFIX_LENGTHS = range(3, 16), range(5, 16)
+
 
 def node_features(forest: Forest, token_scores: Mapping[str, float]) -> np.ndarray:
     """One row for each feature and one column for each node.
 
     `token_scores` says how strongly a word of an attribute speaks for main text (up to 1) or
-    against it (down to -1). Other words count as 0.
+    against it (down to -1); see `token_score` for other words.
     """
     group = np.array([_GROUP_OF.get(tag, -1) for tag in forest.tags])
     found = {f"is_{name}": group == at for at, name in enumerate(_TAG_GROUPS)}
@@ -42,6 +47,20 @@ def node_features(forest: Forest, token_scores: Mapping[str, float]) -> np.ndarr
     return np.array(list(found.values()), np.float32)
 
 
+def token_score(token_scores: Mapping[str, float], token: str) -> float:
+    """A word's own score, or else that of the longest known name at either end of it, or 0.
+
+    Sites often run words together, as in "commentlist". Of two equally long names the worse counts.
+    Whole names have a leading dot. A word that is telling only as a whole name gets half its score,
+    as "sidebar" may stand in "left-sidebar" or in "has-sidebar".
+    """
+    if token in token_scores or f".{token}" in token_scores or not token.isalpha():
+        return token_scores.get(token, token_scores.get(f".{token}", 0.0) / 2)
+    ends = [*(token[:n] for n in _PREFIX_LENGTHS), *(token[-n:] for n in _SUFFIX_LENGTHS)]
+    known = [(-len(end), token_scores[f".{end}"]) for end in ends if f".{end}" in token_scores]
+    return min(known, default=(0, 0.0))[1]
+
+
 def _surroundings(forest: Forest, known: dict) -> dict:
     inside = {
         f"in_{name}": forest.along_path(np.maximum, known[f"is_{name}"])
@@ -59,10 +78,11 @@ def _surroundings(forest: Forest, known: dict) -> dict:
 
 def _attributes(forest: Forest, token_scores: Mapping[str, float], known: dict) -> dict:
     worst, best = np.zeros((2, len(forest)))
+    score = cache(partial(token_score, token_scores))
     for node, tokens in enumerate(forest.tokens):
         # The classes of a whole page describe its layout, as in "has-sidebar".
         if tokens and forest.tags[node] not in ("html", "body"):
-            scores = [0.0, *(token_scores.get(token, 0.0) for token in tokens)]
+            scores = [0.0, *map(score, tokens)]
             worst[node], best[node] = min(scores), max(scores)
     return {
         "worst_token": worst,

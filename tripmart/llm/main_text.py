@@ -56,7 +56,9 @@ class Extractor:
     def texts(self, pages: list[str | None]) -> list[str]:
         """`main_text` for the pages of one chunk."""
         forest = Forest(pages)
-        is_kept = decode(forest, self.trees.log_odds(node_features(forest, self.token_scores)))
+        log_odds = self.trees.log_odds(node_features(forest, self.token_scores))
+        # Wrappers share the fate of what they wrap. Many of them would outvote it.
+        is_kept = decode(forest, log_odds * ~forest.is_wrapper())
         kept = [text if keep else "" for text, keep in zip(forest.texts, is_kept)]
         return [" ".join(filter(None, kept[root : forest.end[root]])) for root in forest.roots]
 

@@ -25,19 +25,22 @@ _PARTS = {
     "related": ("aside", "related related-posts recommended more-stories teaser tags share social"),
     "advert": ("aside", "ad ads advert adverts advertisement ad-slot sponsor sponsored promo"),
     "notice": ("dialog", "cookie cookies cookie-banner consent gdpr notice alert popup modal"),
-    "form": ("form", "newsletter subscribe signup search login comment-form"),
+    "appeal": ("aside", "paywall donate membership register cta disclaimer privacy terms"),
+    "form": ("form", "newsletter subscribe signup search login comment-form respond"),
     "comments": ("section", "comments comment-list discussion replies responses reviews feedback"),
-    "comment": ("article", "comment comment-body reply response review"),
+    "comment": ("article", "comment comment-body reply response review thread"),
     "byline": ("footer", "byline meta post-meta author author-bio dateline"),
     "article": ("article", "article post entry story content main-content blog-post"),
     "body": ("section", "article-body entry-content post-content story-body text prose"),
     "main": ("main", "main content primary page-content"),
 }
+_INTERRUPTIONS = ("advert", "notice", "appeal")
 _NEUTRAL_NAMES = "container wrapper wrap inner row col box block section site page item".split()
+_INSERT_NAMES = "footnote footnotes lead intro summary headline highlight quote caption".split()
 _MISLEADING_NAMES = "has-sidebar with-ads content-sidebar-wrap comments-open menu-closed".split()
 
 
-def practice_pages(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """`count` labelled pages in a column `html`, the same for the same seed."""
 
     @F.arrow_udf("string")
@@ -86,7 +89,7 @@ class _Site:
             body += self._if_marked({self._footer: 0.8})
         elif self._happens(0.06):
             self._may_be_short = True
-            return f'<body {LABEL}="1">{self._some({self._title: 0.4})}{self._prose()}</body>'
+            return f"<body>{self._some({self._title: 0.4})}{self._prose()}</body>"
         return f"<html><head></head><body>{body}</body></html>" if self._happens(0.9) else body
 
     def _article(self) -> str:
@@ -96,8 +99,10 @@ class _Site:
             opening = f"<header>{opening}</header>"
         if self._happens(0.35):
             prose = self._part("body", prose)
-        closing = self._if_marked({self._byline: 0.15, self._related: 0.2, self._form: 0.1})
-        if self._is_named and self._happens(0.15):
+        closing = self._if_marked(
+            {self._byline: 0.15, self._related: 0.2, self._form: 0.1, self._menu: 0.1}
+        )
+        if self._is_named and self._happens(0.25):
             closing += self._comments(is_marked=True)
         if self._happens(0.1):
             return self._wrapped(title + self._part("article", prose + closing, is_marked=True))
@@ -117,9 +122,10 @@ class _Site:
             shortest = 1 if self._may_be_short or at % 3 == 0 else 45
             blocks.append(shape.format(f' {LABEL}="1"', self._sentences(shortest, longest)))
             if self._happens(0.15):
-                blocks.append(self._insert().replace(">", f' {LABEL}="1">', 1))
+                name = self._chance.choice(_INSERT_NAMES) * (self._is_named and self._happens(0.3))
+                blocks.append(self._insert().replace(">", f' class="{name}" {LABEL}="1">', 1))
             blocks[-1] += self._if_marked(
-                {self._advert: 0.04, self._related: 0.02, self._notice: 0.01, self._form: 0.01}
+                {self._advert: 0.04, self._related: 0.02, self._notice: 0.03, self._form: 0.01}
             )
         if len(blocks) > 4 and self._happens(0.2):
             tag, step = "section" if self._is_semantic else "div", self._amount(2, 6)
@@ -171,11 +177,13 @@ class _Site:
 
     def _notice(self, is_marked: bool = False) -> str:
         button = "<button>ok</button>" * self._happens(0.5)
-        return self._part("notice", self._remark() + button, is_marked)
+        kind = "appeal" if self._happens(0.3) else "notice"
+        return self._part(kind, self._remark() + button, is_marked)
 
     def _form(self, is_marked: bool = False) -> str:
         fields = f"<label>{self._words(1, 6)}</label><input><button>go</button>"
-        return self._part("form", self._some({self._remark: 0.5}) + fields, is_marked)
+        opening = self._caption() + self._some({self._remark: 0.5})
+        return self._part("form", opening + fields, is_marked)
 
     def _byline(self, is_marked: bool = False) -> str:
         return self._part("byline", self._remark(), is_marked)
@@ -183,10 +191,13 @@ class _Site:
     def _comments(self, is_marked: bool = False) -> str:
         def comment() -> str:
             author = signature.format(self._words(1, 4))
-            said = self._repeat(1, 2, lambda: f"<p>{self._sentences(3, longest)}</p>")
-            return said if is_plain else self._part("comment", author + said, is_marked=True)
+            said = self._repeat(1, 2, lambda: shape.format(self._sentences(3, longest)))
+            said = said if is_plain else self._part("comment", author + said, is_marked=True)
+            return setting.format(said)
 
         signature = self._chance.choice(("<div><a>{}</a></div>", "<b>{}</b>", "<h4>{}</h4>", ""))
+        setting = self._chance.choice(("{}", "{}", "<li>{}</li>", "<blockquote>{}</blockquote>"))
+        shape = self._chance.choice(("<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>"))
         longest, is_plain = 200 if self._is_named else 40, self._is_named and self._happens(0.25)
         if self._is_named and not is_plain and self._happens(0.2):
             return self._repeat(1, 6, comment)
@@ -209,11 +220,15 @@ class _Site:
         semantic_tag, names = _PARTS[kind]
         has_name = self._is_named and (is_marked or self._happens(0.85))
         has_tag = self._is_semantic and (self._happens(0.75) or (is_marked and not has_name))
-        if kind in ("advert", "notice") and (has_name or not is_marked):
+        if kind in _INTERRUPTIONS and (has_name or not is_marked):
             has_tag = has_tag and self._happens(0.2)
-        words = [self._chance.choice(names.split())] * has_name
+        own_prefix = f"{self._chance.getrandbits(20)}-" * self._happens(0.25)
+        words = [own_prefix + self._chance.choice(names.split())] * has_name
         words += [self._chance.choice(_NEUTRAL_NAMES)] * self._happens(0.2)
         tag = semantic_tag if has_tag else "div"
+        if kind in _INTERRUPTIONS and has_name and "<p>" not in content and self._happens(0.3):
+            tag = self._chance.choice(("p", "span", "ins"))
+            return f'<hr><{tag} class="{" ".join(words)}">{content}</{tag}><hr>'
         return f'<{tag} class="{" ".join(words)}">{self._wrapped(content, 0.1)}</{tag}>'
 
     def _wrapped(self, content: str, chance: float = 0.4) -> str:
