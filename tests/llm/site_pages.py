@@ -26,8 +26,10 @@ FRAMES = {
 CLUTTER = {
     "top": (
         '<header><a href="/">{few}</a><nav>{links}</nav></header>',
-        '<div role="banner"><span>{few}</span><p>{some}</p></div><div role="navigation">{links}</div>',
-        '<div role="alertdialog"><p>{many}</p><a href="#">{few}</a></div><ul class="tabs">{items}</ul>',
+        '<div role="banner"><span>{few}</span><p>{some}</p></div>'
+        '<div role="navigation">{links}</div>',
+        '<div role="alertdialog"><p>{many}</p><a href="#">{few}</a></div>'
+        '<ul class="tabs">{items}</ul>',
         '<a class="skip-link" href="#main">{few}</a><div id="top">{links}</div>',
         '<div class="privacy-bar">{many} <button>{few}</button></div>',
     ),
