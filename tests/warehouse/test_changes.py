@@ -28,7 +28,8 @@ def append(warehouse, table, *row):
 
 
 def test_any_two_versions_differ_by_the_count_of_each_row(warehouse):
-    rewrite(warehouse, [MONDAY, TUESDAY, None], [(1.0, MONDAY)] * 3 + [(2.0, TUESDAY), (None, None)])
+    original = [(1.0, MONDAY)] * 3 + [(2.0, TUESDAY), (None, None)]
+    rewrite(warehouse, [MONDAY, TUESDAY, None], original)
     rewrite(warehouse, [MONDAY, FRIDAY], [(1.0, MONDAY), (None, MONDAY), (5.0, FRIDAY)])
     rewrite(warehouse, [TUESDAY, FRIDAY, None], [(2.0, TUESDAY), (None, None), (None, None)])
     held = [Counter(rows(warehouse.at(version).read(FARES))) for version in range(4)]
@@ -60,7 +61,8 @@ def test_shared_folders_are_not_opened_and_rewritten_rows_do_not_show(warehouse)
 def test_many_appends_are_merged_without_showing_as_changes(warehouse, monkeypatch):
     monkeypatch.setattr(snapshots, "MOST_APPENDS", 2)
     wider = LOG.with_columns(remark="string")
-    versions = [append(warehouse, wider, 0, "kept"), *(append(warehouse, LOG, n) for n in (1, 2, 3))]
+    versions = [append(warehouse, wider, 0, "kept")]
+    versions += [append(warehouse, LOG, entry) for entry in (1, 2, 3)]
     assert [len(version.folders(LOG)) for version in versions] == [1, 2, 1, 2]
     assert rows(versions[-1].read(wider)) == [(0, "kept"), (1, None), (2, None), (3, None)]
     assert rows(changes.between(LOG, versions[1], versions[3])) == [(2, 1), (3, 1)]

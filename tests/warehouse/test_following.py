@@ -40,7 +40,7 @@ def test_a_replayed_batch_writes_nothing_and_a_late_correction_undoes_none(
     assert rows(warehouse.current().read(REJECTED_CORRECTIONS), "correction_id") == [(2,)]
 
 
-def test_a_load_that_is_overtaken_starts_again_and_keeps_both_changes(spark, warehouse, monkeypatch):
+def test_an_overtaken_load_starts_again_and_keeps_both_changes(spark, warehouse, monkeypatch):
     upkeep.keep(warehouse, Scope.STAGED)
     upkeep.load_files(warehouse, "mistake", {"wrong": frame(spark, [trip("2023-01-09")])})
 

@@ -19,7 +19,7 @@ COPIES = "copies"
 def between(table: Table, since: Snapshot, until: Snapshot) -> DataFrame:
     """Each row that the versions hold unequally often, with the `copies` gained or, below 0, lost.
 
-    Trips have no key, so a changed row is one that is lost and one that is gained. Rows are compared
+    Trips have no key, so a changed row is one that is lost and another gained. Rows are compared
     in the columns of `table`, and nulls are equal. A row that was only rewritten, or that came and
     went in between, does not show. The versions may be in either order; version 0 has no rows.
     """

@@ -102,7 +102,7 @@ def roll_back(database: Database, run_id: str, keep_corrections: bool = False) -
     replaced nothing, it stays. A further rollback goes one publication further back, but a repeat
     of the same run does nothing.
 
-    A stream does not deliver anything twice. With `keep_corrections`, those merged since are applied
+    A stream delivers nothing twice. With `keep_corrections`, those merged since are applied
     to the earlier tables in the same commit, which rewrites just their dates.
     """
     warehouse = Warehouse(database)

@@ -70,7 +70,7 @@ def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each date's trips and revenue as they stood after 1, 7, 30 and 90 days of corrections."""
+    """Show each date's trips and revenue after 1, 7, 30 and 90 days of corrections."""
     warehouse = Warehouse(Database.scratch(spark))
     history.record_corrections(warehouse, _corrections(spark, data_dir))
     return history.settlement(history.record_trips(warehouse, raw_trips(spark, data_dir)))
