@@ -73,6 +73,21 @@ def test_a_week_of_a_versioned_warehouse(tripmart, tmp_path, capsys):
     assert "|30.5" in printed("sql", "SELECT sum(total_revenue) FROM mart_daily_trips")
 
 
+def test_audited_deliveries_and_the_history_of_an_earlier_version(tripmart, tmp_path, capsys):
+    def deliver(delivery_id, records):
+        write_file(tmp_path / "january.parquet", records, RAW_COLUMNS)
+        words = ("deliver", tmp_path / "january.parquet", "--allow-lost", 0, "--id", delivery_id)
+        return tripmart("warehouse", *words)
+
+    assert tripmart("warehouse", "keep-history") == deliver("first", [trip()]) == 0
+    assert deliver("second", []) == 1
+    assert "too many lost trips" in capsys.readouterr().out
+    assert deliver("second", [trip(total_amount=30.5)]) == 0
+    for version, revenue in ((2, "|12.0 "), (4, "|30.5 ")):
+        tripmart("warehouse", "as-of", "2023-02-01", "--version", version)
+        assert revenue in capsys.readouterr().out
+
+
 def test_streamed_corrections_reach_the_catalog_and_the_change_feed(spark, tripmart, tmp_path):
     change = trip("2023-01-05", correction_id=1, change_type="upsert", issued_at=at("2023-03-01"))
     write_file(tmp_path / "landing" / "first.parquet", [change], CORRECTION_COLUMNS)

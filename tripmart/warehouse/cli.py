@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 from collections.abc import Callable
+from functools import partial
 
 from tripmart.models import dashboard, marts
 from tripmart.models.fact import fact_rows
@@ -13,6 +14,7 @@ from tripmart.sources.database import Database
 from tripmart.sources.snapshots import Snapshot, Warehouse
 from tripmart.streaming import inputs
 from tripmart.warehouse import (
+    audits,
     backfill,
     changes,
     daily_load,
@@ -52,6 +54,9 @@ def add_commands(
     deliver.add_argument("files", nargs="*", help="Parquet files, known by their names")
     deliver.add_argument("--withdraw", nargs="+", default=(), metavar="NAME")
     correct.add_argument("corrections", help="a Parquet table of corrections")
+    for options in (deliver, correct):
+        options.add_argument("--allow", type=float, help="audit: the share of new key failures")
+        options.add_argument("--allow-lost", type=float, help="audit: the share of lost trips")
     publish.add_argument("files", nargs="+", help="all source files of the new publication")
     publish.add_argument("--allow", required=True, type=float, help="the share of key failures")
     roll_back.add_argument("--keep-corrections", action="store_true", help="those merged since")
@@ -63,7 +68,8 @@ def add_commands(
     record = add(_record)
     record.add_argument("--trips", help="a Parquet table of all filed trips")
     record.add_argument("--corrections", help="a Parquet table of corrections")
-    add(_as_of).add_argument("instant", type=dt.datetime.fromisoformat)
+    as_of = add(_as_of)
+    as_of.add_argument("instant", type=dt.datetime.fromisoformat)
 
     sql, serve, feed = add(_sql), add(_serve), add(_changes)
     sql.add_argument("statement")
@@ -71,9 +77,10 @@ def add_commands(
     feed.add_argument("table")
     feed.add_argument("--since", required=True, type=int, help="the version that the reader has")
     feed.add_argument("--output", required=True, help="a new folder for the changes, as Parquet")
-    for options in (sql, serve, feed):
+    for options in (sql, serve, feed, as_of):
         options.add_argument("--version", type=int, help="by default the latest")
     add(_unused).add_argument("--keep", required=True, type=int, help="so many latest versions")
+    add(_keep_history)
     add(_check)
     add(_log)
 
@@ -85,16 +92,18 @@ def _sync(database: Database, args: Arguments) -> None:
         print(f"{month}: {finding.status}")
 
 
-def _deliver(database: Database, args: Arguments) -> None:
-    """Add, replace or withdraw files, and refresh the dates that they touch."""
+def _deliver(database: Database, args: Arguments) -> int:
+    """Add, replace or withdraw files, and refresh their dates. Exits with 1 if an audit refuses."""
     files = monthly_files.read_files(database.spark, args.files)
-    upkeep.load_files(Warehouse(database), args.id, files, args.withdraw)
+    load = partial(upkeep.load_files, Warehouse(database), args.id, files, args.withdraw)
+    return _audited(load, args)
 
 
-def _correct(database: Database, args: Arguments) -> None:
-    """Merge vendors' corrections, and refresh the dates that they touch."""
+def _correct(database: Database, args: Arguments) -> int:
+    """Merge vendors' corrections, and refresh their dates. Exits with 1 if an audit refuses."""
     corrections = database.spark.read.parquet(args.corrections)
-    upkeep.merge_corrections(Warehouse(database), args.id, corrections)
+    merge = partial(upkeep.merge_corrections, Warehouse(database), args.id, corrections)
+    return _audited(merge, args)
 
 
 def _follow(database: Database, args: Arguments) -> None:
@@ -129,6 +138,11 @@ def _check(database: Database, _: Arguments) -> int:
     return int(totals.null_ids + totals.duplicate_ids > 0)
 
 
+def _keep_history(database: Database, _: Arguments) -> None:
+    """Let the history of versions follow every delivery. Run it before the first correction."""
+    upkeep.keep_history(Warehouse(database))
+
+
 def _record(database: Database, args: Arguments) -> None:
     """Record filed trips or a delivery of corrections in the history of versions."""
     warehouse, read = Warehouse(database), database.spark.read.parquet
@@ -140,7 +154,7 @@ def _record(database: Database, args: Arguments) -> None:
 
 def _as_of(database: Database, args: Arguments) -> None:
     """Show the headline figures as they stood at an instant, from the history of versions."""
-    staged = history.as_of(Warehouse(database).current(), args.instant)
+    staged = history.as_of(_chosen(database, args), args.instant)
     dashboard.headline_figures(marts.daily(fact_rows(staged))).show(truncate=False)
 
 
@@ -182,6 +196,18 @@ def _unused(database: Database, args: Arguments) -> None:
         print(folder)
 
 
+def _audited(deliver: Callable[..., Snapshot], args: Arguments) -> int:
+    """Run a delivery within whichever limits the arguments give, and return the exit status."""
+    shares = {"failure_share": args.allow, "lost_share": args.allow_lost}
+    given = {name: share for name, share in shares.items() if share is not None}
+    try:
+        deliver(limits=audits.Limits(**given) if given else None)
+    except audits.RefusedError as refusal:
+        print(refusal)
+        return 1
+    return 0
+
+
 def _chosen(database: Database, args: Arguments) -> Snapshot:
     warehouse = Warehouse(database)
     return warehouse.current() if args.version is None else warehouse.at(args.version)

@@ -25,7 +25,7 @@ from tripmart.sources import filesystem, monthly_files
 from tripmart.sources.database import Database
 from tripmart.sources.lake import Lake
 from tripmart.sources.snapshots import Draft, Warehouse
-from tripmart.warehouse import ledger, models, staging, upkeep
+from tripmart.warehouse import ledger, staging, upkeep
 from tripmart.warehouse.ledger import LoadedFile, Origin
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def load_months(
         if findings[month].status != RESTORED
     }
     unlisted = [n for n, file in loaded.items() if file.origin and file.origin.month not in paths]
-    models.refresh(draft, staging.stage_files(draft, files, withdrawn=unlisted))
+    upkeep.take_files(draft, files, withdrawn=unlisted)
 
     loaded = ledger.read(draft)
     for month, (_, origin) in findings.items():

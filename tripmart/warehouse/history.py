@@ -4,12 +4,16 @@ A filed trip is valid from the beginning until the first correction of its name.
 fare is valid from its issue until the next one. Deletes and upserts without a fare have no row of
 their own but still end one, so all corrections that count are kept beside the history. The periods
 of a touched date are derived anew from those, which is why the order of arrival does not matter.
+
+A history either *follows* the warehouse, and then changes in the same commit as its other tables,
+file by file; or it is *recorded* apart from them, from a table of trips and from corrections.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +25,7 @@ from tripmart.functions.rules import has_fare, is_valid
 from tripmart.operators.frames import broadcast_if_small, cut_lineage, run_together
 from tripmart.plans import corrections
 from tripmart.schema import PICKUP_ZONE, TRIP_COLUMNS, TRIP_NAME, declared
-from tripmart.sources.snapshots import Snapshot, Warehouse
+from tripmart.sources.snapshots import Draft, Snapshot, Warehouse
 from tripmart.sources.table import Dates, Table
 from tripmart.warehouse import staging
 
@@ -44,6 +48,13 @@ TRIP_VERSIONS = Table(
     },
 )
 
+# In a history that follows the warehouse, a filed version names its file.
+SOURCED_VERSIONS = TRIP_VERSIONS.with_columns(source_file="string")
+
+_AS_FILED = replace(
+    TRIP_VERSIONS, columns={**TRIP_COLUMNS, "pickup_date": "date", "source_file": "string"}
+)
+
 COUNTING_CORRECTIONS = Table(
     "counting_corrections",
     "For each trip name and time of issue, the correction with the highest id",
@@ -52,13 +63,50 @@ COUNTING_CORRECTIONS = Table(
     cluster_by=(*TRIP_NAME, "issued_at"),
 )
 
+_NOTE = "history_follows"
+
+
+def is_following(snapshot: Snapshot) -> bool:
+    return _NOTE in snapshot.notes
+
+
+def is_recorded(snapshot: Snapshot) -> bool:
+    return snapshot.is_stored(TRIP_VERSIONS) and not is_following(snapshot)
+
+
+def follow(draft: Draft) -> None:
+    """Let the history follow every delivery from now on, beginning with the staged trips.
+
+    That is too late once corrections have been merged, since what they replaced is gone.
+    """
+    if is_following(draft):
+        return
+    if draft.dates(staging.WINNING_CORRECTIONS) or is_recorded(draft):
+        raise ValueError("A history must follow before anything is corrected or recorded")
+    draft.notes[_NOTE] = True
+    draft.create(SOURCED_VERSIONS)
+    _rewrite(draft, draft.dates(staging.SOURCED_TRIPS), draft.read(staging.SOURCED_TRIPS))
+
+
+def place_files(draft: Draft, dates: Dates, files: Mapping[str, DataFrame]) -> None:
+    """Make the first versions of some dates those of the ledger's files, of which these are new."""
+    _rewrite(draft, dates, staging.filed_rows(draft, _AS_FILED, dates, files))
+
+
+def place_changes(draft: Draft, changes: DataFrame) -> None:
+    """Place usable corrections among the versions, on the dates where one of them newly counts."""
+    counting = cut_lineage(_counting(changes))
+    dates = staging.keep_best(draft, COUNTING_CORRECTIONS, counting, _counting)
+    stored = draft.read(draft.declared(TRIP_VERSIONS), dates)
+    _rewrite(draft, dates, stored.where(F.isnull("valid_from")))
+
 
 def record_trips(warehouse: Warehouse, records: DataFrame) -> Snapshot:
     """Make the records with a fare the first versions, in place of any earlier ones.
 
     Corrections that were recorded before apply to them.
     """
-    draft = warehouse.draft()
+    draft = _recording(warehouse)
     filed = declared(records).where(has_fare()).select("*", trip.pickup_date())
     draft.replace(TRIP_VERSIONS, versions(filed, draft.read(COUNTING_CORRECTIONS)))
     return draft.commit("history of trips")
@@ -69,15 +117,8 @@ def record_corrections(warehouse: Warehouse, delivered: DataFrame) -> Snapshot:
 
     Only dates on which a correction newly counts are rewritten, so a repeat writes nothing.
     """
-    draft = warehouse.draft()
-    changes = cut_lineage(_counting(corrections.usable(delivered)))
-
-    def place() -> None:
-        if dates := staging.keep_best(draft, COUNTING_CORRECTIONS, changes, _counting):
-            filed = draft.read(TRIP_VERSIONS, dates).where(F.col("valid_from").isNull())
-            rows = versions(filed, draft.read(COUNTING_CORRECTIONS, dates))
-            draft.replace_dates(TRIP_VERSIONS, dates, rows)
-
+    draft = _recording(warehouse)
+    place = partial(place_changes, draft, corrections.usable(delivered))
     run_together(draft.spark, (place, partial(staging.quarantine, draft, delivered)))
     return draft.commit("history of corrections")
 
@@ -87,7 +128,7 @@ def as_of(snapshot: Snapshot, instant: dt.datetime, dates: Dates | None = None)
 
     They equal the filed trips merged with the corrections issued by then, that instant included.
     """
-    holds = _holds_at(f"TIMESTAMP_NTZ '{instant.isoformat(' ')}'")
+    holds = _holds_at(_literal(instant))
     return corrections.CORRECTED_TRIPS.typed(snapshot.read(TRIP_VERSIONS, dates).where(holds))
 
 
@@ -100,21 +141,36 @@ def settlement(
     which the date began. All instants come from one scan and one aggregate of the history.
     """
 
-    def figures(holds: Column, prefix: str = "") -> tuple[Column, Column]:
-        trips, revenue = F.count_if(holds), sum_if(holds, "total_amount")
-        return trips.alias(f"{prefix}trip_count"), revenue.alias(f"{prefix}total_revenue")
-
     def report(days: int) -> Column:
         holds = _holds_at(f"CAST(date_add(pickup_date, {days:d}) AS timestamp_ntz)")
-        return F.struct(F.lit(days).cast("long").alias("days_after"), *figures(holds))
+        return F.struct(F.lit(days).cast("long").alias("days_after"), *_figures(holds))
 
     by_date = snapshot.read(TRIP_VERSIONS, dates).where(is_valid()).groupBy("pickup_date")
     reports = F.array(*map(report, days_after)).alias("reports")
-    return by_date.agg(reports, *figures(F.isnull("valid_to"), "latest_")).select(
+    return by_date.agg(reports, *_figures(_is_latest(), "latest_")).select(
         "pickup_date", F.inline("reports"), "latest_trip_count", "latest_total_revenue"
     )
 
 
+def restatement(then: Snapshot, now: Snapshot, instant: dt.datetime) -> DataFrame:
+    """How a report that was made from one version, as of an instant, looks from a later version.
+
+    Each pickup date has its valid trips and revenue as `reported`; as `restated`, for the same
+    instant but with the files and corrections delivered since; and the `latest`, with those issued
+    later too. A date that both versions share is read once.
+    """
+    changed = now.changed_dates(TRIP_VERSIONS, since=then)
+    holds, never = _holds_at(_literal(instant)), F.lit(False)
+    views = ("reported", "restated", "latest")
+    in_earlier = (holds, never, never)
+    in_later = (holds & ~TRIP_VERSIONS.on_dates(changed).eqNullSafe(True), holds, _is_latest())
+    earlier = then.read(TRIP_VERSIONS, changed).withColumns(dict(zip(views, in_earlier)))
+    later = now.read(TRIP_VERSIONS).withColumns(dict(zip(views, in_later)))
+    by_date = earlier.unionByName(later).where(is_valid()).groupBy("pickup_date")
+    figures = by_date.agg(*(each for view in views for each in _figures(F.col(view), f"{view}_")))
+    return figures.where(F.greatest(*(f"{view}_trip_count" for view in views)) > 0)
+
+
 def versions(filed: DataFrame, counting: DataFrame) -> DataFrame:
     """The rows of `TRIP_VERSIONS` for filed trips and the corrections that count.
 
@@ -131,7 +187,8 @@ def versions(filed: DataFrame, counting: DataFrame) -> DataFrame:
     hours = broadcast_if_small(cut_lineage(hours.withColumns(neighbours)))
 
     ends = hours.where("is_earliest").select(*TRIP_NAME, F.col("first_issue").alias("valid_to"))
-    originals = filed.select(*TRIP_COLUMNS, "pickup_date").join(ends, list(TRIP_NAME), "left")
+    undated = filed.drop("correction_id", "valid_from", "valid_to")
+    originals = undated.join(ends, list(TRIP_NAME), "left")
 
     within_hour = Window.partitionBy(*TRIP_NAME, "hour").orderBy("issued_at")
     ordered = issued.withColumn("valid_to", F.lead("issued_at").over(within_hour))
@@ -141,6 +198,32 @@ def versions(filed: DataFrame, counting: DataFrame) -> DataFrame:
     return later.unionByName(originals, allowMissingColumns=True)
 
 
+def _recording(warehouse: Warehouse) -> Draft:
+    draft = warehouse.draft()
+    if is_following(draft):
+        raise ValueError("This history follows the warehouse; deliver trips and corrections to it")
+    return draft
+
+
+def _rewrite(draft: Draft, dates: Dates, filed: DataFrame) -> None:
+    if dates:
+        rows = versions(filed, draft.read(COUNTING_CORRECTIONS, dates))
+        draft.replace_dates(draft.declared(TRIP_VERSIONS), dates, rows)
+
+
+def _figures(holds: Column, prefix: str = "") -> tuple[Column, Column]:
+    trips, revenue = F.count_if(holds), sum_if(holds, "total_amount")
+    return trips.alias(f"{prefix}trip_count"), revenue.alias(f"{prefix}total_revenue")
+
+
+def _literal(instant: dt.datetime) -> str:
+    return f"TIMESTAMP_NTZ '{instant.isoformat(' ')}'"
+
+
+def _is_latest() -> Column:
+    return F.isnull("valid_to")
+
+
 def _holds_at(instant: str) -> Column:
     has_begun = F.expr(f"valid_from IS NULL OR valid_from <= {instant}")
     return has_begun & F.expr(f"valid_to IS NULL OR valid_to > {instant}")

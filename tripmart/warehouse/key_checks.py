@@ -7,13 +7,15 @@ version that was checked last, whichever job changed them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import sum_if, sum_or_zero
 from tripmart.models.tables import FACT_TRIPS
 from tripmart.sources.snapshots import Snapshot, Warehouse
-from tripmart.sources.table import Table
+from tripmart.sources.table import Dates, Table
 from tripmart.warehouse.models import update_summary
 
 TRIP_ID_CHECKS = Table(
@@ -38,13 +40,29 @@ def check_changed_dates(warehouse: Warehouse, run_number: int | None = None) ->
     results of dates without trips are dropped. If no date has changed, nothing is read or written.
     """
     draft = warehouse.draft()
-    dates = draft.changed_dates(FACT_TRIPS, since=warehouse.at(draft.notes.get(_NOTE, 0)))
-    if dates:
-        run = F.lit(draft.version if run_number is None else run_number)
+    update(draft, draft.version, run_number)
+    return draft.commit("key checks")
+
+
+def update(draft: Draft, version: int, run_number: int | None = None) -> None:
+    """Check the changed dates of a draft, whose fact table is or will be that of `version`."""
+    if dates := _unchecked_dates(draft):
+        run = F.lit(version if run_number is None else run_number)
         results = failures_by_date(draft.read(FACT_TRIPS, dates)).withColumn("checked_in_run", run)
         update_summary(draft, TRIP_ID_CHECKS, dates, results)
-        draft.notes[_NOTE] = draft.version
-    return draft.commit("key checks")
+        draft.notes[_NOTE] = version
+
+
+def results_of(snapshot: Snapshot, dates: Dates) -> DataFrame:
+    """`failures_by_date` of some dates. Trips are read only where no stored result is current."""
+    unchecked = _unchecked_dates(snapshot).intersection(dates)
+    fresh = failures_by_date(snapshot.read(FACT_TRIPS, unchecked))
+    return fresh.unionByName(stored_results(snapshot, set(dates) - unchecked))
+
+
+def stored_results(snapshot: Snapshot, dates: Dates) -> DataFrame:
+    """`failures_by_date` of some dates, as of their last check."""
+    return snapshot.read(TRIP_ID_CHECKS).where(FACT_TRIPS.on_dates(dates)).drop("checked_in_run")
 
 
 def failures_by_date(fact: DataFrame) -> DataFrame:
@@ -62,3 +80,8 @@ def totals(snapshot: Snapshot) -> DataFrame:
     """The stored results added up: one row, with the figures of a check of the whole table."""
     names = ("trip_count", "null_ids", "duplicate_ids")
     return snapshot.read(TRIP_ID_CHECKS).select(*(sum_or_zero(name).alias(name) for name in names))
+
+
+def _unchecked_dates(snapshot: Snapshot) -> set[dt.date | None]:
+    checked = snapshot.warehouse.at(snapshot.notes.get(_NOTE, 0))
+    return snapshot.changed_dates(FACT_TRIPS, since=checked)

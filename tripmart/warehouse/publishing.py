@@ -9,8 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from fractions import Fraction
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import sum_if, sum_or_zero
@@ -22,7 +22,7 @@ from tripmart.sources import monthly_files
 from tripmart.sources.database import Database
 from tripmart.sources.snapshots import Draft, Snapshot, Warehouse
 from tripmart.sources.table import Table
-from tripmart.warehouse import changes, ledger, models, staging
+from tripmart.warehouse import audits, changes, history, ledger, models, staging, upkeep
 
 log = logging.getLogger(__name__)
 
@@ -77,14 +77,13 @@ def publish(
     if run_id in decisions(draft):
         return decisions(draft)[run_id]
     files = monthly_files.read_files(database.spark, paths)
-    models.refresh(draft, staging.stage_files(draft, files, withdrawn=ledger.read(draft)))
+    upkeep.take_files(draft, files, withdrawn=ledger.read(draft))
     models.widen(draft, models.Scope.MARTS)
 
     checks = cut_lineage(check_keys(draft))
     failures = checks.select(sum_if(F.col("table_name") == FACT_TRIPS.name, "failures")).first()[0]
     trips = draft.read(MART_DAILY).select(sum_or_zero("trip_count")).first()[0]
-    # In doubles, 0.29 * 100 is less than 29.
-    is_fit = failures <= Fraction(str(allowed_share)) * trips
+    is_fit = audits.is_within(failures, allowed_share, trips)
     decision = Decision(run_id, PUBLISHED if is_fit else REFUSED, trips, failures, allowed_share)
     if is_fit:
         draft.notes[_PUBLICATION] = {"run_id": run_id, "replaces": draft.version}
@@ -104,6 +103,9 @@ def roll_back(database: Database, run_id: str, keep_corrections: bool = False) -
 
     A stream delivers nothing twice. With `keep_corrections`, those merged since are applied
     to the earlier tables in the same commit, which rewrites just their dates.
+
+    A history that follows the warehouse goes back with it, and follows on. One that is recorded
+    apart was never published, so it stays, as do all audits.
     """
     warehouse = Warehouse(database)
     draft = warehouse.draft()
@@ -113,12 +115,12 @@ def roll_back(database: Database, run_id: str, keep_corrections: bool = False) -
     earlier = warehouse.at(replaced_version(draft))
     if not earlier.is_stored(MART_DAILY):
         return _commit(draft, decided, Decision(run_id, NOTHING_EARLIER))
+    latest = warehouse.at(draft.version)
+    draft.revert(to=earlier, keep=_outlasting_tables(latest, keep_corrections))
+    if history.is_following(latest):
+        history.follow(draft)
     if keep_corrections:
-        since = changes.between(staging.WINNING_CORRECTIONS, earlier, warehouse.at(draft.version))
-        draft.revert(to=earlier, keep=[PUBLICATION_CHECKS, REJECTED_CORRECTIONS])
-        models.refresh(draft, staging.stage_changes(draft, since.where(F.col(changes.COPIES) > 0)))
-    else:
-        draft.revert(to=earlier, keep=[PUBLICATION_CHECKS])
+        upkeep.take_changes(draft, _corrections_between(earlier, latest))
     return _commit(draft, decided, Decision(run_id, ROLLED_BACK))
 
 
@@ -137,6 +139,23 @@ def decisions(snapshot: Snapshot) -> dict[str, Decision]:
     return {entry["run_id"]: Decision(**entry) for entry in snapshot.notes.get(_DECISIONS, [])}
 
 
+def _outlasting_tables(latest: Snapshot, keep_corrections: bool) -> list[Table]:
+    """The tables that a rollback leaves as they are."""
+    tables = [PUBLICATION_CHECKS, audits.DELIVERY_AUDITS]
+    if history.is_recorded(latest):
+        tables += [history.TRIP_VERSIONS, history.COUNTING_CORRECTIONS]
+    if keep_corrections or history.is_recorded(latest):
+        tables.append(REJECTED_CORRECTIONS)
+    return tables
+
+
+def _corrections_between(earlier: Snapshot, latest: Snapshot) -> DataFrame:
+    """The corrections gained since a version. A history also has those that are superseded."""
+    is_following = history.is_following(latest)
+    table = history.COUNTING_CORRECTIONS if is_following else staging.WINNING_CORRECTIONS
+    return changes.between(table, earlier, latest).where(F.col(changes.COPIES) > 0)
+
+
 def _commit(draft: Draft, earlier: dict[str, Decision], decision: Decision) -> Decision:
     draft.notes[_DECISIONS] = list(map(asdict, [*earlier.values(), decision]))
     draft.commit(f"run {decision.run_id}: {decision.outcome}")

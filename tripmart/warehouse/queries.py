@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
+from contextlib import suppress
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +17,7 @@ from tripmart.plans.corrections import CORRECTED_TRIPS
 from tripmart.sources.database import Database
 from tripmart.sources.datasets import by_month, raw_trips, read_table
 from tripmart.sources.snapshots import Snapshot, Warehouse
-from tripmart.warehouse import changes, history, upkeep
+from tripmart.warehouse import audits, changes, history, upkeep
 from tripmart.warehouse.models import Scope
 
 # The first of the months that arrive after the corrections.
@@ -23,6 +25,11 @@ _LATE_MONTH = "2023-03"
 
 _HISTORY_DELIVERIES = 3
 
+# The instant as of which the months before the late one were first reported.
+_CLOSING = dt.datetime(2023, 3, 1)
+
+_LIMITS = audits.Limits(failure_share=0.15, lost_share=0.1)
+
 
 def warehouse_upkeep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the marts after a load, corrections, a new month, a reissue and a backfill in turn."""
@@ -91,6 +98,48 @@ def trip_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audited_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the audits of the republished files, offered beside the old ones and in their place."""
+    warehouse = Warehouse(Database.scratch(spark))
+    upkeep.keep(warehouse, Scope.FACT)
+    upkeep.load_files(warehouse, "months", by_month(raw_trips(spark, data_dir)))
+    republished = by_month(read_table(spark, data_dir, "reissued_trips"))
+    misnamed = {f"reissued/{month}": rows for month, rows in republished.items()}
+    for delivery_id, files in (("double load", misnamed), ("reissue", republished)):
+        with suppress(audits.RefusedError):
+            upkeep.load_files(warehouse, delivery_id, files, limits=_LIMITS)
+    return warehouse.current().read(audits.DELIVERY_AUDITS).drop("version")
+
+
+def history_upkeep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every version of every trip, kept through new months, corrections and a reissue."""
+    _, latest = _followed(spark, data_dir)
+    return latest.read(history.SOURCED_VERSIONS).drop("pickup_date")
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each date as it was reported when February closed, as restated, and as it stands."""
+    return history.restatement(*_followed(spark, data_dir), _CLOSING)
+
+
+def _followed(spark: SparkSession, data_dir: str) -> tuple[Snapshot, Snapshot]:
+    """A warehouse with history after the first months and corrections, and after all the rest."""
+    warehouse = Warehouse(Database.scratch(spark))
+    upkeep.keep(warehouse, Scope.STAGED)
+    upkeep.keep_history(warehouse)
+    months, corrections = by_month(raw_trips(spark, data_dir)), _corrections(spark, data_dir)
+    first_months = {month: rows for month, rows in months.items() if month < _LATE_MONTH}
+    late_months = {month: rows for month, rows in months.items() if month >= _LATE_MONTH}
+    republished = by_month(read_table(spark, data_dir, "reissued_trips"))
+    *early, late = _by_arrival(corrections, 2) or [corrections]
+
+    then = upkeep.load_files(warehouse, "first months", first_months)
+    if early:
+        then = upkeep.merge_corrections(warehouse, "early corrections", *early)
+    upkeep.load_files(warehouse, "late months and reissue", late_months | republished)
+    return then, upkeep.merge_corrections(warehouse, "late corrections", late)
+
+
 def _corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_corrections")
 

@@ -101,6 +101,16 @@ def restage(draft: Draft, dates: Dates, files: Mapping[str, DataFrame]) -> None:
     if not dates:
         return
     table = draft.declared(SOURCED_TRIPS)
+    rows = filed_rows(draft, table, dates, files)
+    if draft.folders(WINNING_CORRECTIONS, dates):
+        rows = corrections.with_winners(rows, draft.read(WINNING_CORRECTIONS, dates))
+    draft.replace_dates(table, dates, rows)
+
+
+def filed_rows(
+    draft: Draft, table: Table, dates: Dates, files: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The trips of `files`, and those that a table holds of the ledger's others on some dates."""
     others = {
         name: file
         for name, file in ledger.read(draft).items()
@@ -108,10 +118,7 @@ def restage(draft: Draft, dates: Dates, files: Mapping[str, DataFrame]) -> None:
     }
     stored = draft.read(table, Touched.by(others.values()).dates.intersection(dates))
     kept = stored.where(F.col("source_file").isin(list(others)))
-    rows = union_all([kept, *(table.typed(_staged_rows(draft, *each)) for each in files.items())])
-    if draft.folders(WINNING_CORRECTIONS, dates):
-        rows = corrections.with_winners(rows, draft.read(WINNING_CORRECTIONS, dates))
-    draft.replace_dates(table, dates, rows)
+    return union_all([kept, *(table.typed(_staged_rows(draft, *each)) for each in files.items())])
 
 
 def keep_best(

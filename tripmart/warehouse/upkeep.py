@@ -7,6 +7,9 @@ Each delivery has an id of the caller's choice, such as that of the scheduler's
 committed with the tables, and a known one is skipped. So a late retry of an old load cannot put
 back a file that has been republished since. A run that another job overtakes starts again from
 that job's version.
+
+A delivery that comes with `limits` is audited before its commit; see `audits`. The id of a refused
+one stays free, so the same run can be retried with a mended file.
 """
 
 from __future__ import annotations
@@ -18,10 +21,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.operators.frames import run_together
+from tripmart.plans.corrections import usable
 from tripmart.sources.database import Database
 from tripmart.sources.snapshots import ConflictError, Draft, Snapshot, Warehouse
 from tripmart.streaming import sinks
-from tripmart.warehouse import models, staging
+from tripmart.warehouse import audits, history, models, staging
+from tripmart.warehouse.audits import Limits
 from tripmart.warehouse.models import Scope
 
 log = logging.getLogger(__name__)
@@ -37,24 +43,27 @@ def load_files(
     delivery_id: str,
     files: Mapping[str, DataFrame],
     withdrawn: Iterable[str] = (),
+    limits: Limits | None = None,
 ) -> Snapshot:
     """Load files by name, and return the resulting version.
 
     A file replaces, whole, one of its name that was loaded before; `withdrawn` names files to take
     out. Older layouts are conformed. Corrections merged earlier hold for these trips too.
     """
-    change = partial(staging.stage_files, files=files, withdrawn=tuple(withdrawn))
-    return _retried(partial(_deliver, warehouse, delivery_id, change))
+    change = partial(take_files, files=files, withdrawn=tuple(withdrawn))
+    return _retried(partial(_deliver, warehouse, delivery_id, change, limits))
 
 
-def merge_corrections(warehouse: Warehouse, delivery_id: str, corrections: DataFrame) -> Snapshot:
+def merge_corrections(
+    warehouse: Warehouse, delivery_id: str, corrections: DataFrame, limits: Limits | None = None
+) -> Snapshot:
     """Merge vendors' corrections, quarantine the unusable ones, and return the resulting version.
 
     The correction of a trip name that was issued last removes every filed trip of that name, also
     one that is loaded later. If it is an upsert with a fare, its own row takes their place.
     """
-    change = partial(staging.stage_corrections, delivered=corrections)
-    return _retried(partial(_deliver, warehouse, delivery_id, change))
+    change = partial(take_corrections, delivered=corrections)
+    return _retried(partial(_deliver, warehouse, delivery_id, change, limits))
 
 
 def follow_corrections(
@@ -69,7 +78,7 @@ def follow_corrections(
 
     def merge(batch: DataFrame, batch_id: int) -> Snapshot:
         draft = begin(warehouse)
-        models.refresh(draft, staging.stage_corrections(draft, batch))
+        take_corrections(draft, batch)
         return draft.commit(f"streamed corrections {batch_id}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -85,6 +94,35 @@ def keep(warehouse: Warehouse, scope: Scope) -> Snapshot:
     return draft.commit(f"keep {scope.name.lower()}")
 
 
+def keep_history(warehouse: Warehouse) -> Snapshot:
+    """Keep every version of every trip from now on, in step with all other tables."""
+    draft = begin(warehouse)
+    history.follow(draft)
+    return draft.commit("keep history")
+
+
+def take_files(
+    draft: Draft, files: Mapping[str, DataFrame], withdrawn: Iterable[str] = ()
+) -> staging.Touched:
+    """Bring every table that a draft keeps in step with new, replaced and withdrawn files."""
+    touched = staging.stage_files(draft, files, withdrawn)
+    _refresh(draft, touched, partial(history.place_files, draft, touched.dates, files))
+    return touched
+
+
+def take_corrections(draft: Draft, delivered: DataFrame) -> staging.Touched:
+    """Bring every table that a draft keeps in step with a delivery of corrections."""
+    touched = staging.stage_corrections(draft, delivered)
+    _refresh(draft, touched, partial(history.place_changes, draft, usable(delivered)))
+    return touched
+
+
+def take_changes(draft: Draft, changes: DataFrame) -> None:
+    """The same for corrections that are known to be usable, given in the `CHANGE_COLUMNS`."""
+    touched = staging.stage_changes(draft, changes)
+    _refresh(draft, touched, partial(history.place_changes, draft, changes))
+
+
 def deliveries(snapshot: Snapshot) -> dict[str, int]:
     """The id of each delivery that a version holds, with the version that first held it."""
     return snapshot.notes.get(_NOTE, {})
@@ -98,6 +136,13 @@ def begin(warehouse: Warehouse) -> Draft:
     return draft
 
 
+def _refresh(draft: Draft, touched: staging.Touched, place_in_history: Callable[[], None]) -> None:
+    steps = [partial(models.refresh, draft, touched)]
+    if history.is_following(draft):
+        steps.append(place_in_history)
+    run_together(draft.spark, steps)
+
+
 def _retried(run: Callable[[], Snapshot]) -> Snapshot:
     for _ in range(MOST_ATTEMPTS - 1):
         try:
@@ -108,14 +153,18 @@ def _retried(run: Callable[[], Snapshot]) -> Snapshot:
 
 
 def _deliver(
-    warehouse: Warehouse, delivery_id: str, change: Callable[[Draft], staging.Touched]
+    warehouse: Warehouse,
+    delivery_id: str,
+    change: Callable[[Draft], staging.Touched],
+    limits: Limits | None,
 ) -> Snapshot:
     draft = begin(warehouse)
     if delivery_id in deliveries(draft):
         log.info("Delivery %s is in the warehouse already", delivery_id)
     else:
         touched = change(draft)
-        models.refresh(draft, touched)
+        if limits:
+            audits.enforce(draft, delivery_id, limits)
         draft.notes[_NOTE] = deliveries(draft) | {delivery_id: draft.version + 1}
         log.info("Delivery %s rewrites %d dates", delivery_id, len(touched.dates))
     return draft.commit(f"delivery {delivery_id}")
