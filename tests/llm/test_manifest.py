@@ -75,3 +75,27 @@ def test_an_audit_names_each_difference_and_sees_through_a_forged_entry(spark, t
         (99, "unlisted"),
     ]
     assert report.count() == 41
+
+
+def test_an_entry_that_is_dropped_or_repeated_shows_although_all_proofs_hold(spark):
+    content = corpus({"a": 3, "b": 1})
+    built = manifest.build(spark.createDataFrame(content, SCHEMA))
+    stored = spark.createDataFrame(built.toArrow())
+    root, is_first = stored.first().root, F.col("doc_id") == content[0][0]
+    shortened = stored.where(~is_first)
+    report = manifest.audit(spark.createDataFrame(content[1:], SCHEMA), shortened, root)
+    assert rows(report, "status") == [("intact",)] * 3
+    assert manifest.is_complete(stored, root)
+    for forged in (shortened, stored.union(stored.where(is_first)), stored.limit(0)):
+        assert not manifest.is_complete(forged, root)
+
+
+def test_a_new_root_needs_only_the_changed_sources(spark):
+    def subroots(content):
+        return manifest.subroots(manifest.leaves_of(spark.createDataFrame(content, SCHEMA)))
+
+    kept, added = corpus({None: 17, "😀": 2, "b": 1}), corpus({"\uffff": 3, "": 1})
+    sources = subroots(kept).union(subroots(added))
+    entries = list(merkle.entries(kept + added))
+    assert dict(rows(sources, "source", "subroot")) == {each[0][1]: each[2] for each in entries}
+    assert manifest.root_of(sources) == entries[0][3]

@@ -46,7 +46,12 @@ def build(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 
     A null differs from an empty text, and a long text is hashed whole. Other columns are ignored.
     """
-    return with_proofs(docs.select("doc_id", "source", leaf_digest(fields).alias("leaf")))
+    return with_proofs(leaves_of(docs, fields))
+
+
+def leaves_of(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Each document's `doc_id`, `source` and `leaf`."""
+    return docs.select("doc_id", "source", leaf_digest(fields).alias("leaf"))
 
 
 def with_proofs(leaves: DataFrame) -> DataFrame:
@@ -57,20 +62,8 @@ def with_proofs(leaves: DataFrame) -> DataFrame:
     by digest, and each repeated row is a leaf of its own. A lone leaf is its own subroot. No rows
     give no rows. Other columns pass through, unless they have the name of an added one.
     """
-    rows = leaves.drop(*_ADDED)
-    rows = cut_lineage(rows.select("source", "doc_id", F.struct("*").alias("row")))
-    placed, _ = numbered(rows, "place", "source", "doc_id", "row.leaf")
-    # The place of a source's first leaf names its tree, and puts the trees in order.
-    trees = placed.groupBy("source").agg(F.min("place").alias("tree"), F.count("*").alias("width"))
-    trees = cut_lineage(trees)
-    bottom = join_null_safe(placed, trees, ["source"]).selectExpr(
-        "tree", "place - tree AS index", "width", "row.leaf AS node", "row"
-    )
-    lower = _levels(bottom, trees.agg(F.max("width")).first()[0] or 0)
-
-    subroots, count = numbered(lower[-1].selectExpr("tree AS below", "node"), "index", "below")
-    upper = _levels(subroots.withColumns({"tree": F.lit(0), "width": F.lit(count)}), count)
-
+    _, lower = _source_trees(leaves.drop(*_ADDED))
+    upper = _top_tree(lower[-1].selectExpr("tree AS below", "node"))
     root = upper[-1].withColumns({"root": F.col("node"), "proof": F.array().cast(_PROOF_TYPE)})
     tops = _handed_down(root, upper[:-1], ["root"]).selectExpr(
         "below AS tree", "0L AS index", "node AS subroot", "root", "proof"
@@ -78,6 +71,32 @@ def with_proofs(leaves: DataFrame) -> DataFrame:
     return _handed_down(tops, lower[:-1], ["subroot", "root"]).select("row.*", *_ADDED)
 
 
+def subroots(leaves: DataFrame) -> DataFrame:
+    """Each `source` of some leaves or of a manifest, with its `n_docs` and recomputed `subroot`.
+
+    No proofs are made. Sources do not depend on each other, so a new release needs this only for
+    those that have changed, and `root_of` for them together with the stored rows of the others.
+    """
+    trees, levels = _source_trees(leaves.select("doc_id", "source", "leaf"))
+    tops = levels[-1].selectExpr("tree", "node AS subroot")
+    return trees.join(tops, "tree").selectExpr("source", "width AS n_docs", "subroot")
+
+
+def root_of(sources: DataFrame) -> str | None:
+    """The root over rows of `source` and `subroot`; None if there are none."""
+    top = _top_tree(sources.selectExpr("source AS below", "subroot AS node"))[-1].first()
+    return top and top["node"]
+
+
+def is_complete(manifest: DataFrame, root: str | None) -> bool:
+    """Whether a manifest lists exactly the leaves under a trusted root.
+
+    A proof only shows that its own leaf belongs. It still holds after other rows have been taken
+    out of the manifest, or its own has been repeated.
+    """
+    return root_of(subroots(manifest)) == root
+
+
 def fold(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and a proof lead to. It is the true one only for the true leaf."""
     return F.aggregate(proof, leaf, lambda node, step: _digest(step["left"], node, step["right"]))
@@ -96,6 +115,7 @@ def audit(
 
     It is `unlisted` or `missing` if only the copy or only the manifest has the id, `intact` if the
     id's rows are exactly those that the manifest proves, repeats included, and else `altered`.
+    Rows that both have lost cannot be named, so ask `is_complete` of an untrusted manifest.
     """
     is_proven = fold(F.col("leaf"), F.col("proof")).eqNullSafe(root).cast("int")
     found = docs.select("doc_id", leaf_digest(fields), F.lit(1), F.lit(0), F.lit(0))
@@ -116,6 +136,25 @@ def _digest(*parts: Column) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
+def _source_trees(leaves: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The `tree` and `width` of each `source`, and the levels. The lowest has each leaf's `row`."""
+    rows = cut_lineage(leaves.select("source", "doc_id", F.struct("*").alias("row")))
+    placed, _ = numbered(rows, "place", "source", "doc_id", "row.leaf")
+    # The place of a source's first leaf names its tree, and puts the trees in order.
+    trees = placed.groupBy("source").agg(F.min("place").alias("tree"), F.count("*").alias("width"))
+    trees = cut_lineage(trees)
+    bottom = join_null_safe(placed, trees, ["source"]).selectExpr(
+        "tree", "place - tree AS index", "width", "row.leaf AS node", "row"
+    )
+    return trees, _levels(bottom, trees.agg(F.max("width")).first()[0] or 0)
+
+
+def _top_tree(nodes: DataFrame) -> list[DataFrame]:
+    """The levels of the one tree whose leaves are each `node`, in the order of `below`."""
+    placed, count = numbered(nodes, "index", "below")
+    return _levels(placed.withColumns({"tree": F.lit(0), "width": F.lit(count)}), count)
+
+
 def _levels(bottom: DataFrame, widest: int) -> list[DataFrame]:
     """The levels of some trees, up to one that has a single node for each. There are at least two.
 
