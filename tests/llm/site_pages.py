@@ -64,8 +64,8 @@ CLUTTER = {
 }
 
 
-def page(frame: str, seed: int) -> tuple[str, str]:
-    """A page in one of the `FRAMES`, and its main text."""
+def page(frame: str, seed: int, frames=FRAMES, choices=CLUTTER) -> tuple[str, str]:
+    """A page in one of the frames, and its main text."""
     chance = random.Random(f"{frame} {seed}")
 
     def words(least: int, most: int) -> str:
@@ -81,6 +81,6 @@ def page(frame: str, seed: int) -> tuple[str, str]:
     title, paragraphs = words(2, 10), [words(5, 90) for _ in range(chance.choice((1, 2, 4, 12)))]
     blocks = [f"<h1>{title}</h1>", *(f"<p>{paragraph}</p>" for paragraph in paragraphs)]
     cut = chance.randint(2, len(blocks))
-    places = {place: clutter(shapes) for place, shapes in CLUTTER.items()}
-    body = FRAMES[frame].format(first="".join(blocks[:cut]), rest="".join(blocks[cut:]), **places)
+    places = {place: clutter(shapes) for place, shapes in choices.items()}
+    body = frames[frame].format(first="".join(blocks[:cut]), rest="".join(blocks[cut:]), **places)
     return f"<!DOCTYPE html><html><body>{body}</body></html>", " ".join([title, *paragraphs])

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm import site_pages
+from tests.llm import foreign_pages, site_pages
 from tests.llm.support import CLASHING, assert_clashes_survive, prose
 from tests.support import plan, rows
 from tripmart.llm import boosting, main_text, page_layouts, queries
@@ -77,6 +77,25 @@ def test_cluttered_pages_of_common_kinds_of_sites(extractor, frame):
     assert np.mean(np.array(extractor.texts(list(pages))) == np.array(articles)) >= 0.9
 
 
+def test_cluttered_pages_whose_classes_tell_nothing(extractor):
+    frames, clutter = foreign_pages.FRAMES, foreign_pages.CLUTTER
+    cases = itertools.product(frames, range(200))
+    pages, articles = zip(*(site_pages.page(*case, frames, clutter) for case in cases))
+    assert np.mean(np.array(extractor.texts(list(pages))) == np.array(articles)) >= 0.9
+
+
+@pytest.mark.parametrize(
+    ("element", "expected"),
+    [
+        ("<user-comments>", ("user", "comments", ".user-comments")),
+        ('<div data-testid="Promo" data-ad-slot=7>', ("promo", "ad", ".promo", ".ad")),
+        (f'<div {LABEL}="1" data-comments=5>', ()),
+    ],
+)
+def test_what_names_an_element_besides_its_class(element, expected):
+    assert Forest([element]).tokens[1] == expected
+
+
 def test_words_that_are_run_together_score_as_their_longest_known_end():
     scores = {".comment": -1, ".text": 0.9, ".widget": -0.8, ".side": -1, ".column": 1, ".ad": -1}
     expected = {"commentlist": -1, "textwidget": -0.8, "columnwidget": -0.8}

@@ -35,7 +35,7 @@ class Trees:
 
 
 def fit(
-    columns: np.ndarray, labels: np.ndarray, count: int = 120, depth: int = 6, rate: float = 0.3
+    columns: np.ndarray, labels: np.ndarray, count: int = 200, depth: int = 6, rate: float = 0.2
 ) -> Trees:
     """`count` trees of `depth` levels, at most 8, each a Newton step on the logistic loss."""
     shares = np.arange(_BINS - 1) / (_BINS - 1)

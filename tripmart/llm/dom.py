@@ -56,7 +56,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?|\Z", re.I) for name in _NOT_MARKUP}
-_NAMING = ("class", "id", "role", "itemprop", "aria-label")
+# Attributes that say what an element is. Sites with generated classes often keep the data- ones.
+_NAMING = (
+    "class id role itemprop aria-label rel data-component data-module data-role data-testid".split()
+)
+_ADVERT_SETTINGS = frozenset(("data-ad", "data-ad-client", "data-ad-slot", "data-ad-unit"))
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _PADDED_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
@@ -242,12 +246,15 @@ class _Parser:
 def _describe(tag: str, raw_attributes: str) -> tuple[tuple[str, ...], bool, str | None]:
     """An element's names, whole and word by word; whether it is hidden; and its label.
 
+    A custom element is also named by its tag, and one that has an advert's settings is an "ad".
     A whole page that is hidden waits for a script to show it, so it counts as visible.
     """
-    if not raw_attributes:
+    is_custom = "-" in tag
+    if not raw_attributes and not is_custom:
         return (), False, None
     found = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(raw_attributes)}
-    names = " ".join([found[name] for name in _NAMING if name in found])
+    implied = [tag] * is_custom + ["ad"] * (not _ADVERT_SETTINGS.isdisjoint(found))
+    names = " ".join([found[name] for name in _NAMING if name in found] + implied)
     is_hidden = "hidden" in found or bool(_INVISIBLE.search(found.get("style", "")))
     is_hidden = is_hidden and tag not in ("html", "body")
     tokens = _NAME_PART.findall(names) + [f".{name}" for name in names.split()]

@@ -127,16 +127,21 @@ class _Site:
             blocks[-1] += self._if_marked(
                 {self._advert: 0.04, self._related: 0.02, self._notice: 0.03, self._form: 0.01}
             )
-        if len(blocks) > 4 and self._happens(0.2):
-            tag, step = "section" if self._is_semantic else "div", self._amount(2, 6)
+            blocks[-1] += self._some({self._unmarked_box: 0.03})
+        if len(blocks) > (1 if self._is_semantic else 4) and self._happens(0.25):
+            tag, least = ("section", 1) if self._is_semantic else ("div", 2)
+            step, between = self._amount(least, 6), {self._advert: 0.1, self._form: 0.1}
             groups = ("".join(blocks[at : at + step]) for at in range(0, len(blocks), step))
-            blocks = [f"<{tag}>{group}</{tag}>" for group in groups]
+            blocks = [f"<{tag}>{group}</{tag}>{self._if_marked(between)}" for group in groups]
         return "".join(blocks)
 
     def _insert(self) -> str:
         def row() -> str:
             return f"<tr>{self._repeat(2, 4, lambda: f'<td>{self._words(1, 6)}</td>')}</tr>"
 
+        def citation() -> str:
+            return f"<li><a>{self._words(2, 12)}</a></li>"
+
         kinds = (
             lambda: f"<h2>{self._words(1, 10)}</h2>",
             lambda: f"<h3>{self._words(1, 10)}</h3>",
@@ -145,9 +150,17 @@ class _Site:
             lambda: f"<pre>{self._words(2, 60)}</pre>",
             lambda: f"<figure><img><figcaption>{self._words(2, 20)}</figcaption></figure>",
             lambda: f"<table>{self._repeat(1, 4, row)}</table>",
+            lambda: f"<ol>{self._repeat(1, 5, citation)}</ol>",
+            lambda: f"<p><a>{self._words(1, 12)}</a></p>",
+            lambda: f"<div><pre>{self._words(2, 60)}</pre><button>copy</button></div>",
         )
         return self._chance.choice(kinds)()
 
+    def _unmarked_box(self) -> str:
+        """An interruption that only its fields or its links tell from the article."""
+        fields = self._some({self._remark: 0.8}) + self._fields()
+        return f"<div>{self._caption()}{self._chance.choice((fields, self._links(10)))}</div>"
+
     def _menu(self, is_marked: bool = False) -> str:
         return self._part("menu", self._links(3), is_marked)
 
@@ -181,9 +194,12 @@ class _Site:
         return self._part(kind, self._remark() + button, is_marked)
 
     def _form(self, is_marked: bool = False) -> str:
-        fields = f"<label>{self._words(1, 6)}</label><input><button>go</button>"
         opening = self._caption() + self._some({self._remark: 0.5})
-        return self._part("form", opening + fields, is_marked)
+        return self._part("form", opening + self._fields(), is_marked)
+
+    def _fields(self) -> str:
+        label = f"<label>{self._words(1, 6)}</label>" * self._happens(0.6)
+        return label + "<input>" + "<button>go</button>" * self._happens(0.7)
 
     def _byline(self, is_marked: bool = False) -> str:
         return self._part("byline", self._remark(), is_marked)
