@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmart.sources.filesystem import scratch_folder, shared_folder
 
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 # A million rows of a few numbers each take some tens of megabytes on every executor.
@@ -88,11 +89,25 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+def in_batches(sizes: Mapping[Key, int], most: float) -> list[list[Key]]:
+    """The keys in order, cut into runs whose sizes add up to `most`. A larger one stands alone."""
+    batches, total = [], 0
+    for key, size in sizes.items():
+        if not batches or total + size > most:
+            batches.append([])
+            total = 0
+        batches[-1].append(key)
+        total += size
+    return batches
+
+
+def run_together(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int = _CONCURRENT_JOBS
+) -> list[Result]:
     """Run independent steps at the same time, so that a small one does not idle the cluster.
 
     Returns their results in order. If a step fails, the others finish before its error is raised.
     """
-    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

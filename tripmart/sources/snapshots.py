@@ -12,11 +12,13 @@ import copy
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
-from typing import Any
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.operators.frames import empty_frame, join_null_safe
+from tripmart.operators.frames import empty_frame, join_null_safe, run_together
 from tripmart.schema import ddl, quoted
 from tripmart.sources import filesystem
 from tripmart.sources.database import Database
@@ -34,6 +36,16 @@ WRITE_COLUMN = "write_id"
 # Each append adds folders that every reader has to list. After so many, the table is merged.
 MOST_APPENDS = 32
 
+# Enough to keep the cores busy while one piece ends. Each may hold a broadcast of its own.
+_PIECES_AT_ONCE = 3
+
+
+class Piece(NamedTuple):
+    """Rows for a write of their own; see `Table.laid_out`. The columns that they lack are null."""
+
+    rows: DataFrame
+    is_grouped: bool = False
+
 
 class ConflictError(RuntimeError):
     """Another job has committed since a draft was begun."""
@@ -211,14 +223,22 @@ class Draft(Snapshot):
 
         The rows may be made from the table itself. Other dates keep their files.
         """
-        if not dates:
-            return
-        replaced = {_partition(table, date) for date in dates}
-        written = self._write(table, rows, is_grouped)
-        if strays := written.keys() - replaced:
-            raise ValueError(f"{table.name} was given rows of other dates: {sorted(strays)}")
-        kept = {part: each for part, each in self._writes(table).items() if part not in replaced}
-        self._point(table, kept | written)
+        if dates:
+            self._point_dates(table, dates, [self._write(table, rows, is_grouped)])
+
+    def replace_pieces(self, table: Table, dates: Dates, pieces: Iterable[Piece]) -> None:
+        """Make the rows of all pieces together the content of these dates.
+
+        This way, rows that already lie by date need not be shuffled along with those that do not.
+        """
+
+        def write(piece: Piece) -> dict[str, list[str]]:
+            absent = {name: F.lit(None) for name in table.columns.keys() - piece.rows.columns}
+            return self._write(table, piece.rows.withColumns(absent), piece.is_grouped)
+
+        if dates:
+            steps = (partial(write, piece) for piece in pieces)
+            self._point_dates(table, dates, run_together(self.spark, steps, _PIECES_AT_ONCE))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows as new files, or merge them with a table that has had `MOST_APPENDS`."""
@@ -264,6 +284,17 @@ class Draft(Snapshot):
             return {_WHOLE: [write]}
         return {part: [write] for part in filesystem.names_in(self.spark, folder, "*=*")}
 
+    def _point_dates(
+        self, table: Table, dates: Dates, written: Iterable[dict[str, list[str]]]
+    ) -> None:
+        replaced = {_partition(table, date) for date in dates}
+        stored = {part: each for part, each in self._writes(table).items() if part not in replaced}
+        for writes in written:
+            if strays := writes.keys() - replaced:
+                raise ValueError(f"{table.name} was given rows of other dates: {sorted(strays)}")
+            stored |= {part: stored.get(part, []) + each for part, each in writes.items()}
+        self._point(table, stored)
+
     def _point(self, table: Table, writes: dict[str, list[str]]) -> None:
         self._tables[table.name] = {"columns": dict(self.declared(table).columns), "writes": writes}
 

@@ -20,10 +20,11 @@ from tripmart.functions.rules import has_fare, is_valid
 from tripmart.operators.frames import cut_lineage, run_together, union_all
 from tripmart.plans import corrections
 from tripmart.schema import TRIP_COLUMNS, TRIP_NAME, declared
-from tripmart.sources.snapshots import Draft, Snapshot
+from tripmart.sources.snapshots import Draft, Piece, Snapshot
 from tripmart.sources.table import Dates, Table
 from tripmart.warehouse import ledger
 from tripmart.warehouse.ledger import LoadedFile
+from tripmart.warehouse.matching import Match
 
 # A staged row has either the name of its file or the id of the correction that wrote it.
 SOURCED_TRIPS = corrections.CORRECTED_TRIPS.with_columns(source_file="string")
@@ -36,6 +37,8 @@ WINNING_CORRECTIONS = Table(
     cluster_by=TRIP_NAME,
 )
 
+_UNCORRECTED = Match(WINNING_CORRECTIONS, lambda winners: winners.select(*TRIP_NAME), "left_anti")
+
 
 class Touched(NamedTuple):
     """The dates whose staged trips a change rewrote, and those where it concerned valid ones."""
@@ -96,15 +99,42 @@ def stage_changes(draft: Draft, changes: DataFrame) -> Touched:
 def restage(draft: Draft, dates: Dates, files: Mapping[str, DataFrame]) -> None:
     """Write some dates anew, taking the trips of `files` from them and all others from the table.
 
-    The files' rows must all lie on these dates. A date that no other file reaches is not read.
+    The files' rows must all lie on these dates. A date that no other file reaches is not read, and
+    the stored trips are not shuffled.
     """
     if not dates:
         return
     table = draft.declared(SOURCED_TRIPS)
-    rows = filed_rows(draft, table, dates, files)
+    pieces = filed_pieces(draft, table, dates, files, _UNCORRECTED)
     if draft.folders(WINNING_CORRECTIONS, dates):
-        rows = corrections.with_winners(rows, draft.read(WINNING_CORRECTIONS, dates))
-    draft.replace_dates(table, dates, rows)
+        pieces.append(Piece(corrected_rows(draft, dates), is_grouped=True))
+    draft.replace_pieces(table, dates, pieces)
+
+
+def corrected_rows(snapshot: Snapshot, dates: Dates) -> DataFrame:
+    """The staged rows of some dates that are the winning corrections' own."""
+    winners = snapshot.read(WINNING_CORRECTIONS, dates)
+    return corrections.CORRECTED_TRIPS.typed(winners.where(corrections.adds_row()))
+
+
+def filed_pieces(
+    draft: Draft, table: Table, dates: Dates, files: Mapping[str, DataFrame], match: Match
+) -> list[Piece]:
+    """The trips of `files`, and those that a table holds of the ledger's others, after a join."""
+    others = {
+        name: file
+        for name, file in ledger.read(draft).items()
+        if name not in files and not file.dates.isdisjoint(dates)
+    }
+
+    def kept(batch: Dates) -> DataFrame:
+        return draft.read(table, batch).where(F.col("source_file").isin(list(others)))
+
+    pieces = match.stored(draft, Touched.by(others.values()).dates.intersection(dates), kept)
+    if not files:
+        return pieces
+    arrived = union_all(table.typed(_staged_rows(draft, *each)) for each in files.items())
+    return [match.arrived(draft, dates, arrived), *pieces]
 
 
 def filed_rows(
