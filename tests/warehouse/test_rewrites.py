@@ -1,12 +1,14 @@
 """What a delivery moves, writes and derives anew of the trips that are stored already."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, data_files, frame, plan, rows, trip
+from tests.support import assert_same_rows, at, data_files, frame, plan, rows, trip
 from tests.warehouse.support import JANUARY, correction, delivery, merged
 from tripmart.schema import TRIP_COLUMNS, declared
 from tripmart.sources.table import Table
-from tripmart.warehouse import matching, upkeep
+from tripmart.warehouse import history, matching, serving, upkeep
+from tripmart.warehouse.history import TRIP_VERSIONS
 from tripmart.warehouse.models import Scope
 from tripmart.warehouse.staging import SOURCED_TRIPS
 
@@ -52,6 +54,16 @@ def assert_staged(snapshot, records, changes):
     assert_same_rows(rows(snapshot.read(SOURCED_TRIPS), *TRIP_COLUMNS), rows(expected))
 
 
+def assert_history(snapshot, changes):
+    assert snapshot.read(TRIP_VERSIONS).count() == len(RECORDS) + sum(
+        change["change_type"] == "upsert" for change in changes
+    )
+    for instant in map(at, ("2023-01-10", "2023-01-31", "2023-03-01")):
+        expected = merged(RECORDS, (each for each in changes if each["issued_at"] <= instant))
+        found = rows(history.as_of(snapshot, instant), *TRIP_COLUMNS)
+        assert_same_rows(found, rows(declared(frame(snapshot.spark, expected))))
+
+
 def test_stored_trips_are_shuffled_only_on_a_date_with_too_many_corrections(
     spark, warehouse, writes
 ):
@@ -71,3 +83,26 @@ def test_stored_trips_are_shuffled_only_on_a_date_with_too_many_corrections(
     strays = [trip(PICKUPS[10]), trip(PICKUPS[11]), trip(PICKUPS[21]), trip(PICKUPS[30])]
     assert_staged(load(warehouse, "strays", strays), RECORDS + strays, [*CHANGES, third])
     assert shuffled_rows(writes, SOURCED_TRIPS) == 2
+
+
+def test_a_following_history_writes_only_the_corrected_trips(spark, database, warehouse):
+    upkeep.keep(warehouse, Scope.STAGED)
+    upkeep.keep_history(warehouse)
+    load(warehouse)
+    latest = upkeep.merge_corrections(warehouse, "first", delivery(spark, *CHANGES))
+    written = data_files(warehouse.folder(TRIP_VERSIONS))
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 5 + 4
+    assert_history(latest, CHANGES)
+
+    serving.serve(latest, database)
+    served = spark.table(database.full_name(TRIP_VERSIONS))
+    assert rows(served, *TRIP_VERSIONS.columns) == rows(latest.read(TRIP_VERSIONS))
+
+    draft = warehouse.draft()
+    draft.replace(SOURCED_TRIPS, draft.read(SOURCED_TRIPS))
+    mixed = draft.commit("filed and corrected trips in the same files")
+    unused = tuple(warehouse.unused_folders([]))
+    assert unused and not any(each.startswith(unused) for each in mixed.folders(TRIP_VERSIONS))
+    superseded = correction(5, PICKUPS[0], "2023-01-20", total_amount=30.0)
+    latest = upkeep.merge_corrections(warehouse, "second", delivery(spark, superseded))
+    assert_history(latest, [*CHANGES, superseded])

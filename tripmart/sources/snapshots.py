@@ -3,7 +3,8 @@
 Every write goes to a new Parquet folder, which is never changed afterwards. A version is one small
 note that names the folders of each table, date by date. So a job writes each date that it touches
 once and out of sight, and then shows all of its work at once by adding a note. A stopped job has
-changed nothing, and an old version stays readable.
+changed nothing, and an old version stays readable. Tables that hold the same rows can name the same
+folders.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import copy
 import datetime as dt
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import Any, NamedTuple
@@ -18,7 +20,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.frames import empty_frame, join_null_safe, run_together
+from tripmart.operators.frames import empty_frame, join_null_safe, run_together, union_all
 from tripmart.schema import ddl, quoted
 from tripmart.sources import filesystem
 from tripmart.sources.database import Database
@@ -41,10 +43,14 @@ _PIECES_AT_ONCE = 3
 
 
 class Piece(NamedTuple):
-    """Rows for a write of their own; see `Table.laid_out`. The columns that they lack are null."""
+    """Rows for a write of their own; see `Table.laid_out`. The columns that they lack are null.
+
+    A `label` tells what kind of rows they are, for tables that `share` that kind.
+    """
 
     rows: DataFrame
     is_grouped: bool = False
+    label: str = ""
 
 
 class ConflictError(RuntimeError):
@@ -186,19 +192,31 @@ class Snapshot:
             for write in writes
         ]
 
+    def labelled_dates(self, table: Table) -> set[dt.date | None]:
+        """The dates that were written wholly in labelled pieces."""
+        return {_date(part) for part, each in self._writes(table).items() if all(map(_label, each))}
+
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, table.columns)
-        reader = self.spark.read.schema(ddl({**table.columns, WRITE_COLUMN: "string"}))
-        scan = reader.option("basePath", self.warehouse.folder(table))
-        return scan.parquet(*folders).selectExpr(*map(quoted, table.columns))
+        by_owner = defaultdict(list)
+        for folder in folders:
+            by_owner[folder.rpartition(f"/{WRITE_COLUMN}=")[0]].append(folder)
+        schema = ddl({**table.columns, WRITE_COLUMN: "string"})
+        scans = (
+            self.spark.read.schema(schema).option("basePath", owner).parquet(*owned)
+            for owner, owned in by_owner.items()
+        )
+        return union_all(scans).selectExpr(*map(quoted, table.columns))
 
     def _writes(self, table: Table) -> dict[str, list[str]]:
         """For each partition, by the name of its folder, the writes that hold its rows."""
         return self._tables.get(table.name, {}).get("writes", {})
 
     def _write_folder(self, table: Table, write: str) -> str:
-        return f"{self.warehouse.folder(table)}/{WRITE_COLUMN}={write}"
+        """A write that is shared with another table is named after that table, as `table/write`."""
+        owner, _, name = write.rpartition("/")
+        return f"{self.warehouse.location}/{owner or table.name}/{WRITE_COLUMN}={name}"
 
 
 class Draft(Snapshot):
@@ -234,12 +252,23 @@ class Draft(Snapshot):
 
         def write(piece: Piece) -> dict[str, list[str]]:
             absent = {name: F.lit(None) for name in table.columns.keys() - piece.rows.columns}
-            return self._write(table, piece.rows.withColumns(absent), piece.is_grouped)
+            return self._write(table, piece.rows.withColumns(absent), piece.is_grouped, piece.label)
 
         if dates:
             steps = (partial(write, piece) for piece in pieces)
             self._point_dates(table, dates, run_together(self.spark, steps, _PIECES_AT_ONCE))
 
+    def share(self, table: Table, dates: Dates, owner: Table, label: str) -> None:
+        """Add to some dates of a table the rows that another holds under a label. Copies no data.
+
+        The table keeps these rows whatever becomes of the owner's.
+        """
+        stored, offered = dict(self._writes(table)), self._writes(owner)
+        for part in (_partition(table, date) for date in dates):
+            if names := [write for write in offered.get(part, []) if _label(write) == label]:
+                stored[part] = stored.get(part, []) + [f"{owner.name}/{name}" for name in names]
+        self._point(table, stored)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows as new files, or merge them with a table that has had `MOST_APPENDS`."""
         if any(len(writes) >= MOST_APPENDS for writes in self._writes(table).values()):
@@ -275,8 +304,10 @@ class Draft(Snapshot):
             raise ConflictError(f"Version {version} exists already; run the job again")
         return self.warehouse.at(version)
 
-    def _write(self, table: Table, rows: DataFrame, is_grouped: bool) -> dict[str, list[str]]:
-        write = uuid.uuid4().hex
+    def _write(
+        self, table: Table, rows: DataFrame, is_grouped: bool, label: str = ""
+    ) -> dict[str, list[str]]:
+        write = f"{label}-{uuid.uuid4().hex}" if label else uuid.uuid4().hex
         folder = self._write_folder(table, write)
         writer = table.laid_out(rows, is_grouped).write.option("maxRecordsPerFile", MOST_FILE_ROWS)
         writer.parquet(folder, partitionBy=list(table.partition_by))
@@ -304,6 +335,10 @@ def _partition(table: Table, date: dt.date | None) -> str:
     return f"{column}={date or _NO_DATE}"
 
 
+def _label(write: str) -> str:
+    return write.rpartition("-")[0]
+
+
 def _date(partition: str) -> dt.date | None:
     value = partition.partition("=")[2]
     return None if value == _NO_DATE else dt.date.fromisoformat(value)

@@ -7,12 +7,13 @@ of a touched date are derived anew from those, which is why the order of arrival
 
 A history either *follows* the warehouse, and then changes in the same commit as its other tables,
 file by file; or it is *recorded* apart from them, from a table of trips and from corrections.
+One that follows shares the staged table's files of uncorrected trips, and writes only the rest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -25,9 +26,10 @@ from tripmart.functions.rules import has_fare, is_valid
 from tripmart.operators.frames import broadcast_if_small, cut_lineage, run_together
 from tripmart.plans import corrections
 from tripmart.schema import PICKUP_ZONE, TRIP_COLUMNS, TRIP_NAME, declared
-from tripmart.sources.snapshots import Draft, Snapshot, Warehouse
+from tripmart.sources.snapshots import Draft, Piece, Snapshot, Warehouse
 from tripmart.sources.table import Dates, Table
 from tripmart.warehouse import staging
+from tripmart.warehouse.matching import Match
 
 TRIP_VERSIONS = Table(
     "trip_versions",
@@ -63,6 +65,13 @@ COUNTING_CORRECTIONS = Table(
     cluster_by=(*TRIP_NAME, "issued_at"),
 )
 
+# Gives filed trips their `valid_to`.
+_ENDED = Match(
+    COUNTING_CORRECTIONS,
+    lambda counting: counting.groupBy(*TRIP_NAME).agg(F.min("issued_at").alias("valid_to")),
+    "left",
+)
+
 _NOTE = "history_follows"
 
 
@@ -85,20 +94,29 @@ def follow(draft: Draft) -> None:
         raise ValueError("A history must follow before anything is corrected or recorded")
     draft.notes[_NOTE] = True
     draft.create(SOURCED_VERSIONS)
-    _rewrite(draft, draft.dates(staging.SOURCED_TRIPS), draft.read(staging.SOURCED_TRIPS))
+
+    def staged(dates: Dates) -> DataFrame:
+        return _AS_FILED.typed(draft.read(staging.SOURCED_TRIPS, dates))
+
+    _rewrite(draft, draft.dates(staging.SOURCED_TRIPS), partial(_ENDED.stored, draft, read=staged))
 
 
 def place_files(draft: Draft, dates: Dates, files: Mapping[str, DataFrame]) -> None:
     """Make the first versions of some dates those of the ledger's files, of which these are new."""
-    _rewrite(draft, dates, staging.filed_rows(draft, _AS_FILED, dates, files))
+    filed = partial(staging.filed_pieces, draft, _AS_FILED, files=files, match=_ENDED)
+    _rewrite(draft, dates, filed)
 
 
 def place_changes(draft: Draft, changes: DataFrame) -> None:
     """Place usable corrections among the versions, on the dates where one of them newly counts."""
+
+    def filed(dates: Dates) -> DataFrame:
+        stored = draft.read(draft.declared(TRIP_VERSIONS), dates)
+        return stored.where(F.isnull("valid_from")).drop("valid_to")
+
     counting = cut_lineage(_counting(changes))
     dates = staging.keep_best(draft, COUNTING_CORRECTIONS, counting, _counting)
-    stored = draft.read(draft.declared(TRIP_VERSIONS), dates)
-    _rewrite(draft, dates, stored.where(F.isnull("valid_from")))
+    _rewrite(draft, dates, partial(_ENDED.stored, draft, read=filed))
 
 
 def record_trips(warehouse: Warehouse, records: DataFrame) -> Snapshot:
@@ -172,30 +190,29 @@ def restatement(then: Snapshot, now: Snapshot, instant: dt.datetime) -> DataFram
 
 
 def versions(filed: DataFrame, counting: DataFrame) -> DataFrame:
-    """The rows of `TRIP_VERSIONS` for filed trips and the corrections that count.
+    """The rows of `TRIP_VERSIONS` for filed trips and the corrections that count."""
+    ends = broadcast_if_small(cut_lineage(_ENDED.keys(counting)))
+    undated = filed.drop("correction_id", "valid_from", "valid_to")
+    originals = undated.join(ends, list(TRIP_NAME), "left")
+    return _later_versions(counting).unionByName(originals, allowMissingColumns=True)
+
+
+def _later_versions(counting: DataFrame) -> DataFrame:
+    """The versions that corrections have written.
 
     A name's corrections are put in order within each hour of issue, and then only those hours are.
     So no task has to sort all the corrections of a name, however many it has.
     """
     issued = counting.withColumn("hour", wallclock.hour_number("issued_at"))
     hours = issued.groupBy(*TRIP_NAME, "hour").agg(F.min("issued_at").alias("first_issue"))
-    by_hour = Window.partitionBy(*TRIP_NAME).orderBy("hour")
-    neighbours = {
-        "next_issue": F.lead("first_issue").over(by_hour),
-        "is_earliest": F.row_number().over(by_hour) == 1,
-    }
-    hours = broadcast_if_small(cut_lineage(hours.withColumns(neighbours)))
-
-    ends = hours.where("is_earliest").select(*TRIP_NAME, F.col("first_issue").alias("valid_to"))
-    undated = filed.drop("correction_id", "valid_from", "valid_to")
-    originals = undated.join(ends, list(TRIP_NAME), "left")
+    next_issue = F.lead("first_issue").over(Window.partitionBy(*TRIP_NAME).orderBy("hour"))
+    hours = broadcast_if_small(cut_lineage(hours.withColumn("next_issue", next_issue)))
 
     within_hour = Window.partitionBy(*TRIP_NAME, "hour").orderBy("issued_at")
     ordered = issued.withColumn("valid_to", F.lead("issued_at").over(within_hour))
     upserts = ordered.where(corrections.adds_row()).join(hours, [*TRIP_NAME, "hour"])
     periods = {"valid_from": F.col("issued_at"), "valid_to": F.coalesce("valid_to", "next_issue")}
-    later = TRIP_VERSIONS.typed(upserts.withColumns(periods))
-    return later.unionByName(originals, allowMissingColumns=True)
+    return TRIP_VERSIONS.typed(upserts.withColumns(periods))
 
 
 def _recording(warehouse: Warehouse) -> Draft:
@@ -205,10 +222,26 @@ def _recording(warehouse: Warehouse) -> Draft:
     return draft
 
 
-def _rewrite(draft: Draft, dates: Dates, filed: DataFrame) -> None:
-    if dates:
-        rows = versions(filed, draft.read(COUNTING_CORRECTIONS, dates))
-        draft.replace_dates(draft.declared(TRIP_VERSIONS), dates, rows)
+def _rewrite(draft: Draft, dates: Dates, filed: Callable[[Dates], list[Piece]]) -> None:
+    """Derive some dates anew. `filed` gives the first versions of dates, with their `valid_to`.
+
+    A staged date that mixes filed and corrected trips in its files cannot be shared.
+    """
+    if not dates:
+        return
+    table, staged = draft.declared(TRIP_VERSIONS), staging.SOURCED_TRIPS
+    mixed = draft.dates(staged) - draft.labelled_dates(staged)
+    shared = set(dates) - mixed if is_following(draft) else set()
+    corrected = draft.dates(COUNTING_CORRECTIONS).intersection(dates)
+    copied = set(dates) - shared
+
+    pieces = filed(corrected | copied) if corrected or copied else []
+    is_own = F.col("valid_to").isNotNull() | table.on_dates(copied)
+    pieces = [Piece(piece.rows.where(is_own)) for piece in pieces]
+    if corrected:
+        pieces.append(Piece(_later_versions(draft.read(COUNTING_CORRECTIONS, corrected))))
+    draft.replace_pieces(table, dates, pieces)
+    draft.share(table, shared, staged, staging.FILED)
 
 
 def _figures(holds: Column, prefix: str = "") -> tuple[Column, Column]:

@@ -12,6 +12,7 @@ import re
 from dataclasses import replace
 
 from tripmart.schema import quoted
+from tripmart.sources import filesystem
 from tripmart.sources.database import Database
 from tripmart.sources.snapshots import WRITE_COLUMN, Snapshot
 from tripmart.sources.table import Table
@@ -55,11 +56,15 @@ def _state(snapshot: Snapshot, table: Table) -> Table:
 def _register(snapshot: Snapshot, table: Table, state: Table, target: Database) -> None:
     target.register(state, snapshot.warehouse.folder(table))
     partitions = []
-    for write, date in snapshot.writes_by_date(table):
+    for (write, date), folder in zip(snapshot.writes_by_date(table), snapshot.folders(table)):
         values = zip(state.partition_by, (f"'{write}'", f"'{date}'" if date else "null"))
-        partitions.append(", ".join(f"{quoted(column)} = {value}" for column, value in values))
+        partition = ", ".join(f"{quoted(column)} = {value}" for column, value in values)
+        partitions.append(f"PARTITION ({partition})")
+        if not folder.startswith(f"{snapshot.warehouse.folder(table)}/"):
+            shared = re.sub(r"['\\]", r"\\\g<0>", filesystem.qualified(target.spark, folder))
+            partitions.append(f"LOCATION '{shared}'")
     if partitions:
-        listed = " ".join(f"PARTITION ({partition})" for partition in partitions)
+        listed = " ".join(partitions)
         target.spark.sql(f"ALTER TABLE {target.full_name(state)} ADD IF NOT EXISTS {listed}")
 
 

@@ -37,6 +37,9 @@ WINNING_CORRECTIONS = Table(
     cluster_by=TRIP_NAME,
 )
 
+# The two kinds of staged rows are written apart, so that a history can share the filed ones.
+FILED, _CORRECTED = "filed", "corrected"
+
 _UNCORRECTED = Match(WINNING_CORRECTIONS, lambda winners: winners.select(*TRIP_NAME), "left_anti")
 
 
@@ -105,9 +108,10 @@ def restage(draft: Draft, dates: Dates, files: Mapping[str, DataFrame]) -> None:
     if not dates:
         return
     table = draft.declared(SOURCED_TRIPS)
-    pieces = filed_pieces(draft, table, dates, files, _UNCORRECTED)
+    filed = filed_pieces(draft, table, dates, files, _UNCORRECTED)
+    pieces = [piece._replace(label=FILED) for piece in filed]
     if draft.folders(WINNING_CORRECTIONS, dates):
-        pieces.append(Piece(corrected_rows(draft, dates), is_grouped=True))
+        pieces.append(Piece(corrected_rows(draft, dates), is_grouped=True, label=_CORRECTED))
     draft.replace_pieces(table, dates, pieces)
 
 
@@ -137,20 +141,6 @@ def filed_pieces(
     return [match.arrived(draft, dates, arrived), *pieces]
 
 
-def filed_rows(
-    draft: Draft, table: Table, dates: Dates, files: Mapping[str, DataFrame]
-) -> DataFrame:
-    """The trips of `files`, and those that a table holds of the ledger's others on some dates."""
-    others = {
-        name: file
-        for name, file in ledger.read(draft).items()
-        if name not in files and not file.dates.isdisjoint(dates)
-    }
-    stored = draft.read(table, Touched.by(others.values()).dates.intersection(dates))
-    kept = stored.where(F.col("source_file").isin(list(others)))
-    return union_all([kept, *(table.typed(_staged_rows(draft, *each)) for each in files.items())])
-
-
 def keep_best(
     draft: Draft, table: Table, changes: DataFrame, best: Callable[[DataFrame], DataFrame]
 ) -> set[dt.date | None]:
