@@ -1,11 +1,16 @@
 """What a delivery moves, writes and derives anew of the trips that are stored already."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, data_files, frame, plan, rows, trip
 from tests.warehouse.support import JANUARY, correction, delivery, merged
+from tripmart.models.tables import FACT_TRIPS
 from tripmart.schema import TRIP_COLUMNS, declared
+from tripmart.sources import snapshots
 from tripmart.sources.table import Table
 from tripmart.warehouse import history, matching, serving, upkeep
 from tripmart.warehouse.history import TRIP_VERSIONS
@@ -106,3 +111,12 @@ def test_a_following_history_writes_only_the_corrected_trips(spark, database, wa
     superseded = correction(5, PICKUPS[0], "2023-01-20", total_amount=30.0)
     latest = upkeep.merge_corrections(warehouse, "second", delivery(spark, superseded))
     assert_history(latest, [*CHANGES, superseded])
+
+
+def test_the_tasks_that_build_the_fact_table_do_not_grow_with_it(warehouse, writes, monkeypatch):
+    monkeypatch.setattr(snapshots, "TASK_BYTES", 1)
+    upkeep.keep(warehouse, Scope.FACT)
+    dates = [at("2023-01-01") + dt.timedelta(days) for days in range(40)]
+    load(warehouse, records=map(trip, dates))
+    (fact,) = (written for name, written, _ in writes if name == FACT_TRIPS.name)
+    assert rows(fact.groupBy(F.spark_partition_id()).count(), "count") == [(1,)] * len(dates)

@@ -7,7 +7,7 @@ import hashlib
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -38,6 +38,15 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(fnmatch.filter((status.getPath().getName() for status in entries), pattern))
 
 
+def sizes(spark: SparkSession, folders: Sequence[str]) -> dict[str, tuple[int, int]]:
+    """The bytes and the number of files in each of some folders of one file system."""
+    if not folders:
+        return {}
+    system, path = _locate(spark, folders[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    summaries = {folder: system.getContentSummary(path(folder)) for folder in folders}
+    return {folder: (each.getLength(), each.getFileCount()) for folder, each in summaries.items()}
+
+
 def stamp(spark: SparkSession, path: str) -> str | None:
     """A digest of the names, sizes and times of the data files at a path; None if it is gone."""
     system, target = _locate(spark, path)

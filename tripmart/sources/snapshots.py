@@ -20,7 +20,13 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.frames import empty_frame, join_null_safe, run_together, union_all
+from tripmart.operators.frames import (
+    empty_frame,
+    in_batches,
+    join_null_safe,
+    run_together,
+    union_all,
+)
 from tripmart.schema import ddl, quoted
 from tripmart.sources import filesystem
 from tripmart.sources.database import Database
@@ -38,6 +44,15 @@ WRITE_COLUMN = "write_id"
 # Each append adds folders that every reader has to list. After so many, the table is merged.
 MOST_APPENDS = 32
 
+# The bytes of Parquet for one task of a scan. Sorting or counting its rows takes ten times as many.
+TASK_BYTES = 32 << 20
+
+# Spark's default for what opening a file counts as, when it deals files out to tasks.
+_OPENING_BYTES = 4 << 20
+
+# More scans would slow planning. Tasks then grow, up to `spark.sql.files.maxPartitionBytes`.
+_MOST_SCANS = 64
+
 # Enough to keep the cores busy while one piece ends. Each may hold a broadcast of its own.
 _PIECES_AT_ONCE = 3
 
@@ -63,6 +78,7 @@ class Warehouse:
     def __init__(self, database: Database):
         self.spark = database.spark
         self.location = f"{database.location}/versioned"
+        self._sizes: dict[str, tuple[int, int]] = {}
 
     def versions(self) -> range:
         """The numbers of all committed versions, from 1."""
@@ -107,6 +123,23 @@ class Warehouse:
     def note_path(self, version: int) -> str:
         return f"{self.location}/_versions/{version:010d}.json"
 
+    def in_scans(self, folders: Sequence[str]) -> list[Sequence[str]]:
+        """Deal folders out to scans whose tasks read about `TASK_BYTES` at most.
+
+        Spark divides one scan among the cores, so its tasks, and what they hold in memory, grow
+        with the table. Folders never change, so each is measured once.
+        """
+        if len(folders) == 1:
+            return [folders]
+        unknown = [folder for folder in folders if folder not in self._sizes]
+        self._sizes.update(filesystem.sizes(self.spark, unknown))
+        sizes = {folder: self._sizes[folder] for folder in folders}
+        if sum(size for size, _ in sizes.values()) <= TASK_BYTES:
+            return [folders]
+        costs = {folder: size + files * _OPENING_BYTES for folder, (size, files) in sizes.items()}
+        most = TASK_BYTES * self.spark.sparkContext.defaultParallelism
+        return in_batches(costs, max(most, sum(costs.values()) / _MOST_SCANS))
+
     def _inside(self, folder: str, pattern: str) -> list[str]:
         return [f"{folder}/{name}" for name in filesystem.names_in(self.spark, folder, pattern)]
 
@@ -204,8 +237,9 @@ class Snapshot:
             by_owner[folder.rpartition(f"/{WRITE_COLUMN}=")[0]].append(folder)
         schema = ddl({**table.columns, WRITE_COLUMN: "string"})
         scans = (
-            self.spark.read.schema(schema).option("basePath", owner).parquet(*owned)
+            self.spark.read.schema(schema).option("basePath", owner).parquet(*batch)
             for owner, owned in by_owner.items()
+            for batch in self.warehouse.in_scans(owned)
         )
         return union_all(scans).selectExpr(*map(quoted, table.columns))
 
