@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, data_files, frame, plan, rows, trip
-from tests.warehouse.support import JANUARY, correction, delivery, merged
+from tests.warehouse.support import JANUARY, assert_equals_a_rebuild, correction, delivery, merged
+from tripmart.models.fact import fact_rows
 from tripmart.models.tables import FACT_TRIPS
 from tripmart.schema import TRIP_COLUMNS, declared
 from tripmart.sources import snapshots
 from tripmart.sources.table import Table
-from tripmart.warehouse import history, matching, serving, upkeep
+from tripmart.warehouse import history, matching, models, serving, upkeep
 from tripmart.warehouse.history import TRIP_VERSIONS
 from tripmart.warehouse.models import Scope
 from tripmart.warehouse.staging import SOURCED_TRIPS
@@ -120,3 +121,28 @@ def test_the_tasks_that_build_the_fact_table_do_not_grow_with_it(warehouse, writ
     load(warehouse, records=map(trip, dates))
     (fact,) = (written for name, written, _ in writes if name == FACT_TRIPS.name)
     assert rows(fact.groupBy(F.spark_partition_id()).count(), "count") == [(1,)] * len(dates)
+
+
+def test_corrections_derive_only_their_own_fact_rows(spark, warehouse, writes, monkeypatch):
+    pickup, route = "2023-01-09 10:00", {"pulocationid": 1, "dolocationid": 23}
+    lookalikes = [
+        *[trip(pickup, **route)] * 2,
+        trip(pickup, pulocationid=12, dolocationid=3),
+        trip(pickup, vendorid=2, **route),
+        trip(pickup, vendorid=None, **route),
+        trip(f"{pickup}:00.5", **route),
+    ]
+    load(warehouse, records=RECORDS + lookalikes)
+    derived = []
+
+    def watched(staged, *keep):
+        derived.append(staged.count())
+        return fact_rows(staged, *keep)
+
+    monkeypatch.setattr(models, "fact_rows", watched)
+    first = [*CHANGES, correction(5, pickup, "2023-02-01", **route)]
+    second = [correction(6, PICKUPS[10], "2023-02-02", trip_distance=0.0)]
+    upkeep.merge_corrections(warehouse, "first", delivery(spark, *first))
+    latest = upkeep.merge_corrections(warehouse, "second", delivery(spark, *second))
+    assert derived == [5, 1]
+    assert_equals_a_rebuild(latest, merged(RECORDS + lookalikes, first + second))

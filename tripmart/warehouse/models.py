@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import trip, wallclock
+from tripmart.functions.keys import trip_id
 from tripmart.models import dimensions, marts
 from tripmart.models.fact import fact_rows
 from tripmart.models.tables import (
@@ -27,9 +28,16 @@ from tripmart.models.tables import (
 )
 from tripmart.operators.frames import run_together
 from tripmart.plans.build import DIMENSIONS, MARTS
-from tripmart.sources.snapshots import Draft
+from tripmart.sources.snapshots import Draft, Piece
 from tripmart.sources.table import Dates, Table
-from tripmart.warehouse.staging import SOURCED_TRIPS, Touched, added_columns
+from tripmart.warehouse.matching import Match
+from tripmart.warehouse.staging import (
+    SOURCED_TRIPS,
+    WINNING_CORRECTIONS,
+    Touched,
+    added_columns,
+    corrected_rows,
+)
 
 TRIP_ENDS = Table(
     "trip_ends_by_date",
@@ -37,6 +45,14 @@ TRIP_ENDS = Table(
     {"pickup_date": "date", "location_id": "bigint", "date": "date"},
 )
 
+# An id stands for a trip's vendor and pickup. Two routes can spell one id, so the zones count too.
+_UNCORRECTED = Match(
+    WINNING_CORRECTIONS,
+    lambda winners: winners.select(trip_id().alias("trip_id"), *trip.route()),
+    "left_anti",
+    on=("trip_id", *trip.ROUTE),
+)
+
 
 class Scope(Enum):
     """The tables that a warehouse keeps current beside its staged trips."""
@@ -58,7 +74,7 @@ def refresh(draft: Draft, touched: Touched) -> None:
     """Refresh whichever models the warehouse keeps, after a change to its staged trips."""
     if not touched.dates or not draft.is_stored(FACT_TRIPS):
         return
-    fact = partial(refresh_fact, draft, touched.fact_dates)
+    fact = partial(refresh_fact, draft, touched.fact_dates, touched.is_correction)
     if not draft.is_stored(MART_DAILY):
         return fact()
     run_together(draft.spark, (fact, partial(_refresh_dimensions, draft, touched.dates)))
@@ -66,11 +82,19 @@ def refresh(draft: Draft, touched: Touched) -> None:
     run_together(draft.spark, (partial(step, draft, touched.fact_dates) for step in steps))
 
 
-def refresh_fact(draft: Draft, dates: Dates) -> None:
-    """Derive some dates of the fact table anew. Both tables lie by date, so nothing is shuffled."""
+def refresh_fact(draft: Draft, dates: Dates, is_correction: bool = False) -> None:
+    """Derive some dates of the fact table anew. Both tables lie by date, so nothing is shuffled.
+
+    After corrections, only their own rows are derived. The others keep their ids and keys.
+    """
     added = added_columns(draft)
+    table = FACT_TRIPS.with_columns(**added)
+    if is_correction:
+        kept = _UNCORRECTED.stored(draft, dates, partial(draft.read, table))
+        corrected = Piece(fact_rows(corrected_rows(draft, dates)), is_grouped=True)
+        return draft.replace_pieces(table, dates, [*kept, corrected])
     rows = fact_rows(draft.read(draft.declared(SOURCED_TRIPS), dates), *added)
-    draft.replace_dates(FACT_TRIPS.with_columns(**added), dates, rows, is_grouped=True)
+    draft.replace_dates(table, dates, rows, is_grouped=True)
 
 
 def update_summary(draft: Draft, table: Table, dates: Dates, rows: DataFrame) -> DataFrame:

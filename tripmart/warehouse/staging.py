@@ -44,10 +44,14 @@ _UNCORRECTED = Match(WINNING_CORRECTIONS, lambda winners: winners.select(*TRIP_N
 
 
 class Touched(NamedTuple):
-    """The dates whose staged trips a change rewrote, and those where it concerned valid ones."""
+    """The dates whose staged trips a change rewrote, and those where it concerned valid ones.
+
+    If it `is_correction`, it has changed only trips that a winning correction names.
+    """
 
     dates: set[dt.date | None]
     fact_dates: set[dt.date | None]
+    is_correction: bool = False
 
     @classmethod
     def by(cls, files: Iterable[LoadedFile]) -> Touched:
@@ -96,7 +100,7 @@ def stage_changes(draft: Draft, changes: DataFrame) -> Touched:
     newest = cut_lineage(corrections.latest_per_trip(changes))
     dates = keep_best(draft, WINNING_CORRECTIONS, newest, corrections.latest_per_trip)
     restage(draft, dates, {})
-    return Touched(dates, dates)
+    return Touched(dates, dates, is_correction=True)
 
 
 def restage(draft: Draft, dates: Dates, files: Mapping[str, DataFrame]) -> None:
