@@ -146,3 +146,13 @@ def test_corrections_derive_only_their_own_fact_rows(spark, warehouse, writes, m
     latest = upkeep.merge_corrections(warehouse, "second", delivery(spark, *second))
     assert derived == [5, 1]
     assert_equals_a_rebuild(latest, merged(RECORDS + lookalikes, first + second))
+
+
+def test_a_recorded_history_shuffles_only_the_corrections(spark, warehouse, writes):
+    history.record_trips(warehouse, frame(spark, RECORDS))
+    writes.clear()
+    history.record_corrections(warehouse, delivery(spark, *CHANGES))
+    assert shuffled_rows(writes, TRIP_VERSIONS) == 4
+    earlier = correction(5, PICKUPS[0], "2023-01-20", total_amount=30.0)
+    latest = history.record_corrections(warehouse, delivery(spark, earlier))
+    assert_history(latest, [*CHANGES, earlier])

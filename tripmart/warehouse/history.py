@@ -236,8 +236,10 @@ def _rewrite(draft: Draft, dates: Dates, filed: Callable[[Dates], list[Piece]])
     copied = set(dates) - shared
 
     pieces = filed(corrected | copied) if corrected or copied else []
-    is_own = F.col("valid_to").isNotNull() | table.on_dates(copied)
-    pieces = [Piece(piece.rows.where(is_own)) for piece in pieces]
+    if shared:
+        # The few rows that are left are gathered, or each delivery would add a file to a date.
+        is_own = F.col("valid_to").isNotNull() | table.on_dates(copied)
+        pieces = [Piece(piece.rows.where(is_own)) for piece in pieces]
     if corrected:
         pieces.append(Piece(_later_versions(draft.read(COUNTING_CORRECTIONS, corrected))))
     draft.replace_pieces(table, dates, pieces)
